@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_skewed
 
+TIE_SALTS = 256
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], n: int, rank: str) -> DataFrame:
     """The first n rows of each group, numbered from 1 in the column ``rank``.
@@ -25,6 +27,21 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return top_per_group(rows, keys, order, 1, "_place").drop("_place")
 
 
+def number_by_count(rows: DataFrame, keys: Sequence[str], count: str, item: str, place: str) -> DataFrame:
+    """Number all items of each group from 1 by a falling count, breaking ties in an arbitrary but fixed way.
+
+    Items are numbered within salted cells of equal count, and only the sizes of those cells are
+    added up per group. Counts that total n have at most the square root of 2n different values.
+    """
+    cell = [*keys, count, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(item), F.lit(TIE_SALTS)))
+    up_to_here = Window.partitionBy(*keys).orderBy(F.desc(count), "_salt")
+    sizes = salted.groupBy(cell).agg(F.count("*").alias("_size"))
+    starts = sizes.select(*cell, (F.sum("_size").over(up_to_here) - F.col("_size")).alias("_ahead"))
+    number = F.col("_ahead") + F.row_number().over(Window.partitionBy(cell).orderBy(item))
+    return join_skewed(salted, starts, cell).select(*rows.columns, number.alias(place))
+
+
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Every row that has its group's latest time; a null time is later than any other.
 

@@ -7,9 +7,9 @@ the ends of the slices meet in one task.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_skewed
@@ -20,12 +20,20 @@ def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices
 
     ``order`` must be unique within a group, and ``slices`` must never fall as it rises.
     """
-    return _with_adjacent(rows, keys, order, slices, value, f"next_{value}", F.lead, F.lag)
+    return _with_offsets(rows, keys, order, slices, value, {f"next_{value}": 1})
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, value: str) -> DataFrame:
     """Add ``previous_<value>``, as ``with_next`` does for the following row."""
-    return _with_adjacent(rows, keys, order, slices, value, f"previous_{value}", F.lag, F.lead)
+    return _with_offsets(rows, keys, order, slices, value, {f"previous_{value}": -1})
+
+
+def with_following(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, value: str, n: int
+) -> DataFrame:
+    """Add ``following``, an array of the next n values that is padded with nulls at the end of the group."""
+    offsets = {f"_ahead_{offset}": offset for offset in range(1, n + 1)}
+    return _with_offsets(rows, keys, order, slices, value, offsets).select(*rows.columns, F.array(*offsets).alias("following"))
 
 
 def with_surrounding(probes: DataFrame, points: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
@@ -61,23 +69,21 @@ def with_surrounding(probes: DataFrame, points: DataFrame, keys: Sequence[str],
     )
 
 
-def _with_adjacent(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    slices: Column,
-    value: str,
-    name: str,
-    look: Callable[..., Column],
-    look_back: Callable[..., Column],
+def _with_offsets(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, value: str, offsets: Mapping[str, int]
 ) -> DataFrame:
+    """Rows whose look leaves their slice are open. They look again among the rows at the ends of all slices."""
     within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    marked = rows.withColumn("_slice", slices).select(
-        *rows.columns,
-        look(value).over(within).alias(name),
-        look(F.lit(False), 1, True).over(within).alias("_open"),
-        look_back(F.lit(False), 1, True).over(within).alias("_sought"),
-    )
     across = Window.partitionBy(*keys).orderBy(*order)
-    ends = marked.where("_open OR _sought").withColumn(name, look(value).over(across)).where("_open")
-    return marked.where("NOT _open").unionByName(ends).drop("_open", "_sought")
+    farthest = max(offsets.values(), key=abs)
+
+    def looks(window: WindowSpec) -> dict[str, Column]:
+        return {name: F.lead(value, offset).over(window) for name, offset in offsets.items()}
+
+    def leaves_slice(offset: int) -> Column:
+        return F.lead(F.lit(False), offset, True).over(within)
+
+    marks = {"_open": leaves_slice(farthest), "_sought": leaves_slice(-farthest)}
+    marked = rows.withColumn("_slice", slices).withColumns({**looks(within), **marks})
+    ends = marked.where("_open OR _sought").withColumns(looks(across)).where("_open")
+    return marked.where("NOT _open").unionByName(ends).drop("_slice", *marks)
