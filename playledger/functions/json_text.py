@@ -40,9 +40,33 @@ def single_object(envelope: Column, text: Column) -> Column:
     return F.when(envelope["corrupt"].isNull() & reached_end, F.get(items, 0))
 
 
-def marked_members(text: Column) -> Column:
-    """An object's top-level members in order, repeated keys included, as a map of text to text.
+def member_types(text: Column) -> Column:
+    """An object's top-level ``keys`` in order, repeats included, and the Spark ``types`` of their values.
 
-    Every key and string value is given a leading 's', which tells the string "7" from the number 7.
+    A variant cannot hold an inner object with a repeated key. The few such records are read as text
+    instead, after giving each string a leading 's' that tells the string "7" from the number 7.
     """
-    return F.from_json(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), "map<string,string>")
+
+    def from_variants(members: Column) -> Column:
+        types = F.transform(F.map_values(members), lambda value: F.nvl(F.schema_of_variant(value), F.lit("VOID")))
+        return F.when(members.isNotNull(), F.struct(F.map_keys(members).alias("keys"), types.alias("types")))
+
+    def type_of_marked(value: Column) -> Column:
+        simple = F.when(value.isNull(), "VOID").when(value.startswith("s"), "STRING")
+        return simple.when(value.rlike(r"^[tf\[{]"), "VARIANT").otherwise("DOUBLE")
+
+    marked = F.from_json(F.regexp_replace(text, _STRING_TOKEN, '"s$1"'), "map<string,string>")
+    from_marked = F.struct(
+        F.transform(F.map_keys(marked), lambda key: F.substr(key, F.lit(2))).alias("keys"),
+        F.transform(F.map_values(marked), type_of_marked).alias("types"),
+    )
+    return F.coalesce(F.transform(F.array(F.from_json(text, "map<string,variant>")), from_variants)[0], from_marked)
+
+
+def may_hold_long_value(text: Column, n_bytes: int) -> Column:
+    """A test far cheaper than parsing, which every object passes that has a value of over ``n_bytes`` as text.
+
+    It looks for a long stretch without an unescaped quote, or for an inner object or array.
+    """
+    single_bytes = F.decode(F.replace(text, F.lit('\\"'), F.lit("__")).cast("binary"), "ISO-8859-1")
+    return single_bytes.rlike(rf'"([^"]{{{n_bytes + 1}}}|\s*:\s*[\[{{])')

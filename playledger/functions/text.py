@@ -8,8 +8,6 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_CODE_POINT_BYTES = 4
-
 
 def has_text(*names: str) -> Column:
     """True if none of the named columns is null or ''."""
@@ -22,12 +20,12 @@ def is_blank(text: Column) -> Column:
 
 
 def truncate_bytes(name: str, limit: int) -> Column:
-    """The longest start of a text column that has at most ``limit`` UTF-8 bytes and splits no code point."""
-    starts = ", ".join(
-        f"try_validate_utf8(CAST(substring(CAST(`{name}` AS binary), 1, {limit - shorter}) AS string))"
-        for shorter in range(_MAX_CODE_POINT_BYTES)
-    )
-    return F.expr(f"IF(octet_length(`{name}`) > {limit}, coalesce({starts}), `{name}`)")
+    """The longest start of a text column that has at most ``limit`` UTF-8 bytes and splits no code point.
+
+    That is all but the last of the code points which begin within one byte more.
+    """
+    begun = f"length(make_valid_utf8(CAST(left(CAST(`{name}` AS binary), {limit + 1}) AS string)))"
+    return F.expr(f"IF(octet_length(`{name}`) > {limit}, left(`{name}`, {begun} - 1), `{name}`)")
 
 
 def compose_unicode(text: Column) -> Column:

@@ -44,7 +44,7 @@ def scenes(plays: DataFrame, artists: DataFrame) -> DataFrame:
     A scene is named by the id of its most widely heard artist. ``num_listeners`` counts an artist's
     distinct users and ``community_size`` the artists of its scene.
     """
-    tastes = materialize(artist_tastes(plays))
+    tastes = artist_tastes(plays.select("user_id", "artist_id", "song_id").distinct())
     labelled = item_communities(tastes)
     communities = labelled.groupBy("label").agg(
         F.expr("min(struct(-degree, item)).item AS community_id"), F.count("*").alias("community_size")
@@ -57,9 +57,9 @@ def scenes(plays: DataFrame, artists: DataFrame) -> DataFrame:
     )
 
 
-def artist_tastes(plays: DataFrame) -> DataFrame:
-    """Edges from users to artists, weighted by distinct songs so that one track on repeat counts once."""
-    return plays.groupBy("user_id", "artist_id").agg(F.count_distinct("song_id")).toDF("member", "item", "weight")
+def artist_tastes(heard: DataFrame) -> DataFrame:
+    """Edges from users to artists, given each user's distinct songs, so that one track on repeat counts once."""
+    return materialize(heard.groupBy("user_id", "artist_id").count().toDF("member", "item", "weight"))
 
 
 def _steps(events: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import has_user_and_time, is_play
 from playledger.functions.times import instant, seconds_between
+from playledger.session import materialize
 from playledger.sources.warehouse import Warehouse
 
 PERIOD = timedelta(days=28)
@@ -46,7 +47,6 @@ class Propensity:
 class Model:
     """A fitted logistic regression, which is scored as a plain column expression."""
 
-    trained_up_to: str
     intercept: float
     weights: dict[str, float]
 
@@ -73,43 +73,40 @@ UPGRADE = Propensity(
 )
 
 
-def activity(events: DataFrame, end: datetime) -> DataFrame:
-    """What each user did in the ``PERIOD`` before ``end``, from a single aggregation."""
-    start = instant(end - PERIOD)
-    day = F.floor(seconds_between(start, F.col("ts")) / 86_400).cast("int")
-    recent = events.where(has_user_and_time() & (F.col("ts") >= start) & (F.col("ts") < instant(end)))
-    counts = (
-        recent.withColumn("day", day)
-        .groupBy("userid")
-        .agg(
-            F.count("*").alias("n_events"),
-            F.count_if(is_play()).alias("n_plays"),
-            F.expr("bit_count(bit_or(shiftleft(1L, day))) AS active_days"),
-            F.expr(f"{PERIOD.days - 1} - max(day) AS idle_days"),
-            F.expr("count_if(level = 'paid') / count(*) AS paid_share"),
-            F.expr("max(struct(ts, id, level)).level AS last_level"),
-            *(F.expr(f"count_if(page = '{page}') AS {page.lower()}_views") for page in _COUNTED_PAGES),
-        )
+def activity(events: DataFrame, cutoff: datetime) -> DataFrame:
+    """What each user did in each ``period`` around the cutoff: -2 and -1 before it, and 0 from it on.
+
+    This is the only pass over the events. Its result is kept for training, scoring and testing.
+    """
+    start, end = instant(cutoff - 2 * PERIOD), instant(cutoff + PERIOD)
+    days = F.floor(seconds_between(start, F.col("ts")) / timedelta(days=1).total_seconds()).cast("int")
+    near = events.where(has_user_and_time() & (F.col("ts") >= start) & (F.col("ts") < end)).withColumn("days", days)
+    counts = near.groupBy("userid", F.expr(f"days div {PERIOD.days} - 2 AS period")).agg(
+        F.count("*").alias("n_events"),
+        F.count_if(is_play()).alias("n_plays"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, days % {PERIOD.days}))) AS active_days"),
+        F.expr(f"{PERIOD.days - 1} - max(days % {PERIOD.days}) AS idle_days"),
+        F.expr("count_if(level = 'paid') / count(*) AS paid_share"),
+        F.expr("max(struct(ts, id, level)).level AS last_level"),
+        *(F.expr(f"count_if(page = '{page}') AS {page.lower()}_views") for page in _COUNTED_PAGES),
     )
-    pages = [page.lower() for page in _COUNTED_PAGES]
-    return counts.selectExpr("*", *(f"{page}_views / (n_events + {_RATE_SMOOTHING}) AS {page}_rate" for page in pages))
+    rates = (f"{page}_views / (n_events + {_RATE_SMOOTHING}) AS {page}_rate" for page in map(str.lower, _COUNTED_PAGES))
+    return materialize(counts.selectExpr("*", *rates))
 
 
-def train(warehouse: Warehouse, target: Propensity, events: DataFrame, cutoff: datetime) -> Model:
-    """Fit a model on the two periods before the cutoff, and store it as the target's current one."""
-    earlier = cutoff - PERIOD
+def train(warehouse: Warehouse, target: Propensity, periods: DataFrame) -> Model:
+    """Fit a model on the ``activity`` before its cutoff, and store it as the target's current one."""
     features = array_to_vector(F.expr(f"CAST(array({', '.join(target.features)}) AS array<double>)"))
-    audience = activity(events, earlier).where(target.audience).select("userid", features.alias("features"))
-    examples = with_outcome(target, audience, events, earlier)
+    audience = periods.where("period = -2").where(target.audience).select("userid", features.alias("features"))
+    examples = with_outcome(target, audience, periods, period=-1)
     # One faint example of each outcome keeps the fit defined while there is little or no history.
     prior = warehouse.spark.range(2, numPartitions=1).select(
         array_to_vector(F.lit([0.0] * len(target.features))), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
     )
     training = examples.selectExpr("features", "CAST(outcome AS double) AS label", "1D AS weight").union(prior)
-    fitted = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-4).fit(training)
+    fitted = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-4).fit(materialize(training))
 
-    weights = dict(zip(target.features, fitted.coefficients.toArray().tolist()))
-    model = Model(cutoff.isoformat(), fitted.intercept, weights)
+    model = Model(fitted.intercept, dict(zip(target.features, fitted.coefficients.toArray().tolist())))
     warehouse.journal(f"model_{target.name}").add(asdict(model))
     return model
 
@@ -122,16 +119,16 @@ def stored_model(warehouse: Warehouse, target: Propensity) -> Model:
     return Model(**note)
 
 
-def score(warehouse: Warehouse, target: Propensity, events: DataFrame, cutoff: datetime) -> DataFrame:
-    """``userid``, ``n_recent`` events and the stored model's ``chance`` for the audience at the cutoff."""
+def score(warehouse: Warehouse, target: Propensity, periods: DataFrame) -> DataFrame:
+    """``userid``, ``n_recent`` events and the stored model's ``chance`` for the audience at an ``activity``'s cutoff."""
     model = stored_model(warehouse, target)
     log_odds = sum((F.expr(feature) * model.weights[feature] for feature in target.features), F.lit(model.intercept))
-    audience = activity(events, cutoff).where(target.audience)
+    audience = periods.where("period = -1").where(target.audience)
     return audience.select("userid", F.col("n_events").alias("n_recent"), (1 / (1 + F.exp(-log_odds))).alias("chance"))
 
 
-def with_outcome(target: Propensity, users: DataFrame, events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Add ``outcome``: whether it came about in the period from the cutoff."""
-    afterwards = activity(events, cutoff + PERIOD)
+def with_outcome(target: Propensity, users: DataFrame, periods: DataFrame, period: int = 0) -> DataFrame:
+    """Add ``outcome``: whether it came about in the given period of an ``activity``."""
+    afterwards = periods.where(F.col("period") == period)
     known = users.select("userid", F.struct(*users.columns).alias("known"))
     return known.join(afterwards, "userid", "left").select("known.*", F.expr(target.outcome).alias("outcome"))

@@ -80,6 +80,6 @@ def forecast_hourly_plays(spark: SparkSession, data_dir: str, start: datetime =
 
 
 def _back_test(spark: SparkSession, data_dir: str, target: propensity.Propensity, cutoff: datetime) -> DataFrame:
-    events = Inputs(spark, data_dir).events
-    model = propensity.train(Warehouse.scratch(spark), target, events, cutoff)
-    return propensity.with_outcome(target, propensity.score(model, target, events, cutoff), events, cutoff)
+    periods, warehouse = propensity.activity(Inputs(spark, data_dir).events, cutoff), Warehouse.scratch(spark)
+    propensity.train(warehouse, target, periods)
+    return propensity.with_outcome(target, propensity.score(warehouse, target, periods), periods)

@@ -34,7 +34,8 @@ def learn_segments(warehouse: Warehouse, events: DataFrame, n_segments: int = 4,
     if not measured["n_users"]:
         return habits.withColumn("segment", F.lit(0))
     points = habits.select(array_to_vector(F.array(*HABITS)).alias("features"))
-    model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=0.002).fit(points)
+    # The default solver fails where there are fewer distinct points than segments.
+    model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=0.002, solver="row").fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
     numbered = warehouse.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(centres)).alias("segment", "centre"))
     warehouse.store(SEGMENT_CENTRES, numbered.withColumns({name: F.get("centre", at) for at, name in enumerate(HABITS)}))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import lcm
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,14 +34,16 @@ def neighbours(plays: DataFrame, n: int = 5) -> DataFrame:
     session = ["user_id", "session_id"]
     ordered = plays.dropna(subset="session_id").select(*session, "start_time", "song_id").distinct()
     ahead = with_following(ordered, session, ["start_time", "song_id"], hour_of("start_time"), "song_id", CONTEXT_PLAYS)
+    # Weights are counted in whole parts of one, so that their sums do not depend on the order of adding.
+    unit = lcm(*range(1, CONTEXT_PLAYS + 1))
     meetings = materialize(
         ahead.selectExpr("song_id", "posexplode(following) AS (gap, other)")
         .where("other != song_id")
         .groupBy(F.least("song_id", "other").alias("a"), F.greatest("song_id", "other").alias("b"))
-        .agg(F.expr("sum(CAST(1 / (gap + 1) AS decimal(4, 3))) AS weight"), F.count("*").alias("n_meetings"))
+        .agg(F.expr(f"sum({unit} div (gap + 1)) AS weight"), F.count("*").alias("n_meetings"))
     )
     pairs = meetings.selectExpr("stack(2, a, b, b, a) AS (song_id, other_song_id)", "weight", "n_meetings")
-    norms = pairs.groupBy("song_id").agg(F.sqrt(F.sum("weight") + CONTEXT_SMOOTHING).alias("norm"))
+    norms = pairs.groupBy("song_id").agg(F.sqrt(F.sum("weight") + CONTEXT_SMOOTHING * unit).alias("norm"))
     normed = join_skewed(join_skewed(pairs, norms, ["song_id"]), norms.toDF("other_song_id", "other_norm"), ["other_song_id"])
     scored = normed.withColumn("similarity", F.expr("weight / (norm * other_norm)"))
     return top_per_group(scored, ["song_id"], [F.desc("similarity"), "other_song_id"], n, "neighbour_rank").select(

@@ -7,48 +7,62 @@ oscillate. No pairs of items are formed, and the number of communities is found
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_skewed
+from playledger.operators.joins import broadcast_if_small, join_skewed
 from playledger.operators.ranking import first_per_group
-from playledger.session import materialize_measured
+from playledger.session import materialize, materialize_measured
+
+_BYTES_PER_NODE = 24
 
 
-def item_communities(edges: DataFrame, min_gain: float = 0.01, max_passes: int = 20) -> DataFrame:
+def item_communities(edges: DataFrame, min_gain: float = 0.03, max_passes: int = 20) -> DataFrame:
     """Give each ``item`` a community ``label`` and its ``degree``.
 
     Args:
         edges: One row per ``member`` and ``item`` that are linked, with a positive whole ``weight``.
+            They are read three times.
         min_gain: Stop once a pass raises modularity by less than this fraction.
     """
-    edges, graph = materialize_measured(edges.select("member", "item", "weight"), weight=F.sum("weight"))
-    items = edges.groupBy("item").agg(F.sum("weight").alias("degree")).withColumn("label", F.xxhash64("item"))
+    ends = edges.selectExpr("stack(2, member, NULL, NULL, item) AS (member, item)", "weight")
+    degrees = ends.groupBy("member", "item").agg(F.sum("weight").alias("degree"))
+    # Numbers only speed up the joins. Labels, which break ties, depend on the items alone.
+    nodes, graph = materialize_measured(
+        degrees.withColumns({"node": F.monotonically_increasing_id(), "label": F.xxhash64("item")}),
+        n_nodes=F.count("*"),
+        weight=F.expr("sum(degree) div 2"),
+    )
+    items = nodes.dropna(subset="item")
     if not graph["weight"]:
-        return items
-    members = edges.groupBy("member").agg(F.sum("weight").alias("degree"))
+        return items.select("item", "degree", "label")
+    for side in ("member", "item"):
+        edges = edges.join(nodes.selectExpr(side, f"node AS {side}_node", f"degree AS {side}_degree"), side).drop(side)
+    choose = partial(_choose_labels, materialize(edges), graph["weight"], graph["n_nodes"] * _BYTES_PER_NODE)
 
-    reached = 0.0
+    labels, reached = items, 0.0
     for _ in range(max_passes):
-        labelled_members = _choose_labels(edges, "member", members, "item", items, graph["weight"])
-        relabelled = _choose_labels(edges, "item", items, "member", labelled_members, graph["weight"])
-        items, measured = materialize_measured(relabelled, surplus=F.sum("surplus"))
+        relabelled = choose("item", "member", choose("member", "item", labels))
+        labels, measured = materialize_measured(relabelled, surplus=F.sum("surplus"))
         if measured["surplus"] <= reached * (1 + min_gain):
             break
         reached = measured["surplus"]
-    return items.select("item", "degree", "label")
+    return items.select("item", "node").join(labels, "node").select("item", "degree", "label")
 
 
 def _choose_labels(
-    edges: DataFrame, side: str, choosers: DataFrame, other_side: str, labelled: DataFrame, total_weight: int
+    edges: DataFrame, total_weight: int, node_bytes: int, side: str, other_side: str, labelled: DataFrame
 ) -> DataFrame:
     """Let each node of one side take the neighbouring label whose weight most exceeds what chance would give it."""
+    neighbours = broadcast_if_small(labelled.selectExpr(f"node AS {other_side}_node", "label"), node_bytes)
     votes = (
-        join_skewed(edges, labelled.select(other_side, "label"), [other_side])
-        .groupBy(side, "label")
-        .agg(F.sum("weight").alias("votes"))
+        join_skewed(edges, neighbours, [f"{other_side}_node"])
+        .groupBy(F.expr(f"{side}_node AS node"), F.expr(f"{side}_degree AS degree"), "label")
+        .agg(F.expr("sum(weight) AS votes"))
     )
-    shares = labelled.groupBy("label").agg((F.sum("degree") / total_weight).alias("share"))
-    offers = join_skewed(join_skewed(votes, shares, ["label"]), choosers.select(side, "degree"), [side])
-    scored = offers.selectExpr(side, "degree", "label", "votes - degree * share AS surplus")
-    return first_per_group(scored, [side], [F.desc("surplus"), "label"])
+    shares = labelled.groupBy("label").agg(F.expr(f"sum(degree) / {total_weight} AS share"))
+    offers = join_skewed(votes, broadcast_if_small(shares, node_bytes), ["label"])
+    scored = offers.selectExpr("node", "degree", "label", "votes - degree * share AS surplus")
+    return first_per_group(scored, ["node"], [F.desc("surplus"), "label"])

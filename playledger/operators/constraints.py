@@ -35,9 +35,9 @@ class Rule:
 
 def rejection(problem: str, column: str | None, value_column: str, reason: str) -> Column:
     """The note that is kept with a row which cannot be stored, showing the start of the offending value."""
-    named = "NULL" if column is None else f"'{column}'"
+    named = "CAST(NULL AS string)" if column is None else f"'{column}'"
     shown = f"left(CAST(`{value_column}` AS string), {SHOWN_VALUE_CHARACTERS})"
-    return F.expr(f"CAST(struct('{problem}', {named}, {shown}, '{reason}') AS {REJECTION_TYPE})")
+    return F.expr(f"struct('{problem}' AS problem, {named} AS column_name, {shown} AS value, '{reason}' AS err_reason)")
 
 
 def column_rules(spec: TableSpec, target: str, source: str, source_type: str) -> list[Rule]:
@@ -64,7 +64,8 @@ def fits(rows: DataFrame, spec: TableSpec) -> Column:
 
 def keep_fitting(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that fit the table, in its types. They may have only some of its columns, and others besides."""
-    return rows.where(fits(rows, spec)).withColumns(_assignments(rows, spec))
+    casts = {name: F.expr(f"try_cast(`{name}` AS {spec.columns[name]})") for name in _retyped(rows, spec)}
+    return rows.where(fits(rows, spec)).withColumns(casts)
 
 
 def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -77,7 +78,8 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
         F.when(~rule.holds, rejection(rule.problem, rule.column, rule.column, rule.reason))
         for rule in _rules(rows, spec)
     ]
-    return rows.withColumns({REJECTION: F.coalesce(earlier, *broken), **_assignments(rows, spec)})
+    values = {name: _assign(name, kind, spec.columns[name]) for name, kind in _retyped(rows, spec).items()}
+    return rows.withColumns({REJECTION: F.coalesce(earlier, *broken), **values})
 
 
 def _rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
@@ -85,12 +87,8 @@ def _rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
     return [rule for name in spec.columns if name in types for rule in column_rules(spec, name, name, types[name])]
 
 
-def _assignments(rows: DataFrame, spec: TableSpec) -> dict[str, Column]:
-    return {
-        name: _assign(name, source_type, spec.columns[name])
-        for name, source_type in rows.dtypes
-        if spec.columns.get(name, source_type) != source_type
-    }
+def _retyped(rows: DataFrame, spec: TableSpec) -> dict[str, str]:
+    return {name: kind for name, kind in rows.dtypes if spec.columns.get(name, kind) != kind}
 
 
 def _assign(name: str, source_type: str, target_type: str) -> Column:

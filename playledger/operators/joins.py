@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 * 1024 * 1024
+
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Have rows of a measured size broadcast if that is within the limit; beyond it, they are shuffled as usual."""
+    return F.broadcast(rows) if n_bytes <= limit else rows
+
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, nulls included, in a form whose hot partitions Spark can always split.

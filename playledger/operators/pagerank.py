@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_skewed
+from playledger.operators.joins import broadcast_if_small, join_skewed
 from playledger.session import materialize, materialize_measured
 
 # Steps in one Spark job share a single shuffle of the edges.
 STEPS_PER_JOB = 5
+_BYTES_PER_MASS = 24
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -27,41 +28,54 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     ends = edges.selectExpr("stack(2, source, 0L, nvl2(target, weight, 0L), target, weight, 0L) AS (node, into, out)")
     degrees = ends.dropna().groupBy("node").agg(F.sum("into").alias("weight_in"), F.sum("out").alias("weight_out"))
-    nodes, graph = materialize_measured(degrees, n_nodes=F.count("*"), weight=F.sum("weight_in"))
+    nodes, graph = materialize_measured(
+        degrees.withColumn("number", F.monotonically_increasing_id()), n_nodes=F.count("*"), weight=F.sum("weight_in")
+    )
+    n_nodes = graph["n_nodes"]
     if not graph["weight"]:
-        return nodes.select("node", F.lit(1 / max(graph["n_nodes"], 1)).alias("score"), "weight_in", "weight_out")
-
-    # Each node also has an empty link to itself, which keeps it in every step along with its degrees.
-    outgoing = join_skewed(edges.dropna(subset="target"), nodes.selectExpr("node AS source", "weight_out"), ["source"])
-    stays = nodes.selectExpr("node AS source", "node AS target", "0D AS share", "weight_in", "weight_out")
-    shares = outgoing.select("source", "target", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
-    links = materialize(stays.unionByName(shares, allowMissingColumns=True))
+        return nodes.select("node", F.lit(1 / max(n_nodes, 1)).alias("score"), "weight_in", "weight_out")
 
-    flow_per_weight = graph["n_nodes"] * damping / (1 - damping) / graph["weight"]
+    links = materialize(_links(edges, nodes, damping))
+    flow_per_weight = n_nodes * damping / (1 - damping) / graph["weight"]
     masses = nodes.withColumn("mass", 1 + flow_per_weight * F.col("weight_in"))
     while True:
         for _ in range(STEPS_PER_JOB):
-            masses = _step(links, masses)
+            masses = _step(links, masses, n_nodes)
         masses, totals = materialize_measured(
             masses,
-            change=F.max(F.abs(F.col("mass") - F.col("previous"))),
+            change=F.expr("max(abs(mass - previous))"),
             mass=F.sum("mass"),
-            jumping=F.sum(F.col("mass") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1)),
+            jumping=F.expr("sum(mass * jump_chance)"),
         )
         if totals["change"] <= tolerance / (2 + tolerance):
-            return masses.select("node", (F.col("mass") / totals["mass"]).alias("score"), "weight_in", "weight_out")
+            score = (F.col("mass") / totals["mass"]).alias("score")
+            return nodes.join(masses, "number").select("node", score, "weight_in", "weight_out")
         # In the limit, as much mass jumps as is fed in. Restoring that balance removes the slowest error.
-        masses = masses.withColumn("mass", F.col("mass") * (graph["n_nodes"] / totals["jumping"]))
+        masses = masses.withColumn("mass", F.col("mass") * (n_nodes / totals["jumping"]))
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The share of its source's mass that each edge carries, between node numbers.
+
+    Each node also has an empty link to itself, which keeps it in every step and holds its chance of jumping.
+    """
+    sources = nodes.selectExpr("node AS source", "number AS origin", "weight_out")
+    numbered = edges.join(sources, "source").join(nodes.selectExpr("node AS target", "number"), "target")
+    shares = numbered.select("origin", "number", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
+    stays = nodes.selectExpr(
+        "number AS origin", "number", "0D AS share", f"IF(weight_out > 0, {1 - damping}D, 1D) AS jump_chance"
+    )
+    return stays.unionByName(shares, allowMissingColumns=True)
 
 
-def _step(links: DataFrame, masses: DataFrame) -> DataFrame:
+def _step(links: DataFrame, masses: DataFrame, n_nodes: int) -> DataFrame:
+    origins = broadcast_if_small(masses.selectExpr("number AS origin", "mass"), n_nodes * _BYTES_PER_MASS)
     return (
-        join_skewed(links, masses.selectExpr("node AS source", "mass"), ["source"])
-        .groupBy(F.expr("target AS node"))
+        join_skewed(links, origins, ["origin"])
+        .groupBy("number")
         .agg(
-            F.expr("max(mass) FILTER (WHERE weight_in IS NOT NULL) AS previous"),
+            F.expr("max(mass) FILTER (WHERE jump_chance IS NOT NULL) AS previous"),
             F.expr("1 + sum(share * mass) AS mass"),
-            F.expr("max(weight_in) AS weight_in"),
-            F.expr("max(weight_out) AS weight_out"),
+            F.expr("max(jump_chance) AS jump_chance"),
         )
     )

@@ -122,6 +122,13 @@ def populate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.summary(STAR_TABLES)
 
 
+def star_set_aside_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the five star tables from the staged history, and count the rows kept out of each by cause."""
+    inputs, warehouse = _open(spark, data_dir)
+    etl.populate_star(warehouse, inputs.events, inputs.catalogue)
+    return warehouse.set_aside(STAR_TABLES)
+
+
 def build_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the fact table: play events matched to the catalogue on title and artist name."""
     inputs, warehouse = _open(spark, data_dir)

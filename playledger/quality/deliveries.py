@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.json_text import marked_members
+from playledger.functions.json_text import may_hold_long_value, member_types
 from playledger.functions.text import truncate_bytes
 from playledger.schemas import TEXT_BYTES
 from playledger.sources import records
@@ -15,7 +15,7 @@ from playledger.sources.layouts import Layout
 def truncated_values(raw_records: DataFrame, layout: Layout) -> DataFrame:
     """The text values of accepted records that loading cuts, with their full and their kept length."""
     texts = [name for name in layout.paths if layout.table.columns[name] == "string"]
-    long_records = raw_records.where(F.octet_length("text") > TEXT_BYTES)
+    long_records = raw_records.where(may_hold_long_value(F.col("text"), TEXT_BYTES))
     uncut = records.accepted(records.parse(long_records, layout, cut_text=False))
     any_cut = " OR ".join(f"octet_length(`{name}`) > {TEXT_BYTES}" for name in texts)
     values = uncut.where(any_cut).unpivot(["file_path", "line_number"], texts, "column_name", "value")
@@ -31,24 +31,18 @@ def truncated_values(raw_records: DataFrame, layout: Layout) -> DataFrame:
 def key_usage(raw_records: DataFrame, layout: Layout) -> DataFrame:
     """Each top-level key of the well-formed records, its values' JSON types, and whether the layout reads it.
 
-    Of a key that a record gives twice, the last value counts.
+    Of a key that a record gives twice, the last value counts. Records come in few shapes, which are
+    counted before they are taken apart.
     """
     objects = records.with_object(raw_records, {}).where("object IS NOT NULL")
-    members = (
-        objects.select(marked_members(F.col("text")).alias("members"))
-        .selectExpr("members", "reverse(map_keys(members)) AS keys")
-        .selectExpr("members", "IF(size(array_distinct(keys)) < size(keys), keys, NULL) AS repeated")
-        .selectExpr("repeated", "posexplode(members)")
-        .where("repeated IS NULL OR pos = size(repeated) - array_position(repeated, key)")
+    shapes = objects.groupBy(member_types(F.col("text")).alias("shape")).agg(F.count("*").alias("n"))
+    members = shapes.selectExpr("n", "shape.*", "posexplode(shape.keys) AS (place, json_key)").where(
+        "place = size(keys) - array_position(reverse(keys), json_key)"
     )
-    starts = members.groupBy("key", F.expr("left(value, 1) AS start")).agg(F.count("*").alias("n"))
-    kinds = {
-        "n_nulls": "start IS NULL",
-        "n_strings": "start = 's'",
-        "n_numbers": "start NOT IN ('s', 't', 'f', '[', '{')",
-        "n_other": "start IN ('t', 'f', '[', '{')",
-    }
-    usage = starts.groupBy(F.expr("substring(key, 2) AS json_key")).agg(
-        F.sum("n").alias("n_records"), *(F.expr(f"sum(IF({kind}, n, 0)) AS {name}") for name, kind in kinds.items())
+    kind = F.expr(
+        """CASE WHEN types[place] = 'VOID' THEN 'nulls' WHEN types[place] = 'STRING' THEN 'strings'
+                WHEN types[place] RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'numbers' ELSE 'other' END"""
     )
+    counts = (F.expr(f"sum(IF(kind = '{name}', n, 0)) AS n_{name}") for name in ("nulls", "strings", "numbers", "other"))
+    usage = members.withColumn("kind", kind).groupBy("json_key").agg(F.sum("n").alias("n_records"), *counts)
     return usage.withColumn("is_loaded", F.col("json_key").isin(layout.top_level_keys))

@@ -21,12 +21,12 @@ def error_report(errors: DataFrame, details: DataFrame, *, per_record: bool = Fa
     """The rejected values and the reasons of each failed load, in short form.
 
     Every value of a load is shown with every reason of that load. With ``per_record`` it is shown
-    only with the reason for its own record.
+    only with the reason for its own record, and with the file's full name.
     """
     keys = RECORD if per_record else ["load_id"]
     values = details.select(
         *keys,
-        F.substring("filename", FILE_START, FILE_WIDTH).alias("file"),
+        (F.col("filename") if per_record else F.substring("filename", FILE_START, FILE_WIDTH)).alias("file"),
         F.col("line_number").alias("line"),
         F.substring("value", 1, VALUE_WIDTH).alias("value"),
     )

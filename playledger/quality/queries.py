@@ -31,6 +31,13 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_errors.error_report(inputs.table(LOAD_ERRORS.name), inputs.table(LOAD_ERROR_DETAILS.name))
 
 
+def load_error_report_by_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each rejected value of past loads with its full file name and the reason for its own record."""
+    inputs = Inputs(spark, data_dir)
+    errors, details = inputs.table(LOAD_ERRORS.name), inputs.table(LOAD_ERROR_DETAILS.name)
+    return load_errors.error_report(errors, details, per_record=True)
+
+
 def load_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up past load failures by column and reason."""
     inputs = Inputs(spark, data_dir)

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, VariantType
+from pyspark.sql.types import DataType, StringType, VariantType
 
 from playledger.functions.json_text import parse_envelope, single_object
 from playledger.functions.numeric import parse_decimal, parse_whole_number
 from playledger.functions.text import is_blank, truncate_bytes
 from playledger.functions.times import from_epoch_millis
-from playledger.operators.constraints import REJECTION, rejection
+from playledger.operators.constraints import REJECTION, REJECTION_TYPE, rejection
 from playledger.schemas import TEXT_BYTES
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
 
+PLACE = ["file_path", "line_number"]
+
 # The first and last millisecond of the years 1 to 9999.
 MIN_EPOCH_MILLIS = -62_135_596_800_000
 MAX_EPOCH_MILLIS = 253_402_300_799_999
@@ -26,7 +30,7 @@ _EXPECTED = {
 
 def line_records(lines: DataFrame) -> DataFrame:
     """``file_path``, ``line_number`` and ``text`` of each log line that is not blank."""
-    return lines.selectExpr("file_path", "line_number", "line_text AS text").where(~is_blank(F.col("text")))
+    return lines.selectExpr(*PLACE, "line_text AS text").where(~is_blank(F.col("text")))
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -48,83 +52,81 @@ def parse(records: DataFrame, layout: Layout, *, cut_text: bool = True) -> DataF
     """One row per record: its place, the typed staging columns and ``rejection``, null if it is accepted.
 
     A record is rejected unless it is exactly one standard JSON object whose values fit their
-    columns. Text never fails: it is cut to the column width. Numbers may come as strings.
+    columns. Numbers may come as strings. Text never fails: it is cut to the column width, and a
+    value that is no string is taken as JSON text, in Spark's spelling of it.
     """
     types = {name: layout.table.columns[name] for name in layout.paths}
     numeric = {name: data_type for name, data_type in types.items() if data_type != "string"}
-    typed = _extract(records, layout).withColumns(
+    raw = _top_level_values(records, layout) if layout.flat_keys else _nested_values(records, layout)
+    typed = raw.withColumns(
         {f"typed_{name}": _convert(name, data_type, layout.whole_decimals) for name, data_type in numeric.items()}
     )
-    problem = F.when(~F.col("is_object"), rejection("not_an_object", None, "text", "Not exactly one JSON object"))
+
+    problem = F.when(F.isnotnull("broken"), rejection("not_an_object", None, "broken", "Not exactly one JSON object"))
     for name, data_type in numeric.items():
         expected = _EXPECTED.get(data_type, f"a number that fits {data_type}")
         misfit = F.expr(f"`{name}` IS NOT NULL AND typed_{name} IS NULL")
         problem = problem.when(misfit, rejection("bad_value", name, name, f"Not {expected}"))
-    texts = {name: truncate_bytes(name, TEXT_BYTES) if cut_text else name for name in types if name not in numeric}
-    values = [texts.get(name, f"typed_{name}") for name in types]
-    place = ["file_path", "line_number"]
-    return typed.select(*place, *values, problem).toDF(*place, *types, REJECTION)
+    values = {name: F.col(f"typed_{name}") for name in numeric}
+    if cut_text:
+        values |= {name: truncate_bytes(name, TEXT_BYTES) for name in types if name not in numeric}
+    return typed.withColumns({**values, REJECTION: _fence(problem.cast(REJECTION_TYPE))}).select(*PLACE, *types, REJECTION)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed records that can be staged."""
-    return parsed.where(F.col(REJECTION).isNull()).drop(REJECTION)
+    return parsed.where(F.isnull(REJECTION)).drop(REJECTION)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The parsed records that cannot be staged."""
-    return parsed.where(F.col(REJECTION).isNotNull())
-
-
-def _extract(records: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``is_object`` and each column's uncut value: a string's content, or any other value's JSON text."""
-    is_text = {name: layout.table.columns[name] == "string" for name in layout.paths}
-    keys = layout.flat_keys
-    if keys:
-        # A variant keeps a number's digits, which a string field would pass through a double.
-        fields = {key: StringType() if is_text[name] else VariantType() for name, key in keys.items()}
-        objects = with_object(records, fields)
-        values = {name: f"CAST(object.{_identifier(key)} AS string)" for name, key in keys.items()}
-    else:
-        objects = _with_computed_once(with_object(records, {}), "document", F.try_parse_json("text"))
-        values = {name: _value_at(path, is_text[name]) for name, path in layout.paths.items()}
-    return objects.selectExpr(
-        *records.columns, "object IS NOT NULL AS is_object", *(f"{sql} AS `{name}`" for name, sql in values.items())
-    )
+    return parsed.where(F.isnotnull(REJECTION))
 
 
-def with_object(records: DataFrame, fields: dict) -> DataFrame:
+def with_object(records: DataFrame, fields: Mapping[str, DataType]) -> DataFrame:
     """Add ``object``: the given top-level fields, or null unless the text is exactly one standard JSON object."""
     text = F.col("text")
-    enveloped = _with_computed_once(records, "envelope", parse_envelope(text, fields))
+    enveloped = records.withColumn("envelope", _fence(parse_envelope(text, fields)))
     return enveloped.select(*records.columns, single_object(F.col("envelope"), text).alias("object"))
 
 
-def _with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a one-row generator, which keeps later filters from inlining and repeating it."""
-    return rows.select("*", F.explode_outer(F.array(costly)).alias(name))
+def _top_level_values(records: DataFrame, layout: Layout) -> DataFrame:
+    """Each column's uncut value as text, from a single parse, and ``broken``: the record if it is no object."""
+    # A variant keeps a number's digits, which a string field would pass through a double.
+    fields = {key: StringType() if _is_text(layout, name) else VariantType() for name, key in layout.flat_keys.items()}
+    values = (f"CAST(object.`{key.replace('`', '``')}` AS string) AS `{name}`" for name, key in layout.flat_keys.items())
+    return with_object(records, fields).selectExpr(*PLACE, "IF(object IS NULL, text, NULL) AS broken", *values)
+
+
+def _nested_values(records: DataFrame, layout: Layout) -> DataFrame:
+    """The same for any paths: one parse checks the record, and a second gives a document to look them up in."""
+    documents = with_object(records, {}).withColumn("document", _fence(F.try_parse_json("text")))
+    values = (F.expr(f"{_value_at(path, _is_text(layout, name))} AS `{name}`") for name, path in layout.paths.items())
+    return documents.select(*PLACE, _fence(F.expr("IF(object IS NULL, text, NULL)")).alias("broken"), *values)
 
 
 def _value_at(path: str, is_text: bool) -> str:
-    """SQL for the value at a nested path, looked up in the parsed document where that is faithful.
+    """SQL for the value at a path, taken from the parsed document where that is faithful.
 
-    A variant holds no repeated keys, sorts those it has and drops a trailing '.0'. Those rare cases
-    go back to the record's text.
+    A document holds no repeated keys, sorts those it has and drops a number's trailing '.0'. Those
+    rare cases go back to the record's text.
     """
     literal = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    value = f"try_variant_get(document, {literal})"
-    unfaithful = "document IS NULL"
-    if is_text:
-        unfaithful += f" OR schema_of_variant({value}) NOT IN ('STRING', 'BIGINT', 'BOOLEAN', 'VOID')"
+    from_document = f"try_variant_get(document, {literal}, 'string')"
     from_text = f"get_json_object(text, {literal})"
     if not path.endswith("']"):
         # A null in an array, unlike one in an object, comes back spelled out.
         from_text = f"nullif({from_text}, 'null')"
-    return f"IF({unfaithful}, {from_text}, CAST({value} AS string))"
+    unfaithful = "document IS NULL"
+    if is_text:
+        may_be_no_string = f"contains('-0123456789[{{', left({from_document}, 1))"
+        kind = f"schema_of_variant(try_variant_get(document, {literal}))"
+        unfaithful += f" OR {may_be_no_string} AND {kind} NOT IN ('STRING', 'BIGINT')"
+    return f"IF({unfaithful}, {from_text}, {from_document})"
 
 
-def _identifier(key: str) -> str:
-    return "`" + key.replace("`", "``") + "`"
+def _is_text(layout: Layout, name: str) -> bool:
+    return layout.table.columns[name] == "string"
 
 
 def _convert(name: str, data_type: str, whole_decimals: bool) -> Column:
@@ -136,3 +138,13 @@ def _convert(name: str, data_type: str, whole_decimals: bool) -> Column:
     if whole_decimals:
         return parse_decimal(name, "decimal(18,0)").try_cast(data_type)
     return parse_decimal(name, data_type)
+
+
+def _fence(value: Column) -> Column:
+    """The same value, keeping the projection that holds it a step of its own.
+
+    The condition is always true. Being task-dependent, it stops a later filter from copying the
+    parse into each of its terms; having a lambda, it stops the steps from being fused into one
+    generated method that is too long for the JVM to compile.
+    """
+    return F.when(F.expr("exists(array(spark_partition_id()), task -> task >= 0)"), value)

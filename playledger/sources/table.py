@@ -85,7 +85,7 @@ class Table:
         """The rows as of now. ``days`` restricts them to some dates of ``dated_by``, skipping other files."""
         rows = self._current(self.batches())
         if days is not None:
-            months = sorted({day.isoformat()[:7] for day in days})
+            months = sorted({day.year * 100 + day.month for day in days})
             rows = rows.where(F.col("part_month").isin(months) & overlaps_days("part_day", "part_day", days))
             rows = rows.where(on_days("part_day", days))
         return self._declared(rows, extras)
@@ -145,7 +145,7 @@ class Table:
         layout = {"outcome": f"IF({kept}, 'kept', 'rejected')"}
         if spec.dated_by:
             day = f"CAST(`{spec.dated_by}` AS date)"
-            layout |= {"part_month": f"IF({kept}, left(CAST({day} AS string), 7), NULL)", "part_day": day}
+            layout |= {"part_month": f"IF({kept}, year({day}) * 100 + month({day}), NULL)", "part_day": day}
         checked = conform(rows.withColumns(absent), spec)
         output = checked.selectExpr(*(f"{sql} AS `{name}`" for name, sql in (columns | layout).items()))
 
@@ -223,7 +223,7 @@ class Table:
         return self._scan([batch.name for batch in batches if batch.n_rows], "kept")
 
     def _scan(self, names: Sequence[str], outcome: str) -> DataFrame:
-        dated = {"part_day": "date", "part_month": "string"} if self.spec.dated_by else {}
+        dated = {"part_day": "date", "part_month": "int"} if self.spec.dated_by else {}
         columns = {**self._stored_columns(), "batch": "string", "outcome": "string", **dated}
         if not names:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())

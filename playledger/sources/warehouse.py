@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from playledger.schemas import CORE_TABLES, ERROR_TABLES, TableSpec
 from playledger.session import scratch_folder
+from playledger.sources import filesystem
 from playledger.sources.journal import Journal
 from playledger.sources.table import Table
 
@@ -75,6 +76,20 @@ class Warehouse:
         """One row per column of each table, with its type and the table's row count."""
         return reduce(DataFrame.unionByName, [self._describe(spec) for spec in specs])
 
+    def set_aside(self, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
+        """How many rows were kept out of each table, by offending column and problem."""
+        problems = [
+            self.table(spec).rejected().selectExpr(f"'{spec.name}' AS table_name", "column_name", "problem")
+            for spec in specs
+        ]
+        by_cause = reduce(DataFrame.unionByName, problems).groupBy("table_name", "column_name", "problem")
+        return by_cause.agg(F.count("*").alias("n_rows"))
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders that no table needs any more. The library never deletes them; that is left to retention."""
+        names = filesystem.list_names(self.spark, self.folder)
+        return [folder for name in names for folder in self.table(TableSpec(name, {})).obsolete_folders()]
+
     def _summarize(self, spec: TableSpec) -> DataFrame:
         nulls = " + ".join(f"CAST(`{name}` IS NULL AS int)" for name in spec.columns)
         return (
