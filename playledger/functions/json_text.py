@@ -61,12 +61,3 @@ def member_types(text: Column) -> Column:
         F.transform(F.map_values(marked), type_of_marked).alias("types"),
     )
     return F.coalesce(F.transform(F.array(F.from_json(text, "map<string,variant>")), from_variants)[0], from_marked)
-
-
-def may_hold_long_value(text: Column, n_bytes: int) -> Column:
-    """A test far cheaper than parsing, which every object passes that has a value of over ``n_bytes`` as text.
-
-    It looks for a long stretch without an unescaped quote, or for an inner object or array.
-    """
-    single_bytes = F.decode(F.replace(text, F.lit('\\"'), F.lit("__")).cast("binary"), "ISO-8859-1")
-    return single_bytes.rlike(rf'"([^"]{{{n_bytes + 1}}}|\s*:\s*[\[{{])')

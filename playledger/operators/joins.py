@@ -7,11 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans joins: for stored rows, that of their files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
-def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Have rows of a measured size broadcast if that is within the limit; beyond it, they are shuffled as usual."""
+
+def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int | None = None) -> DataFrame:
+    """Have rows of a known size broadcast if that is within the limit, by default the session's own.
+
+    Beyond it the join is shuffled as usual. Spark overrates the size of derived rows, and left to
+    itself would rather broadcast a far larger side that is well compressed on disk.
+    """
+    if limit is None:
+        limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     return F.broadcast(rows) if n_bytes <= limit else rows
 
 

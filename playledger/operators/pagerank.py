@@ -28,16 +28,21 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     """
     ends = edges.selectExpr("stack(2, source, 0L, nvl2(target, weight, 0L), target, weight, 0L) AS (node, into, out)")
     degrees = ends.dropna().groupBy("node").agg(F.sum("into").alias("weight_in"), F.sum("out").alias("weight_out"))
+    jump_chance = F.expr(f"IF(weight_out > 0, {1 - damping}D, 1D)")
     nodes, graph = materialize_measured(
-        degrees.withColumn("number", F.monotonically_increasing_id()), n_nodes=F.count("*"), weight=F.sum("weight_in")
+        degrees.withColumns({"number": F.monotonically_increasing_id(), "jump_chance": jump_chance}),
+        n_nodes=F.count("*"),
+        staying=F.expr("sum(1 - jump_chance)"),
+        jumping_weight=F.expr("sum(weight_in * jump_chance)"),
     )
     n_nodes = graph["n_nodes"]
-    if not graph["weight"]:
+    if not graph["jumping_weight"]:
         return nodes.select("node", F.lit(1 / max(n_nodes, 1)).alias("score"), "weight_in", "weight_out")
 
     links = materialize(_links(edges, nodes, damping))
-    flow_per_weight = n_nodes * damping / (1 - damping) / graph["weight"]
-    masses = nodes.withColumn("mass", 1 + flow_per_weight * F.col("weight_in"))
+    # In the limit, as much mass jumps as is fed in. Starting in that balance, and restoring it after
+    # each job, removes the error that would take longest to fade.
+    masses = nodes.withColumn("mass", 1 + graph["staying"] / graph["jumping_weight"] * F.col("weight_in"))
     while True:
         for _ in range(STEPS_PER_JOB):
             masses = _step(links, masses, n_nodes)
@@ -50,7 +55,6 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         if totals["change"] <= tolerance / (2 + tolerance):
             score = (F.col("mass") / totals["mass"]).alias("score")
             return nodes.join(masses, "number").select("node", score, "weight_in", "weight_out")
-        # In the limit, as much mass jumps as is fed in. Restoring that balance removes the slowest error.
         masses = masses.withColumn("mass", F.col("mass") * (n_nodes / totals["jumping"]))
 
 
@@ -62,9 +66,7 @@ def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     sources = nodes.selectExpr("node AS source", "number AS origin", "weight_out")
     numbered = edges.join(sources, "source").join(nodes.selectExpr("node AS target", "number"), "target")
     shares = numbered.select("origin", "number", (damping * F.col("weight") / F.col("weight_out")).alias("share"))
-    stays = nodes.selectExpr(
-        "number AS origin", "number", "0D AS share", f"IF(weight_out > 0, {1 - damping}D, 1D) AS jump_chance"
-    )
+    stays = nodes.selectExpr("number AS origin", "number", "0D AS share", "jump_chance")
     return stays.unionByName(shares, allowMissingColumns=True)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playledger.functions.events import TRACK, is_play, is_signed_in, listed_track, played_track
 from playledger.functions.times import is_weekday
 from playledger.operators.constraints import fits, keep_fitting
-from playledger.operators.joins import join_skewed
+from playledger.operators.joins import broadcast_if_small, estimated_bytes, join_skewed
 from playledger.operators.ranking import first_per_group, latest_with_ties
 from playledger.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
@@ -38,11 +38,10 @@ def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each of the ``play_events`` with every catalogue record of its title and artist name.
 
     Repeated records multiply plays and unmatched plays vanish. The catalogue grows with the data,
-    so there is no broadcast hint: Spark broadcasts it while it is small, and otherwise splits the
-    partition of a hit track.
+    so it is broadcast only while it is small. Beyond that, Spark splits the partition of a hit track.
     """
     listings = catalogue.select(*listed_track(), F.expr("id AS song_row_id"), "song_id", "artist_id")
-    return plays.join(listings, TRACK).drop(*TRACK)
+    return plays.join(broadcast_if_small(listings, estimated_bytes(catalogue)), TRACK).drop(*TRACK)
 
 
 def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -134,7 +133,7 @@ def counted_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     times costs no more than its events.
     """
     plays = keep_fitting(play_events(events), SONGPLAYS)
-    return plays.join(_counted_listings(catalogue), TRACK).drop(*TRACK)
+    return plays.join(broadcast_if_small(_counted_listings(catalogue), estimated_bytes(catalogue)), TRACK).drop(*TRACK)
 
 
 def song_totals(events: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.json_text import may_hold_long_value, member_types
+from playledger.functions.json_text import member_types
 from playledger.functions.text import truncate_bytes
 from playledger.schemas import TEXT_BYTES
 from playledger.sources import records
@@ -15,7 +15,7 @@ from playledger.sources.layouts import Layout
 def truncated_values(raw_records: DataFrame, layout: Layout) -> DataFrame:
     """The text values of accepted records that loading cuts, with their full and their kept length."""
     texts = [name for name in layout.paths if layout.table.columns[name] == "string"]
-    long_records = raw_records.where(may_hold_long_value(F.col("text"), TEXT_BYTES))
+    long_records = raw_records.where(F.octet_length("text") > TEXT_BYTES)
     uncut = records.accepted(records.parse(long_records, layout, cut_text=False))
     any_cut = " OR ".join(f"octet_length(`{name}`) > {TEXT_BYTES}" for name in texts)
     values = uncut.where(any_cut).unpivot(["file_path", "line_number"], texts, "column_name", "value")
