@@ -3,25 +3,33 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key with at least this share of the rows is salted, so there are at most 200 such keys.
+HOT_KEY_SHARE = 0.005
+SALTS_PER_PARTITION = 4
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size by which Spark plans joins: for stored rows, that of their files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_limit(rows: DataFrame) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int | None = None) -> DataFrame:
     """Have rows of a known size broadcast if that is within the limit, by default the session's own.
 
     Beyond it the join is shuffled as usual. Spark overrates the size of derived rows, and left to
     itself would rather broadcast a far larger side that is well compressed on disk.
     """
-    if limit is None:
-        limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if n_bytes <= limit else rows
+    return F.broadcast(rows) if n_bytes <= (limit or broadcast_limit(rows)) else rows
 
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,6 +46,26 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+    """An inner or left ``join_skewed`` that spreads the left side's hottest keys by itself.
+
+    A frequent-items sketch of the key columns finds them, at the price of one more narrow scan.
+    Their left rows are salted by ``row_id``, in proportion to their share, and their right rows are
+    copied to every salt. The sketch only steers the partitioning; it cannot change the result.
+    """
+    key_hash = f"xxhash64({', '.join(keys)})"
+    all_salts = SALTS_PER_PARTITION * _shuffle_partitions(left)
+    sketch = left.selectExpr(f"approx_top_k({key_hash}, {int(1 / HOT_KEY_SHARE)}) AS top", "count(*) AS total")
+    hot = sketch.selectExpr("inline(top)", "total").where(f"count >= {HOT_KEY_SHARE} * total").collect()
+    if not hot:
+        return join_skewed(left, right, keys, how)
+    salts = ", ".join(f"{item}L, {min(count, ceil(all_salts * count / total))}" for item, count, total in hot)
+    n_salts = f"coalesce(try_element_at(map({salts}), {key_hash}), 1)"
+    salted = left.selectExpr("*", f"pmod(hash({row_id}), {n_salts}) AS _salt")
+    copied = right.selectExpr("*", f"explode(sequence(0, {n_salts} - 1)) AS _salt")
+    return join_skewed(salted, copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
     """An inner join that spreads the output of a key with many rows on both sides.
 
@@ -50,6 +78,9 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], ti
     salted = join_skewed(left, tiles, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
     copied = join_skewed(right, tiles, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     # A fixed number of partitions keeps Spark from merging the tiles again because their input is small.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tiled = [*keys, "_tile"]
-    return salted.drop("_tiles").repartition(partitions, *tiled).join(copied.drop("_tiles"), tiled).drop("_tile")
+    tiled = salted.drop("_tiles").repartition(_shuffle_partitions(left), *keys, "_tile")
+    return tiled.join(copied.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

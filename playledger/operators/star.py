@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playledger.functions.events import TRACK, is_play, is_signed_in, listed_track, played_track
 from playledger.functions.times import is_weekday
 from playledger.operators.constraints import fits, keep_fitting
-from playledger.operators.joins import broadcast_if_small, estimated_bytes, join_skewed
+from playledger.operators.joins import broadcast_limit, estimated_bytes, join_salted, join_skewed
 from playledger.operators.ranking import first_per_group, latest_with_ties
 from playledger.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
@@ -37,11 +37,10 @@ def play_events(events: DataFrame) -> DataFrame:
 def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each of the ``play_events`` with every catalogue record of its title and artist name.
 
-    Repeated records multiply plays and unmatched plays vanish. The catalogue grows with the data,
-    so it is broadcast only while it is small. Beyond that, Spark splits the partition of a hit track.
+    Repeated records multiply plays and unmatched plays vanish.
     """
     listings = catalogue.select(*listed_track(), F.expr("id AS song_row_id"), "song_id", "artist_id")
-    return plays.join(broadcast_if_small(listings, estimated_bytes(catalogue)), TRACK).drop(*TRACK)
+    return _join_on_track(plays, listings, catalogue)
 
 
 def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -132,8 +131,7 @@ def counted_plays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     Repeated catalogue records are counted before the join, so a hit track that is also listed many
     times costs no more than its events.
     """
-    plays = keep_fitting(play_events(events), SONGPLAYS)
-    return plays.join(broadcast_if_small(_counted_listings(catalogue), estimated_bytes(catalogue)), TRACK).drop(*TRACK)
+    return _join_on_track(keep_fitting(play_events(events), SONGPLAYS), _counted_listings(catalogue), catalogue)
 
 
 def song_totals(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -150,6 +148,14 @@ def play_count(plays: DataFrame, condition: Column | None = None) -> Column:
     return F.sum(weight if condition is None else F.when(condition, weight).otherwise(0))
 
 
+def _join_on_track(plays: DataFrame, listings: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """The catalogue grows with the data, so it is broadcast only while small. Beyond that, hit tracks are salted."""
+    plays, listings = plays.dropna(subset=TRACK), listings.dropna(subset=TRACK)
+    if estimated_bytes(catalogue) <= broadcast_limit(catalogue):
+        return plays.join(F.broadcast(listings), TRACK).drop(*TRACK)
+    return join_salted(plays, listings, TRACK, "event_id").drop(*TRACK)
+
+
 def _counted_listings(catalogue: DataFrame) -> DataFrame:
     listings = keep_fitting(catalogue.select(*listed_track(), "song_id", "artist_id"), SONGPLAYS)
     return listings.groupBy(*listings.columns).agg(F.count("*").alias(COPIES))

@@ -11,7 +11,7 @@ from playledger.functions.times import day_of
 from playledger.operators import star
 from playledger.operators.constraints import fits
 from playledger.operators.edit_distance import near_matches
-from playledger.operators.joins import join_skewed
+from playledger.operators.joins import join_salted, join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.operators.sequences import with_surrounding
 from playledger.schemas import SONGPLAYS
@@ -117,7 +117,7 @@ def best_song_per_play(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     winners = join_skewed(offers, tracks, _LOOSE_TRACK).selectExpr(
         *variant, "coalesce(closest, first) AS winner", "n_candidates"
     )
-    return join_skewed(plays, winners, variant, "left").selectExpr(
+    return join_salted(plays, winners, variant, "event_id", "left").selectExpr(
         "event_id", "winner.song_id", "winner.artist_id", "coalesce(n_candidates, 0) AS n_candidates"
     )
 

@@ -9,13 +9,14 @@ from playledger.functions.text import browser_and_platform
 from playledger.functions.times import day_of, is_weekday
 from playledger.operators.star import play_count
 
+# Plays and user rows are counted before they meet, so a shared account does not crowd the join.
 PLAYS_BY_GENDER_LEVEL_AND_DAY_KIND = """
-SELECT users.gender, songplays.level, time.weekday,
-       count(*) AS num_plays, count(DISTINCT songplays.artist_id) AS num_artists
-FROM songplays
-JOIN users USING (user_id)
-JOIN time USING (start_time)
-GROUP BY users.gender, songplays.level, time.weekday
+SELECT gender, level, weekday, sum(plays * user_rows) AS num_plays, count(DISTINCT artist_id) AS num_artists
+FROM (SELECT user_id, level, weekday, artist_id, count(*) AS plays
+      FROM songplays JOIN time USING (start_time)
+      GROUP BY ALL)
+JOIN (SELECT user_id, gender, count(*) AS user_rows FROM users GROUP BY ALL) USING (user_id)
+GROUP BY ALL
 """
 
 

@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One hit track or shared account can fill a join partition; splitting it is worth a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Beyond 2000 partitions Spark keeps only the average size of most shuffle blocks, which hides skew.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,7 @@
 """Properties of the plans that decide how the jobs behave on a cluster."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -15,7 +16,7 @@ from playledger.schemas import EVENT_STAGING
 from playledger.session import materialize, scratch_folder
 from playledger.sources import records
 from playledger.sources.inputs import Inputs
-from tests.support import events_frame, in_parallel, settings
+from tests.support import bag, events_frame, in_parallel, settings
 
 # Make small inputs look large: nothing can be broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -55,13 +56,24 @@ def test_record_is_parsed_once_whatever_is_filtered_afterwards(spark, data_dir):
     assert plan_of(records.accepted(parsed).where("page = 'NextSong' AND ts IS NOT NULL")).count("from_json") == 1
 
 
-def test_hit_track_is_split_over_tasks_when_the_catalogue_is_too_large_to_broadcast(spark, data_dir):
+@pytest.mark.parametrize("match", [star.songplay_candidates, star.counted_plays])
+def test_hit_track_is_spread_over_tasks_without_broadcasts_or_adaptive_execution(spark, data_dir, match):
     inputs = Inputs(spark, data_dir)
-    hit = {name: F.expr(f"IF(id % 3 = 0, 'Hit', {name})") for name in ("song", "artist")}
-    events = materialize(inputs.events.withColumns(hit).repartition(8))
-    with settings(spark, AS_IF_LARGE):
-        assert "skew=true" in final_plan_of(star.songplay_candidates(events, inputs.catalogue))
-        assert "skew=true" in final_plan_of(star.counted_plays(events, inputs.catalogue))
+    hit = inputs.catalogue.dropna().first()
+    track = {"song": hit.title, "artist": hit.artist_name}
+    events = inputs.events.withColumns(
+        {name: F.when(F.col("id") % 3 == 0, value).otherwise(F.col(name)) for name, value in track.items()}
+    )
+    expected = bag(match(events, inputs.catalogue))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.enabled": "false"}):
+        rows = match(events, inputs.catalogue).withColumn("task", F.spark_partition_id()).collect()
+    assert bag([row[:-1] for row in rows]) == expected
+    assert max(Counter(row.task for row in rows).values()) < len(rows) / 20
+
+
+def test_small_catalogue_is_broadcast_and_events_never_are(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    assert re.search("BroadcastHashJoin .*BuildRight", plan_of(star.counted_plays(inputs.events, inputs.catalogue)))
 
 
 def test_skewed_join_is_split_even_between_aggregates_on_its_key(spark):
