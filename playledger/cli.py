@@ -22,7 +22,7 @@ from playledger.sources.files import Source
 from playledger.sources.layouts import EVENT_LAYOUT, Layout
 from playledger.sources.table import MissingTableError, RejectedRowsError
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import ingest
+from playledger.streaming import activity, ingest, users
 from playledger.streaming import queries as stream_queries
 
 
@@ -50,6 +50,23 @@ REPORTS = {
     "set-aside": Warehouse.set_aside,
 }
 
+LIVE_JOBS = {
+    users.LIVE_USERS.name: users.track_profiles,
+    users.LISTENING_SPELLS.name: users.track_spells,
+    activity.HOURLY_ACTIVITY.name: activity.count_hourly,
+    activity.TRENDING_TRACKS.name: activity.rank_trending,
+}
+
+DERIVED_TABLES = (
+    incremental.CURRENT_USERS,
+    incremental.CURRENT_SONGS,
+    incremental.DAILY_TOTALS,
+    users.LIVE_USERS,
+    users.LISTENING_SPELLS,
+    activity.HOURLY_ACTIVITY,
+    activity.TRENDING_TRACKS,
+)
+
 QUERIES = {
     name: function
     for module in (plan_queries, quality_queries, report_queries, stream_queries, model_queries)
@@ -95,6 +112,19 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
     ingest.load_events(warehouse, options.events, layout, name=options.name, every=options.every).awaitTermination()
 
 
+def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    events = ingest.logged_events(warehouse.spark, options.events, _layout(warehouse, options))
+    LIVE_JOBS[options.table](warehouse, events, every=options.every).awaitTermination()
+
+
+def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return loads.check_delivery(warehouse, options.events, options.songs)
+
+
+def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return warehouse.sql(options.text, DERIVED_TABLES)
+
+
 def _pack(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(packing.pack_song_files(warehouse, options.songs).location)
 
@@ -117,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     shown.add_argument("--output", help="write the whole result to this new Parquet folder instead")
     mapped = argparse.ArgumentParser(add_help=False)
     mapped.add_argument("--jsonpaths", help='a file {"jsonpaths": [...]} with one path per event column')
+    repeated = argparse.ArgumentParser(add_help=False)
+    repeated.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
     def add(name: str, purpose: str, run: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=purpose, description=purpose, parents=parents)
@@ -141,24 +173,22 @@ def _parser() -> argparse.ArgumentParser:
     update.add_argument("--events", help="the path prefix of new event logs")
     update.add_argument("--songs", help="the path prefix of new song files")
 
-    stream = add("stream", "stage event logs as they appear, each line once", _stream, mapped)
+    stream = add("stream", "stage event logs as they appear, each line once", _stream, mapped, repeated)
     stream.add_argument("--events", required=True, help="the path prefix to watch")
     stream.add_argument("--name", default="logs", help="the name under which this prefix's progress is kept")
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
-
-    check = add(
-        "check",
-        "record what a load would reject, staging nothing",
-        lambda warehouse, options: loads.check_delivery(warehouse, options.events, options.songs),
-        shown,
-    )
+
+    live = add("live", "keep a live table current from event logs as they appear", _live, mapped, repeated)
+    live.add_argument("table", choices=LIVE_JOBS)
+    live.add_argument("--events", required=True, help="the path prefix to watch")
+
+    check = add("check", "record what a load would reject, staging nothing", _check, shown)
     check.add_argument("--events", required=True, help="the path prefix of the event logs")
     check.add_argument("--songs", required=True, help="the path prefix of the song files")
 
     pack = add("pack", "pack song files into an archive and print its folder", _pack)
     pack.add_argument("--songs", required=True, help="the path prefix of the song files")
 
-    sql = add("sql", "run a query on the tables", lambda warehouse, options: warehouse.sql(options.text), shown)
+    sql = add("sql", "run a query on the tables", _sql, shown)
     sql.add_argument("text")
 
     report = add("report", "run a standard report", lambda warehouse, options: REPORTS[options.name](warehouse), shown)

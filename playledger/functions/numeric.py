@@ -1,26 +1,23 @@
-"""Strict readings of text as numbers. Text that does not fit gives null rather than an error."""
+"""Strict readings of text columns as numbers, as SQL. Text that does not fit gives null rather than an error."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Spark's own casts also take tabs and non-ASCII digits, and can labour over an enormous exponent.
 _INTEGER = r"^ *[+-]?[0-9]+ *\z"
 _NUMBER = r"^ *[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]{1,4})? *\z"
 
 
-def parse_integer(name: str, data_type: str = "int") -> Column:
+def integer_sql(name: str, data_type: str) -> str:
     """Optionally signed ASCII digits between optional spaces: '07' is 7, while '' and '7.0' are not integers."""
-    return F.expr(f"IF(`{name}` RLIKE r'{_INTEGER}', try_cast(`{name}` AS {data_type}), NULL)")
+    return f"IF(`{name}` RLIKE r'{_INTEGER}', try_cast(`{name}` AS {data_type}), NULL)"
 
 
-def parse_decimal(name: str, data_type: str) -> Column:
+def decimal_sql(name: str, data_type: str) -> str:
     """A number in plain or exponent form, rounded half away from zero to the decimal type."""
-    return F.expr(f"IF(`{name}` RLIKE r'{_NUMBER}', try_cast(`{name}` AS {data_type}), NULL)")
+    return f"IF(`{name}` RLIKE r'{_NUMBER}', try_cast(`{name}` AS {data_type}), NULL)"
 
 
-def parse_whole_number(name: str, data_type: str) -> Column:
+def whole_number_sql(name: str, data_type: str) -> str:
     """A number in any form whose value is whole: '7', '7.0' and '7e0', but not '7.5'."""
-    number = parse_decimal(name, "decimal(38,19)")
-    return F.coalesce(parse_integer(name, data_type), F.when(number % 1 == 0, number.try_cast(data_type)))
+    number = decimal_sql(name, "decimal(38,19)")
+    return f"coalesce({integer_sql(name, data_type)}, IF({number} % 1 = 0, try_cast({number} AS {data_type}), NULL))"

@@ -26,7 +26,8 @@ def identity_groups(catalogue: DataFrame) -> DataFrame:
     credits = catalogue.dropna(subset="artist_id").selectExpr("artist_id", "lower(trim(artist_name)) AS name")
     named = credits.where(has_text("name")).distinct()
     lowest = named.groupBy("name").agg(F.min("artist_id").alias("lowest"))
-    roots = component_roots(join_skewed(named, lowest, ["name"]).select("artist_id", "lowest")).toDF("artist_id", "root")
+    links = join_skewed(named, lowest, ["name"]).select("artist_id", "lowest")
+    roots = component_roots(links).toDF("artist_id", "root")
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("group_size"))
     grouped = credits.select("artist_id").distinct().join(roots, "artist_id", "left")
     members = grouped.selectExpr("artist_id", "coalesce(root, artist_id) AS group_id")

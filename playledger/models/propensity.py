@@ -32,9 +32,9 @@ class Propensity:
     """Something to predict, in SQL expressions on the columns of ``activity``.
 
     Attributes:
-        audience: Who is scored, judged by the period before the cutoff.
+        audience: Who is scored, going by the period before the cutoff.
         features: What the model sees of that period.
-        outcome: What is predicted, judged by the period after it; all columns are null for an absent user.
+        outcome: What is predicted, going by the period after it; all columns are null for an absent user.
     """
 
     name: str
@@ -120,7 +120,7 @@ def stored_model(warehouse: Warehouse, target: Propensity) -> Model:
 
 
 def score(warehouse: Warehouse, target: Propensity, periods: DataFrame) -> DataFrame:
-    """``userid``, ``n_recent`` events and the stored model's ``chance`` for the audience at an ``activity``'s cutoff."""
+    """``userid``, ``n_recent`` events and the stored model's ``chance`` for the audience at the cutoff."""
     model = stored_model(warehouse, target)
     log_odds = sum((F.expr(feature) * model.weights[feature] for feature in target.features), F.lit(model.intercept))
     audience = periods.where("period = -1").where(target.audience)

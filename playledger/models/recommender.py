@@ -18,6 +18,7 @@ from playledger.models.artists import artist_tastes
 from playledger.operators.communities import item_communities
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import number_by_count, top_per_group
+from playledger.operators.sizes import broadcast_if_small, estimated_bytes
 from playledger.schemas import TableSpec
 from playledger.session import materialize
 from playledger.sources.warehouse import Warehouse
@@ -55,32 +56,37 @@ def train(warehouse: Warehouse, history: DataFrame) -> None:
 def recommend(warehouse: Warehouse, history: DataFrame, n: int = 10) -> DataFrame:
     """Store and return n unheard songs per user from the stored model. The users need not be those of training."""
     lists = warehouse.table(SONG_LISTS).read()
-    totals = lists.groupBy("scene").agg(F.sum("listeners").alias("total"))
-    overall_total = totals.where("scene IS NULL").select("total").scalar()
+    unheard = _shortlist(lists, history, n).join(history, ["user_id", "song_id"], "left_anti")
+    picks = top_per_group(unheard, ["user_id"], [F.desc("weight"), "song_id"], n, "pick_rank")
+    draws = history.groupBy("user_id").agg((F.count("*") + IMAGINED_SONGS).alias("draws"))
+    return warehouse.store(RECOMMENDATIONS, picks.join(draws, "user_id").withColumn("score", F.expr("weight / draws")))
 
-    scene_of = lists.where("scene IS NOT NULL").selectExpr("song_id", "scene AS own")
-    tastes = (
+
+def _heard_per_list(lists: DataFrame, history: DataFrame) -> DataFrame:
+    scene_of = lists.where("scene IS NOT NULL").selectExpr("song_id", "scene AS own_scene")
+    return (
         history.join(scene_of, "song_id", "left")
-        .selectExpr("user_id", "explode(array_distinct(array(own, NULL))) AS scene")
+        .selectExpr("user_id", "explode(array_distinct(array(own_scene, NULL))) AS scene")
         .groupBy("user_id", "scene")
         .agg(F.count("*").alias("heard"))
     )
-    # Lists are fetched in tiers that double in length, so even the longest history asks for few of them.
-    wanted = join_skewed(tastes, totals, ["scene"]).withColumn(
-        "tier", F.explode(F.sequence(F.lit(0), _tier(F.col("heard") + n, n)))
-    )
-    offers = join_skewed(wanted, lists.withColumn("tier", _tier(F.col("place"), n)), ["scene", "tier"])
+
+
+def _shortlist(lists: DataFrame, history: DataFrame, n: int) -> DataFrame:
+    """The songs that can be among a user's best n unheard ones, each with a ``weight`` proportional to its score.
+
+    Lists are fetched in tiers that double in length, so even the longest history asks for few of them.
+    """
+    totals = lists.groupBy("scene").agg(F.sum("listeners").alias("total"))
+    tiers = F.explode(F.sequence(F.lit(0), _tier(F.col("heard") + n, n)))
+    wanted = join_skewed(_heard_per_list(lists, history), totals, ["scene"]).withColumn("tier", tiers)
+    tiered = broadcast_if_small(lists.withColumn("tier", _tier(F.col("place"), n)), estimated_bytes(lists))
+    offers = join_skewed(wanted, tiered, ["scene", "tier"]).where(F.col("place") <= F.col("heard") + n)
+
     from_scene = F.expr("IF(scene IS NULL, 0, heard / total)")
-    weighted = (
-        offers.where(F.col("place") <= F.col("heard") + n)
-        .select("user_id", "song_id", (F.col("listeners") * (from_scene + IMAGINED_SONGS / overall_total)).alias("weight"))
-        .groupBy("user_id", "song_id")
-        .agg(F.max("weight").alias("weight"))
-    )
-    unheard = weighted.join(history, ["user_id", "song_id"], "left_anti")
-    picks = top_per_group(unheard, ["user_id"], [F.desc("weight"), "song_id"], n, "pick_rank")
-    draws = history.groupBy("user_id").agg((F.count("*") + IMAGINED_SONGS).alias("draws"))
-    return warehouse.store(RECOMMENDATIONS, picks.join(draws, "user_id").withColumn("score", F.expr("weight / draws")))
+    from_popularity = IMAGINED_SONGS / totals.where("scene IS NULL").select("total").scalar()
+    weighted = offers.withColumn("weight", F.col("listeners") * (from_scene + from_popularity))
+    return weighted.groupBy("user_id", "song_id").agg(F.max("weight").alias("weight"))
 
 
 def _tier(place: Column, first_tier: int) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.events import has_user_and_time, is_play
 from playledger.functions.times import is_weekday
 from playledger.schemas import TableSpec
-from playledger.session import materialize_measured
+from playledger.session import materialize_measured, one_row
 from playledger.sources.warehouse import Warehouse
 
 PARTS_OF_DAY = ("night", "morning", "afternoon", "evening")
@@ -37,8 +37,9 @@ def learn_segments(warehouse: Warehouse, events: DataFrame, n_segments: int = 4,
     # The default solver fails where there are fewer distinct points than segments.
     model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=0.002, solver="row").fit(points)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
-    numbered = warehouse.spark.range(1, numPartitions=1).select(F.posexplode(F.lit(centres)).alias("segment", "centre"))
-    warehouse.store(SEGMENT_CENTRES, numbered.withColumns({name: F.get("centre", at) for at, name in enumerate(HABITS)}))
+    numbered = F.posexplode(F.lit(centres)).alias("segment", "centre")
+    coordinates = {name: F.get("centre", place) for place, name in enumerate(HABITS)}
+    warehouse.store(SEGMENT_CENTRES, one_row(warehouse.spark).select(numbered).withColumns(coordinates))
     return _nearest(habits, centres)
 
 
@@ -49,6 +50,8 @@ def assign_segments(warehouse: Warehouse, events: DataFrame) -> DataFrame:
 
 
 def _nearest(habits: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
-    distances = [" + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(HABITS, centre)) for centre in centres]
-    choices = ", ".join(f"struct({distance} AS distance, {at} AS segment)" for at, distance in enumerate(distances))
-    return habits.selectExpr("*", f"array_min(array({choices})).segment AS segment")
+    choices = []
+    for segment, centre in enumerate(centres):
+        distance = " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(HABITS, centre))
+        choices.append(F.expr(f"struct({distance} AS distance, {segment} AS segment)"))
+    return habits.withColumn("segment", F.array_min(F.array(choices))["segment"])

@@ -44,7 +44,8 @@ def neighbours(plays: DataFrame, n: int = 5) -> DataFrame:
     )
     pairs = meetings.selectExpr("stack(2, a, b, b, a) AS (song_id, other_song_id)", "weight", "n_meetings")
     norms = pairs.groupBy("song_id").agg(F.sqrt(F.sum("weight") + CONTEXT_SMOOTHING * unit).alias("norm"))
-    normed = join_skewed(join_skewed(pairs, norms, ["song_id"]), norms.toDF("other_song_id", "other_norm"), ["other_song_id"])
+    normed = join_skewed(pairs, norms, ["song_id"])
+    normed = join_skewed(normed, norms.toDF("other_song_id", "other_norm"), ["other_song_id"])
     scored = normed.withColumn("similarity", F.expr("weight / (norm * other_norm)"))
     return top_per_group(scored, ["song_id"], [F.desc("similarity"), "other_song_id"], n, "neighbour_rank").select(
         "song_id", "neighbour_rank", "other_song_id", "similarity", "n_meetings"

@@ -1,6 +1,7 @@
 -- Artist ids grouped by chains of shared names.
 WITH RECURSIVE names AS (
-    SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name FROM song_staging WHERE artist_id IS NOT NULL),
+    SELECT DISTINCT artist_id, nullif(lower(trim(artist_name, ' ')), '') AS name
+    FROM song_staging WHERE artist_id IS NOT NULL),
 links AS (SELECT DISTINCT a.artist_id AS one, b.artist_id AS other FROM names a JOIN names b USING (name)),
 reach (artist_id, reached) AS (
     SELECT artist_id, artist_id FROM names

@@ -12,8 +12,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import broadcast_if_small, join_skewed
+from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
+from playledger.operators.sizes import broadcast_if_small
 from playledger.session import materialize, materialize_measured
 
 _BYTES_PER_NODE = 24

@@ -7,13 +7,11 @@ Spark may evaluate an expression on rows that a later join would have dropped.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numeric import parse_integer
+from playledger.functions.numeric import integer_sql
 from playledger.schemas import TableSpec
 
 REJECTION = "rejection"
@@ -25,19 +23,18 @@ _INTEGER_TYPES = ("smallint", "int", "bigint")
 
 @dataclass(frozen=True)
 class Rule:
-    """One condition on a column's value. ``holds`` is never null."""
+    """One condition on a column's value.
+
+    Attributes:
+        holds: The condition in SQL, like a CHECK constraint, but never null.
+        on_record: The column holds a whole raw record, so a rejection names no column.
+    """
 
     column: str
     problem: str
     reason: str
-    holds: Column
-
-
-def rejection(problem: str, column: str | None, value_column: str, reason: str) -> Column:
-    """The note that is kept with a row which cannot be stored, showing the start of the offending value."""
-    named = "CAST(NULL AS string)" if column is None else f"'{column}'"
-    shown = f"left(CAST(`{value_column}` AS string), {SHOWN_VALUE_CHARACTERS})"
-    return F.expr(f"struct('{problem}' AS problem, {named} AS column_name, {shown} AS value, '{reason}' AS err_reason)")
+    holds: str
+    on_record: bool = False
 
 
 def column_rules(spec: TableSpec, target: str, source: str, source_type: str) -> list[Rule]:
@@ -45,21 +42,32 @@ def column_rules(spec: TableSpec, target: str, source: str, source_type: str) ->
     target_type = spec.columns[target]
     rules = []
     if target in spec.required:
-        rules.append(Rule(source, "missing", "A value is required", F.isnotnull(source)))
+        rules.append(Rule(source, "missing", "A value is required", f"`{source}` IS NOT NULL"))
     if source_type != target_type:
-        converts = F.isnull(source) | F.isnotnull(_assign(source, source_type, target_type))
+        converts = f"`{source}` IS NULL OR {_assignment(source, source_type, target_type)} IS NOT NULL"
         problem = "not_integer" if source_type == "string" and target_type in _INTEGER_TYPES else "overflow"
         rules.append(Rule(source, problem, f"Does not fit the type {target_type}", converts))
     if target in spec.max_bytes:
         limit = spec.max_bytes[target]
-        short = F.expr(f"`{source}` IS NULL OR octet_length(`{source}`) <= {limit}")
+        short = f"`{source}` IS NULL OR octet_length(`{source}`) <= {limit}"
         rules.append(Rule(source, "too_long", f"Longer than {limit} bytes", short))
     return rules
 
 
+def first_rejection(rules: list[Rule]) -> Column:
+    """A note on the first rule that a row breaks, with the start of the offending value; null if it breaks none."""
+    cases = []
+    for rule in rules:
+        named = "NULL" if rule.on_record else f"'{rule.column}'"
+        shown = f"left(CAST(`{rule.column}` AS string), {SHOWN_VALUE_CHARACTERS})"
+        cases.append(f"WHEN NOT ({rule.holds}) THEN struct('{rule.problem}', {named}, {shown}, '{rule.reason}')")
+    note = f"CASE {' '.join(cases)} END" if cases else "NULL"
+    return F.expr(f"CAST({note} AS {REJECTION_TYPE})")
+
+
 def fits(rows: DataFrame, spec: TableSpec) -> Column:
     """True for the rows whose values can all be stored in the table's columns of the same names."""
-    return reduce(and_, (rule.holds for rule in _rules(rows, spec)), F.lit(True))
+    return F.expr(" AND ".join(f"({rule.holds})" for rule in _rules(rows, spec)) or "true")
 
 
 def keep_fitting(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -73,13 +81,11 @@ def conform(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
     A rejection that a row has already is kept.
     """
-    earlier = F.col(REJECTION) if REJECTION in rows.columns else F.lit(None).cast(REJECTION_TYPE)
-    broken = [
-        F.when(~rule.holds, rejection(rule.problem, rule.column, rule.column, rule.reason))
-        for rule in _rules(rows, spec)
-    ]
-    values = {name: _assign(name, kind, spec.columns[name]) for name, kind in _retyped(rows, spec).items()}
-    return rows.withColumns({REJECTION: F.coalesce(earlier, *broken), **values})
+    rejection = first_rejection(_rules(rows, spec))
+    if REJECTION in rows.columns:
+        rejection = F.coalesce(REJECTION, rejection)
+    values = {name: F.expr(_assignment(name, kind, spec.columns[name])) for name, kind in _retyped(rows, spec).items()}
+    return rows.withColumns({REJECTION: rejection, **values})
 
 
 def _rules(rows: DataFrame, spec: TableSpec) -> list[Rule]:
@@ -91,7 +97,7 @@ def _retyped(rows: DataFrame, spec: TableSpec) -> dict[str, str]:
     return {name: kind for name, kind in rows.dtypes if spec.columns.get(name, kind) != kind}
 
 
-def _assign(name: str, source_type: str, target_type: str) -> Column:
+def _assignment(name: str, source_type: str, target_type: str) -> str:
     if source_type == "string" and target_type in _INTEGER_TYPES:
-        return parse_integer(name, target_type)
-    return F.expr(f"try_cast(`{name}` AS {target_type})")
+        return integer_sql(name, target_type)
+    return f"try_cast(`{name}` AS {target_type})"

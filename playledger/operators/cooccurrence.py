@@ -36,10 +36,8 @@ def top_companions(members: DataFrame, n: int, min_shared: int, short_items: int
     # Numbers stand in for the items while pairs are counted; being stored, they cannot change on a retry.
     items, (long_baskets, measured) = run_together(
         members.sparkSession,
-        [
-            lambda: materialize(support.orderBy("item").withColumn("a", F.monotonically_increasing_id())),
-            lambda: materialize_measured(oversized, n_long=F.count("*")),
-        ],
+        lambda: materialize(support.orderBy("item").withColumn("a", F.monotonically_increasing_id())),
+        lambda: materialize_measured(oversized, n_long=F.count("*")),
     )
     numbered = members.join(items, "item").select("basket", "a")
     if measured["n_long"]:
@@ -88,7 +86,8 @@ def _add_long_baskets(short_pairs: DataFrame, members: DataFrame, n: int) -> Dat
     # One more than n, because an item is among the best partners of its own class.
     offers = join_skewed(overlaps, leaders.selectExpr("class_a AS class_b", "a AS b"), ["class_b"])
     best_offers = top_per_group(offers, ["class_a"], [F.desc("overlap"), "b"], n + 1, "place")
-    long_pairs = join_skewed(classes, best_offers, ["class_a"]).where("a != b").selectExpr("a", "b", "overlap AS shared")
+    offered = join_skewed(classes, best_offers, ["class_a"]).where("a != b")
+    long_pairs = offered.selectExpr("a", "b", "overlap AS shared")
 
     classed = short_pairs.join(classes, "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
     raised = classed.join(overlaps, ["class_a", "class_b"], "left").selectExpr(

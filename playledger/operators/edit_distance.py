@@ -43,7 +43,9 @@ def near_matches(typed: DataFrame, known: DataFrame, key: str, crowd: int = 64)
     while True:
         crowded, measured = materialize_measured(_crowded_blocks(left, right, crowd), n_blocks=F.count("*"))
         calm = left.join(crowded, "block", "left_anti") if measured["n_blocks"] else left
-        candidates.append(join_skewed(calm.select(key, "block", "typed"), right.drop("rest"), [key, "block"]))
+        # Spark overlooks that each text was multiplied into its blocks, and would broadcast too readily.
+        probes = calm.select(key, "block", "typed").hint("merge")
+        candidates.append(join_skewed(probes, right.drop("rest"), [key, "block"]))
         if not measured["n_blocks"]:
             break
         right = materialize(_known_blocks(right.join(crowded, "block", "left_semi")))

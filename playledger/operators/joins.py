@@ -8,30 +8,13 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.sizes import is_small
+
 # A key with at least this share of the rows is salted, so there are at most 200 such keys.
 HOT_KEY_SHARE = 0.005
 SALTS_PER_PARTITION = 4
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The size by which Spark plans joins: for stored rows, that of their files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def broadcast_limit(rows: DataFrame) -> int:
-    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-
-
-def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int | None = None) -> DataFrame:
-    """Have rows of a known size broadcast if that is within the limit, by default the session's own.
-
-    Beyond it the join is shuffled as usual. Spark overrates the size of derived rows, and left to
-    itself would rather broadcast a far larger side that is well compressed on disk.
-    """
-    return F.broadcast(rows) if n_bytes <= (limit or broadcast_limit(rows)) else rows
-
-
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal keys, nulls included, in a form whose hot partitions Spark can always split.
 
@@ -56,7 +39,8 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id:
     key_hash = f"xxhash64({', '.join(keys)})"
     all_salts = SALTS_PER_PARTITION * _shuffle_partitions(left)
     sketch = left.selectExpr(f"approx_top_k({key_hash}, {int(1 / HOT_KEY_SHARE)}) AS top", "count(*) AS total")
-    hot = sketch.selectExpr("inline(top)", "total").where(f"count >= {HOT_KEY_SHARE} * total").collect()
+    frequent = sketch.selectExpr("inline(top)", "total").where(f"count >= {HOT_KEY_SHARE} * total")
+    hot = [] if is_small(left) else frequent.collect()
     if not hot:
         return join_skewed(left, right, keys, how)
     salts = ", ".join(f"{item}L, {min(count, ceil(all_salts * count / total))}" for item, count, total in hot)
@@ -69,7 +53,7 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id:
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
     """An inner join that spreads the output of a key with many rows on both sides.
 
-    Spark judges skew by a partition's input, which can be small while its output is huge. A key's
+    Spark detects skew by a partition's input, which can be small while its output is huge. A key's
     left rows are salted into tiles of about ``tile_rows`` and its right rows are sent to each tile.
     Most keys have a single tile, and nothing of theirs is copied.
     """
@@ -79,7 +63,7 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], ti
     copied = join_skewed(right, tiles, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
     # A fixed number of partitions keeps Spark from merging the tiles again because their input is small.
     tiled = salted.drop("_tiles").repartition(_shuffle_partitions(left), *keys, "_tile")
-    return tiled.join(copied.drop("_tiles"), [*keys, "_tile"]).drop("_tile")
+    return tiled.join(copied.drop("_tiles").hint("merge"), [*keys, "_tile"]).drop("_tile")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import broadcast_if_small, join_skewed
+from playledger.operators.joins import join_skewed
+from playledger.operators.sizes import broadcast_if_small
 from playledger.session import materialize, materialize_measured
 
 # Steps in one Spark job share a single shuffle of the edges.

@@ -33,7 +33,8 @@ def with_following(
 ) -> DataFrame:
     """Add ``following``, an array of the next n values that is padded with nulls at the end of the group."""
     offsets = {f"_ahead_{offset}": offset for offset in range(1, n + 1)}
-    return _with_offsets(rows, keys, order, slices, value, offsets).select(*rows.columns, F.array(*offsets).alias("following"))
+    ahead = _with_offsets(rows, keys, order, slices, value, offsets)
+    return ahead.select(*rows.columns, F.array(*offsets).alias("following"))
 
 
 def with_surrounding(probes: DataFrame, points: DataFrame, keys: Sequence[str], position: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from playledger.functions.events import TRACK, is_play, is_signed_in, listed_track, played_track
 from playledger.functions.times import is_weekday
 from playledger.operators.constraints import fits, keep_fitting
-from playledger.operators.joins import broadcast_limit, estimated_bytes, join_salted, join_skewed
+from playledger.operators.joins import join_salted, join_skewed
 from playledger.operators.ranking import first_per_group, latest_with_ties
+from playledger.operators.sizes import estimated_bytes, is_small, spread_if_small
 from playledger.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 COPIES = "copies"
@@ -40,6 +41,8 @@ def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     Repeated records multiply plays and unmatched plays vanish.
     """
     listings = catalogue.select(*listed_track(), F.expr("id AS song_row_id"), "song_id", "artist_id")
+    if is_small(catalogue):
+        plays = spread_if_small(plays, estimated_bytes(plays), "event_id")
     return _join_on_track(plays, listings, catalogue)
 
 
@@ -48,12 +51,22 @@ def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return match_catalogue(play_events(events), catalogue)
 
 
+def user_events(events: DataFrame) -> DataFrame:
+    """The signed-in events under the user dimension's column names, with ``event_id`` and their time, ``as_of``."""
+    return events.where(is_signed_in()).selectExpr(
+        "userid AS user_id",
+        "firstname AS first_name",
+        "lastname AS last_name",
+        "gender",
+        "level",
+        "ts AS as_of",
+        "id AS event_id",
+    )
+
+
 def user_candidates(events: DataFrame) -> DataFrame:
     """The latest signed-in events of each userid text. Ties all stay, and '7' and '07' are ranked apart."""
-    profiles = events.where(is_signed_in()).selectExpr(
-        "userid AS user_id", "firstname AS first_name", "lastname AS last_name", "gender", "level", "ts", "id AS event_id"
-    )
-    return latest_with_ties(profiles, ["user_id"], "ts").drop("ts")
+    return latest_with_ties(user_events(events), ["user_id"], "as_of").drop("as_of")
 
 
 def song_candidates(catalogue: DataFrame) -> DataFrame:
@@ -90,7 +103,8 @@ def candidates(spec: TableSpec, events: DataFrame, catalogue: DataFrame) -> Data
 
 def songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The fact table. Its ids are unique, but stable only once it is stored."""
-    plays = keep_fitting(songplay_candidates(events, catalogue), SONGPLAYS)
+    listings = catalogue.select(*listed_track(), "song_id", "artist_id")
+    plays = keep_fitting(_join_on_track(play_events(events), listings, catalogue), SONGPLAYS)
     return plays.withColumn("songplay_id", F.monotonically_increasing_id()).select(*SONGPLAYS.columns)
 
 
@@ -151,7 +165,7 @@ def play_count(plays: DataFrame, condition: Column | None = None) -> Column:
 def _join_on_track(plays: DataFrame, listings: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The catalogue grows with the data, so it is broadcast only while small. Beyond that, hit tracks are salted."""
     plays, listings = plays.dropna(subset=TRACK), listings.dropna(subset=TRACK)
-    if estimated_bytes(catalogue) <= broadcast_limit(catalogue):
+    if is_small(catalogue):
         return plays.join(F.broadcast(listings), TRACK).drop(*TRACK)
     return join_salted(plays, listings, TRACK, "event_id").drop(*TRACK)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators import star
+from playledger.plans import progress
 from playledger.schemas import CORE_TABLES, EVENT_STAGING, SONG_STAGING, STAGING_TABLES, STAR_TABLES, TableSpec
 from playledger.session import run_together
 from playledger.sources import records
@@ -62,8 +63,8 @@ def run_etl(
             filled warehouse inserts the old staging rows into the star once more.
         stop_after: The last table to commit; ``resume_etl`` does the rest.
     """
-    if stop_after not in (None, *(spec.name for spec in CORE_TABLES)):
-        raise ValueError(f"The load has no table {stop_after!r}.")
+    names = [spec.name for spec in CORE_TABLES]
+    tables = CORE_TABLES[: names.index(stop_after) + 1] if stop_after else CORE_TABLES
     events, songs = Source.of(events), Source.of(songs)
     if trial:
         events, songs = events.below(TRIAL_EVENT_PREFIX), songs.below(TRIAL_SONG_PREFIX)
@@ -71,7 +72,7 @@ def run_etl(
     load = unfinished_load(warehouse)
     if load is None or replace(load, load_id=0, run=0) != wanted:
         load = replace(wanted, load_id=warehouse.new_load_id("etl"))
-    return _run(warehouse, load, stop_after)
+    return _run(warehouse, load, tables)
 
 
 def resume_etl(warehouse: Warehouse) -> Load | None:
@@ -80,7 +81,7 @@ def resume_etl(warehouse: Warehouse) -> Load | None:
     Committed tables are left as they are. Output that was written but not committed is never read.
     """
     load = unfinished_load(warehouse)
-    return _run(warehouse, load, None) if load else None
+    return _run(warehouse, load, CORE_TABLES) if load else None
 
 
 def unfinished_load(warehouse: Warehouse) -> Load | None:
@@ -105,16 +106,19 @@ def populate_star(
     _fill(warehouse, STAR_TABLES, rows_for, strict=strict, rebuild=rebuild)
 
 
-def _run(warehouse: Warehouse, load: Load, stop_after: str | None) -> Load:
+def _run(warehouse: Warehouse, load: Load, tables: Sequence[TableSpec]) -> Load:
     load = replace(load, run=load.run + 1)
     warehouse.journal("etl").add(asdict(load))
     marks = {"load": load.load_id, "run": load.run}
-    fill = partial(_fill, warehouse, strict=load.strict, rebuild=load.rebuild, marks=marks, stop_after=stop_after)
-
-    fill(_pending(warehouse, load, STAGING_TABLES), partial(_parse_source, warehouse, load))
-    if stop_after not in (SONG_STAGING.name, EVENT_STAGING.name):
-        events, catalogue = warehouse.table(EVENT_STAGING).read(), warehouse.table(SONG_STAGING).read()
-        fill(_pending(warehouse, load, STAR_TABLES), partial(star.candidates, events=events, catalogue=catalogue))
+    fill = partial(_fill, warehouse, strict=load.strict, rebuild=load.rebuild)
+    pending = _pending(warehouse, load, tables)
+
+    fill([spec for spec in pending if spec in STAGING_TABLES], partial(_parse_source, warehouse, load), marks=marks)
+    if star_tables := [spec for spec in pending if spec in STAR_TABLES]:
+        events, songs = warehouse.table(EVENT_STAGING), warehouse.table(SONG_STAGING)
+        # Noting how far staging was read lets incremental jobs carry on from this load.
+        marks |= progress.all_read(events) | progress.all_read(songs)
+        fill(star_tables, partial(star.candidates, events=events.read(), catalogue=songs.read()), marks=marks)
     return load
 
 
@@ -140,15 +144,12 @@ def _fill(
     strict: bool,
     rebuild: bool,
     marks: Mapping[str, int] | None = None,
-    stop_after: str | None = None,
 ) -> None:
     """Write independent tables side by side, then commit them in order."""
 
     def write(spec: TableSpec) -> Batch:
         return warehouse.table(spec).write(rows_for(spec))
 
-    order = [spec.name for spec in CORE_TABLES]
-    committable = order[: order.index(stop_after) + 1] if stop_after else order
-    for spec, batch in zip(specs, run_together(warehouse.spark, [partial(write, spec) for spec in specs])):
-        if spec.name in committable:
-            warehouse.table(spec).commit(batch, strict=strict, replace=rebuild, marks=marks)
+    batches = run_together(warehouse.spark, *(partial(write, spec) for spec in specs))
+    for spec, batch in zip(specs, batches):
+        warehouse.table(spec).commit(batch, strict=strict, replace=rebuild, marks=marks)

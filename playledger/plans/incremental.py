@@ -12,13 +12,14 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.events import TRACK, is_play, is_signed_in, listed_track
+from playledger.functions.events import TRACK, is_play, listed_track
 from playledger.functions.times import day_of
 from playledger.operators import star
 from playledger.operators.constraints import REJECTION, conform, fits, keep_fitting
 from playledger.operators.days import days_in, on_days
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
+from playledger.plans import progress
 from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS, SONGS, USERS, TableSpec
 from playledger.session import materialize
 from playledger.sources.table import Batch, Table
@@ -64,9 +65,9 @@ def backfill_plays(
     The newly known tracks are worked out first. They are few, so the events usually meet them in a
     plain scan, and never have to be joined to the whole catalogue again.
     """
-    delivered = new_songs.groupBy(*listed_track(), "song_id", "artist_id").agg(F.min("id").alias("song_row_id"))
+    delivered = new_songs.groupBy(*listed_track(), "song_id", "artist_id").agg(F.min("id").alias("id"))
     new_tracks = materialize(delivered.join(catalogue.select(listed_track()).distinct(), TRACK, "left_anti"))
-    recovered = star.play_events(events).join(new_tracks, TRACK)
+    recovered = star.songplay_candidates(events, new_tracks.toDF("title", "artist_name", "song_id", "artist_id", "id"))
     facts = warehouse.table(SONGPLAYS).create()
     stored = facts.read(extras=True).join(new_tracks, "song_id", "left_semi")
     return facts.append(_not_stored(recovered, stored, ["event_id", "song_id", "artist_id"]), marks=marks)
@@ -74,12 +75,7 @@ def backfill_plays(
 
 def merge_users(warehouse: Warehouse, events: DataFrame, marks: Marks = None) -> Batch:
     """Bring ``current_users``, which has one row per user, up to date. A late event never overwrites a newer one."""
-    profiles = keep_fitting(
-        events.where(is_signed_in()).selectExpr(
-            "userid AS user_id", "firstname AS first_name", "lastname AS last_name", "gender", "level", "ts AS as_of"
-        ),
-        CURRENT_USERS,
-    )
+    profiles = keep_fitting(star.user_events(events), CURRENT_USERS)
     order = [F.desc(name) for name in ("as_of", "level", "first_name", "last_name", "gender")]
     table = warehouse.table(CURRENT_USERS).create()
     stored = table.read().selectExpr("user_id", "as_of AS stored_as_of")
@@ -137,27 +133,24 @@ def refresh_daily_totals(
 
 
 def catch_up(warehouse: Warehouse) -> None:
-    """Feed each incremental table the staging rows that it has not seen.
-
-    Staging ids rise from load to load, so a table's progress is one id per staging table. It is
-    committed together with the rows made from them.
-    """
+    """Feed each incremental table the staging rows that it has not read yet."""
     events, songs = warehouse.table(EVENT_STAGING).create(), warehouse.table(SONG_STAGING).create()
     facts = warehouse.table(SONGPLAYS)
-    if unseen := _unseen(songs, facts):
-        new_songs, marks = unseen
-        backfill_plays(warehouse, _seen(events, facts), _seen(songs, facts), new_songs, marks)
-    if unseen := _unseen(events, facts):
-        new_events, marks = unseen
-        append_new_plays(warehouse, new_events, _seen(songs, facts), marks)
-    if unseen := _unseen(events, warehouse.table(CURRENT_USERS)):
-        new_events, marks = unseen
+    if unread := progress.unread(songs, facts):
+        new_songs, marks = unread
+        old_events, old_songs = progress.already_read(events, facts), progress.already_read(songs, facts)
+        backfill_plays(warehouse, old_events, old_songs, new_songs, marks)
+    if unread := progress.unread(events, facts):
+        new_events, marks = unread
+        append_new_plays(warehouse, new_events, progress.already_read(songs, facts), marks)
+    if unread := progress.unread(events, warehouse.table(CURRENT_USERS)):
+        new_events, marks = unread
         merge_users(warehouse, new_events, marks)
-    if unseen := _unseen(songs, warehouse.table(CURRENT_SONGS)):
-        new_songs, marks = unseen
+    if unread := progress.unread(songs, warehouse.table(CURRENT_SONGS)):
+        new_songs, marks = unread
         merge_songs(warehouse, new_songs, ["load_id", "file_path", "id"], marks)
-    if unseen := _unseen(events, warehouse.table(DAILY_TOTALS)):
-        new_events, marks = unseen
+    if unread := progress.unread(events, warehouse.table(DAILY_TOTALS)):
+        new_events, marks = unread
         refresh_daily_totals(warehouse, new_events, marks=marks)
 
 
@@ -166,20 +159,3 @@ def _not_stored(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -
     checked = conform(candidates, SONGPLAYS).withColumn("fits", F.isnull(REJECTION))
     held = stored.select(*keys, F.lit(True).alias("fits")).distinct()
     return join_skewed(checked, held, held.columns, "left_anti")
-
-
-def _progress_mark(staging: Table) -> str:
-    return f"{staging.spec.name}/{staging.generation()}"
-
-
-def _seen(staging: Table, target: Table) -> DataFrame:
-    return staging.read().where(F.col("id") < target.marks().get(_progress_mark(staging), 0))
-
-
-def _unseen(staging: Table, target: Table) -> tuple[DataFrame, Marks] | None:
-    mark = _progress_mark(staging)
-    first_id = target.marks().get(mark, 0)
-    batches = [batch for batch in staging.batches() if batch.next_id > first_id]
-    if not batches:
-        return None
-    return staging.read_batches(batches, extras=True).where(F.col("id") >= first_id), {mark: batches[-1].next_id}

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from playledger.functions.text import is_blank
 from playledger.operators.constraints import REJECTION
 from playledger.operators.joins import join_skewed
-from playledger.schemas import ERROR_TABLES, EVENT_STAGING, LOAD_ERROR_DETAILS, LOAD_ERRORS, SONG_STAGING, STAGING_TABLES
+from playledger.schemas import (
+    ERROR_TABLES,
+    EVENT_STAGING,
+    LOAD_ERROR_DETAILS,
+    LOAD_ERRORS,
+    SONG_STAGING,
+    STAGING_TABLES,
+)
 from playledger.session import materialize, run_together
 from playledger.sources import records
 from playledger.sources.files import Source
@@ -78,7 +85,7 @@ def check_delivery(warehouse: Warehouse, events: Source | str, songs: Source | s
     problems = materialize(bad_events.unionByName(bad_songs))
     numbered = problems.withColumn("load_id", F.lit(warehouse.new_load_id("check")))
     writes = [partial(warehouse.table(spec).append, rows) for spec, rows in zip(ERROR_TABLES, _as_errors(numbered))]
-    run_together(spark, writes)
+    run_together(spark, *writes)
     return problems
 
 

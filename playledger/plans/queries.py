@@ -54,10 +54,8 @@ def etl_append_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _open(spark, data_dir)
     run_together(
         spark,
-        [
-            lambda: _import_staging(inputs, warehouse),
-            lambda: etl.populate_star(warehouse, inputs.events, inputs.catalogue),
-        ],
+        lambda: _import_staging(inputs, warehouse),
+        lambda: etl.populate_star(warehouse, inputs.events, inputs.catalogue),
     )
     before = {spec.name: sum(batch.n_rows for batch in warehouse.table(spec).batches()) for spec in CORE_TABLES}
     etl.run_etl(warehouse, inputs.new_logs, inputs.new_songs)
@@ -66,9 +64,14 @@ def etl_append_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a full load once the fact table is committed, resume it, and show which run committed each table."""
+    """A recovery drill: stop a full load between writing and committing users, then resume it from storage.
+
+    The result shows which run committed each table.
+    """
     inputs, stopped = _open(spark, data_dir)
     etl.run_etl(stopped, inputs.new_logs, inputs.new_songs, stop_after=SONGPLAYS.name)
+    stopped.table(USERS).write(star.user_candidates(stopped.table(EVENT_STAGING).read()))
+
     warehouse = Warehouse(spark, stopped.folder)
     etl.resume_etl(warehouse)
     run = _by_table(etl.committed_runs(warehouse)).alias("committed_in_run")
@@ -162,7 +165,7 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the history's fact table with the new logs, and return the plays that were added."""
     inputs, warehouse = _open(spark, data_dir)
-    _, new_events = run_together(spark, [lambda: _store_plays(inputs, warehouse), lambda: _stage_logs(inputs, warehouse)])
+    _, new_events = run_together(spark, lambda: _store_plays(inputs, warehouse), lambda: _stage_logs(inputs, warehouse))
     added = incremental.append_new_plays(warehouse, new_events, inputs.catalogue)
     return warehouse.table(SONGPLAYS).read_batches([added])
 
@@ -170,7 +173,7 @@ def append_new_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_late_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover and return the history's plays whose songs arrive only with the new catalogue files."""
     inputs, warehouse = _open(spark, data_dir)
-    _, new_songs = run_together(spark, [lambda: _store_plays(inputs, warehouse), lambda: _stage_songs(inputs, warehouse)])
+    _, new_songs = run_together(spark, lambda: _store_plays(inputs, warehouse), lambda: _stage_songs(inputs, warehouse))
     added = incremental.backfill_plays(warehouse, inputs.events, inputs.catalogue, new_songs)
     return warehouse.table(SONGPLAYS).read_batches([added], extras=True).drop("song_row_id", "songplay_id")
 
@@ -179,7 +182,7 @@ def upsert_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the new logs into the history's users, and show what happened to each user."""
     inputs, warehouse = _open(spark, data_dir)
     _, new_events = run_together(
-        spark, [lambda: incremental.merge_users(warehouse, inputs.events), lambda: _stage_logs(inputs, warehouse)]
+        spark, lambda: incremental.merge_users(warehouse, inputs.events), lambda: _stage_logs(inputs, warehouse)
     )
     merge = incremental.merge_users(warehouse, new_events)
     return incremental.merge_report(warehouse.table(incremental.CURRENT_USERS), merge)
@@ -190,7 +193,8 @@ def upsert_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _open(spark, data_dir)
     _, new_songs = run_together(
         spark,
-        [lambda: incremental.merge_songs(warehouse, inputs.catalogue, ["id"]), lambda: _stage_songs(inputs, warehouse)],
+        lambda: incremental.merge_songs(warehouse, inputs.catalogue, ["id"]),
+        lambda: _stage_songs(inputs, warehouse),
     )
     merge = incremental.merge_songs(warehouse, new_songs, ["file_path"])
     return incremental.merge_report(warehouse.table(incremental.CURRENT_SONGS), merge)
@@ -201,7 +205,7 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _open(spark, data_dir)
     totals = warehouse.table(incremental.DAILY_TOTALS)
     _, new_events = run_together(
-        spark, [lambda: totals.replace(incremental.daily_totals(inputs.events)), lambda: _stage_logs(inputs, warehouse)]
+        spark, lambda: totals.replace(incremental.daily_totals(inputs.events)), lambda: _stage_logs(inputs, warehouse)
     )
     refresh = incremental.refresh_daily_totals(warehouse, new_events, archive=inputs.events)
     rewritten = totals.read_batches([refresh]).selectExpr("event_date", "true AS refreshed")
@@ -228,10 +232,8 @@ def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
 def _import_staging(inputs: Inputs, warehouse: Warehouse) -> None:
     run_together(
         warehouse.spark,
-        [
-            lambda: warehouse.table(EVENT_STAGING).append(inputs.events, keep_ids=True),
-            lambda: warehouse.table(SONG_STAGING).append(inputs.catalogue, keep_ids=True),
-        ],
+        lambda: warehouse.table(EVENT_STAGING).append(inputs.events, keep_ids=True),
+        lambda: warehouse.table(SONG_STAGING).append(inputs.catalogue, keep_ids=True),
     )
 
 

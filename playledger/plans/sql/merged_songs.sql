@@ -11,5 +11,6 @@ merged AS (
            CASE WHEN s.song IS NULL THEN 'inserted'
                 WHEN b.song IS NOT NULL AND b.song IS DISTINCT FROM s.song THEN 'updated' ELSE 'kept' END AS action
     FROM (FROM best WHERE NOT is_new) s FULL JOIN (FROM best WHERE is_new) b USING (song_id))
-SELECT song_id, song.title, song.artist_id, song.year::SMALLINT AS year, song.duration::DECIMAL(9, 5) AS duration, action
+SELECT song_id, song.title, song.artist_id, song.year::SMALLINT AS year,
+       song.duration::DECIMAL(9, 5) AS duration, action
 FROM merged

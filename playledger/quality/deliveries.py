@@ -43,6 +43,7 @@ def key_usage(raw_records: DataFrame, layout: Layout) -> DataFrame:
         """CASE WHEN types[place] = 'VOID' THEN 'nulls' WHEN types[place] = 'STRING' THEN 'strings'
                 WHEN types[place] RLIKE '^(BIGINT|DECIMAL|DOUBLE)' THEN 'numbers' ELSE 'other' END"""
     )
-    counts = (F.expr(f"sum(IF(kind = '{name}', n, 0)) AS n_{name}") for name in ("nulls", "strings", "numbers", "other"))
+    kinds = ("nulls", "strings", "numbers", "other")
+    counts = (F.expr(f"sum(IF(kind = '{name}', n, 0)) AS n_{name}") for name in kinds)
     usage = members.withColumn("kind", kind).groupBy("json_key").agg(F.sum("n").alias("n_records"), *counts)
     return usage.withColumn("is_loaded", F.col("json_key").isin(layout.top_level_keys))

@@ -15,7 +15,7 @@ from playledger.operators.joins import join_salted, join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.operators.sequences import with_surrounding
 from playledger.schemas import SONGPLAYS
-from playledger.session import materialize, run_together
+from playledger.session import materialize
 
 _LOOSE_TRACK = ["loose_song", "loose_artist"]
 
@@ -99,24 +99,26 @@ def best_song_per_play(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     records = catalogue.dropna(subset="song_id").selectExpr(
         "title AS song", "artist_name AS artist", "duration AS length", "struct(id, song_id, artist_id) AS record"
     )
-    variants, recordings = run_together(
-        events.sparkSession,
-        [
-            lambda: materialize(_with_loose_track(plays.select(variant).distinct())),
-            lambda: materialize(_with_loose_track(records).drop(*TRACK)),
-        ],
-    )
-
-    by_length = recordings.dropna(subset="length").groupBy(*_LOOSE_TRACK, "length").agg(F.min("record").alias("record"))
-    around = with_surrounding(variants.dropna(subset="length"), by_length, _LOOSE_TRACK, "length")
-    closest = around.select(*variants.columns, F.least(_offer("below"), _offer("above"))["record"].alias("closest"))
+    recordings = materialize(_with_loose_track(records).drop(*TRACK))
     tracks = recordings.groupBy(_LOOSE_TRACK).agg(
-        F.min("record").alias("first"), F.count_distinct("record.song_id").alias("n_candidates")
+        F.expr("min(record) AS first"),
+        F.expr("min(record) FILTER (WHERE length IS NOT NULL) AS first_timed"),
+        F.expr("min(length) < max(length) AS has_choice"),
+        F.expr("count(DISTINCT record.song_id) AS n_candidates"),
     )
-    offers = closest.unionByName(variants.where("length IS NULL"), allowMissingColumns=True)
-    winners = join_skewed(offers, tracks, _LOOSE_TRACK).selectExpr(
-        *variant, "coalesce(closest, first) AS winner", "n_candidates"
+    offers = materialize(
+        join_skewed(_with_loose_track(plays.select(variant).distinct()), tracks, _LOOSE_TRACK).selectExpr(
+            *variant,
+            *_LOOSE_TRACK,
+            "n_candidates",
+            "CASE WHEN length IS NULL THEN first WHEN has_choice THEN NULL ELSE nvl(first_timed, first) END AS winner",
+        )
     )
+
+    by_length = recordings.dropna(subset="length").groupBy(*_LOOSE_TRACK, "length").agg(F.min("record").alias("record"))
+    around = with_surrounding(offers.where("winner IS NULL"), by_length, _LOOSE_TRACK, "length")
+    closest = around.withColumn("winner", F.least(_offer("below"), _offer("above"))["record"]).select(offers.columns)
+    winners = offers.where("winner IS NOT NULL").unionByName(closest)
     return join_salted(plays, winners, variant, "event_id", "left").selectExpr(
         "event_id", "winner.song_id", "winner.artist_id", "coalesce(n_candidates, 0) AS n_candidates"
     )

@@ -15,5 +15,7 @@ UNION ALL SELECT 'song_staging', id, 'artist_id', 'missing' FROM song_staging WH
 UNION ALL SELECT 'song_staging', id, 'artist_id', 'too_long' FROM song_staging WHERE strlen(artist_id) > 18
 UNION ALL SELECT 'song_staging', id, 'year', 'overflow' FROM song_staging WHERE year NOT BETWEEN -32768 AND 32767
 UNION ALL SELECT 'song_staging', id, 'duration', 'overflow' FROM song_staging WHERE abs(duration) >= 10000
-UNION ALL SELECT 'song_staging', id, 'artist_latitude', 'overflow' FROM song_staging WHERE abs(artist_latitude) >= 100
-UNION ALL SELECT 'song_staging', id, 'artist_longitude', 'overflow' FROM song_staging WHERE abs(artist_longitude) >= 1000
+UNION ALL SELECT 'song_staging', id, 'artist_latitude', 'overflow' FROM song_staging
+    WHERE abs(artist_latitude) >= 100
+UNION ALL SELECT 'song_staging', id, 'artist_longitude', 'overflow' FROM song_staging
+    WHERE abs(artist_longitude) >= 1000

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.events import is_play, is_signed_in
 from playledger.functions.text import has_text
-from playledger.operators.constraints import column_rules
+from playledger.operators.constraints import column_rules, first_rejection
 from playledger.schemas import ARTISTS, EVENT_STAGING, SONG_STAGING, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playledger.session import one_row
 
-CLEAN_EVENTS = replace(
-    EVENT_STAGING, name="clean_events", columns={**EVENT_STAGING.columns, "n_copies": "bigint"}, identity=None, extras={}
-)
+CLEAN_EVENTS = TableSpec("clean_events", {**EVENT_STAGING.columns, "n_copies": "bigint"}, key=("id",), dated_by="ts")
 
 ITEMS_PER_BLOCK = 4096
 
@@ -52,7 +49,7 @@ def profile(rows: DataFrame, table_name: str) -> DataFrame:
     as_text = rows.selectExpr(*(f"CAST(`{name}` AS string) AS `{name}`" for name in rows.columns))
     counts = as_text.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
     # A zero count for each column keeps the columns of an empty table in the result.
-    names = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
+    names = one_row(rows.sparkSession).select(F.explode(F.lit(rows.columns)), F.lit(None), F.lit(0))
     is_text = F.col("column_name").isin([name for name, data_type in rows.dtypes if data_type == "string"])
     return (
         counts.union(names)
@@ -102,7 +99,7 @@ def _violations(rows: DataFrame, table_name: str, targets: list[tuple[str, Table
     types = dict(rows.dtypes)
     problems = {}
     for source, spec, target, applies in targets:
-        broken = [F.when(~rule.holds, rule.problem) for rule in column_rules(spec, target, source, types[source])]
-        problems[source] = F.when(applies, F.coalesce(*broken))
+        rejection = first_rejection(column_rules(spec, target, source, types[source]))
+        problems[source] = F.when(applies, rejection["problem"])
     checked = rows.withColumns({"table_name": F.lit(table_name), **problems})
     return checked.unpivot(["table_name", "id"], list(problems), "column_name", "problem").dropna(subset="problem")

@@ -41,7 +41,8 @@ def weekly_chart(plays: DataFrame, n: int = 10) -> DataFrame:
 
 def top_artists_by_location(plays: DataFrame, artists: DataFrame, n: int = 5) -> DataFrame:
     """The n most played artists of each place where people listen, with their share of its plays."""
-    counts = plays.where(has_text("location")).groupBy("location", "artist_id").agg(play_count(plays).alias("num_plays"))
+    located = plays.where(has_text("location"))
+    counts = located.groupBy("location", "artist_id").agg(play_count(plays).alias("num_plays"))
     totals = counts.groupBy("location").agg(F.sum("num_plays").alias("all_plays"))
     top = top_per_group(counts, ["location"], [F.desc("num_plays"), "artist_id"], n, "artist_rank")
     names = artists.groupBy("artist_id").agg(F.min("name").alias("name"))

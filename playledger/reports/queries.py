@@ -40,7 +40,9 @@ def users_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return headlines.users_by_level(star.users(Inputs(spark, data_dir).events))
 
 
-def warehouse_sql(spark: SparkSession, data_dir: str, text: str = usage.PLAYS_BY_GENDER_LEVEL_AND_DAY_KIND) -> DataFrame:
+def warehouse_sql(
+    spark: SparkSession, data_dir: str, text: str = usage.PLAYS_BY_GENDER_LEVEL_AND_DAY_KIND
+) -> DataFrame:
     """Any SQL on the staging and star tables by name; by default, plays by gender, tier and kind of day."""
     events, catalogue = _staging(spark, data_dir)
     tables = {EVENT_STAGING.name: events, SONG_STAGING.name: catalogue, **star.tables(events, catalogue)}

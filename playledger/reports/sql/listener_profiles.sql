@@ -9,7 +9,8 @@ runs AS (
     SELECT user_id, played_on - (row_number() OVER (PARTITION BY user_id ORDER BY played_on))::INTEGER AS run
     FROM (SELECT DISTINCT user_id, start_time::DATE AS played_on FROM songplays)),
 streaks AS (
-    SELECT user_id, max(n) AS longest_streak FROM (SELECT user_id, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY ALL),
+    SELECT user_id, max(n) AS longest_streak
+    FROM (SELECT user_id, run, count(*) AS n FROM runs GROUP BY ALL) GROUP BY ALL),
 favourites AS (
     SELECT user_id, artist_id AS top_artist_id FROM songplays GROUP BY user_id, artist_id
     QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY count(*) DESC, artist_id) = 1)

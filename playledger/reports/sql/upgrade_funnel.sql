@@ -1,7 +1,8 @@
 -- Sessions that view plans, check out and subscribe, by week.
 -- uses: session_events
 WITH entries AS (
-    SELECT userid, sessionid, min(ts) AS entered FROM session_events WHERE page = 'Plans' AND level = 'free' GROUP BY ALL),
+    SELECT userid, sessionid, min(ts) AS entered FROM session_events
+    WHERE page = 'Plans' AND level = 'free' GROUP BY ALL),
 checkouts AS (
     SELECT userid, sessionid, min(ts) AS checked_out FROM session_events JOIN entries USING (userid, sessionid)
     WHERE page = 'Checkout' AND ts >= entered GROUP BY ALL),

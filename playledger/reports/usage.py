@@ -49,25 +49,41 @@ def plays_by_browser(plays: DataFrame) -> DataFrame:
 def calendar_rollup(plays: DataFrame) -> DataFrame:
     """Plays and exact distinct users and songs by day, month, year and overall, per tier and for all tiers.
 
-    The plays are first reduced to each day's users and songs, and only those are rolled up.
+    The plays are reduced to each day's users and songs. One of those counts for a period if its
+    previous day lies before the period, which turns eight distinct counts into plain sums. The
+    calendar bounds the rows of any one user or song.
     """
-    dated = plays.withColumn("date", day_of("start_time"))
     members = ["user_id", "song_id"]
     daily = (
-        dated.groupingSets([["date", "level", member] for member in members], "date", "level", *members)
+        plays.withColumn("date", day_of("start_time"))
+        .groupingSets([["date", "level", member] for member in members], "date", "level", *members)
         .agg(play_count(plays).alias("plays"))
-        .selectExpr("*", *(f"CAST({part}(date) AS smallint) AS {part}" for part in ("year", "month", "day")))
     )
-    periods = [["year", "month", "day"], ["year", "month"], ["year"], []]
-    cells = [[*period, *tier, *members] for period in periods for tier in (["level"], [])]
-    rolled_up = daily.groupingSets(cells, *cells[0]).agg(
-        (F.grouping("level") == 1).alias("all_levels"), F.sum("plays").alias("plays")
-    )
-    grain = F.expr("CASE WHEN isnotnull(day) THEN 'day' WHEN isnotnull(month) THEN 'month' ELSE nvl2(year, 'year', 'all') END")
-    return rolled_up.groupBy(grain.alias("grain"), "year", "month", "day", "all_levels", "level").agg(
-        F.expr("sum(plays) FILTER (WHERE user_id IS NOT NULL) AS num_plays"),
-        F.count("user_id").alias("num_users"),
-        F.count("song_id").alias("num_songs"),
+    previous_days = {
+        "previous_on_any_level": F.lag("date").over(Window.partitionBy(members).orderBy("date")),
+        "previous_on_level": F.lag("date").over(Window.partitionBy(*members, "level").orderBy("date")),
+    }
+    tiers = "stack(2, false, level, previous_on_level, true, NULL, previous_on_any_level)"
+    periods = "stack(4, 'day', date, 'month', trunc(date, 'month'), 'year', trunc(date, 'year'), 'all', NULL)"
+    is_new = "(previous IS NULL OR previous < start)"
+    return (
+        daily.repartition(*members)
+        .withColumns(previous_days)
+        .selectExpr("date", *members, "plays", f"{tiers} AS (all_levels, level, previous)")
+        .selectExpr("*", f"{periods} AS (grain, start)")
+        .groupBy("grain", "start", "all_levels", "level")
+        .agg(
+            F.expr("sum(plays) FILTER (WHERE user_id IS NOT NULL) AS num_plays"),
+            F.expr(f"count(user_id) FILTER (WHERE {is_new}) AS num_users"),
+            F.expr(f"count(song_id) FILTER (WHERE {is_new}) AS num_songs"),
+        )
+        .selectExpr(
+            "grain",
+            "CAST(year(start) AS smallint) AS year",
+            "CAST(IF(grain = 'year', NULL, month(start)) AS smallint) AS month",
+            "CAST(IF(grain = 'day', day(start), NULL) AS smallint) AS day",
+            "* EXCEPT (grain, start)",
+        )
     )
 
 

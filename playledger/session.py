@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -24,6 +24,13 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2000 partitions Spark keeps only the average size of most shuffle blocks, which hides skew.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Streaming state has a row per user, which is too much for the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A load has more than the default 100 generated classes, and an evicted one is compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression dominates plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -37,6 +44,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select literals from. Unlike ``createDataFrame`` it starts no Python worker."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
     context = spark.sparkContext
@@ -69,7 +81,7 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
-def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs at once, so that small ones fill the cores a large one leaves idle."""
     if len(jobs) <= 1:
         return [job() for job in jobs]

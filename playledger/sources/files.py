@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import broadcast_if_small
+from playledger.operators.sizes import broadcast_if_small, estimated_bytes, spread_if_small
 from playledger.schemas import ddl
 from playledger.session import materialize_measured
 from playledger.sources import filesystem
@@ -20,10 +19,6 @@ TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 # The list of file splits is broadcast up to this size, which covers some 100 TB of logs.
 MAX_BROADCAST_SPLIT_BYTES = 256 * 1024 * 1024
-ROW_GROUP_BYTES = 128 * 1024 * 1024
-MIN_PACKED_BYTES_PER_TASK = 200 * 1024
-LINES_PER_STRETCH = 256
-
 _SPLIT = ["address", "split_start", "split_length", "task"]
 
 
@@ -77,16 +72,9 @@ class Source:
         return filesystem.escape_glob(f"{self.location.rstrip('/')}/{self.prefix}") + "*"
 
     def _unpack(self, spark: SparkSession, columns: dict[str, str]) -> DataFrame:
-        """Parsing costs far more than shuffling, so an archive with too few row groups for the cores is spread out."""
         rows = spark.read.schema(ddl(columns)).parquet(filesystem.escape_glob(self.location))
-        if self.prefix:
-            rows = rows.where(F.col("file_path").startswith(self.prefix))
-        size, cores = filesystem.total_bytes(spark, self.location), spark.sparkContext.defaultParallelism
-        tasks = min(cores, size // MIN_PACKED_BYTES_PER_TASK)
-        if tasks > 2 * ceil(size / ROW_GROUP_BYTES):
-            stretch = [F.expr(f"line_number div {LINES_PER_STRETCH}")] if "line_number" in columns else []
-            return rows.repartition(tasks, "file_path", *stretch)
-        return rows
+        chosen = rows.where(F.col("file_path").startswith(self.prefix)) if self.prefix else rows
+        return spread_if_small(chosen, estimated_bytes(rows), *list(columns)[:-1])
 
 
 def with_splits(text_scan: DataFrame) -> DataFrame:

@@ -19,12 +19,6 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return store.makeQualified(location).toUri().getPath()
 
 
-def total_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of all files below a folder."""
-    store, location = _locate(spark, path)
-    return store.getContentSummary(location).getLength()
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder is missing."""
     store, location = _locate(spark, folder)

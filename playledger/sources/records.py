@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, VariantType
 
 from playledger.functions.json_text import parse_envelope, single_object
-from playledger.functions.numeric import parse_decimal, parse_whole_number
+from playledger.functions.numeric import decimal_sql, whole_number_sql
 from playledger.functions.text import is_blank, truncate_bytes
 from playledger.functions.times import from_epoch_millis
-from playledger.operators.constraints import REJECTION, REJECTION_TYPE, rejection
+from playledger.operators.constraints import REJECTION, Rule, first_rejection
 from playledger.schemas import TEXT_BYTES
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
 
@@ -62,15 +62,14 @@ def parse(records: DataFrame, layout: Layout, *, cut_text: bool = True) -> DataF
         {f"typed_{name}": _convert(name, data_type, layout.whole_decimals) for name, data_type in numeric.items()}
     )
 
-    problem = F.when(F.isnotnull("broken"), rejection("not_an_object", None, "broken", "Not exactly one JSON object"))
+    rules = [Rule("broken", "not_an_object", "Not exactly one JSON object", "broken IS NULL", on_record=True)]
     for name, data_type in numeric.items():
         expected = _EXPECTED.get(data_type, f"a number that fits {data_type}")
-        misfit = F.expr(f"`{name}` IS NOT NULL AND typed_{name} IS NULL")
-        problem = problem.when(misfit, rejection("bad_value", name, name, f"Not {expected}"))
+        rules.append(Rule(name, "bad_value", f"Not {expected}", f"`{name}` IS NULL OR typed_{name} IS NOT NULL"))
     values = {name: F.col(f"typed_{name}") for name in numeric}
     if cut_text:
         values |= {name: truncate_bytes(name, TEXT_BYTES) for name in types if name not in numeric}
-    return typed.withColumns({**values, REJECTION: _fence(problem.cast(REJECTION_TYPE))}).select(*PLACE, *types, REJECTION)
+    return typed.withColumns({**values, REJECTION: _fence(first_rejection(rules))}).select(*PLACE, *types, REJECTION)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -94,7 +93,8 @@ def _top_level_values(records: DataFrame, layout: Layout) -> DataFrame:
     """Each column's uncut value as text, from a single parse, and ``broken``: the record if it is no object."""
     # A variant keeps a number's digits, which a string field would pass through a double.
     fields = {key: StringType() if _is_text(layout, name) else VariantType() for name, key in layout.flat_keys.items()}
-    values = (f"CAST(object.`{key.replace('`', '``')}` AS string) AS `{name}`" for name, key in layout.flat_keys.items())
+    quoted = {name: key.replace("`", "``") for name, key in layout.flat_keys.items()}
+    values = (f"CAST(object.`{key}` AS string) AS `{name}`" for name, key in quoted.items())
     return with_object(records, fields).selectExpr(*PLACE, "IF(object IS NULL, text, NULL) AS broken", *values)
 
 
@@ -131,13 +131,13 @@ def _is_text(layout: Layout, name: str) -> bool:
 
 def _convert(name: str, data_type: str, whole_decimals: bool) -> Column:
     if data_type == "timestamp_ntz":
-        millis = parse_whole_number(name, "bigint")
+        millis = F.expr(whole_number_sql(name, "bigint"))
         return F.when(millis.between(MIN_EPOCH_MILLIS, MAX_EPOCH_MILLIS), from_epoch_millis(millis))
     if data_type == "int":
-        return parse_whole_number(name, data_type)
+        return F.expr(whole_number_sql(name, data_type))
     if whole_decimals:
-        return parse_decimal(name, "decimal(18,0)").try_cast(data_type)
-    return parse_decimal(name, data_type)
+        return F.expr(decimal_sql(name, "decimal(18,0)")).try_cast(data_type)
+    return F.expr(decimal_sql(name, data_type))
 
 
 def _fence(value: Column) -> Column:

@@ -21,6 +21,7 @@ from playledger.operators.days import on_days, overlaps_days
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.schemas import TableSpec, ddl
+from playledger.session import one_row
 from playledger.sources import filesystem
 from playledger.sources.journal import Journal
 
@@ -136,7 +137,7 @@ class Table:
         number, state = self._journal.latest()
         first_id = state["next_id"] if state else 0
         stored = self._stored_columns()
-        absent = {name: F.lit(None).cast(data_type) for name, data_type in stored.items() if name not in rows.columns}
+        absent = {name: F.expr(f"CAST(NULL AS {stored[name]})") for name in stored.keys() - rows.columns}
 
         kept = f"{REJECTION} IS NULL"
         columns = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in stored.items()}
@@ -227,7 +228,7 @@ class Table:
         columns = {**self._stored_columns(), "batch": "string", "outcome": "string", **dated}
         if not names:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-            return self.spark.range(0).selectExpr(*nulls).limit(0)
+            return one_row(self.spark).selectExpr(*nulls).limit(0)
         folders = [filesystem.escape_glob(f"{self._batch_folder(name)}/outcome={outcome}") for name in names]
         return self.spark.read.schema(ddl(columns)).option("basePath", f"{self.folder}/data").parquet(*folders)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,19 +31,25 @@ def load_events(
 
     Files must appear whole. Each source needs a ``name`` of its own, under which its progress is kept.
     """
-    spark, source = warehouse.spark, Source.of(source)
-    if source.packed:
-        feed = runner.parquet_feed(spark, source.location, files.LINE_COLUMNS, limit)
-        feed = feed.where(F.col("file_path").startswith(source.prefix))
-    else:
-        reader = spark.readStream.options(**files.TEXT_OPTIONS, **(limit or runner.DEFAULT_LIMIT))
-        feed = files.with_splits(reader.text(source.pattern))
+    source = Source.of(source)
 
     def parse(batch: MicroBatch) -> DataFrame:
         lines = batch.rows if source.packed else files.number_lines(batch.rows, source.location)
         return records.parse_events(lines, layout).withColumn("load_id", F.lit(warehouse.new_load_id(batch.stream)))
 
-    return runner.start(feed, warehouse.table(EVENT_STAGING), name, parse, every)
+    return runner.start(_line_feed(warehouse.spark, source, limit), warehouse.table(EVENT_STAGING), name, parse, every)
+
+
+def logged_events(
+    spark: SparkSession, source: Source | str, layout: Layout = EVENT_LAYOUT, limit: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The accepted events of arriving logs as a stream, for live tables that should not wait for staging.
+
+    Not being staged, an event has a hash of its content for an ``id``, which breaks ties repeatably.
+    """
+    lines = _line_feed(spark, Source.of(source), limit).selectExpr("'' AS file_path", "0 AS line_number", "line_text")
+    events = records.accepted(records.parse_events(lines, layout))
+    return events.select(F.xxhash64(*layout.paths).alias("id"), *layout.paths)
 
 
 def staged_by_file(warehouse: Warehouse) -> DataFrame:
@@ -71,3 +77,11 @@ def extend_songplays(
     return runner.start(
         star.play_events(events), facts, "plays", lambda batch: star.match_catalogue(batch.rows, catalogue), every
     )
+
+
+def _line_feed(spark: SparkSession, source: Source, limit: Mapping[str, str] | None) -> DataFrame:
+    if source.packed:
+        lines = runner.parquet_feed(spark, source.location, files.LINE_COLUMNS, limit)
+        return lines.where(F.col("file_path").startswith(source.prefix))
+    reader = spark.readStream.options(**files.TEXT_OPTIONS, **(limit or runner.DEFAULT_LIMIT))
+    return files.with_splits(reader.text(source.pattern))

@@ -73,10 +73,12 @@ def track_spells(warehouse: Warehouse, events: DataFrame, *, every: str | None =
         if table.batches():
             near = overlaps_days("first_day", "last_day", with_adjacent_days(days_in(batch.rows, "ts")))
             stored = table.read(extras=True).where(near).select(*LISTENING_SPELLS.columns, F.lit(True).alias("stored"))
-            pieces = pieces.unionByName(join_skewed(stored, pieces.select("userid").distinct(), ["userid"], "left_semi"))
+            listeners = pieces.select("userid").distinct()
+            pieces = pieces.unionByName(join_skewed(stored, listeners, ["userid"], "left_semi"))
         return _merge_pieces(pieces).withColumns({"first_day": day_of("started"), "last_day": day_of("ended")})
 
-    return runner.start(events.where(is_play() & has_user_and_time()).select("userid", "ts"), table, "spells", changes, every)
+    plays = events.where(is_play() & has_user_and_time()).select("userid", "ts")
+    return runner.start(plays, table, "spells", changes, every)
 
 
 def _pieces(plays: DataFrame) -> DataFrame:
@@ -102,5 +104,8 @@ def _merge_pieces(pieces: DataFrame) -> DataFrame:
         F.every("stored").alias("unchanged"),
         F.expr("collect_list(started) FILTER (WHERE stored) AS stored_starts"),
     )
-    starts = spells.where("NOT unchanged").selectExpr("*", "explode(array_union(array(first), stored_starts)) AS started")
-    return starts.selectExpr(*LISTENING_SPELLS.columns, f"started != first AS {REMOVED}")
+    return (
+        spells.where("NOT unchanged")
+        .selectExpr("*", "explode(array_union(array(first), stored_starts)) AS started")
+        .selectExpr(*LISTENING_SPELLS.columns, f"started != first AS {REMOVED}")
+    )

@@ -40,6 +40,13 @@ def test_stream_then_update(run, tmp_path):
     assert "|5 " in run("sql", folder, "SELECT count(*) AS plays FROM songplays")
 
 
+@pytest.mark.parametrize(("table", "total"), [("live_users", 5), ("hourly_activity", 7)])
+def test_live_table_is_fed_from_raw_logs(run, tmp_path, table, total):
+    events, _ = deliver(tmp_path)
+    run("live", tmp_path / "warehouse", table, "--events", events)
+    assert f"|{total} " in run("sql", tmp_path / "warehouse", f"SELECT sum(n_events) FROM {table}")
+
+
 def test_failures_end_with_a_plain_message(run, tmp_path):
     events, songs = deliver(tmp_path)
     folder = tmp_path / "warehouse"

@@ -7,10 +7,10 @@ import pytest
 
 from playledger import Warehouse, resume_etl, run_etl
 from playledger.cli import REPORTS
-from playledger.plans import etl, loads, queries
+from playledger.plans import etl, loads, progress, queries
 from playledger.reports import headlines
 from playledger.schemas import CORE_TABLES
-from playledger.sources.table import RejectedRowsError
+from playledger.sources.table import RejectedRowsError, Table
 from tests.delivery import ROW_COUNTS, deliver
 from tests.support import bag, from_definition, in_parallel, read_input, run_duckdb, write_files, write_inputs
 
@@ -64,7 +64,10 @@ def test_reports_on_the_stored_star(loaded):
     assert report("top-artists") == [("Ann Band", 3), ("Cy", 2)]
     assert report("top-listeners") == [("Ada", None, 5)]
     assert sorted(report("levels")) == [("free", 2), ("paid", 2)]
-    assert sorted(report("keys")) == [("songplays", "user_id", "orphan", "4", 1), ("users", "user_id", "duplicate", "2", 2)]
+    assert sorted(report("keys")) == [
+        ("songplays", "user_id", "orphan", "4", 1),
+        ("users", "user_id", "duplicate", "2", 2),
+    ]
     assert len(report("sample")) == 5
     earliest = headlines.sample_plays(loaded.table("songplays").read(), 3, ordered=True).collect()
     assert [row.level for row in earliest] == ["free", "free", "paid"]
@@ -109,6 +112,26 @@ def test_resumed_load_equals_an_unbroken_one_wherever_it_stopped(spark, sources,
         outcome.result()
 
 
+def test_output_of_a_load_that_died_before_its_commit_is_discarded(warehouse, sources, loaded):
+    commit = Table.commit
+
+    def die_at_users(table, *arguments, **options):
+        if table.spec.name == "users":
+            raise KeyboardInterrupt
+        return commit(table, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "commit", die_at_users)
+        run_etl(warehouse, *sources)
+    resume_etl(warehouse)
+    assert contents(warehouse) == contents(loaded)
+    assert len(warehouse.obsolete_folders()) == 4
+
+
+def test_incremental_jobs_carry_on_where_a_full_load_ended(loaded):
+    assert [progress.unread(loaded.table(name), loaded.table("songplays")) for name in TABLE_NAMES[:2]] == [None, None]
+
+
 def test_strict_load_fails_on_one_bad_line_and_a_retry_loads_nothing_twice(warehouse, tmp_path):
     sources = deliver(tmp_path)
     # A made-up corrupted log.
@@ -157,7 +180,8 @@ def test_check_fills_both_error_tables_and_stages_nothing(warehouse, tmp_path):
 def staged_by_definition(folder, target, *, log_prefix="", song_prefix="", on_top=False):
     """An input folder whose staging tables hold what SQL says that a load of ``folder`` stages."""
     tables = {}
-    for name, defined, prefix in (("event_staging", "new_events", log_prefix), ("song_staging", "new_songs", song_prefix)):
+    loaded = [("event_staging", "new_events", log_prefix), ("song_staging", "new_songs", song_prefix)]
+    for name, defined, prefix in loaded:
         new = from_definition(folder, defined, f"SELECT defined FROM defined WHERE starts_with(file_path, '{prefix}')")
         rows = (read_input(folder, name) if on_top else []) + [row for (row,) in new]
         tables[name] = [{**row, "id": at} for at, row in enumerate(rows)]

@@ -30,7 +30,7 @@ def test_prefix_is_plain_text_for_loose_and_packed_files(spark, warehouse, tmp_p
 
 @pytest.mark.parametrize(
     ("text", "pattern"),
-    [("s3a://drop/log-data", "s3a://drop/log-data*"), ("s3a://drop", "s3a://drop/*"), ("/a/b/", "/a/b/*"), ("b", "./b*")],
+    [("s3a://drop/logs", "s3a://drop/logs*"), ("s3a://drop", "s3a://drop/*"), ("/a/b/", "/a/b/*"), ("b", "./b*")],
 )
 def test_path_prefix_is_split_into_folder_and_prefix(text, pattern):
     assert Source.of(text).pattern == pattern

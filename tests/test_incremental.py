@@ -34,7 +34,8 @@ def test_backfill_adds_each_waiting_play_once(spark, warehouse):
     arguments = (warehouse, events, catalogue_frame(spark, [DAWN]), catalogue_frame(spark, [DAWN, tide, tide]))
     incremental.backfill_plays(*arguments)
     incremental.backfill_plays(*arguments)
-    assert bag(warehouse.table(SONGPLAYS).read(extras=True).select("event_id", "song_id")) == bag([(1, "S2"), (2, "S2")])
+    stored = warehouse.table(SONGPLAYS).read(extras=True)
+    assert bag(stored.select("event_id", "song_id")) == bag([(1, "S2"), (2, "S2")])
 
 
 def test_late_or_tied_events_do_not_overwrite_a_user(spark, warehouse):

@@ -183,7 +183,8 @@ def test_users_with_equal_habits_share_a_segment(spark, warehouse):
 
 
 def test_forecast_beats_a_constant(spark, large_dir):
-    counts = dict(from_definition(large_dir, "played_tracks", "SELECT date_trunc('hour', ts), count(*) FROM defined GROUP BY 1"))
+    select = "SELECT date_trunc('hour', ts), count(*) FROM defined GROUP BY ALL"
+    counts = dict(from_definition(large_dir, "played_tracks", select))
     hours = [FORECAST_START + timedelta(hours=offset) for offset in range(-672, 168)]
     rows = queries.forecast_hourly_plays(spark, large_dir).collect()
     assert bag([row[:2] for row in rows]) == bag([(hour, counts.get(hour, 0)) for hour in hours[672:]])

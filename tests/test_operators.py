@@ -99,7 +99,8 @@ def test_top_companions_are_exact_for_baskets_of_any_size(spark, pick, short_ite
             expected.append((item, rank, other, -n, -n / (support[item] + support[other] + n)))
 
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2]
-    assert bag(top_companions(frame(spark, {"basket": "int", "item": "int"}, members), 3, 2, short_items)) == bag(expected)
+    found = top_companions(frame(spark, {"basket": "int", "item": "int"}, members), 3, 2, short_items)
+    assert bag(found) == bag(expected)
 
 
 @pytest.mark.parametrize("crowd", [3, 1000])
@@ -127,7 +128,8 @@ def test_title_suggestions_are_the_closest_titles(spark, request, inputs):
         if title and artist:
             titles[artist].add(title)
     expected = []
-    for song, artist, n in from_definition(folder, "played_tracks", "SELECT song, artist, count(*) FROM defined GROUP BY ALL"):
+    tracks = from_definition(folder, "played_tracks", "SELECT song, artist, count(*) FROM defined GROUP BY ALL")
+    for song, artist, n in tracks:
         if song and titles[artist] and song not in titles[artist]:
             distance, title = min((edit_distance(song, title), title) for title in titles[artist])
             if distance <= 2:

@@ -84,9 +84,18 @@ def test_skewed_join_is_split_even_between_aggregates_on_its_key(spark):
         assert "skew=true" in final_plan_of(joined.groupBy("key").agg(F.max(F.col("value") / F.col("count"))))
 
 
+def test_copies_of_one_latest_event_are_split_over_tasks(spark, data_dir):
+    copy = {"userid": "'1'", "auth": "'Logged In'", "ts": "TIMESTAMP_NTZ'2019-01-01 00:00:00'"}
+    copied = {name: F.expr(f"IF(id % 3 = 0, {value}, {name})") for name, value in copy.items()}
+    events = materialize(Inputs(spark, data_dir).events.withColumns(copied).repartition(8))
+    with settings(spark, {**AS_IF_LARGE, "spark.sql.shuffle.partitions": "256"}):
+        assert "skew=true" in final_plan_of(star.user_candidates(events))
+
+
 def test_top_rows_of_a_group_are_chosen_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id")
-    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(top_per_group(rows, ["key"], ["id"], 5, "rank")))
+    plan = plan_of(top_per_group(rows, ["key"], ["id"], 5, "rank"))
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
 def test_reading_a_day_skips_other_months_and_row_groups(spark, warehouse):
