@@ -20,13 +20,14 @@ from playledger.session import materialize, materialize_measured
 _BYTES_PER_NODE = 24
 
 
-def item_communities(edges: DataFrame, min_gain: float = 0.03, max_passes: int = 20) -> DataFrame:
+def item_communities(edges: DataFrame, min_gain: float = 0.1, max_passes: int = 20) -> DataFrame:
     """Give each ``item`` a community ``label`` and its ``degree``.
 
     Args:
         edges: One row per ``member`` and ``item`` that are linked, with a positive whole ``weight``.
             They are read three times.
-        min_gain: Stop once a pass raises modularity by less than this fraction.
+        min_gain: Stop once a pass raises modularity by less than this fraction. Gains fall off so
+            quickly that the next would be about a tenth of it.
     """
     ends = edges.selectExpr("stack(2, member, NULL, NULL, item) AS (member, item)", "weight")
     degrees = ends.groupBy("member", "item").agg(F.sum("weight").alias("degree"))

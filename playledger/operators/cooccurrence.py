@@ -1,10 +1,12 @@
 """Each item's most frequent companions across baskets of any size, exactly.
 
-Pairing all items of a basket is quadratic, and one basket may hold a large part of all items. So
-only baskets up to a fixed size are expanded, which gives each row a bounded number of partners.
-The long baskets are handled by classes: items that lie in the same long baskets are
-interchangeable there, so overlaps are counted between classes, and only the first few items of a
-class can reach a top list without help from a short basket. Nothing is sampled or left out.
+Pairing the items of a basket is quadratic, and one basket may hold a large part of all items. So
+the giant baskets are never expanded. Each item carries one bit per giant, from which any pair's
+shared giants can be read off. Items with the same bits are interchangeable, so only the first few
+of them can reach a top list on giants alone.
+
+In the other baskets, pairs are counted within chunks of bounded size, and added up before they are
+shuffled. Items too rare to have a companion are left out first. Nothing is sampled or capped.
 """
 
 from __future__ import annotations
@@ -14,38 +16,41 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_many_to_many, join_skewed
 from playledger.operators.ranking import top_per_group
-from playledger.session import materialize, materialize_measured, run_together
+from playledger.session import materialize, materialize_measured
 
-SHORT_BASKET_ITEMS = 256
+CHUNK_ITEMS = 256
+MAX_GIANTS = 8
+_GIANT_BITS = 2**MAX_GIANTS - 1
 
 
-def top_companions(members: DataFrame, n: int, min_shared: int, short_items: int = SHORT_BASKET_ITEMS) -> DataFrame:
+def top_companions(members: DataFrame, n: int, min_shared: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
     """Rank, for each item, the n others that share most baskets with it; ties go to the lower item.
 
     Args:
         members: Rows of ``basket`` and ``item``; repeats do not matter.
         min_shared: The fewest shared baskets that make a companion.
-        short_items: The size up to which a basket is expanded. It does not affect the result.
+        chunk_items: The size above which a basket is a giant or is cut up. It does not affect the result.
 
     Returns:
         ``item``, ``rank``, ``other``, ``shared`` and ``jaccard``.
     """
     members = materialize(members.select("basket", "item").distinct())
-    support = members.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_shared)
-    oversized = members.groupBy("basket").count().where(F.col("count") > short_items).select("basket")
-    # Numbers stand in for the items while pairs are counted; being stored, they cannot change on a retry.
-    items, (long_baskets, measured) = run_together(
-        members.sparkSession,
-        lambda: materialize(support.orderBy("item").withColumn("a", F.monotonically_increasing_id())),
-        lambda: materialize_measured(oversized, n_long=F.count("*")),
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_items).alias("chunks"))
+    long_baskets, measured = materialize_measured(sizes.where("chunks > 1"), n_long=F.count("*"))
+    giants = [row.basket for row in long_baskets.orderBy(F.desc("chunks")).take(min(MAX_GIANTS, measured["n_long"]))]
+
+    items = materialize(_number_items(members, giants, min_shared))
+    ordinary = members.where(~F.col("basket").isin(giants)).join(items, "item").select("basket", "a")
+    meetings = _meetings(ordinary, long_baskets if measured["n_long"] > len(giants) else None)
+    pairs = (
+        meetings.groupBy("a", "b")
+        .agg(F.expr(f"count(*) + bit_count(a & b & {_GIANT_BITS}) AS shared"))
+        .where(F.col("shared") >= min_shared)
+        .selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
     )
-    numbered = members.join(items, "item").select("basket", "a")
-    if measured["n_long"]:
-        short_pairs = _count_pairs(join_skewed(numbered, long_baskets, ["basket"], "left_anti"), 1)
-        pairs = _add_long_baskets(short_pairs, join_skewed(numbered, long_baskets, ["basket"], "left_semi"), n)
-        pairs = pairs.where(F.col("shared") >= min_shared)
-    else:
-        pairs = _count_pairs(numbered, min_shared)
+    if len(giants) >= min_shared:
+        offered = pairs.unionByName(_best_by_giants_alone(items, n, min_shared))
+        pairs = offered.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
     best = top_per_group(pairs, ["a"], [F.desc("shared"), "b"], n, "rank")
     others = items.selectExpr("a AS b", "item AS other", "support AS other_support")
@@ -56,41 +61,48 @@ def top_companions(members: DataFrame, n: int, min_shared: int, short_items: int
     )
 
 
-def _count_pairs(members: DataFrame, min_shared: int) -> DataFrame:
-    """Count each unordered pair of the short baskets once, before the shuffle too, then list it both ways."""
-    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("a")).alias("items"))
+def _number_items(members: DataFrame, giants: list, min_shared: int) -> DataFrame:
+    """Give each frequent item a number ``a`` that sorts as the item does and ends in the bits of its giants."""
+    bit = sum((F.when(F.col("basket") == giant, 1 << at).otherwise(0) for at, giant in enumerate(giants)), F.lit(0))
     return (
-        baskets.selectExpr("items", "posexplode(items) AS (place, b)")
-        .selectExpr("explode(slice(items, 1, place)) AS a", "b")
-        .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
+        members.groupBy("item")
+        .agg(F.count("*").alias("support"), F.bit_or(bit).alias("bits"))
+        .where(F.col("support") >= min_shared)
+        .orderBy("item")
+        .selectExpr("item", "support", f"shiftleft(monotonically_increasing_id(), {MAX_GIANTS}) + bits AS a")
     )
 
 
-def _add_long_baskets(short_pairs: DataFrame, members: DataFrame, n: int) -> DataFrame:
-    """Raise the pairs' counts by their long baskets, and add the pairs that can win on those alone."""
-    members = materialize(members)
-    # A class is named by a 128-bit fingerprint of its baskets, which needs no list of them.
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(half) for half in ("low", "high")))
-    classes = materialize(members.groupBy("a").agg(fingerprint.alias("class_a")))
-    leaders = materialize(top_per_group(classes, ["class_a"], ["a"], n + 1, "place"))
-    class_baskets = members.join(leaders.where("place = 1"), "a").select("basket", "class_a")
-    overlaps = materialize(
-        join_many_to_many(class_baskets, class_baskets.withColumnRenamed("class_a", "class_b"), ["basket"])
-        .groupBy("class_a", "class_b")
-        .agg(F.count("*").alias("overlap"))
+def _meetings(members: DataFrame, long_baskets: DataFrame | None) -> DataFrame:
+    """A row ``a`` < ``b`` for each time that two items meet. Two chunks of a long basket are one unit of work."""
+    if long_baskets is None:
+        chunked = members.withColumn("chunk", F.lit(0))
+    else:
+        chunked = join_skewed(members, long_baskets, ["basket"], "left")
+        chunked = chunked.withColumn("chunk", F.expr("pmod(xxhash64(a), coalesce(chunks, 1))"))
+    chunks = chunked.groupBy("basket", "chunk").agg(F.sort_array(F.collect_list("a")).alias("items"))
+    within = chunks.selectExpr("items", "posexplode(items) AS (place, b)")
+    within = within.selectExpr("explode(slice(items, 1, place)) AS a", "b")
+    if long_baskets is None:
+        return within
+    across = (
+        join_many_to_many(chunks, chunks.toDF("basket", "other_chunk", "others"), ["basket"], tile_rows=1)
+        .where("chunk < other_chunk")
+        .selectExpr("explode(items) AS one", "others")
+        .selectExpr("one", "explode(others) AS other")
     )
+    return within.unionByName(across.selectExpr("least(one, other) AS a", "greatest(one, other) AS b"))
 
-    # One more than n, because an item is among the best partners of its own class.
-    offers = join_skewed(overlaps, leaders.selectExpr("class_a AS class_b", "a AS b"), ["class_b"])
-    best_offers = top_per_group(offers, ["class_a"], [F.desc("overlap"), "b"], n + 1, "place")
-    offered = join_skewed(classes, best_offers, ["class_a"]).where("a != b")
-    long_pairs = offered.selectExpr("a", "b", "overlap AS shared")
 
-    classed = short_pairs.join(classes, "a", "left").join(classes.toDF("b", "class_b"), "b", "left")
-    raised = classed.join(overlaps, ["class_a", "class_b"], "left").selectExpr(
-        "a", "b", "shared + coalesce(overlap, 0) AS shared"
+def _best_by_giants_alone(items: DataFrame, n: int, min_shared: int) -> DataFrame:
+    """Each item's best companions if only giants counted. One more than n is kept, as an item may meet itself."""
+    classed = items.selectExpr("a", f"a & {_GIANT_BITS} AS bits")
+    offers = (
+        top_per_group(classed, ["bits"], ["a"], n + 1, "place")
+        .selectExpr("a AS b", f"explode(sequence(1L, {_GIANT_BITS}L)) AS bits")
+        .withColumn("shared", F.expr("bit_count(b & bits)"))
+        .where(F.col("shared") >= min_shared)
     )
-    return raised.unionByName(long_pairs).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    # At most n + 1 rows for each value of the bits, whatever the data.
+    best = F.broadcast(top_per_group(offers, ["bits"], [F.desc("shared"), "b"], n + 1, "place"))
+    return classed.join(best, "bits").where("a != b").select("a", "b", "shared")

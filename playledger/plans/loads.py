@@ -26,25 +26,31 @@ from playledger.sources.table import Batch
 from playledger.sources.warehouse import Warehouse
 
 
-def load_events(
-    warehouse: Warehouse, source: Source | str, layout: Layout = EVENT_LAYOUT, *, strict: bool = False
+def load(
+    warehouse: Warehouse, source: Source | str, layout: Layout, *, whole_files: bool, strict: bool = False
 ) -> Batch:
-    """Append JSON-lines event logs to event staging, keeping rejected lines with file, line and reason.
+    """Append JSON records to the layout's staging table, keeping the rejected ones with file, line and reason.
 
-    With ``strict``, one bad line fails the whole load and nothing is staged.
+    Args:
+        whole_files: Whether each file is one record, possibly on several lines, rather than each line.
+        strict: Let one bad record fail the whole load, so that nothing is staged.
     """
-    parsed = records.parse_events(Source.of(source).lines(warehouse.spark), layout)
-    numbered = parsed.withColumn("load_id", F.lit(warehouse.new_load_id("events")))
-    return warehouse.table(EVENT_STAGING).append(numbered, strict=strict)
+    spark, source = warehouse.spark, Source.of(source)
+    raw = records.file_records(source.files(spark)) if whole_files else records.line_records(source.lines(spark))
+    parsed = records.parse(raw, layout).withColumn("load_id", F.lit(warehouse.new_load_id(layout.table.name)))
+    return warehouse.table(layout.table).append(parsed, strict=strict)
 
 
-def load_songs(
-    warehouse: Warehouse, source: Source | str, layout: Layout = SONG_LAYOUT, *, strict: bool = False
+def load_events(
+    warehouse: Warehouse, source: Source | str, layout: Layout = EVENT_LAYOUT, *, strict: bool = False
 ) -> Batch:
-    """Append one-record catalogue files to song staging, in the manner of ``load_events``."""
-    parsed = records.parse_songs(Source.of(source).files(warehouse.spark), layout)
-    numbered = parsed.withColumn("load_id", F.lit(warehouse.new_load_id("songs")))
-    return warehouse.table(SONG_STAGING).append(numbered, strict=strict)
+    """``load`` JSON-lines event logs into event staging."""
+    return load(warehouse, source, layout, whole_files=False, strict=strict)
+
+
+def load_songs(warehouse: Warehouse, source: Source | str, *, strict: bool = False) -> Batch:
+    """``load`` one-record catalogue files into song staging."""
+    return load(warehouse, source, SONG_LAYOUT, whole_files=True, strict=strict)
 
 
 def load_events_by_file(warehouse: Warehouse, source: Source | str, layout: Layout = EVENT_LAYOUT) -> DataFrame:

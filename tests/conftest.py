@@ -11,14 +11,17 @@ from tests.support import write_inputs
 
 @pytest.fixture(scope="session")
 def spark():
-    """A zone with daylight saving exposes any result that depends on the session's zone."""
+    """A zone with daylight saving exposes any result that depends on the session's zone. Tasks get a retry."""
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler or from checksum files.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -10,6 +10,7 @@ from playledger.cli import REPORTS
 from playledger.plans import etl, loads, progress, queries
 from playledger.reports import headlines
 from playledger.schemas import CORE_TABLES
+from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT
 from playledger.sources.table import RejectedRowsError, Table
 from tests.delivery import ROW_COUNTS, deliver
 from tests.support import bag, from_definition, in_parallel, read_input, run_duckdb, write_files, write_inputs
@@ -159,6 +160,12 @@ def test_strict_insert_fails_only_for_a_bad_play_that_matches(warehouse, tmp_pat
     assert bag(warehouse.set_aside()) == {("songplays", "user_id", "not_integer", 1): 1}
 
 
+def test_either_kind_of_record_can_come_one_per_line_or_one_per_file(warehouse, tmp_path):
+    write_files(tmp_path, {"songs.json": '{"title":"a"}\n{"title":"b"}\n', "event.json": '{\n"page": "Home"\n}'})
+    assert loads.load(warehouse, f"{tmp_path}/songs", SONG_LAYOUT, whole_files=False, strict=True).n_rows == 2
+    assert loads.load(warehouse, f"{tmp_path}/event", EVENT_LAYOUT, whole_files=True, strict=True).n_rows == 1
+
+
 def test_reset_abandons_an_unfinished_load(warehouse, sources):
     run_etl(warehouse, *sources, stop_after="song_staging")
     warehouse.reset()

@@ -86,8 +86,8 @@ def test_numbering_by_count_has_no_gaps(spark, pick):
         assert [(row.place, row.n) for row in numbered if row.key == key] == list(enumerate(counts, start=1))
 
 
-@pytest.mark.parametrize("short_items", [1, 8, 1000])
-def test_top_companions_are_exact_for_baskets_of_any_size(spark, pick, short_items):
+@pytest.mark.parametrize("chunk_items", [1, 3, 8, 50, 1000])
+def test_top_companions_are_exact_for_baskets_of_any_size(spark, pick, chunk_items):
     sizes = [60, 45, 45, 20] + [pick.randint(1, 8) for _ in range(60)]
     baskets = [pick.sample(range(70), size) for size in sizes]
     support = Counter(item for basket in baskets for item in basket)
@@ -99,7 +99,7 @@ def test_top_companions_are_exact_for_baskets_of_any_size(spark, pick, short_ite
             expected.append((item, rank, other, -n, -n / (support[item] + support[other] + n)))
 
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket * 2]
-    found = top_companions(frame(spark, {"basket": "int", "item": "int"}, members), 3, 2, short_items)
+    found = top_companions(frame(spark, {"basket": "int", "item": "int"}, members), 3, 2, chunk_items)
     assert bag(found) == bag(expected)
 
 

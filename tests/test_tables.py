@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
@@ -61,6 +62,19 @@ def test_failed_or_unpublished_write_leaves_the_table_as_it_was(spark, warehouse
     assert bag(table.read().select("user_id")) == {(1,): 1}
 
 
+def test_tasks_that_die_half_way_leave_no_trace(spark, warehouse):
+    def flaky(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost in the test")
+
+    rows = spark.range(1000, numPartitions=4).selectExpr("CAST(id AS string) AS userid")
+    table = warehouse.table(EVENT_STAGING)
+    assert table.append(rows.mapInArrow(flaky, rows.schema)).n_rows == 1000
+    stored = table.read().collect()
+    assert len(stored) == len({row.id for row in stored}) == len({row.userid for row in stored}) == 1000
+
+
 def test_second_writer_is_refused(spark, warehouse):
     table = warehouse.table(USERS)
     slow = table.write(users(spark, ("1", "free")))
