@@ -39,7 +39,7 @@ def _load_errors(warehouse: Warehouse) -> DataFrame:
 
 
 REPORTS = {
-    "tables": Warehouse.summary,
+    "tables": lambda warehouse: warehouse.summary().orderBy("table_name"),
     "sample": _on_tables(headlines.sample_plays, "songplays"),
     "top-songs": _on_tables(headlines.top_songs, "songplays", "songs", "artists"),
     "top-artists": _on_tables(headlines.top_artists, "songplays", "artists"),

@@ -19,6 +19,8 @@ TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
 
 # The list of file splits is broadcast up to this size, which covers some 100 TB of logs.
 MAX_BROADCAST_SPLIT_BYTES = 256 * 1024 * 1024
+SMALL_FILE_SPLITS_PER_TASK = 256
+
 _SPLIT = ["address", "split_start", "split_length", "task"]
 
 
@@ -64,7 +66,7 @@ class Source:
             return self._unpack(spark, FILE_COLUMNS)
         texts = spark.read.text(self.pattern, wholetext=True, recursiveFileLookup=True)
         path = _path_below(spark, self.location, F.col("_metadata.file_path"))
-        return texts.select(path.alias("file_path"), F.col("value").alias("file_text"))
+        return _widen_tasks(texts.select(path.alias("file_path"), F.col("value").alias("file_text")))
 
     @property
     def pattern(self) -> str:
@@ -112,6 +114,12 @@ def number_lines(split_lines: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _widen_tasks(small_files: DataFrame) -> DataFrame:
+    """Spark gives a task only 32 tiny files, which would leave a Parquet file for every 32 records."""
+    cores = small_files.sparkSession.sparkContext.defaultParallelism
+    return small_files.coalesce(max(cores, small_files.rdd.getNumPartitions() // SMALL_FILE_SPLITS_PER_TASK))
+
+
 def _pin_split_size(spark: SparkSession) -> None:
     """Keep Spark's default split size from following the number of executors, which can change between passes."""
     setting = "spark.sql.files.minPartitionNum"

@@ -17,9 +17,6 @@ def spark():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        # Thousands of tiny jobs gain nothing from the optimizing compiler or from checksum files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
