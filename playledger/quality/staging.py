@@ -11,7 +11,7 @@ from playledger.operators.constraints import column_rules, first_rejection
 from playledger.schemas import ARTISTS, EVENT_STAGING, SONG_STAGING, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 from playledger.session import one_row
 
-CLEAN_EVENTS = TableSpec("clean_events", {**EVENT_STAGING.columns, "n_copies": "bigint"}, key=("id",), dated_by="ts")
+CLEAN_EVENTS = TableSpec("clean_events", {**EVENT_STAGING.columns, "n_copies": "bigint"}, key=("id",))
 
 ITEMS_PER_BLOCK = 4096
 

@@ -27,7 +27,9 @@ class TableSpec:
         required: Columns that must not be null.
         max_bytes: Width limits of text columns.
         extras: Bookkeeping stored with each row, such as where it came from; hidden by default.
-        dated_by: The time column by which files are laid out, so that a read of a few days is cheap.
+        dated_by: The time column by whose day each file is sorted, so that Parquet can skip other days.
+        clustered: Whether rows are also gathered by that day and partitioned by month. It costs a
+            shuffle per write, which rows that arrive in order of time can do without.
         merged: Whether a row replaces the stored row with the same key.
     """
 
@@ -39,6 +41,7 @@ class TableSpec:
     max_bytes: Mapping[str, int] = field(default_factory=dict)
     extras: Mapping[str, str] = field(default_factory=dict)
     dated_by: str | None = None
+    clustered: bool = False
     merged: bool = False
 
 
@@ -112,6 +115,7 @@ SONGPLAYS = TableSpec(
     max_bytes={"level": LEVEL_BYTES, "song_id": ID_BYTES, "artist_id": ID_BYTES},
     extras={"event_id": "bigint", "song_row_id": "bigint"},
     dated_by="start_time",
+    clustered=True,
 )
 
 USERS = TableSpec(

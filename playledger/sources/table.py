@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.constraints import REJECTION, REJECTION_TYPE, conform
-from playledger.operators.days import on_days, overlaps_days
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.schemas import TableSpec, ddl
 from playledger.session import one_row
-from playledger.sources import filesystem
+from playledger.sources import filesystem, partitioning
 from playledger.sources.journal import Journal
+from playledger.sources.partitioning import KEPT, OUTCOME, REJECTED
 
 # In a merged table, a row with this flag takes its key out of the table.
 REMOVED = "removed"
@@ -83,12 +83,10 @@ class Table:
             self._journal.add(None, after=number)
 
     def read(self, *, days: Collection[date] | None = None, extras: bool = False) -> DataFrame:
-        """The rows as of now. ``days`` restricts them to some dates of ``dated_by``, skipping other files."""
+        """The rows as of now. ``days`` restricts them to some dates of ``dated_by``, skipping the others."""
         rows = self._current(self.batches())
         if days is not None:
-            months = sorted({day.year * 100 + day.month for day in days})
-            rows = rows.where(F.col("part_month").isin(months) & overlaps_days("part_day", "part_day", days))
-            rows = rows.where(on_days("part_day", days))
+            rows = rows.where(partitioning.only_days(self.spec, days))
         return self._declared(rows, extras)
 
     def read_batches(self, batches: Sequence[Batch], *, extras: bool = False) -> DataFrame:
@@ -97,7 +95,7 @@ class Table:
 
     def rejected(self) -> DataFrame:
         """The rows that were kept apart, with ``problem``, ``column_name``, ``value`` and ``err_reason``."""
-        rows = self._scan(self._state()["rejected"], "rejected")
+        rows = self._scan(self._state()["rejected"], REJECTED)
         columns = [name for name in self.spec.columns if name != self.spec.identity]
         return rows.select(*self.spec.extras, f"{REJECTION}.*", F.struct(*columns).alias("row"))
 
@@ -124,40 +122,29 @@ class Table:
 
     def compact(self) -> Batch:
         """Rewrite the table as one batch of well-sized files, leaving its rows and ids as they are."""
-        clustering = ["part_day"] if self.spec.dated_by else []
-        return self.replace(self._current(self.batches()).hint("rebalance", *clustering), keep_ids=True)
+        return self.commit(self.write(self._current(self.batches()), keep_ids=True, gather=True), replace=True)
 
-    def write(self, rows: DataFrame, *, keep_ids: bool = False) -> Batch:
+    def write(self, rows: DataFrame, *, keep_ids: bool = False, gather: bool = False) -> Batch:
         """Write rows without publishing them; those that do not fit the table go aside in the same pass.
 
         Columns are taken by name, and a missing one is null. The identity column is generated
-        above all earlier ids unless ``keep_ids`` is set.
+        above all earlier ids unless ``keep_ids`` is set. For ``gather``, see ``partitioning.arrange``.
         """
-        spec = self.spec
         number, state = self._journal.latest()
         first_id = state["next_id"] if state else 0
-        stored = self._stored_columns()
-        absent = {name: F.expr(f"CAST(NULL AS {stored[name]})") for name in stored.keys() - rows.columns}
-
-        kept = f"{REJECTION} IS NULL"
-        columns = {name: f"CAST(`{name}` AS {data_type})" for name, data_type in stored.items()}
-        if spec.identity and not keep_ids:
-            columns[spec.identity] = f"{first_id}L + monotonically_increasing_id()"
-        layout = {"outcome": f"IF({kept}, 'kept', 'rejected')"}
-        if spec.dated_by:
-            day = f"CAST(`{spec.dated_by}` AS date)"
-            layout |= {"part_month": f"IF({kept}, year({day}) * 100 + month({day}), NULL)", "part_day": day}
-        checked = conform(rows.withColumns(absent), spec)
-        output = checked.selectExpr(*(f"{sql} AS `{name}`" for name, sql in (columns | layout).items()))
+        name = f"{number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        output = partitioning.arrange(self._as_stored(rows), self.spec, gather=gather)
+        if self.spec.identity and not keep_ids:
+            # Numbered after the last shuffle, ids stay unique whichever tasks are run again.
+            output = output.withColumn(self.spec.identity, first_id + F.monotonically_increasing_id())
 
         counts = Observation()
-        name = f"{number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        output.sortWithinPartitions(*layout).observe(
+        output.observe(
             counts,
-            F.expr(f"count_if({kept}) AS n_rows"),
+            F.expr(f"count_if({REJECTION} IS NULL) AS n_rows"),
             F.expr(f"count({REJECTION}) AS n_rejected"),
-            F.expr(f"max({spec.identity or -1}) + 1 AS next_id"),
-        ).write.partitionBy(*list(layout)[:2]).parquet(self._batch_folder(name))
+            F.expr(f"max({self.spec.identity or -1}) + 1 AS next_id"),
+        ).write.partitionBy(partitioning.folder_columns(self.spec)).parquet(self._batch_folder(name))
         measured = counts.get
         return Batch(name, number, measured["n_rows"], measured["n_rejected"], max(first_id, measured["next_id"] or 0))
 
@@ -186,7 +173,7 @@ class Table:
 
     def data_folder(self, batch: Batch) -> str:
         """The plain Parquet folder that holds a batch's rows."""
-        return f"{self._batch_folder(batch.name)}/outcome=kept"
+        return self._outcome_folder(batch.name, KEPT)
 
     def generation(self) -> int:
         """A number that changes when the table is dropped and created again."""
@@ -196,12 +183,12 @@ class Table:
         """Folders of dropped, replaced or unfinished writes, which may be expired while no job is running."""
         state = self._journal.latest()[1] or _new_state(0)
         live = {self.data_folder(Batch(**batch)) for batch in state["batches"]}
-        live |= {f"{self._batch_folder(name)}/outcome=rejected" for name in state["rejected"]}
+        live |= {self._outcome_folder(name, REJECTED) for name in state["rejected"]}
         obsolete = []
         for entry in filesystem.list_names(self.spark, f"{self.folder}/data"):
             folder = f"{self.folder}/data/{entry}"
             names = filesystem.list_names(self.spark, folder)
-            parts = {f"{folder}/{name}" for name in names if name.startswith("outcome=")}
+            parts = {f"{folder}/{name}" for name in names if name.startswith(OUTCOME)}
             obsolete += sorted(parts - live) if parts & live else [folder]
         return obsolete
 
@@ -211,6 +198,12 @@ class Table:
             raise MissingTableError(f"Table {self.spec.name} does not exist in {self.folder}.")
         return state
 
+    def _as_stored(self, rows: DataFrame) -> DataFrame:
+        stored = self._stored_columns()
+        absent = {name: F.expr(f"CAST(NULL AS {stored[name]})") for name in stored if name not in rows.columns}
+        checked = conform(rows.withColumns(absent), self.spec)
+        return checked.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in stored.items()))
+
     def _current(self, batches: Sequence[Batch]) -> DataFrame:
         if not self.spec.merged:
             return self._scan_kept(batches)
@@ -221,15 +214,14 @@ class Table:
         return rows.where(f"{REMOVED} IS NOT TRUE")
 
     def _scan_kept(self, batches: Sequence[Batch]) -> DataFrame:
-        return self._scan([batch.name for batch in batches if batch.n_rows], "kept")
+        return self._scan([batch.name for batch in batches if batch.n_rows], KEPT)
 
     def _scan(self, names: Sequence[str], outcome: str) -> DataFrame:
-        dated = {"part_day": "date", "part_month": "int"} if self.spec.dated_by else {}
-        columns = {**self._stored_columns(), "batch": "string", "outcome": "string", **dated}
+        columns = {**self._stored_columns(), "batch": "string", **partitioning.added_columns(self.spec)}
         if not names:
             nulls = (f"CAST(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
             return one_row(self.spark).selectExpr(*nulls).limit(0)
-        folders = [filesystem.escape_glob(f"{self._batch_folder(name)}/outcome={outcome}") for name in names]
+        folders = [filesystem.escape_glob(self._outcome_folder(name, outcome)) for name in names]
         return self.spark.read.schema(ddl(columns)).option("basePath", f"{self.folder}/data").parquet(*folders)
 
     def _stored_columns(self) -> dict[str, str]:
@@ -242,6 +234,9 @@ class Table:
     def _batch_folder(self, name: str) -> str:
         return f"{self.folder}/data/batch={name}"
 
+    def _outcome_folder(self, name: str, outcome: str) -> str:
+        return f"{self._batch_folder(name)}/{OUTCOME}={outcome}"
+
 
 def _new_state(after: int) -> dict:
     return {"generation": after + 1, "batches": [], "rejected": [], "next_id": 0, "marks": {}}

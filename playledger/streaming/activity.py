@@ -36,9 +36,14 @@ WINDOW_HOURS = 24
 SLIDE_HOURS = 6
 
 _SAME_EVENT = ("ts", "userid", "sessionid", "iteminsession", "page", "level")
-_SEEN_EVENTS = TableSpec("seen_events", {name: EVENT_STAGING.columns[name] for name in _SAME_EVENT}, dated_by="ts")
+_SEEN_EVENTS = TableSpec(
+    "seen_events", {name: EVENT_STAGING.columns[name] for name in _SAME_EVENT}, dated_by="ts", clustered=True
+)
 _SLOT_PLAYS = TableSpec(
-    "slot_plays", {"slot": "timestamp_ntz", "song": "string", "artist": "string", "n_plays": "bigint"}, dated_by="slot"
+    "slot_plays",
+    {"slot": "timestamp_ntz", "song": "string", "artist": "string", "n_plays": "bigint"},
+    dated_by="slot",
+    clustered=True,
 )
 
 

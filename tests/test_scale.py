@@ -12,7 +12,7 @@ from playledger.cli import QUERIES
 from playledger.operators import star
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import top_per_group
-from playledger.schemas import EVENT_STAGING
+from playledger.schemas import EVENT_STAGING, SONGPLAYS
 from playledger.session import materialize, scratch_folder
 from playledger.sources import records
 from playledger.sources.inputs import Inputs
@@ -98,9 +98,21 @@ def test_top_rows_of_a_group_are_chosen_before_the_shuffle(spark):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan)
 
 
-def test_reading_a_day_skips_other_months_and_row_groups(spark, warehouse):
+def test_reading_a_day_of_staging_skips_other_row_groups(spark, warehouse):
     table = warehouse.table(EVENT_STAGING)
     table.append(events_frame(spark, [{"ts": datetime(2018, month, 1)} for month in (9, 10)]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(table.read(days=[date(2018, 10, 1)]))
+    assert re.search(r"PushedFilters: \[[^\]]*part_day,2018-10-01", plan)
+
+
+def test_fact_table_keeps_each_day_together_and_a_read_skips_other_months(spark, warehouse, data_dir):
+    inputs, table = Inputs(spark, data_dir), warehouse.table(SONGPLAYS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        table.append(star.songplay_candidates(inputs.events.repartition(8), inputs.catalogue))
+    placed = table.read().selectExpr("date(start_time) AS day", "input_file_name() AS file").distinct().collect()
+    assert len({row.day for row in placed}) == len(placed) and len({row.file for row in placed}) > 8
+
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = plan_of(table.read(days=[date(2018, 10, 1)]))
     assert re.search(r"PartitionFilters: \[[^\]]*201810", plan)
