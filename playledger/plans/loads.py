@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions.text import is_blank
 from playledger.operators.constraints import REJECTION
 from playledger.operators.joins import join_skewed
-from playledger.schemas import (
-    ERROR_TABLES,
-    EVENT_STAGING,
-    LOAD_ERROR_DETAILS,
-    LOAD_ERRORS,
-    SONG_STAGING,
-    STAGING_TABLES,
-)
+from playledger.schemas import ERROR_TABLES, EVENT_STAGING, LOAD_ERROR_DETAILS, LOAD_ERRORS, STAGING_TABLES
 from playledger.session import materialize, run_together
 from playledger.sources import records
 from playledger.sources.files import Source

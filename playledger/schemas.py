@@ -30,7 +30,7 @@ class TableSpec:
         dated_by: The time column by whose day each file is sorted, so that Parquet can skip other days.
         clustered: Whether rows are also gathered by that day and partitioned by month. It costs a
             shuffle per write, which rows that arrive in order of time can do without.
-        merged: Whether a row replaces the stored row with the same key.
+        merged: Whether a row replaces the stored row with the same key. A write may hold each key once.
     """
 
     name: str

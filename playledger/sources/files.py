@@ -15,7 +15,8 @@ from playledger.sources import filesystem
 LINE_COLUMNS = {"file_path": "string", "line_number": "bigint", "line_text": "string"}
 FILE_COLUMNS = {"file_path": "string", "file_text": "string"}
 
-TEXT_OPTIONS = {"recursiveFileLookup": "true", "lineSep": "\n"}
+# A lone carriage return is white space within a record, though Spark would end a line at it.
+LINE_BREAK = "\n"
 
 # The list of file splits is broadcast up to this size, which covers some 100 TB of logs.
 MAX_BROADCAST_SPLIT_BYTES = 256 * 1024 * 1024
@@ -58,7 +59,8 @@ class Source:
         if self.packed:
             return self._unpack(spark, LINE_COLUMNS)
         _pin_split_size(spark)
-        return number_lines(with_splits(spark.read.options(**TEXT_OPTIONS).text(self.pattern)), self.location)
+        texts = spark.read.text(self.pattern, lineSep=LINE_BREAK, recursiveFileLookup=True)
+        return number_lines(with_splits(texts), self.location)
 
     def files(self, spark: SparkSession) -> DataFrame:
         """One row of ``FILE_COLUMNS`` per file. Spark lists no loose file of zero bytes."""

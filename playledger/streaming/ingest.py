@@ -83,5 +83,4 @@ def _line_feed(spark: SparkSession, source: Source, limit: Mapping[str, str] | N
     if source.packed:
         lines = runner.parquet_feed(spark, source.location, files.LINE_COLUMNS, limit)
         return lines.where(F.col("file_path").startswith(source.prefix))
-    reader = spark.readStream.options(**files.TEXT_OPTIONS, **(limit or runner.DEFAULT_LIMIT))
-    return files.with_splits(reader.text(source.pattern))
+    return files.with_splits(runner.file_reader(spark, limit).text(source.pattern, lineSep=files.LINE_BREAK))

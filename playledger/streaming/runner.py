@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playledger.schemas import TableSpec, ddl
 from playledger.sources.filesystem import escape_glob
@@ -14,19 +14,22 @@ from playledger.sources.table import Table
 
 # Bounds the work that is repeated after a failure while a backlog is being caught up on.
 DEFAULT_LIMIT = {"maxBytesPerTrigger": str(256 * 1024**3)}
+# By default Spark passes over a file that is a week older than the newest one it has seen.
+_ANY_AGE = "36500d"
+
+
+def file_reader(spark: SparkSession, limit: Mapping[str, str] | None = None) -> DataStreamReader:
+    """A reader for files of any age at any depth. ``limit`` holds the source's options for a micro-batch's size."""
+    return spark.readStream.options(recursiveFileLookup="true", maxFileAge=_ANY_AGE, **(limit or DEFAULT_LIMIT))
 
 
 def parquet_feed(
     spark: SparkSession, path: str, columns: Mapping[str, str], limit: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """A stream of the rows in a Parquet file, or in the files that appear below a folder.
-
-    ``limit`` holds the file source's options for the size of a micro-batch.
-    """
+    """A stream of the rows in a Parquet file, or in the files that appear below a folder."""
     # A file stream needs a folder or a glob; braces make a glob that matches just this path.
     parent, slash, name = escape_glob(path.rstrip("/")).rpartition("/")
-    reader = spark.readStream.schema(ddl(columns)).options(recursiveFileLookup="true", **(limit or DEFAULT_LIMIT))
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return file_reader(spark, limit).schema(ddl(columns)).parquet(f"{parent}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)

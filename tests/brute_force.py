@@ -1,11 +1,22 @@
 """Direct, single-machine versions of what the library computes at scale."""
 
+import json
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
 
 
+def json_object(text):
+    """The one standard JSON object that the text is, with exact numbers, or None."""
+    try:
+        value = json.loads(text, parse_float=Decimal, parse_constant=int)
+    except ValueError:
+        return None
+    return value if isinstance(value, dict) else None
+
+
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for i, a in enumerate(one, start=1):

@@ -1,6 +1,7 @@
 """Parsing of raw JSON. The records, including the corrupted ones, are made up for these tests."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
@@ -12,6 +13,7 @@ from playledger.schemas import EVENT_STAGING
 from playledger.sources import records
 from playledger.sources.files import LINE_COLUMNS
 from playledger.sources.layouts import EVENT_KEYS, EVENT_LAYOUT, Layout
+from tests.brute_force import json_object
 from tests.support import bag, frame
 
 NESTED_LAYOUT = Layout.from_paths(EVENT_STAGING, [f"$['a.b c'][1].{key}" for key in EVENT_KEYS])
@@ -118,6 +120,24 @@ def test_values_take_their_columns_types(spark, layout):
     assert [row[column] for row, (_, column, _) in zip(rows, GOOD_VALUES)] == [value for _, _, value in GOOD_VALUES]
 
 
+def test_randomly_damaged_records_are_objects_exactly_when_a_standard_parser_says_so(spark):
+    pick = random.Random(11)
+    whole = '{"song":"a\\"b\\u00e9", "other":{"k":[1.5e3,null,true,"x"]},"length":-0.25,"more":"y"}'
+    texts = []
+    for _ in range(20_000):
+        text = whole
+        for _ in range(pick.randint(1, 3)):
+            at = pick.randrange(len(text) + 1)
+            text = text[:at] + pick.choice(["", *'{}[]",:\\ \t\r0-+.eEN/\'\x00\u00a0']) + text[at + pick.randrange(3) :]
+        texts.append(text)
+
+    for text, row in zip(texts, parse(spark, texts), strict=True):
+        expected, problem = json_object(text), (row["rejection"] or {}).get("problem")
+        assert (problem == "not_an_object") == (expected is None), text
+        if problem is None and isinstance(expected.get("song"), str):
+            assert row["song"] == expected["song"], text
+
+
 def test_blank_lines_are_skipped(spark):
     assert [row["line_number"] for row in parse(spark, ["", " \t\r", "{}"])] == [2]
 

@@ -1,5 +1,6 @@
 """Streams give the same tables however their input is batched and wherever they stop."""
 
+import os
 from datetime import datetime, timedelta
 from functools import partial
 
@@ -81,6 +82,8 @@ def test_loose_logs_are_staged_exactly_once_and_again_after_a_reset(warehouse, t
     write_files(tmp_path, {"logs/2018/a b.json": '{"ts":1}\n\n{"ts":\n{"ts":1}\n'})
     crash_after_next_commit(run)
     write_files(tmp_path, {"logs/2018/11/c.json": '{"ts":2}'})
+    # An upload can keep a file's old modification time.
+    os.utime(tmp_path / "logs/2018/11/c.json", (0, 0))
     run()
 
     staging = warehouse.table(EVENT_STAGING)
