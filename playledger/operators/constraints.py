@@ -70,6 +70,11 @@ def fits(rows: DataFrame, spec: TableSpec) -> Column:
     return F.expr(" AND ".join(f"({rule.holds})" for rule in _rules(rows, spec)) or "true")
 
 
+def always_fits(rows: DataFrame, spec: TableSpec) -> bool:
+    """Whether the columns and their types alone show that no row can be rejected."""
+    return REJECTION not in rows.columns and not spec.required and not _rules(rows, spec)
+
+
 def keep_fitting(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The rows that fit the table, in its types. They may have only some of its columns, and others besides."""
     casts = {name: F.expr(f"try_cast(`{name}` AS {spec.columns[name]})") for name in _retyped(rows, spec)}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -35,6 +37,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scoped_folders: ContextVar[list[filesystem.TemporaryFolder]] = ContextVar("scoped_folders")
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's preferred settings; results never depend on them."""
@@ -58,10 +62,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         shared = tempfile.gettempdir()
     folder = f"{shared.rstrip('/')}/playledger-{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
+    _scoped_folders.get([]).append(filesystem.TemporaryFolder(spark, folder))
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, for applications that run for long.
+
+    Results that were computed in the block may lie in those folders, so store or collect them inside it.
+    """
+    made: list[filesystem.TemporaryFolder] = []
+    token = _scoped_folders.set(made)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
@@ -86,5 +106,5 @@ def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
     if len(jobs) <= 1:
         return [job() for job in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

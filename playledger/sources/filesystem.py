@@ -57,13 +57,20 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer published {path} first.")
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that did not exist, and have it removed when the application ends."""
-    store, location = _locate(spark, folder)
-    if store.exists(location):
-        raise FileExistsError(folder)
-    store.mkdirs(location)
-    store.deleteOnExit(location)
+class TemporaryFolder:
+    """A folder that did not exist before, and that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._store, self._location = _locate(spark, path)
+        if self._store.exists(self._location):
+            raise FileExistsError(path)
+        self._store.mkdirs(self._location)
+        self._store.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._store.delete(self._location, True)
+        self._store.cancelDeleteOnExit(self._location)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -16,31 +16,34 @@ OUTCOME, MONTH, DAY = "outcome", "part_month", "part_day"
 KEPT, REJECTED = "kept", "rejected"
 
 
-def folder_columns(spec: TableSpec) -> list[str]:
-    """The columns by which a write is partitioned into folders."""
-    return [OUTCOME, MONTH] if spec.clustered else [OUTCOME]
-
-
 def added_columns(spec: TableSpec) -> dict[str, str]:
-    """The names and types of the columns that ``arrange`` adds."""
+    """The names and types of the columns that ``distribute`` adds."""
     dated = {DAY: "date"} if spec.dated_by else {}
     return {**dated, OUTCOME: "string", **({MONTH: "int"} if spec.clustered else {})}
 
 
-def arrange(rows: DataFrame, spec: TableSpec, *, gather: bool = False) -> DataFrame:
-    """Label checked rows with their folder and day, and sort them by those.
+def distribute(rows: DataFrame, spec: TableSpec, *, gather: bool = False) -> DataFrame:
+    """Label checked rows with their folder and day.
 
-    In a clustered table, or with ``gather``, they are first shuffled into well-sized files of few
+    In a clustered table, or with ``gather``, they are also shuffled into well-sized files of few
     days each. Spark splits a day that is too large for one.
     """
     kept = f"{REJECTION} IS NULL"
     day = f"IF({kept}, CAST(`{spec.dated_by}` AS date), NULL)"
     labels = {OUTCOME: f"IF({kept}, '{KEPT}', '{REJECTED}')", MONTH: f"year({day}) * 100 + month({day})", DAY: day}
     labelled = rows.withColumns({name: F.expr(labels[name]) for name in added_columns(spec)})
-    by_day = [DAY] if spec.dated_by else []
-    if gather or spec.clustered:
-        labelled = labelled.hint("rebalance", *by_day)
-    return labelled.sortWithinPartitions(*folder_columns(spec), *by_day)
+    return labelled.hint("rebalance", *_day_columns(spec)) if gather or spec.clustered else labelled
+
+
+def write_parquet(distributed: DataFrame, spec: TableSpec, folder: str, *, all_kept: bool) -> None:
+    """Write into a new folder. Rows known to be ``all_kept`` are spared the sort by outcome."""
+    folders = [MONTH] if spec.clustered else []
+    if all_kept:
+        distributed, folder = distributed.drop(OUTCOME), f"{folder}/{OUTCOME}={KEPT}"
+    else:
+        folders.insert(0, OUTCOME)
+    order = [*folders, *_day_columns(spec)]
+    (distributed.sortWithinPartitions(order) if order else distributed).write.partitionBy(folders).parquet(folder)
 
 
 def only_days(spec: TableSpec, days: Collection[date]) -> Column:
@@ -48,3 +51,7 @@ def only_days(spec: TableSpec, days: Collection[date]) -> Column:
     wanted = overlaps_days(DAY, DAY, days) & on_days(DAY, days)
     months = sorted({day.year * 100 + day.month for day in days})
     return wanted & F.col(MONTH).isin(months) if spec.clustered else wanted
+
+
+def _day_columns(spec: TableSpec) -> list[str]:
+    return [DAY] if spec.dated_by else []

@@ -8,15 +8,15 @@ writer at a time.
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators.constraints import REJECTION, REJECTION_TYPE, conform
+from playledger.operators.constraints import REJECTION, REJECTION_TYPE, always_fits, conform
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.schemas import TableSpec, ddl
@@ -38,7 +38,7 @@ class MissingTableError(LookupError):
     """The table was never created, or was dropped."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Batch:
     """The outcome of one write.
 
@@ -122,29 +122,34 @@ class Table:
 
     def compact(self) -> Batch:
         """Rewrite the table as one batch of well-sized files, leaving its rows and ids as they are."""
-        return self.commit(self.write(self._current(self.batches()), keep_ids=True, gather=True), replace=True)
+        read_at = self._journal.latest()[0]
+        batch = self.write(self._current(self.batches()), keep_ids=True, gather=True)
+        return self.commit(dataclasses.replace(batch, follows=read_at), replace=True)
 
     def write(self, rows: DataFrame, *, keep_ids: bool = False, gather: bool = False) -> Batch:
         """Write rows without publishing them; those that do not fit the table go aside in the same pass.
 
-        Columns are taken by name, and a missing one is null. The identity column is generated
-        above all earlier ids unless ``keep_ids`` is set. For ``gather``, see ``partitioning.arrange``.
+        Columns are taken by name in any case, and a missing one is null. The identity column is
+        generated above all earlier ids unless ``keep_ids`` is set. For ``gather``, see
+        ``partitioning.distribute``.
         """
         number, state = self._journal.latest()
         first_id = state["next_id"] if state else 0
         name = f"{number + 1:010d}-{uuid.uuid4().hex[:12]}"
-        output = partitioning.arrange(self._as_stored(rows), self.spec, gather=gather)
+        rows = rows.withColumnsRenamed({column: column.lower() for column in rows.columns if not column.islower()})
+        output = partitioning.distribute(self._as_stored(rows), self.spec, gather=gather)
         if self.spec.identity and not keep_ids:
             # Numbered after the last shuffle, ids stay unique whichever tasks are run again.
             output = output.withColumn(self.spec.identity, first_id + F.monotonically_increasing_id())
 
         counts = Observation()
-        output.observe(
+        counted = output.observe(
             counts,
             F.expr(f"count_if({REJECTION} IS NULL) AS n_rows"),
             F.expr(f"count({REJECTION}) AS n_rejected"),
             F.expr(f"max({self.spec.identity or -1}) + 1 AS next_id"),
-        ).write.partitionBy(partitioning.folder_columns(self.spec)).parquet(self._batch_folder(name))
+        )
+        partitioning.write_parquet(counted, self.spec, self._batch_folder(name), all_kept=always_fits(rows, self.spec))
         measured = counts.get
         return Batch(name, number, measured["n_rows"], measured["n_rejected"], max(first_id, measured["next_id"] or 0))
 
@@ -163,7 +168,7 @@ class Table:
         if batch.n_rejected:
             state["rejected"].append(batch.name)
         if not refused:
-            state["batches"] = ([] if replace else state["batches"]) + ([asdict(batch)] if batch.n_rows else [])
+            state["batches"] = ([] if replace else state["batches"]) + ([vars(batch)] if batch.n_rows else [])
             state["next_id"] = batch.next_id
             state["marks"].update(marks or {})
         self._journal.add(state, after=number)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from playledger.schemas import TableSpec, ddl
+from playledger.session import scratch_scope
 from playledger.sources.filesystem import escape_glob
 from playledger.sources.table import Table
 
@@ -72,7 +73,8 @@ def start(
             # Spark rebuilds a stateful feed's state only by running the batch.
             rows.write.format("noop").mode("append").save()
         else:
-            batch.append_once(table, changes(batch))
+            with scratch_scope():
+                batch.append_once(table, changes(batch))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = feed.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")

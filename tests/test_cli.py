@@ -1,8 +1,11 @@
 """The command line, driven as an operator would."""
 
+import re
+from pathlib import Path
+
 import pytest
 
-from playledger.cli import main
+from playledger.cli import QUERIES, main
 from tests.delivery import deliver
 from tests.support import bag, write_files
 
@@ -59,5 +62,10 @@ def test_failures_end_with_a_plain_message(run, tmp_path):
         run("report", folder, "top-songs")
 
 
+def test_every_named_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert sorted(re.findall(r"^\| `(\w+)` \|", text, re.MULTILINE)) == sorted(QUERIES)
+
+
 def test_named_query_runs_on_an_input_folder(run, data_dir):
     assert "num_users" in run("query", "users_by_level", data_dir)

@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from playledger.operators import star
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import top_per_group
 from playledger.schemas import EVENT_STAGING, SONGPLAYS
-from playledger.session import materialize, scratch_folder
+from playledger.session import materialize, run_together, scratch_folder, scratch_scope
 from playledger.sources import records
 from playledger.sources.inputs import Inputs
 from tests.support import bag, events_frame, in_parallel, settings
@@ -125,6 +127,17 @@ def test_scratch_space_lies_in_the_shared_checkpoint_folder(spark, tmp_path):
             assert all(str(tmp_path) in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_scratch_scope_removes_its_own_folders_and_no_others(spark):
+    def folder():
+        return Path(urlparse(scratch_folder(spark, "test")).path)
+
+    outside = folder()
+    with scratch_scope():
+        inside = [folder(), *run_together(spark, folder, folder)]
+        assert all(path.exists() for path in inside)
+    assert outside.exists() and not any(path.exists() for path in inside)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

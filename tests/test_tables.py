@@ -36,6 +36,11 @@ def test_rows_that_do_not_fit_are_kept_apart_with_a_reason(spark, warehouse):
     )
 
 
+def test_columns_are_taken_by_name_in_any_case_and_order(spark, warehouse):
+    rows = frame(spark, {"Level": "string", "unknown": "int", "USER_ID": "bigint"}, [("free", 1, 7)])
+    assert bag(warehouse.store(USERS, rows)) == {(7, None, None, None, "free"): 1}
+
+
 def test_strict_write_adds_nothing_but_keeps_the_errors(spark, warehouse):
     table = warehouse.table(USERS)
     with pytest.raises(RejectedRowsError):
