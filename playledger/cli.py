@@ -9,64 +9,21 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger import jobs
 from playledger.models import queries as model_queries
 from playledger.plans import etl, incremental, loads, packing
 from playledger.plans import queries as plan_queries
-from playledger.quality import keys, load_errors
 from playledger.quality import queries as quality_queries
-from playledger.reports import headlines
 from playledger.reports import queries as report_queries
-from playledger.schemas import EVENT_STAGING, STAR_TABLES
+from playledger.schemas import EVENT_STAGING
 from playledger.session import build_session
 from playledger.sources.files import Source
 from playledger.sources.layouts import EVENT_LAYOUT, Layout
 from playledger.sources.table import MissingTableError, RejectedRowsError
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import activity, ingest, users
+from playledger.streaming import ingest
 from playledger.streaming import queries as stream_queries
 
-
-def _on_tables(report: Callable[..., DataFrame], *names: str) -> Callable[[Warehouse], DataFrame]:
-    return lambda warehouse: report(*(warehouse.table(name).read() for name in names))
-
-
-def _key_problems(warehouse: Warehouse) -> DataFrame:
-    return keys.key_problems({spec.name: warehouse.table(spec).read() for spec in STAR_TABLES})
-
-
-def _load_errors(warehouse: Warehouse) -> DataFrame:
-    return load_errors.error_report(*loads.recorded_errors(warehouse), per_record=True)
-
-
-REPORTS = {
-    "tables": lambda warehouse: warehouse.summary().orderBy("table_name"),
-    "sample": _on_tables(headlines.sample_plays, "songplays"),
-    "top-songs": _on_tables(headlines.top_songs, "songplays", "songs", "artists"),
-    "top-artists": _on_tables(headlines.top_artists, "songplays", "artists"),
-    "top-listeners": _on_tables(headlines.top_listeners, "songplays", "users"),
-    "levels": _on_tables(headlines.users_by_level, "users"),
-    "keys": _key_problems,
-    "load-errors": _load_errors,
-    "set-aside": Warehouse.set_aside,
-}
-
-LIVE_JOBS = {
-    users.LIVE_USERS.name: users.track_profiles,
-    users.LISTENING_SPELLS.name: users.track_spells,
-    activity.HOURLY_ACTIVITY.name: activity.count_hourly,
-    activity.TRENDING_TRACKS.name: activity.rank_trending,
-}
-
-DERIVED_TABLES = (
-    incremental.CURRENT_USERS,
-    incremental.CURRENT_SONGS,
-    incremental.DAILY_TOTALS,
-    users.LIVE_USERS,
-    users.LISTENING_SPELLS,
-    activity.HOURLY_ACTIVITY,
-    activity.TRENDING_TRACKS,
-)
-
 QUERIES = {
     name: function
     for module in (plan_queries, quality_queries, report_queries, stream_queries, model_queries)
@@ -114,7 +71,7 @@ def _stream(warehouse: Warehouse, options: argparse.Namespace) -> None:
 
 def _live(warehouse: Warehouse, options: argparse.Namespace) -> None:
     events = ingest.logged_events(warehouse.spark, options.events, _layout(warehouse, options))
-    LIVE_JOBS[options.table](warehouse, events, every=options.every).awaitTermination()
+    jobs.LIVE_TABLES[options.table](warehouse, events, every=options.every).awaitTermination()
 
 
 def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
@@ -122,7 +79,15 @@ def _check(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
-    return warehouse.sql(options.text, DERIVED_TABLES)
+    return warehouse.sql(options.text, jobs.DERIVED_TABLES)
+
+
+def _report(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return jobs.REPORTS[options.name](warehouse)
+
+
+def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return jobs.BUILDS[options.table](warehouse)
 
 
 def _pack(warehouse: Warehouse, options: argparse.Namespace) -> None:
@@ -178,7 +143,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--name", default="logs", help="the name under which this prefix's progress is kept")
 
     live = add("live", "keep a live table current from event logs as they appear", _live, mapped, repeated)
-    live.add_argument("table", choices=LIVE_JOBS)
+    live.add_argument("table", choices=jobs.LIVE_TABLES)
     live.add_argument("--events", required=True, help="the path prefix to watch")
 
     check = add("check", "record what a load would reject, staging nothing", _check, shown)
@@ -191,8 +156,11 @@ def _parser() -> argparse.ArgumentParser:
     sql = add("sql", "run a query on the tables", _sql, shown)
     sql.add_argument("text")
 
-    report = add("report", "run a standard report", lambda warehouse, options: REPORTS[options.name](warehouse), shown)
-    report.add_argument("name", choices=REPORTS)
+    report = add("report", "run a standard report on the tables", _report, shown)
+    report.add_argument("name", choices=jobs.REPORTS, metavar="name", help=", ".join(jobs.REPORTS))
+
+    build = add("build", "rebuild a derived table", _build, shown)
+    build.add_argument("table", choices=jobs.BUILDS)
 
     add("obsolete", "list the folders that no table needs any more", _obsolete)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from playledger.functions.events import has_user_and_time, is_play
 from playledger.functions.times import is_weekday
 from playledger.schemas import TableSpec
-from playledger.session import materialize_measured, one_row
+from playledger.session import materialize, materialize_measured, one_row, run_together
 from playledger.sources.warehouse import Warehouse
 
 PARTS_OF_DAY = ("night", "morning", "afternoon", "evening")
@@ -20,6 +21,9 @@ HABITS = (*PARTS_OF_DAY, "weekend")
 
 SEGMENT_CENTRES = TableSpec("segment_centres", {"segment": "int", **dict.fromkeys(HABITS, "double")}, key=("segment",))
 
+GRID_STEPS = 20
+N_RUNS = 4
+
 
 def listening_habits(events: DataFrame) -> DataFrame:
     """Each user's fraction of plays in the four quarters of the day and on weekends."""
@@ -28,15 +32,12 @@ def listening_habits(events: DataFrame) -> DataFrame:
     return events.where(is_play() & has_user_and_time()).groupBy("userid").agg(*quarters, weekend)
 
 
-def learn_segments(warehouse: Warehouse, events: DataFrame, n_segments: int = 4, seed: int = 1) -> DataFrame:
+def learn_segments(warehouse: Warehouse, events: DataFrame, n_segments: int = 4) -> DataFrame:
     """Cluster the users' habits by k-means, store the centres, and return the habits with each user's segment."""
     habits, measured = materialize_measured(listening_habits(events), n_users=F.count("*"))
     if not measured["n_users"]:
         return habits.withColumn("segment", F.lit(0))
-    points = habits.select(array_to_vector(F.array(*HABITS)).alias("features"))
-    # The default solver fails where there are fewer distinct points than segments.
-    model = KMeans(k=n_segments, seed=seed, maxIter=30, tol=0.002, solver="row").fit(points)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), reverse=True)
+    centres = _fit_centres(habits, n_segments)
     numbered = F.posexplode(F.lit(centres)).alias("segment", "centre")
     coordinates = {name: F.get("centre", place) for place, name in enumerate(HABITS)}
     warehouse.store(SEGMENT_CENTRES, one_row(warehouse.spark).select(numbered).withColumns(coordinates))
@@ -49,6 +50,22 @@ def assign_segments(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     return _nearest(listening_habits(events), centres)
 
 
+def _fit_centres(habits: DataFrame, n_segments: int) -> list[list[float]]:
+    """The centres of the best of several runs, since one can stall in a poor optimum.
+
+    Users in the same cell of a fine grid enter as their weighted mean, so the runs cost the same for
+    any number of users.
+    """
+    cells = habits.groupBy(*(F.floor(F.col(name) * GRID_STEPS) for name in HABITS))
+    mean = array_to_vector(F.array(*map(F.avg, HABITS)))
+    points = materialize(cells.agg(mean.alias("features"), F.count("*").alias("users")).select("features", "users"))
+    # The default solver fails where there are fewer distinct points than segments.
+    runs = [KMeans(k=n_segments, weightCol="users", seed=seed, tol=0.002, solver="row") for seed in range(N_RUNS)]
+    models = run_together(habits.sparkSession, *(partial(run.fit, points) for run in runs))
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return sorted((centre.tolist() for centre in best.clusterCenters()), reverse=True)
+
+
 def _nearest(habits: DataFrame, centres: Sequence[Sequence[float]]) -> DataFrame:
     choices = []
     for segment, centre in enumerate(centres):

@@ -2,11 +2,14 @@
 
 A walker who cannot go on jumps just as one who chooses to, so the scores are proportional to the
 solution of ``mass = 1 + damping * (mass flowing in)``. If one more step moves no node's mass by more
-than e, every mass is within the fraction e of its limit, and every score within about 2e.
+than the fraction e, each mass is within the fraction e * m of its limit, where m bounds the mean
+number of steps since the last jump at any node. The scores are then within about twice that.
 """
 
 from __future__ import annotations
 
+from math import log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,6 +43,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     if not graph["jumping_weight"]:
         return nodes.select("node", F.lit(1 / max(n_nodes, 1)).alias("score"), "weight_in", "weight_out")
 
+    # All walks longer than this bring less mass than the 1 that every node is fed.
+    steps_since_jump = 2 + log(n_nodes / (1 - damping) ** 2, 1 / damping)
     links = materialize(_links(edges, nodes, damping))
     # In the limit, as much mass jumps as is fed in. Starting in that balance, and restoring it after
     # each job, removes the error that would take longest to fade.
@@ -49,11 +54,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
             masses = _step(links, masses, n_nodes)
         masses, totals = materialize_measured(
             masses,
-            change=F.expr("max(abs(mass - previous))"),
+            change=F.expr("max(abs(mass - previous) / mass)"),
             mass=F.sum("mass"),
             jumping=F.expr("sum(mass * jump_chance)"),
         )
-        if totals["change"] <= tolerance / (2 + tolerance):
+        if totals["change"] * steps_since_jump <= tolerance / (2 + 2 * tolerance):
             score = (F.col("mass") / totals["mass"]).alias("score")
             return nodes.join(masses, "number").select("node", score, "weight_in", "weight_out")
         masses = masses.withColumn("mass", F.col("mass") * (n_nodes / totals["jumping"]))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.operators import star
 from playledger.plans import progress
 from playledger.schemas import CORE_TABLES, EVENT_STAGING, SONG_STAGING, STAGING_TABLES, STAR_TABLES, TableSpec
-from playledger.session import run_together
+from playledger.session import started_together
 from playledger.sources import records
 from playledger.sources.files import Source
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
@@ -65,7 +65,7 @@ def run_etl(
     """
     names = [spec.name for spec in CORE_TABLES]
     tables = CORE_TABLES[: names.index(stop_after) + 1] if stop_after else CORE_TABLES
-    events, songs = Source.of(events), Source.of(songs)
+    events, songs = Source.of(events).resolved(warehouse.spark), Source.of(songs).resolved(warehouse.spark)
     if trial:
         events, songs = events.below(TRIAL_EVENT_PREFIX), songs.below(TRIAL_SONG_PREFIX)
     wanted = Load(0, 0, events, songs, list(layout.paths.values()), layout.whole_decimals, strict, rebuild)
@@ -145,11 +145,11 @@ def _fill(
     rebuild: bool,
     marks: Mapping[str, int] | None = None,
 ) -> None:
-    """Write independent tables side by side, then commit them in order."""
+    """Write independent tables side by side, committing each as soon as it and those before it are done."""
 
     def write(spec: TableSpec) -> Batch:
         return warehouse.table(spec).write(rows_for(spec))
 
-    batches = run_together(warehouse.spark, *(partial(write, spec) for spec in specs))
-    for spec, batch in zip(specs, batches):
-        warehouse.table(spec).commit(batch, strict=strict, replace=rebuild, marks=marks)
+    with started_together(warehouse.spark, *(partial(write, spec) for spec in specs)) as writes:
+        for spec, written in zip(specs, writes):
+            warehouse.table(spec).commit(written.result(), strict=strict, replace=rebuild, marks=marks)

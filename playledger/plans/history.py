@@ -9,7 +9,6 @@ from playledger.functions.events import has_user_and_time, is_signed_in
 from playledger.functions.times import hour_of
 from playledger.operators.sequences import with_next, with_previous
 from playledger.schemas import TableSpec
-from playledger.sources.warehouse import Warehouse
 
 LEVEL_HISTORY = TableSpec(
     "user_level_history",
@@ -40,8 +39,3 @@ def level_periods(events: DataFrame) -> DataFrame:
         "next_ts AS valid_to",
         "next_ts IS NULL AS is_current",
     )
-
-
-def store_level_history(warehouse: Warehouse, events: DataFrame) -> DataFrame:
-    """Rebuild the ``user_level_history`` table and return it."""
-    return warehouse.store(LEVEL_HISTORY, level_periods(events))

@@ -215,7 +215,7 @@ def refresh_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each user's tier history as dated periods."""
     inputs, warehouse = _open(spark, data_dir)
-    return history.store_level_history(warehouse, inputs.events)
+    return warehouse.store(history.LEVEL_HISTORY, history.level_periods(inputs.events))
 
 
 def compact_song_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import star
 from playledger.quality import deliveries, keys, load_errors, matching, staging
-from playledger.schemas import EVENT_STAGING, LOAD_ERROR_DETAILS, LOAD_ERRORS, SONG_STAGING
+from playledger.schemas import LOAD_ERROR_DETAILS, LOAD_ERRORS
 from playledger.sources.inputs import Inputs
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
 from playledger.sources.records import file_records, line_records
@@ -53,8 +53,7 @@ def find_insert_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def profile_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every column of both staging tables."""
     inputs = Inputs(spark, data_dir)
-    events = staging.profile(inputs.events, EVENT_STAGING.name)
-    return events.unionByName(staging.profile(inputs.catalogue, SONG_STAGING.name))
+    return staging.profile(inputs.events, inputs.catalogue)
 
 
 def session_item_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

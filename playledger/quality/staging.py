@@ -41,11 +41,13 @@ def insert_violations(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return in_events.unionByName(_violations(catalogue, SONG_STAGING.name, song_targets))
 
 
-def profile(rows: DataFrame, table_name: str) -> DataFrame:
-    """Nulls, exact distinct values, the most frequent value's count, empty text and width of every column.
+def profile(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """Nulls, exact distinct values, the most frequent value's count, empty text and width of every staging column."""
+    return profile_table(events, EVENT_STAGING.name).unionByName(profile_table(catalogue, SONG_STAGING.name))
 
-    One scan counts every value of every column, so a frequent value is shuffled once per task.
-    """
+
+def profile_table(rows: DataFrame, table_name: str) -> DataFrame:
+    """``profile`` for any table. One scan counts every value, so a frequent one is shuffled once per task."""
     as_text = rows.selectExpr(*(f"CAST(`{name}` AS string) AS `{name}`" for name in rows.columns))
     counts = as_text.unpivot([], rows.columns, "column_name", "value").groupBy("column_name", "value").count()
     # A zero count for each column keeps the columns of an empty table in the result.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
@@ -101,10 +101,17 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+@contextmanager
+def started_together(spark: SparkSession, *jobs: Callable[[], T]) -> Iterator[list[Future[T]]]:
+    """Submit independent Spark jobs at once, so that small ones fill the cores a large one leaves idle.
+
+    The block gets their futures, and ends when all of them have.
+    """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], T]) -> list[T]:
-    """Submit independent Spark jobs at once, so that small ones fill the cores a large one leaves idle."""
-    if len(jobs) <= 1:
-        return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    """The results of jobs that are ``started_together``."""
+    with started_together(spark, *jobs) as futures:
         return [future.result() for future in futures]

@@ -50,6 +50,10 @@ class Source:
             return cls(source)
         return cls(folder + slash or ".", source[len(folder + slash) :])
 
+    def resolved(self, spark: SparkSession) -> Source:
+        """The same files under a full address, which another application would read alike."""
+        return replace(self, location=filesystem.full_address(spark, self.location))
+
     def below(self, prefix: str) -> Source:
         """The files under this source's prefix, taken as a folder, that start with a further prefix."""
         return replace(self, prefix=f"{self.prefix.rstrip('/')}/{prefix}" if self.prefix else prefix)
@@ -78,7 +82,8 @@ class Source:
     def _unpack(self, spark: SparkSession, columns: dict[str, str]) -> DataFrame:
         rows = spark.read.schema(ddl(columns)).parquet(filesystem.escape_glob(self.location))
         chosen = rows.where(F.col("file_path").startswith(self.prefix)) if self.prefix else rows
-        return spread_if_small(chosen, estimated_bytes(rows), *list(columns)[:-1])
+        place = [name for name in columns if not name.endswith("_text")]
+        return spread_if_small(chosen, estimated_bytes(rows), *place)
 
 
 def with_splits(text_scan: DataFrame) -> DataFrame:

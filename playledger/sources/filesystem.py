@@ -13,6 +13,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def full_address(spark: SparkSession, path: str) -> str:
+    """The path with its store's scheme and host, independent of the working folder."""
+    store, location = _locate(spark, path)
+    return store.makeQualified(location).toString()
+
+
 def absolute_path(spark: SparkSession, path: str) -> str:
     """The path from the root of its store, without scheme and host."""
     store, location = _locate(spark, path)

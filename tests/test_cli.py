@@ -27,7 +27,7 @@ def test_reset_pack_load_and_ask(spark, run, tmp_path):
     run("load", folder, "--events", events, "--songs", "songs", "--song-archive", archive, "--whole-decimals")
     run("resume", folder)
 
-    assert "Ann Band" in run("report", folder, "top-artists")
+    assert "Ann Band" in run("report", folder, "top_artists")
     run("sql", folder, "SELECT max(duration) AS longest FROM songs", "--output", tmp_path / "answer")
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == {(219,): 1}
     assert run("obsolete", folder).split() == []
@@ -35,12 +35,13 @@ def test_reset_pack_load_and_ask(spark, run, tmp_path):
     assert len(run("obsolete", folder).split()) == 7
 
 
-def test_stream_then_update(run, tmp_path):
+def test_stream_update_and_build(run, tmp_path):
     events, songs = deliver(tmp_path)
     folder = tmp_path / "warehouse"
     run("stream", folder, "--events", events)
     run("update", folder, "--songs", songs)
     assert "|5 " in run("sql", folder, "SELECT count(*) AS plays FROM songplays")
+    assert "is_current" in run("build", folder, "user_level_history")
 
 
 @pytest.mark.parametrize(("table", "total"), [("live_users", 5), ("hourly_activity", 7)])
@@ -59,7 +60,7 @@ def test_failures_end_with_a_plain_message(run, tmp_path):
     with pytest.raises(SystemExit, match="do not fit song_staging"):
         run("load", folder, "--events", events, "--songs", songs, "--strict")
     with pytest.raises(SystemExit, match="songplays does not exist"):
-        run("report", folder, "top-songs")
+        run("report", folder, "top_songs")
 
 
 def test_every_named_query_is_documented():

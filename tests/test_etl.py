@@ -4,9 +4,10 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from playledger import Warehouse, resume_etl, run_etl
-from playledger.cli import REPORTS
+from playledger.jobs import REPORTS
 from playledger.plans import etl, loads, progress, queries
 from playledger.reports import headlines
 from playledger.schemas import CORE_TABLES
@@ -61,15 +62,15 @@ def test_reports_on_the_stored_star(loaded):
     def report(name):
         return [tuple(row) for row in REPORTS[name](loaded).collect()]
 
-    assert report("top-songs") == [("Alpha", "Ann Band", 2), ("Alpha", "Cy", 2), ("Beta", "Ann Band", 1)]
-    assert report("top-artists") == [("Ann Band", 3), ("Cy", 2)]
-    assert report("top-listeners") == [("Ada", None, 5)]
-    assert sorted(report("levels")) == [("free", 2), ("paid", 2)]
-    assert sorted(report("keys")) == [
+    assert report("top_songs") == [("Alpha", "Ann Band", 2), ("Alpha", "Cy", 2), ("Beta", "Ann Band", 1)]
+    assert report("top_artists") == [("Ann Band", 3), ("Cy", 2)]
+    assert report("top_listeners") == [("Ada", None, 5)]
+    assert sorted(report("users_by_level")) == [("free", 2), ("paid", 2)]
+    assert sorted(report("audit_star_keys")) == [
         ("songplays", "user_id", "orphan", "4", 1),
         ("users", "user_id", "duplicate", "2", 2),
     ]
-    assert len(report("sample")) == 5
+    assert len(report("sample_songplays")) == 5
     earliest = headlines.sample_plays(loaded.table("songplays").read(), 3, ordered=True).collect()
     assert [row.level for row in earliest] == ["free", "free", "paid"]
 
@@ -129,6 +130,12 @@ def test_output_of_a_load_that_died_before_its_commit_is_discarded(warehouse, so
     assert len(warehouse.obsolete_folders()) == 4
 
 
+def test_finished_table_is_kept_when_a_later_one_fails(warehouse, sources, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run_etl(warehouse, str(tmp_path / "no-logs"), sources[1])
+    assert [name for name in TABLE_NAMES if warehouse.table(name).exists()] == ["song_staging"]
+
+
 def test_incremental_jobs_carry_on_where_a_full_load_ended(loaded):
     assert [progress.unread(loaded.table(name), loaded.table("songplays")) for name in TABLE_NAMES[:2]] == [None, None]
 
@@ -140,7 +147,8 @@ def test_strict_load_fails_on_one_bad_line_and_a_retry_loads_nothing_twice(wareh
     with pytest.raises(RejectedRowsError):
         run_etl(warehouse, *sources, strict=True)
     assert warehouse.table("event_staging").read().count() == 0
-    assert bag(REPORTS["load-errors"](warehouse).drop("err_reason")) == {(1, "log/bad.json", 2, "x"): 1}
+    errors = REPORTS["load_error_report_by_record"](warehouse)
+    assert bag(errors.drop("err_reason")) == {(1, "log/bad.json", 2, "x"): 1}
 
     write_files(tmp_path, {"log/bad.json": "\n"})
     run_etl(warehouse, *sources, strict=True)
