@@ -41,7 +41,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = QUERIES[options.name](spark, options.data_dir)
         else:
             result = options.run(Warehouse(spark, options.warehouse), options)
-    except (MissingTableError, RejectedRowsError) as error:
+    except (FileNotFoundError, MissingTableError, RejectedRowsError) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, DataFrame):
         if options.output:

@@ -49,15 +49,14 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
         )
         .dropna(subset="entered")
     )
-    checkouts = steps.where("page = 'Checkout'").select(*SESSION, "ts")
-    outcomes = (
-        join_skewed(checkouts, entered, SESSION)
-        .where("ts >= entered")
-        .groupBy(SESSION)
-        .agg(F.lit(True).alias("checked_out"), F.expr("any(ts <= last_subscribed) AS subscribed"))
-    )
+    checkout = F.expr("page = 'Checkout' AND ts >= entered")
     return (
-        entered.join(outcomes, SESSION, "left")
+        join_skewed(steps.select(*SESSION, "page", "ts"), entered, SESSION)
+        .groupBy(*SESSION, "entered")
+        .agg(
+            F.bool_or(checkout).alias("checked_out"),
+            F.bool_or(checkout & F.expr("ts <= last_subscribed")).alias("subscribed"),
+        )
         .groupBy(week_of("entered").alias("week_start"))
         .agg(
             F.count("*").alias("n_entered"),

@@ -63,14 +63,13 @@ class Source:
         if self.packed:
             return self._unpack(spark, LINE_COLUMNS)
         _pin_split_size(spark)
-        texts = spark.read.text(self.pattern, lineSep=LINE_BREAK, recursiveFileLookup=True)
-        return number_lines(with_splits(texts), self.location)
+        return number_lines(with_splits(self._scan(spark, lineSep=LINE_BREAK)), self.location)
 
     def files(self, spark: SparkSession) -> DataFrame:
         """One row of ``FILE_COLUMNS`` per file. Spark lists no loose file of zero bytes."""
         if self.packed:
             return self._unpack(spark, FILE_COLUMNS)
-        texts = spark.read.text(self.pattern, wholetext=True, recursiveFileLookup=True)
+        texts = self._scan(spark, wholetext=True)
         path = _path_below(spark, self.location, F.col("_metadata.file_path"))
         return _widen_tasks(texts.select(path.alias("file_path"), F.col("value").alias("file_text")))
 
@@ -79,6 +78,9 @@ class Source:
         """The glob that finds the loose files and the folders holding them."""
         return filesystem.escape_glob(f"{self.location.rstrip('/')}/{self.prefix}") + "*"
 
+    def _scan(self, spark: SparkSession, **options: str | bool) -> DataFrame:
+        return spark.read.text(filesystem.expand_glob(spark, self.pattern), recursiveFileLookup=True, **options)
+
     def _unpack(self, spark: SparkSession, columns: dict[str, str]) -> DataFrame:
         rows = spark.read.schema(ddl(columns)).parquet(filesystem.escape_glob(self.location))
         chosen = rows.where(F.col("file_path").startswith(self.prefix)) if self.prefix else rows

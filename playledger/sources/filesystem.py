@@ -33,6 +33,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in store.listStatus(location))
 
 
+def expand_glob(spark: SparkSession, pattern: str, up_to: int = 100) -> list[str]:
+    """What to give a reader for a glob: its matches if they are few, as Spark logs a stack trace for a lone glob."""
+    store, location = _locate(spark, pattern)
+    matches = store.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"No file matches {pattern}")
+    return [escape_glob(match.getPath().toString()) for match in matches] if len(matches) <= up_to else [pattern]
+
+
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
     """The greatest name in a folder that matches a glob pattern."""
     store, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")

@@ -1,6 +1,6 @@
 """Live tables about the whole service: hourly counts and trending tracks.
 
-Each job first files a micro-batch's reduced rows by day, and then recounts the periods that the
+Each job first files what it needs of a micro-batch by day, and then recounts the periods that the
 batch touched from that memory. Both steps are taken once per batch, wherever a stop falls.
 """
 

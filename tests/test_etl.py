@@ -4,7 +4,6 @@ import json
 from decimal import Decimal
 
 import pytest
-from pyspark.errors import AnalysisException
 
 from playledger import Warehouse, resume_etl, run_etl
 from playledger.jobs import REPORTS
@@ -131,7 +130,7 @@ def test_output_of_a_load_that_died_before_its_commit_is_discarded(warehouse, so
 
 
 def test_finished_table_is_kept_when_a_later_one_fails(warehouse, sources, tmp_path):
-    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+    with pytest.raises(FileNotFoundError, match="no-logs"):
         run_etl(warehouse, str(tmp_path / "no-logs"), sources[1])
     assert [name for name in TABLE_NAMES if warehouse.table(name).exists()] == ["song_staging"]
 
