@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.schemas import CORE_TABLES, ERROR_TABLES, TableSpec
-from playledger.session import one_row, run_together, scratch_folder
+from playledger.session import run_together, scratch_folder
 from playledger.sources import filesystem
 from playledger.sources.journal import Journal
 from playledger.sources.table import Table
@@ -70,15 +70,8 @@ class Warehouse:
 
     def summary(self, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
         """One row per table as it is stored: its rows, its distinct keys and its null cells."""
-        # A row that counts for nothing keeps each empty table in the result.
-        names = F.explode(F.lit([spec.name for spec in specs]))
-        blanks = one_row(self.spark).select(names, F.lit(0), F.lit(None), F.lit(0))
-        tables = run_together(self.spark, *(partial(self._key_and_nulls, spec) for spec in specs))
-        return (
-            reduce(DataFrame.union, [*tables, blanks])
-            .groupBy("table_name")
-            .agg(F.expr("sum(n) AS n_rows"), F.expr("count(DISTINCT key) AS n_keys"), F.expr("sum(nulls) AS n_nulls"))
-        )
+        summaries = run_together(self.spark, *(partial(self._summarize, spec) for spec in specs))
+        return reduce(DataFrame.unionByName, summaries)
 
     def describe(self, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
         """One row per column of each table, with its type and the table's row count."""
@@ -98,11 +91,15 @@ class Warehouse:
         names = filesystem.list_names(self.spark, self.folder)
         return [folder for name in names for folder in self.table(TableSpec(name, {})).obsolete_folders()]
 
-    def _key_and_nulls(self, spec: TableSpec) -> DataFrame:
-        (key,) = spec.key
+    def _summarize(self, spec: TableSpec) -> DataFrame:
+        rows = self.table(spec).read()
         nulls = " + ".join(f"CAST(`{name}` IS NULL AS int)" for name in spec.columns)
-        columns = (f"'{spec.name}' AS table_name", "1 AS n", f"CAST({key} AS string) AS key", f"{nulls} AS nulls")
-        return self.table(spec).read().selectExpr(*columns)
+        return rows.selectExpr(
+            f"'{spec.name}' AS table_name",
+            "count(*) AS n_rows",
+            f"count(DISTINCT {', '.join(spec.key)}) AS n_keys",
+            f"coalesce(sum({nulls}), 0) AS n_nulls",
+        )
 
     def _describe(self, spec: TableSpec) -> DataFrame:
         rows = self.table(spec).read()
