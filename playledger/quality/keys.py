@@ -8,33 +8,39 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.schemas import SONGPLAYS, STAR_TABLES
+from playledger.schemas import SONGPLAYS, STAR_TABLES, TableSpec
+
+# Each primary key is also a column of the fact table, under the same name.
+_KEYS = [spec.key[0] for spec in STAR_TABLES]
 
 
 def key_problems(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated primary keys, and foreign keys of the fact table that no dimension row has.
 
-    A foreign key is named like the primary key that it points to. All key values are therefore
-    counted in one aggregation, as definitions and as uses: each table is read once, nothing is
-    joined, and a hot value is counted before the shuffle.
+    All key values are counted in one aggregation, as definitions and as uses: each table is read
+    once, nothing is joined, and a hot value is counted before the shuffle.
     """
-    owners = {spec.key[0]: spec.name for spec in STAR_TABLES}
-    values = []
-    for spec in STAR_TABLES:
-        columns = owners if spec is SONGPLAYS else spec.key
-        cells = ", ".join(f"'{name}', CAST({name} AS string), {owners[name] == spec.name}" for name in columns)
-        values.append(tables[spec.name].selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, key_value, own)"))
     counts = (
-        reduce(DataFrame.unionByName, values)
-        .groupBy("column_name", "key_value")
-        .agg(F.expr("count_if(own) AS n_defined"), F.expr("count_if(NOT own) AS n_used"))
+        reduce(DataFrame.unionByName, [_key_values(tables[spec.name], spec) for spec in STAR_TABLES])
+        .groupBy("owner", *_KEYS)
+        .agg(F.expr("count_if(defines) AS n_defined"), F.expr("count_if(NOT defines) AS n_used"))
     )
-    owner = F.create_map(*(F.lit(name) for pair in owners.items() for name in pair))[F.col("column_name")]
-    orphan = F.col("n_defined") == 0
+    owner, orphan = F.col("owner"), F.col("n_defined") == 0
+    owner_name = F.lit([spec.name for spec in STAR_TABLES])[owner]
     return counts.where("n_defined != 1").select(
-        F.when(orphan, SONGPLAYS.name).otherwise(owner).alias("table_name"),
-        "column_name",
+        F.when(orphan, SONGPLAYS.name).otherwise(owner_name).alias("table_name"),
+        F.lit(_KEYS)[owner].alias("column_name"),
         F.when(orphan, "orphan").otherwise("duplicate").alias("problem"),
-        "key_value",
+        F.coalesce(*(F.col(key).cast("string") for key in _KEYS)).alias("key_value"),
         F.when(orphan, F.col("n_used")).otherwise(F.col("n_defined")).alias("n_rows"),
     )
+
+
+def _key_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key value: the number of the key's ``owner``, and the value in its own typed column."""
+    cells = []
+    for owner, key in enumerate(_KEYS):
+        if spec is SONGPLAYS or key in spec.key:
+            values = (name if name == key else f"CAST(NULL AS {SONGPLAYS.columns[name]})" for name in _KEYS)
+            cells.append(f"{owner}, {key in spec.key}, {', '.join(values)}")
+    return rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})").toDF("owner", "defines", *_KEYS)
