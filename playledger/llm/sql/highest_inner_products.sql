@@ -1,10 +1,10 @@
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT query.vec_id AS query_id, other.vec_id,
-           coalesce(list_sum(list_transform(list_zip(query.vector, other.vector), x -> x[1] * x[2])), 0)::BIGINT AS score
+           coalesce(list_sum(list_transform(list_zip(query.vector, other.vector), lambda x: x[1] * x[2])), 0)::BIGINT AS score
     FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
     WHERE query.vec_id % 50 = 0
 )
