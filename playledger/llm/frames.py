@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.arrays import bounded_slices, offsets_of
+from playledger.llm.arrays import bounded_slices, from_lists, offsets_of
 
 # A batch function's arrays take some tens of bytes per byte of text.
 BATCH_BYTES = 1024 * 1024
@@ -37,6 +37,11 @@ def text_slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
     return bounded_slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), limit)
 
 
+def list_slices(lists: pa.Array) -> Iterator[slice]:
+    """The same for lists, in which an item counts as a byte."""
+    return bounded_slices(from_lists(lists)[1], BATCH_BYTES)
+
+
 def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a struct as columns, in place of any that have their names.
 

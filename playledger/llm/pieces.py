@@ -19,14 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import arrays
-from playledger.llm.frames import text_slices, whole_text, with_batch_results
+from playledger.llm.frames import list_slices, text_slices, whole_text, with_batch_results
 from playledger.llm.piece_model import SPACE_MARK, PieceModel
 from playledger.llm.suffix_array import SuffixArray
 
 # Larger batches repeat more of their segments; the lattice takes some hundred bytes per indexed byte.
 BATCH_BYTES = 6 * 1024 * 1024
 INDEX_BYTES = 256 * 1024
-BATCH_IDS = 1024 * 1024
 # Segments advance side by side up to this offset. The few longer ones go on edge by edge.
 SHARED_OFFSETS = 64
 # This byte occurs in no UTF-8 text.
@@ -55,11 +54,9 @@ def decode(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids") -> Da
     A null or empty list spells the empty text, and so do control pieces. An id that is null or not in
     the model counts as the unknown piece, and bytes that are no UTF-8 become U+FFFD.
     """
-
-    def slices(ids: pa.Array) -> Iterator[slice]:
-        return arrays.bounded_slices(arrays.from_lists(ids)[1], BATCH_IDS)
-
-    spelled = with_batch_results(rows, lambda ids: [_decode(ids, model)], [F.col(ids_col)], {"text": "binary"}, slices)
+    spelled = with_batch_results(
+        rows, lambda ids: [_decode(ids, model)], [F.col(ids_col)], {"text": "binary"}, list_slices
+    )
     return spelled.withColumn("text", whole_text("text"))
 
 

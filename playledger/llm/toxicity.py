@@ -12,7 +12,7 @@ telling ones (Perkins, Lacker and Theiler, "Grafting", 2003), and penalties drop
 from __future__ import annotations
 
 import string
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -21,27 +21,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import arrays
-from playledger.llm.frames import BATCH_BYTES, labelled_sample, whole_text, with_batch_results
+from playledger.llm.frames import labelled_sample, list_slices, whole_text, with_batch_results
 from playledger.llm.words import WHITE_SPACE, Words
 from playledger.session import materialize, scratch_scope
 
 SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 # Typographic punctuation that clings to words.
 CLINGING = "¡«»¿–—‘’‚“”„…‹›"
+# A longer word also counts under its first so many characters, which its inflections share.
+STEM_LENGTHS = (5, 7)
 TERM_BITS = 40
+TERMS_TYPE = "array<struct<term: long, value: float>>"
+# A term's value is half its count, up to MAX_COUNT. Beyond USUAL_WORDS a text meets terms by chance,
+# so there its counts shrink with the cube root of its length.
+MAX_COUNT, USUAL_WORDS = 4, 300
 
 
 @dataclass(frozen=True)
 class Training:
-    """How a model is fitted. ``term_penalty`` and ``factor_penalty`` are in units of one example's loss."""
+    """How a model is fitted. The gain, the penalties and ``toxic_weight`` are in units of a clean example's loss."""
 
-    max_examples: int = 12_000
+    max_examples: int = 16_000
     passes: int = 3
-    terms_per_pass: int = 200
+    terms_per_pass: int = 150
+    min_gain: float = 1.5
     factors: int = 4
-    steps: int = 250
-    term_penalty: float = 0.3
-    factor_penalty: float = 0.5
+    steps: int = 200
+    toxic_weight: float = 3.0
+    term_penalty: float = 3.0
+    factor_penalty: float = 6.0
 
 
 @dataclass(frozen=True)
@@ -54,12 +62,12 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probabilities(self, term_lists: pa.Array) -> np.ndarray:
-        """The chance of label 1 for each list of distinct terms. The sum over all pairs takes linear time."""
-        rows, known = _find(term_lists, self.terms)
-        alone = self.weights - 0.5 * np.square(self.factors).sum(axis=1)
-        logits = self.bias + np.bincount(rows, alone[known], len(term_lists))
+        """The chance of label 1 for each list of ``hashed_terms``. The sum over all pairs takes linear time."""
+        rows, known, values = _find(term_lists, self.terms)
+        with_itself = np.square(self.factors).sum(axis=1)[known] * np.square(values)
+        logits = self.bias + np.bincount(rows, self.weights[known] * values - with_itself / 2, len(term_lists))
         for factor in self.factors.T:
-            logits += 0.5 * np.square(np.bincount(rows, factor[known], len(term_lists)))
+            logits += np.square(np.bincount(rows, factor[known] * values, len(term_lists))) / 2
         return _sigmoid(logits)
 
 
@@ -78,14 +86,13 @@ def fit_toxicity(
     """
     model = FactorizationMachine(np.zeros(0, np.int64), -3.0, np.zeros(0), np.zeros((0, training.factors)))
     sample = labelled_sample(docs, labels, label_col, training.max_examples, id_col, text_col)
-    hashed = with_batch_results(sample, lambda texts: [hashed_terms(texts)], [F.col("text")], {"terms": "array<long>"})
+    hashed = with_batch_results(sample, lambda texts: [hashed_terms(texts)], [F.col("text")], {"terms": TERMS_TYPE})
     with scratch_scope():
         examples = materialize(hashed.drop("text"))
         count, share = examples.select(F.count("*"), F.avg("label")).first()
         if not count:
             return model
-        odds = (count * share + 0.5) / (count * (1 - share) + 0.5)
-        model = FactorizationMachine(model.terms, float(np.log(odds)), model.weights, model.factors)
+        model = replace(model, bias=float(np.log((count * share + 0.5) / (count * (1 - share) + 0.5))))
         for _ in range(training.passes):
             admitted = _telling_terms(examples, model, training)
             if not len(admitted):
@@ -97,9 +104,9 @@ def fit_toxicity(
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str = "text") -> DataFrame:
     """Add ``score``, the chance that a text is toxic. Nothing is shuffled.
 
-    A term counts once wherever it stands in a text of any length, so padding dilutes nothing. A null or
-    empty text scores the model's bias. Equal texts and repeated rows get equal scores. An input column
-    ``score`` is replaced, others are kept, nulls included. An empty table gives no rows.
+    Terms count wherever they stand in a text of any length. A null or empty text scores the model's bias.
+    Equal texts and repeated rows get equal scores. An input column ``score`` is replaced, others are
+    kept, nulls included. An empty table gives no rows.
     """
 
     def score(texts: pa.Array) -> list[np.ndarray]:
@@ -109,90 +116,108 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, text_col: str =
 
 
 def hashed_terms(texts: pa.Array) -> pa.Array:
-    """Per text, the distinct hashes of its words, in lower case and cut at punctuation."""
+    """Per text, a ``term`` and ``value`` for each of its words and stems, in lower case and cut at punctuation."""
     words = Words(texts, SEPARATORS)
     numbers, distinct = words.encoded()
-    hashes = arrays.hashes(pc.utf8_trim(pc.utf8_lower(distinct), CLINGING)) >> np.uint64(64 - TERM_BITS)
-    keys = np.sort(words.text_of << TERM_BITS | hashes.astype(np.int64)[numbers])
-    keys = keys[arrays.run_offsets(keys)[:-1]]
-    return arrays.to_lists(keys % 2**TERM_BITS, np.searchsorted(keys, np.arange(len(texts) + 1) << TERM_BITS))
+    distinct = pc.utf8_trim(pc.utf8_lower(distinct), CLINGING)
+    lengths = pc.utf8_length(distinct).to_numpy()[numbers]
 
+    def keys_of(hashes: np.ndarray) -> np.ndarray:
+        return words.text_of << TERM_BITS | (hashes.view(np.int64) % 2**TERM_BITS)[numbers]
+
+    keys = [keys_of(arrays.hashes(distinct))]
+    for length in STEM_LENGTHS:
+        stems = pc.utf8_slice_codeunits(distinct, 0, length).dictionary_encode()
+        keys.append(keys_of(~arrays.hashes(stems.dictionary)[stems.indices.to_numpy()])[lengths > length])
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    damping = np.cbrt(np.maximum(words.counts / USUAL_WORDS, 1))[keys >> TERM_BITS]
+    return _as_term_lists(keys >> TERM_BITS, keys % 2**TERM_BITS, np.minimum(counts / damping, MAX_COUNT) / 2, len(texts))
 
-def _sigmoid(logits: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -logits))
 
+def _as_term_lists(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
+    entries = pa.StructArray.from_arrays([terms, values.astype(np.float32)], ["term", "value"])
+    return arrays.to_lists(entries, np.searchsorted(rows, np.arange(n_rows + 1)))
 
-def _find(term_lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the place in ``terms`` of every listed term that is among them."""
-    listed, offsets = arrays.from_lists(term_lists)
+
+def _find(term_lists: pa.Array, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the place in ``terms`` and the value of every listed term that is among them."""
+    entries, offsets = arrays.from_lists(term_lists)
+    listed, values = entries.flatten()
     places = pc.index_in(listed, pa.array(terms)).fill_null(-1).to_numpy()
     found = np.flatnonzero(places >= 0)
-    return np.searchsorted(offsets, found, "right") - 1, places[found]
+    return np.searchsorted(offsets, found, "right") - 1, places[found], values.to_numpy()[found]
 
 
-def _list_slices(term_lists: pa.Array):
-    return arrays.bounded_slices(arrays.from_lists(term_lists)[1], BATCH_BYTES)
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
 
 
 def _telling_terms(examples: DataFrame, model: FactorizationMachine, training: Training) -> np.ndarray:
     """The terms outside the model whose own weight would lower the loss most, by a Newton step."""
     scored = with_batch_results(
-        examples, lambda terms: [model.probabilities(terms)], [F.col("terms")], {"p": "double"}, _list_slices
+        examples, lambda terms: [model.probabilities(terms)], [F.col("terms")], {"p": "double"}, list_slices
     )
+    gain = "pow(greatest(sum(value * (label - p)), 0), 2) / (sum(value * value * p * (1 - p)) + 1) / 2"
     telling = (
-        scored.select("label", "p", F.explode("terms").alias("term"))
+        scored.select("label", "p", F.inline("terms"))
         .groupBy("term")
-        .agg(F.count("*").alias("n"), F.expr("abs(sum(label - p)) AS slope"), F.expr("sum(p * (1 - p)) AS curvature"))
-        .where((F.col("n") > 1) & (F.col("slope") > 2 * training.term_penalty))
-        .where(~F.col("term").isin(model.terms.tolist()))
-        .orderBy(F.expr("round(slope * slope / (curvature + 1), 6)").desc(), "term")
+        .agg(F.count("*").alias("n"), F.expr(gain).alias("gain"))
+        .where((F.col("n") > 1) & (F.col("gain") > training.min_gain) & ~F.col("term").isin(model.terms.tolist()))
+        .orderBy(F.round("gain", 6).desc(), "term")
         .limit(training.terms_per_pass)
     )
     return np.array([row.term for row in telling.collect()], np.int64)
 
 
-def _refit(model: FactorizationMachine, admitted: np.ndarray, examples: DataFrame, training: Training):
+def _refit(
+    model: FactorizationMachine, admitted: np.ndarray, examples: DataFrame, training: Training
+) -> FactorizationMachine:
     """Train on with more terms, and drop those that end without weight or factors."""
     terms = np.concatenate([model.terms, admitted])
 
-    def places(term_lists: pa.Array) -> list[pa.Array]:
-        rows, known = _find(term_lists, terms)
-        return [arrays.to_lists(known, np.searchsorted(rows, np.arange(len(term_lists) + 1)))]
+    def narrowed(term_lists: pa.Array) -> list[pa.Array]:
+        rows, known, values = _find(term_lists, terms)
+        return [_as_term_lists(rows, terms[known], values, len(term_lists))]
 
-    found = with_batch_results(examples, places, [F.col("terms")], {"terms": "array<int>"}, _list_slices)
-    table = found.toArrow().sort_by("id")
-    known, offsets = arrays.from_lists(table["terms"].combine_chunks())
-    present = np.zeros((len(table), len(terms)), np.float32)
-    present[arrays.owners(offsets), known.to_numpy()] = 1
+    table = with_batch_results(examples, narrowed, [F.col("terms")], {"terms": TERMS_TYPE}, list_slices).toArrow()
+    table = table.sort_by("id")
+    rows, known, values = _find(table["terms"].combine_chunks(), terms)
+    matrix = np.zeros((len(table), len(terms)), np.float32)
+    matrix[rows, known] = values
 
     parameters = np.random.default_rng(0).normal(0, 0.05, (len(terms), 1 + training.factors)).astype(np.float32)
     parameters[: len(model.terms)] += np.column_stack([model.weights, model.factors])
-    bias, parameters = _descend(present, table["label"].to_numpy(), model.bias, parameters, training)
+    bias, parameters = _descend(matrix, table["label"].to_numpy(), model.bias, parameters, training)
     kept = np.abs(parameters).max(axis=1) > 0.05
     return FactorizationMachine(terms[kept], bias, parameters[kept, 0], parameters[kept, 1:])
 
 
 def _descend(
-    present: np.ndarray, labels: np.ndarray, bias: float, parameters: np.ndarray, training: Training
+    matrix: np.ndarray, labels: np.ndarray, bias: float, parameters: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray]:
-    """Lower the logistic loss by Adam steps, with L1 shrinkage on the weights (column 0) and L2 on the factors."""
-    values = np.append(parameters, np.float32(bias))
-    parameters = values[:-1].reshape(parameters.shape)
+    """Lower the logistic loss by Adam steps. A term's row of ``parameters`` is its weight, then its factors.
+
+    Factors pay for their square. Weights pay for their logarithm, which sets weak ones to 0 and spares
+    strong ones. None is negative, so harmless words cannot outweigh an insult by their number.
+    """
+    flat = np.append(parameters, np.float32(bias))
+    parameters = flat[:-1].reshape(parameters.shape)
     weights, factors = parameters[:, 0], parameters[:, 1:]
-    mean, square = np.zeros_like(values), np.zeros_like(values)
+    squares, importance = np.square(matrix), 1 + (training.toxic_weight - 1) * labels
+    drift, spread = np.zeros_like(flat), np.zeros_like(flat)
     for step in range(1, training.steps + 1):
-        sums = present @ np.column_stack([weights - 0.5 * np.square(factors).sum(axis=1), factors])
-        logits = values[-1] + sums[:, 0] + 0.5 * np.square(sums[:, 1:]).sum(axis=1)
-        errors = (_sigmoid(np.clip(logits, -30, 30)) - labels).astype(np.float32)
+        sums = matrix @ parameters
+        pairs = (np.square(sums[:, 1:]).sum(axis=1) - squares @ np.square(factors).sum(axis=1)) / 2
+        errors = (importance * (_sigmoid(np.clip(flat[-1] + sums[:, 0] + pairs, -30, 30)) - labels)).astype(np.float32)
         sums[:, 0] = 1
-        slopes = present.T @ (errors[:, None] * sums)
-        slopes[:, 1:] += (training.factor_penalty - slopes[:, :1]) * factors
+        slopes = matrix.T @ (errors[:, None] * sums)
+        slopes[:, 1:] += (training.factor_penalty - errors @ squares)[:, None] * factors
         slopes = np.append(slopes, errors.sum())
 
-        mean, square = 0.9 * mean + 0.1 * slopes, 0.95 * square + 0.05 * np.square(slopes)
+        drift, spread = 0.9 * drift + 0.1 * slopes, 0.95 * spread + 0.05 * np.square(slopes)
         pace = 0.3 * min(step / 10, 1) * (1 - step / (training.steps + 1))
-        rates = pace / (np.sqrt(square / (1 - 0.95**step)) + training.term_penalty + 1e-3)
-        values -= rates * mean / (1 - 0.9**step)
-        shrinkage = training.term_penalty * rates[:-1].reshape(parameters.shape)[:, 0]
-        weights -= np.clip(weights, -shrinkage, shrinkage)
-    return float(values[-1]), parameters.astype(np.float64)
+        rates = pace / (np.sqrt(spread / (1 - 0.95**step)) + 0.3)
+        flat -= rates * drift / (1 - 0.9**step)
+        shrinkage = training.term_penalty / (1 + np.abs(weights)) * rates[:-1].reshape(parameters.shape)[:, 0]
+        weights -= np.minimum(weights, shrinkage)
+    return float(flat[-1]), parameters.astype(np.float64)

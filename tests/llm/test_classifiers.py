@@ -35,10 +35,11 @@ def test_the_machine_adds_a_product_for_every_pair_of_terms():
     draw = np.random.default_rng(0)
     model = toxicity.FactorizationMachine(np.arange(10, 16), -1.0, draw.normal(size=6), draw.normal(size=(6, 3)))
     lists = [[], [99], [12], [10, 15, 77], [10, 11, 12, 13, 14]]
+    lists = [[{"term": term, "value": draw.random()} for term in terms] for terms in lists]
     logits = []
-    for known in ([term - 10 for term in terms if term < 16] for terms in lists):
-        pairs = sum(model.factors[a] @ model.factors[b] for a, b in combinations(known, 2))
-        logits.append(model.bias + model.weights[known].sum() + pairs)
+    for known in ({entry["term"] - 10: entry["value"] for entry in entries if entry["term"] < 16} for entries in lists):
+        pairs = sum(model.factors[a] @ model.factors[b] * known[a] * known[b] for a, b in combinations(known, 2))
+        logits.append(model.bias + sum(model.weights[term] * value for term, value in known.items()) + pairs)
     assert model.probabilities(pa.array(lists)) == pytest.approx(1 / (1 + np.exp(-np.array(logits))))
 
 

@@ -34,7 +34,7 @@ def test_planted_cases_go_and_clean_documents_stay_unchanged(spark, corpus_dir):
     assert all(row.n_chars == len(row.text) and row.round_trip for row in rows)
 
 
-@pytest.mark.parametrize(("stage", "n_rows"), zip(dict(corpus_pipeline.STAGES).values(), (16, 6, 14, 16, 16)))
+@pytest.mark.parametrize(("stage", "n_rows"), list(zip(dict(corpus_pipeline.STAGES).values(), (16, 6, 14, 16, 16))))
 def test_each_stage_takes_odd_rows_and_no_rows(spark, corpus_dir, stage, n_rows):
     odd = table(spark, [*enumerate(ODD_TEXTS), (None, LONG)] * 2)
     result = materialize(stage(spark, with_extras(odd, "score", "fingerprint", "kept_text", "copies"), corpus_dir))
