@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +14,49 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "corrupt",
 }
 _END_MARK = "playledger:end"
-_STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_STRING_TOKEN = f'"({_STRING_BODY})"'
+# A noncharacter, which Unicode reserves for a program's internal use.
+_NUMBER_MARK = "\ufdd0"
+_INTEGER = "-?[1-9][0-9]{0,17}+|0"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+_NEXT_FRACTION = rf'\G((?:[^"0-9-]++|"{_STRING_BODY}"|(?:{_INTEGER})(?![.eE0-9]))*+)({_NUMBER})(?=\s*+[,}}\]])'
+
+
+def protect_numbers(text: Column) -> Column:
+    """Put every number but a plain integer into a marked string, since Spark would pass it through a double.
+
+    Only numbers in the place of a value are touched, so the text is valid JSON exactly if it was before.
+    """
+    return F.regexp_replace(text, _NEXT_FRACTION, f'$1"{_NUMBER_MARK}$2{_NUMBER_MARK}"')
+
+
+def restore_numbers_sql(name: str) -> str:
+    """SQL for a column of values taken from protected text, with their numbers as they were delivered."""
+    marked = f'"?{_NUMBER_MARK}({_NUMBER}){_NUMBER_MARK}"?'
+    return f"IF(contains(`{name}`, '{_NUMBER_MARK}'), regexp_replace(`{name}`, r'{marked}', '$1'), `{name}`)"
+
+
+def stepwise_value_sql(name: str, steps: Sequence[str | int]) -> str:
+    """SQL for the value that keys and indexes lead to in a column of JSON. Of a repeated key the last counts.
+
+    Every step parses what the step before found. Strings get a leading 's' meanwhile, so that a string
+    that holds JSON is not taken for an object.
+    """
+    value = f"regexp_replace(`{name}`, r'{_STRING_TOKEN}', '\"s$1\"')"
+    for step in steps:
+        if isinstance(step, int):
+            value = f"get(from_json({value}, 'array<string>'), {step})"
+        else:
+            field = "`s" + step.replace("`", "``") + "`"
+            value = f"from_json({value}, {sql_string(f'{field} string')}).{field}"
+    unmarked = f"regexp_replace(found, r'\"s({_STRING_BODY})\"', '\"$1\"')"
+    return f"transform(array({value}), found -> IF(startswith(found, 's'), substr(found, 2), {unmarked}))[0]"
+
+
+def sql_string(text: str) -> str:
+    """Text as a SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def parse_envelope(text: Column, fields: Mapping[str, DataType]) -> Column:
@@ -23,11 +65,10 @@ def parse_envelope(text: Column, fields: Mapping[str, DataType]) -> Column:
     Spark stops reading after the first JSON value, so it would silently take half of
     ``{"a":1}{"a":2}``. The text is therefore parsed as the first element of an array whose second
     element is an end mark, which the parser reaches only if the text is exactly one value. The mark
-    holds the text's hash, so the text itself cannot imitate it.
+    holds the text's hash, so the text itself cannot imitate it. Fields have their numbers protected.
     """
-    wrapped = F.concat(
-        F.lit('{"items":['), text, F.lit(f',{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}]}")
-    )
+    end_mark = F.concat(F.lit(f'{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), protect_numbers(text) if fields else text, F.lit(","), end_mark, F.lit("]}"))
     item = StructType([StructField(key, data_type) for key, data_type in {**fields, _END_MARK: LongType()}.items()])
     schema = StructType([StructField("items", ArrayType(item)), StructField("corrupt", StringType())])
     return F.from_json(wrapped, schema, _STANDARD_JSON)

@@ -18,6 +18,18 @@ def decimal_sql(name: str, data_type: str) -> str:
 
 
 def whole_number_sql(name: str, data_type: str) -> str:
-    """A number in any form whose value is whole: '7', '7.0' and '7e0', but not '7.5'."""
-    number = decimal_sql(name, "decimal(38,19)")
-    return f"coalesce({integer_sql(name, data_type)}, IF({number} % 1 = 0, try_cast({number} AS {data_type}), NULL))"
+    """A number in any form whose value is whole: '7', '7.0' and '70e-1', but not '7.5' or '1e-30'.
+
+    Any decimal type would round a tiny fraction away, so the digits decide: all are 0, or the exponent
+    moves the point past the last one that is not.
+    """
+
+    def part(pattern: str) -> str:
+        return f"regexp_extract(`{name}`, '{pattern}')"
+
+    digits, fraction = f"replace({part('([0-9.]+)')}, '.')", part("[.]([0-9]+)")
+    exponent = f"coalesce(try_cast({part('[eE]([-+0-9]+)')} AS smallint), 0)"
+    significant = f"length(trim(TRAILING '0' FROM {digits}))"
+    whole = f"{significant} = 0 OR {significant} <= length({digits}) - length({fraction}) + {exponent}"
+    number = f"try_cast({decimal_sql(name, 'decimal(38,0)')} AS {data_type})"
+    return f"coalesce({integer_sql(name, data_type)}, IF({whole}, {number}, NULL))"

@@ -15,8 +15,7 @@ from playledger.functions.numeric import integer_sql
 from playledger.schemas import TableSpec
 
 REJECTION = "rejection"
-REJECTION_TYPE = "struct<problem:string,column_name:string,value:string,err_reason:string>"
-SHOWN_VALUE_CHARACTERS = 1024
+REJECTION_TYPE = "struct<problem:string,column_name:string,value:string,err_reason:string,record:string>"
 
 _INTEGER_TYPES = ("smallint", "int", "bigint")
 
@@ -54,13 +53,17 @@ def column_rules(spec: TableSpec, target: str, source: str, source_type: str) ->
     return rules
 
 
-def first_rejection(rules: list[Rule]) -> Column:
-    """A note on the first rule that a row breaks, with the start of the offending value; null if it breaks none."""
+def first_rejection(rules: list[Rule], record: str = "NULL") -> Column:
+    """A note on the first rule that a row breaks, with the whole offending value; null if it breaks none.
+
+    ``record`` is SQL for the raw text that the row was parsed from, which the note keeps as well.
+    """
     cases = []
     for rule in rules:
         named = "NULL" if rule.on_record else f"'{rule.column}'"
-        shown = f"left(CAST(`{rule.column}` AS string), {SHOWN_VALUE_CHARACTERS})"
-        cases.append(f"WHEN NOT ({rule.holds}) THEN struct('{rule.problem}', {named}, {shown}, '{rule.reason}')")
+        value = f"CAST(`{rule.column}` AS string)"
+        fields = f"'{rule.problem}', {named}, {value}, '{rule.reason}', CAST({record} AS string)"
+        cases.append(f"WHEN NOT ({rule.holds}) THEN CAST(struct({fields}) AS {REJECTION_TYPE})")
     note = f"CASE {' '.join(cases)} END" if cases else "NULL"
     return F.expr(f"CAST({note} AS {REJECTION_TYPE})")
 

@@ -73,6 +73,10 @@ class Layout:
         """Take the paths from a file of the form ``{"jsonpaths": ["$.a", ...]}``."""
         return cls.from_paths(table, json.loads(filesystem.read_text(spark, path))["jsonpaths"])
 
+    def steps(self, column: str) -> list[str | int]:
+        """The keys and indexes that lead to a column's value."""
+        return [step["quoted"] or int(step["index"]) for step in _STEP.finditer(self.paths[column])]
+
     @property
     def top_level_keys(self) -> list[str]:
         """The keys of a record under which some column's value lies."""

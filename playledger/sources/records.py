@@ -6,9 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, VariantType
-
-from playledger.functions.json_text import parse_envelope, single_object
+from pyspark.sql.types import DataType, StringType
+
+from playledger.functions.json_text import (
+    parse_envelope,
+    protect_numbers,
+    restore_numbers_sql,
+    single_object,
+    sql_string,
+    stepwise_value_sql,
+)
 from playledger.functions.numeric import decimal_sql, whole_number_sql
 from playledger.functions.text import is_blank, truncate_bytes
 from playledger.functions.times import from_epoch_millis
@@ -53,11 +60,13 @@ def parse(records: DataFrame, layout: Layout, *, cut_text: bool = True) -> DataF
 
     A record is rejected unless it is exactly one standard JSON object whose values fit their
     columns. Numbers may come as strings. Text never fails: it is cut to the column width, and a
-    value that is no string is taken as JSON text, in Spark's spelling of it.
+    value that is no string is taken as JSON text, with its numbers spelled as delivered. Of a repeated
+    key the last value counts.
     """
     types = {name: layout.table.columns[name] for name in layout.paths}
     numeric = {name: data_type for name, data_type in types.items() if data_type != "string"}
     raw = _top_level_values(records, layout) if layout.flat_keys else _nested_values(records, layout)
+    raw = raw.selectExpr(*PLACE, "text", "broken", *(f"{restore_numbers_sql(name)} AS `{name}`" for name in types))
     typed = raw.withColumns(
         {f"typed_{name}": _convert(name, data_type, layout.whole_decimals) for name, data_type in numeric.items()}
     )
@@ -69,7 +78,8 @@ def parse(records: DataFrame, layout: Layout, *, cut_text: bool = True) -> DataF
     values = {name: F.col(f"typed_{name}") for name in numeric}
     if cut_text:
         values |= {name: truncate_bytes(name, TEXT_BYTES) for name in types if name not in numeric}
-    return typed.withColumns({**values, REJECTION: _fence(first_rejection(rules))}).select(*PLACE, *types, REJECTION)
+    rejection = _fence(first_rejection(rules, record="text"))
+    return typed.withColumns({**values, REJECTION: rejection}).select(*PLACE, *types, REJECTION)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -90,43 +100,29 @@ def with_object(records: DataFrame, fields: Mapping[str, DataType]) -> DataFrame
 
 
 def _top_level_values(records: DataFrame, layout: Layout) -> DataFrame:
-    """Each column's uncut value as text, from a single parse, and ``broken``: the record if it is no object."""
-    # A variant keeps a number's digits, which a string field would pass through a double.
-    fields = {key: StringType() if _is_text(layout, name) else VariantType() for name, key in layout.flat_keys.items()}
+    """Each column's protected value as text, from a single parse, and ``broken``: the record if it is no object."""
     quoted = {name: key.replace("`", "``") for name, key in layout.flat_keys.items()}
-    values = (f"CAST(object.`{key}` AS string) AS `{name}`" for name, key in quoted.items())
-    return with_object(records, fields).selectExpr(*PLACE, "IF(object IS NULL, text, NULL) AS broken", *values)
+    values = (f"object.`{key}` AS `{name}`" for name, key in quoted.items())
+    objects = with_object(records, dict.fromkeys(layout.flat_keys.values(), StringType()))
+    return objects.selectExpr(*PLACE, "text", "IF(object IS NULL, text, NULL) AS broken", *values)
 
 
 def _nested_values(records: DataFrame, layout: Layout) -> DataFrame:
     """The same for any paths: one parse checks the record, and a second gives a document to look them up in."""
-    documents = with_object(records, {}).withColumn("document", _fence(F.try_parse_json("text")))
-    values = (F.expr(f"{_value_at(path, _is_text(layout, name))} AS `{name}`") for name, path in layout.paths.items())
-    return documents.select(*PLACE, _fence(F.expr("IF(object IS NULL, text, NULL)")).alias("broken"), *values)
+    protected = with_object(records, {}).withColumn("protected", _fence(protect_numbers(F.col("text"))))
+    documents = protected.withColumn("document", _fence(F.try_parse_json("protected")))
+    values = (F.expr(f"{_value_at(layout, name)} AS `{name}`") for name in layout.paths)
+    return documents.select(*PLACE, "text", _fence(F.expr("IF(object IS NULL, text, NULL)")).alias("broken"), *values)
 
 
-def _value_at(path: str, is_text: bool) -> str:
-    """SQL for the value at a path, taken from the parsed document where that is faithful.
+def _value_at(layout: Layout, name: str) -> str:
+    """SQL for a column's value, taken from the parsed document where that is faithful.
 
-    A document holds no repeated keys, sorts those it has and drops a number's trailing '.0'. Those
-    rare cases go back to the record's text.
+    A document holds no repeated keys and sorts those it has. Those rare cases go back to the record's text.
     """
-    literal = "'" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
-    from_document = f"try_variant_get(document, {literal}, 'string')"
-    from_text = f"get_json_object(text, {literal})"
-    if not path.endswith("']"):
-        # A null in an array, unlike one in an object, comes back spelled out.
-        from_text = f"nullif({from_text}, 'null')"
-    unfaithful = "document IS NULL"
-    if is_text:
-        may_be_no_string = f"contains('-0123456789[{{', left({from_document}, 1))"
-        kind = f"schema_of_variant(try_variant_get(document, {literal}))"
-        unfaithful += f" OR {may_be_no_string} AND {kind} NOT IN ('STRING', 'BIGINT')"
-    return f"IF({unfaithful}, {from_text}, {from_document})"
-
-
-def _is_text(layout: Layout, name: str) -> bool:
-    return layout.table.columns[name] == "string"
+    from_document = f"try_variant_get(document, {sql_string(layout.paths[name])}, 'string')"
+    unfaithful = f"document IS NULL OR left({from_document}, 1) IN ('[', '{{')"
+    return f"IF({unfaithful}, {stepwise_value_sql('protected', layout.steps(name))}, {from_document})"
 
 
 def _convert(name: str, data_type: str, whole_decimals: bool) -> Column:

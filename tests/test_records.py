@@ -38,6 +38,9 @@ NOT_OBJECTS = [
     "7",
     '""',
     "plain text",
+    "{1.5:2}",
+    '{"length":1.}',
+    '{"song":"' + "x" * 30_000,
 ]
 BAD_VALUES = [
     ('{"itemInSession":"x"}', "iteminsession", "x"),
@@ -49,6 +52,12 @@ BAD_VALUES = [
     ('{"length":"1e-999999999"}', "length", "1e-999999999"),
     ('{"length":9999999999999.999995}', "length", "9999999999999.999995"),
     ('{"length":[1]}', "length", "[1]"),
+    ('{"length":{"k":1,"k":2.50}}', "length", '{"k":1,"k":2.50}'),
+    ('{"length":1e400}', "length", "1e400"),
+    ('{"itemInSession":1e-30}', "iteminsession", "1e-30"),
+    ('{"itemInSession":"1.00000000000000000001"}', "iteminsession", "1.00000000000000000001"),
+    ('{"ts":1,"ts":"x"}', "ts", "x"),
+    (json.dumps({"ts": "x" * 30_000}), "ts", "x" * 30_000),
     ('{"ts":true}', "ts", "true"),
     ('{"ts":253402300800000}', "ts", "253402300800000"),
     ('{"ts":9223372036854775807}', "ts", "9223372036854775807"),
@@ -62,6 +71,13 @@ GOOD_VALUES = [
     ('{"song":"a","other":{"k":1,"k":2}}', "song", "a"),
     ('{"userId":39}', "userid", "39"),
     ('{"userId":39.0}', "userid", "39.0"),
+    *((f'{{"userId":{number}}}', "userid", number) for number in ("9007199254740993.0", "1e400", "12345678.0", "-0")),
+    ('{"song":[1.50, "2.50", {"b":1E2 , "a":"\\"3.0,"}]}', "song", '[1.50,"2.50",{"b":1E2,"a":"\\"3.0,"}]'),
+    ('{"song":"[1.50]"}', "song", "[1.50]"),
+    ('{"song":"first","song":"last"}', "song", "last"),
+    ('{"song":"first","song":null}', "song", None),
+    ('{"itemInSession":7000e-3}', "iteminsession", 7),
+    ('{"itemInSession":0.0e-30}', "iteminsession", 0),
     ('{"userId":false}', "userid", "false"),
     ('{"userid":"39"}', "userid", None),
     ('{"itemInSession":"7"}', "iteminsession", 7),
