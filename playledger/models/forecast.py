@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.events import is_play
-from playledger.functions.times import day_of, hour_of, instant, is_weekday
+from playledger.functions.times import day_of, hour_of, instant, is_weekday, seconds_between
 from playledger.session import materialize
 
 HORIZON_HOURS = 7 * 24
-PATTERN_HOURS = 8 * 7 * 24
+# An hour of the past counts half as much as one that is this much later.
+HALF_LIFE_HOURS = 4 * 7 * 24
 LEVEL_HOURS = 2 * 7 * 24
 # How much the same day of the week counts against all days of its kind, which are less noisy.
 SAME_DAY_WEIGHT = 0.3
@@ -21,29 +22,38 @@ SAME_DAY_WEIGHT = 0.3
 def hourly_plays(events: DataFrame, start: datetime) -> DataFrame:
     """The ``forecast`` for each hour of the week from ``start``, made from earlier plays, and the ``actual`` count.
 
-    The weekly pattern is the median of comparable hours over eight weeks, so a burst does not carry
-    over. It is scaled by how the last two weeks ran against it, which follows growth. Days without
-    any play are taken for gaps in the logs and left out. After the first aggregation there is one
-    row per hour, whatever the number of events.
+    The weekly pattern is the median of all earlier comparable hours, weighted by recency, so a burst
+    does not carry over. It is scaled by how the last two weeks ran against it, which follows growth.
+    Days without any play are taken for gaps in the logs and left out. After the first aggregation
+    there is one row per hour, whatever the number of events.
     """
     if start != start.replace(minute=0, second=0, microsecond=0):
         raise ValueError("The forecast must start on the hour.")
-    first, end = start - timedelta(hours=PATTERN_HOURS), start + timedelta(hours=HORIZON_HOURS)
-    plays = events.where(is_play() & (F.col("ts") >= instant(first)) & (F.col("ts") < instant(end)))
-    counts = plays.groupBy(hour_of("ts").alias("hour_start")).agg(F.count("*").alias("actual"))
-    calendar = events.sparkSession.range(-PATTERN_HOURS, HORIZON_HOURS, numPartitions=1).select(
-        F.col("id").alias("offset"), F.timestamp_add("HOUR", "id", instant(start)).alias("hour_start")
+    plays = events.where(is_play() & (F.col("ts") < instant(start + timedelta(hours=HORIZON_HOURS))))
+    counts = materialize(plays.groupBy(hour_of("ts").alias("hour_start")).agg(F.count("*").alias("actual")))
+    is_past = F.col("hour_start") < instant(start)
+    logged = counts.where(is_past).select(hour_of("hour_start", 24).alias("midnight")).distinct()
+    logged = logged.selectExpr("midnight", "explode(sequence(0, 23)) AS hour")
+    past = logged.select(F.timestamp_add("HOUR", "hour", "midnight").alias("hour_start")).where(is_past)
+    ahead = events.sparkSession.range(HORIZON_HOURS, numPartitions=1)
+    calendar = past.union(ahead.select(F.timestamp_add("HOUR", "id", instant(start))))
+    hours = calendar.join(counts, "hour_start", "left").fillna({"actual": 0})
+    hours = hours.withColumns(
+        {
+            "day": day_of("hour_start"),
+            "offset": (seconds_between(instant(start), F.col("hour_start")) / 3600).cast("long"),
+            "observed": F.when(is_past, F.col("actual")),
+        }
     )
-    hours = calendar.join(counts, "hour_start", "left").fillna({"actual": 0}).withColumn("day", day_of("hour_start"))
 
-    past = F.when(F.col("offset") < 0, F.col("actual"))
-    observed = hours.withColumn("observed", F.when(F.sum(past).over(Window.partitionBy("day")) > 0, past))
+    # A percentile takes whole frequencies, in which even the oldest hour keeps a say.
+    recency = F.expr(f"1 + floor(pow(2, 30 + offset / {HALF_LIFE_HOURS}))")
     same_day, same_kind, any_day = (
-        F.median("observed").over(Window.partitionBy(F.hour("hour_start"), *alike))
+        F.percentile("observed", 0.5, recency).over(Window.partitionBy(F.hour("hour_start"), *alike))
         for alike in ([F.weekday("day")], [is_weekday("day")], [])
     )
     blend = SAME_DAY_WEIGHT * same_day + (1 - SAME_DAY_WEIGHT) * same_kind
-    pattern = materialize(observed.withColumn("usual", F.coalesce(blend, same_kind, any_day, F.lit(0.0))))
+    pattern = materialize(hours.withColumn("usual", F.coalesce(blend, same_kind, any_day, F.lit(0.0))))
 
     recent = pattern.where(F.col("offset") >= -LEVEL_HOURS).dropna(subset="observed")
     ratios = recent.groupBy("day").agg(F.try_divide(F.sum("observed"), F.sum("usual")).alias("ratio"))

@@ -1,7 +1,7 @@
 """Each user's chance of leaving or of upgrading in the next four weeks.
 
-A logistic regression learns how the four weeks before an earlier cutoff foretold the four weeks
-after it, and is then applied to the latest four weeks. Nothing from the cutoff on reaches a score.
+A logistic regression learns how each earlier period of four weeks foretold the next, recent ones
+weighing most, and is then applied to the latest four weeks. Nothing from the cutoff on reaches a score.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from playledger.session import materialize
 from playledger.sources.warehouse import Warehouse
 
 PERIOD = timedelta(days=28)
+# How much an example counts against one from the period after.
+RECENCY = 0.5
 
 _COUNTED_PAGES = ("Plans", "Checkout", "Error", "Help", "Like")
 # Added to a user's event count, so that the page rates of a brief visit stay modest.
@@ -74,18 +76,18 @@ UPGRADE = Propensity(
 
 
 def activity(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """What each user did in each ``period`` around the cutoff: -2 and -1 before it, and 0 from it on.
+    """What each user did in each ``period``: 0 from the cutoff on, and -1, -2 and so on through all history.
 
     This is the only pass over the events. Its result is kept for training, scoring and testing.
     """
-    start, end = instant(cutoff - 2 * PERIOD), instant(cutoff + PERIOD)
-    days = F.floor(seconds_between(start, F.col("ts")) / timedelta(days=1).total_seconds()).cast("int")
-    near = events.where(has_user_and_time() & (F.col("ts") >= start) & (F.col("ts") < end)).withColumn("days", days)
-    counts = near.groupBy("userid", F.expr(f"days div {PERIOD.days} - 2 AS period")).agg(
+    days = F.floor(seconds_between(instant(cutoff), F.col("ts")) / timedelta(days=1).total_seconds()).cast("int")
+    dated = events.where(has_user_and_time() & (F.col("ts") < instant(cutoff + PERIOD)))
+    dated = dated.withColumns({"period": F.floor(days / PERIOD.days), "day": F.pmod(days, F.lit(PERIOD.days))})
+    counts = dated.groupBy("userid", "period").agg(
         F.count("*").alias("n_events"),
         F.count_if(is_play()).alias("n_plays"),
-        F.expr(f"bit_count(bit_or(shiftleft(1L, days % {PERIOD.days}))) AS active_days"),
-        F.expr(f"{PERIOD.days - 1} - max(days % {PERIOD.days}) AS idle_days"),
+        F.expr("bit_count(bit_or(shiftleft(1L, day))) AS active_days"),
+        F.expr(f"{PERIOD.days - 1} - max(day) AS idle_days"),
         F.expr("count_if(level = 'paid') / count(*) AS paid_share"),
         F.expr("max(struct(ts, id, level)).level AS last_level"),
         *(F.expr(f"count_if(page = '{page}') AS {page.lower()}_views") for page in _COUNTED_PAGES),
@@ -97,13 +99,14 @@ def activity(events: DataFrame, cutoff: datetime) -> DataFrame:
 def train(warehouse: Warehouse, target: Propensity, periods: DataFrame) -> Model:
     """Fit a model on the ``activity`` before its cutoff, and store it as the target's current one."""
     features = array_to_vector(F.expr(f"CAST(array({', '.join(target.features)}) AS array<double>)"))
-    audience = periods.where("period = -2").where(target.audience).select("userid", features.alias("features"))
-    examples = with_outcome(target, audience, periods, period=-1)
+    audience = periods.where("period < -1").where(target.audience)
+    examples = with_outcome(target, audience.select("userid", "period", features.alias("features")), periods)
+    examples = examples.selectExpr("features", "double(outcome) AS label", f"pow({RECENCY}, -2 - period) AS weight")
     # One faint example of each outcome keeps the fit defined while there is little or no history.
     prior = warehouse.spark.range(2, numPartitions=1).select(
         array_to_vector(F.lit([0.0] * len(target.features))), F.col("id").cast("double"), F.lit(_PRIOR_WEIGHT)
     )
-    training = examples.selectExpr("features", "CAST(outcome AS double) AS label", "1D AS weight").union(prior)
+    training = examples.union(prior)
     fitted = LogisticRegression(weightCol="weight", regParam=0.01, maxIter=50, tol=1e-4).fit(materialize(training))
 
     model = Model(fitted.intercept, dict(zip(target.features, fitted.coefficients.toArray().tolist())))
@@ -120,15 +123,15 @@ def stored_model(warehouse: Warehouse, target: Propensity) -> Model:
 
 
 def score(warehouse: Warehouse, target: Propensity, periods: DataFrame) -> DataFrame:
-    """``userid``, ``n_recent`` events and the stored model's ``chance`` for the audience at the cutoff."""
+    """``userid``, ``period``, ``n_recent`` events and the stored model's ``chance`` for the audience at the cutoff."""
     model = stored_model(warehouse, target)
     log_odds = sum((F.expr(feature) * model.weights[feature] for feature in target.features), F.lit(model.intercept))
     audience = periods.where("period = -1").where(target.audience)
-    return audience.select("userid", F.col("n_events").alias("n_recent"), (1 / (1 + F.exp(-log_odds))).alias("chance"))
+    chance = 1 / (1 + F.exp(-log_odds))
+    return audience.select("userid", "period", F.col("n_events").alias("n_recent"), chance.alias("chance"))
 
 
-def with_outcome(target: Propensity, users: DataFrame, periods: DataFrame, period: int = 0) -> DataFrame:
-    """Add ``outcome``: whether it came about in the given period of an ``activity``."""
-    afterwards = periods.where(F.col("period") == period)
-    known = users.select("userid", F.struct(*users.columns).alias("known"))
-    return known.join(afterwards, "userid", "left").select("known.*", F.expr(target.outcome).alias("outcome"))
+def with_outcome(target: Propensity, users: DataFrame, periods: DataFrame) -> DataFrame:
+    """Add ``outcome`` to rows of a ``userid`` and ``period``: whether it came about in the period after."""
+    known = users.select("userid", F.expr("period + 1 AS period"), F.struct(*users.columns).alias("known"))
+    return known.join(periods, ["userid", "period"], "left").select("known.*", F.expr(target.outcome).alias("outcome"))
