@@ -6,14 +6,16 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger import jobs
 from playledger.models import queries as model_queries
-from playledger.plans import etl, incremental, loads, packing
+from playledger.plans import erasure, etl, export, incremental, loads, packing
 from playledger.plans import queries as plan_queries
 from playledger.quality import queries as quality_queries
+from playledger.quality import versions
 from playledger.reports import queries as report_queries
 from playledger.schemas import EVENT_STAGING
 from playledger.session import build_session
@@ -41,7 +43,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             result = QUERIES[options.name](spark, options.data_dir)
         else:
             result = options.run(Warehouse(spark, options.warehouse), options)
-    except (FileNotFoundError, MissingTableError, RejectedRowsError) as error:
+    except (FileNotFoundError, FileExistsError, MissingTableError, RejectedRowsError, etl.UnfinishedLoadError) as error:
         raise SystemExit(str(error)) from error
     if isinstance(result, DataFrame):
         if options.output:
@@ -56,6 +58,15 @@ def _load(warehouse: Warehouse, options: argparse.Namespace) -> None:
     etl.run_etl(warehouse, options.events, songs, layout=_layout(warehouse, options), **switches)
 
 
+def _reset(warehouse: Warehouse, _: argparse.Namespace) -> None:
+    if left := warehouse.reset():
+        print("The dropped rows are out of reach. Expire these folders to free their space:", *left, sep="\n")
+
+
+def _stage_by_file(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return loads.load_events_by_file(warehouse, options.events, _layout(warehouse, options))
+
+
 def _update(warehouse: Warehouse, options: argparse.Namespace) -> None:
     if options.songs:
         loads.load_songs(warehouse, options.songs)
@@ -90,6 +101,31 @@ def _build(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
     return jobs.BUILDS[options.table](warehouse)
 
 
+def _predict(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return jobs.PREDICTIONS[options.what](warehouse, options.start)
+
+
+def _publish(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    warehouse.publish(options.name)
+
+
+def _erase(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    if options.users:
+        users = warehouse.spark.read.parquet(options.users)
+    else:
+        users = erasure.last_seen_before(warehouse.table(EVENT_STAGING).read(), options.last_seen_before)
+    if left := erasure.erase_users(warehouse, users, jobs.DERIVED_TABLES):
+        print("The erasure is complete only once these folders are expired:", *left, sep="\n")
+
+
+def _export(warehouse: Warehouse, options: argparse.Namespace) -> None:
+    export.export_flat_plays(warehouse, options.folder)
+
+
+def _diff(warehouse: Warehouse, options: argparse.Namespace) -> DataFrame:
+    return versions.star_differences(warehouse, Warehouse(warehouse.spark, options.rebuilt))
+
+
 def _pack(warehouse: Warehouse, options: argparse.Namespace) -> None:
     print(packing.pack_song_files(warehouse, options.songs).location)
 
@@ -121,7 +157,7 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("reset", "drop and recreate the staging and star tables", lambda warehouse, _: warehouse.reset())
+    add("reset", "drop and recreate the staging and star tables", _reset)
 
     load = add("load", "stage song files and event logs, then fill the star", _load, mapped)
     load.add_argument("--events", required=True, help="the path prefix of the event logs")
@@ -134,6 +170,9 @@ def _parser() -> argparse.ArgumentParser:
 
     add("resume", "finish a load that stopped", lambda warehouse, _: etl.resume_etl(warehouse))
 
+    stage = add("stage", "stage each log file whole, or not at all if it has a bad line", _stage_by_file, mapped, shown)
+    stage.add_argument("--events", required=True, help="the path prefix of the event logs")
+
     update = add("update", "stage a delivery, if given, and bring the incremental tables up to date", _update, mapped)
     update.add_argument("--events", help="the path prefix of new event logs")
     update.add_argument("--songs", help="the path prefix of new song files")
@@ -162,6 +201,23 @@ def _parser() -> argparse.ArgumentParser:
     build = add("build", "rebuild a derived table", _build, shown)
     build.add_argument("table", choices=jobs.BUILDS)
 
+    predict = add("predict", "foretell from the staged events what comes after some time", _predict, shown)
+    predict.add_argument("what", choices=jobs.PREDICTIONS)
+    predict.add_argument("--start", required=True, type=datetime.fromisoformat, help="that time, in UTC")
+
+    publish = add("publish", "keep the tables in Spark's catalog", _publish)
+    publish.add_argument("name", help="the database under which other sessions find them")
+
+    erase = add("erase", "take users' rows out of all tables", _erase).add_mutually_exclusive_group(required=True)
+    erase.add_argument("--users", help="a Parquet table with their user_id")
+    erase.add_argument("--last-seen-before", type=datetime.fromisoformat, help="everyone absent since this UTC time")
+
+    flat = add("export", "write every play with its details as Parquet by month", _export)
+    flat.add_argument("folder")
+
+    diff = add("diff", "list the keys of the star that differ in another warehouse", _diff, shown)
+    diff.add_argument("rebuilt", help="the other warehouse's folder")
+
     add("obsolete", "list the folders that no table needs any more", _obsolete)
 
     query = commands.add_parser("query", help="run a named query on a folder of Parquet inputs", parents=[shown])

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from playledger.models import artists, recommender, segments, songs
+from playledger.models import artists, forecast, propensity, recommender, segments, songs
 from playledger.plans import history, incremental, loads
-from playledger.quality import keys, load_errors, matching, staging
+from playledger.quality import accounts, keys, load_errors, matching, staging
 from playledger.reports import audience, estimates, headlines, music, sessions, usage
 from playledger.schemas import ARTISTS, EVENT_STAGING, SONG_STAGING, SONGPLAYS, SONGS, STAR_TABLES, USERS, TableSpec
 from playledger.sources.warehouse import Warehouse
-from playledger.streaming import activity, users
+from playledger.streaming import activity, ingest, users
 
 Job = Callable[[Warehouse], DataFrame]
 
@@ -48,6 +50,20 @@ def _segments(warehouse: Warehouse) -> DataFrame:
     return segments.learn_segments(warehouse, warehouse.table(EVENT_STAGING).read())
 
 
+def _chances(target: propensity.Propensity, warehouse: Warehouse, cutoff: datetime) -> DataFrame:
+    periods = propensity.activity(warehouse.table(EVENT_STAGING).read(), cutoff)
+    propensity.train(warehouse, target, periods)
+    return propensity.score(warehouse, target, periods).drop("period")
+
+
+def _hourly_plays(warehouse: Warehouse, start: datetime) -> DataFrame:
+    return forecast.hourly_plays(warehouse.table(EVENT_STAGING).read(), start)
+
+
+def _live_plays(warehouse: Warehouse, events: DataFrame, *, every: str | None = None) -> StreamingQuery:
+    return ingest.extend_songplays(warehouse, events, warehouse.table(SONG_STAGING).read(), every=every)
+
+
 REPORTS: dict[str, Job] = {
     "tables": _tables,
     "set_aside": Warehouse.set_aside,
@@ -58,6 +74,7 @@ REPORTS: dict[str, Job] = {
     "find_insert_violations": _on(staging.insert_violations, EVENT_STAGING, SONG_STAGING),
     "profile_staging": _on(staging.profile, EVENT_STAGING, SONG_STAGING),
     "session_item_gaps": _on(staging.item_gaps, EVENT_STAGING),
+    "find_shared_accounts": _on(accounts.shared_accounts, EVENT_STAGING),
     "daily_play_reconciliation": _on(matching.daily_reconciliation, EVENT_STAGING, SONG_STAGING),
     "unmatched_tracks": _on(matching.unmatched_tracks, EVENT_STAGING, SONG_STAGING),
     "catalog_fanout": _on(matching.fanout, EVENT_STAGING, SONG_STAGING),
@@ -106,12 +123,20 @@ BUILDS: dict[str, Job] = {
 
 # Tables that a stream of events keeps current, likewise.
 LIVE_TABLES = {
+    SONGPLAYS.name: _live_plays,
     users.LIVE_USERS.name: users.track_profiles,
     users.LISTENING_SPELLS.name: users.track_spells,
     activity.HOURLY_ACTIVITY.name: activity.count_hourly,
     activity.TRENDING_TRACKS.name: activity.rank_trending,
 }
 
+# What is foretold from the staged events before some time.
+PREDICTIONS = {
+    propensity.CHURN.name: partial(_chances, propensity.CHURN),
+    propensity.UPGRADE.name: partial(_chances, propensity.UPGRADE),
+    "hourly_plays": _hourly_plays,
+}
+
 DERIVED_TABLES = (
     incremental.CURRENT_USERS,
     incremental.CURRENT_SONGS,

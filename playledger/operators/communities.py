@@ -15,19 +15,18 @@ from pyspark.sql import functions as F
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.operators.sizes import broadcast_if_small
-from playledger.session import materialize, materialize_measured
+from playledger.session import LatestStep, materialize, materialize_measured
 
 _BYTES_PER_NODE = 24
 
 
-def item_communities(edges: DataFrame, min_gain: float = 0.1, max_passes: int = 20) -> DataFrame:
+def item_communities(edges: DataFrame, max_passes: int = 200) -> DataFrame:
     """Give each ``item`` a community ``label`` and its ``degree``.
 
     Args:
         edges: One row per ``member`` and ``item`` that are linked, with a positive whole ``weight``.
             They are read three times.
-        min_gain: Stop once a pass raises modularity by less than this fraction. Gains fall off so
-            quickly that the next would be about a tenth of it.
+        max_passes: A safety bound. Passes go on until one changes no label; reaching the bound is an error.
     """
     ends = edges.selectExpr("stack(2, member, NULL, NULL, item) AS (member, item)", "weight")
     degrees = ends.groupBy("member", "item").agg(F.sum("weight").alias("degree"))
@@ -44,14 +43,14 @@ def item_communities(edges: DataFrame, min_gain: float = 0.1, max_passes: int =
         edges = edges.join(nodes.selectExpr(side, f"node AS {side}_node", f"degree AS {side}_degree"), side).drop(side)
     choose = partial(_choose_labels, materialize(edges), graph["weight"], graph["n_nodes"] * _BYTES_PER_NODE)
 
-    labels, reached = items, 0.0
+    labels, checksum, passes = items, None, LatestStep()
     for _ in range(max_passes):
         relabelled = choose("item", "member", choose("member", "item", labels))
-        labels, measured = materialize_measured(relabelled, surplus=F.sum("surplus"))
-        if measured["surplus"] <= reached * (1 + min_gain):
-            break
-        reached = measured["surplus"]
-    return items.select("item", "node").join(labels, "node").select("item", "degree", "label")
+        labels, measured = passes.store(relabelled, checksum=F.bit_xor(F.xxhash64("node", "label")))
+        if measured["checksum"] == checksum:
+            return items.select("item", "node").join(labels, "node").select("item", "degree", "label")
+        checksum = measured["checksum"]
+    raise RuntimeError(f"The communities still changed after {max_passes} passes.")
 
 
 def _choose_labels(

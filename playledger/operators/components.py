@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_skewed
-from playledger.session import materialize_measured
+from playledger.session import LatestStep
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     ``links`` has two columns of nodes, in either order.
     """
     edges = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges, measured = materialize_measured(edges.distinct(), moved=F.count("*"))
+    steps = LatestStep()
+    edges, measured = steps.store(edges.distinct(), moved=F.count("*"))
     while measured["moved"]:
-        edges, measured = materialize_measured(_small_star(_large_star(edges)), moved=F.count_if("moved"))
+        edges, measured = steps.store(_small_star(_large_star(edges)), moved=F.count_if("moved"))
     return edges.selectExpr("high AS node", "low AS root")
 
 

@@ -1,17 +1,17 @@
 """Each item's most frequent companions across baskets of any size, exactly.
 
-Pairing the items of a basket is quadratic, and one basket may hold a large part of all items. So
-the giant baskets are never expanded. Each item carries one bit per giant, from which any pair's
-shared giants can be read off. Items with the same bits are interchangeable, so only the first few
-of them can reach a top list on giants alone.
+Pairing the items of a basket is quadratic, and one basket may hold a large part of all items. So the
+items of long baskets are not paired. Items that lie in the very same long baskets are interchangeable
+there and form a class. Only classes are paired, and only the first few items of a class can reach a
+top list on long baskets alone.
 
-In the other baskets, pairs are counted within chunks of bounded size, and added up before they are
-shuffled. Items too rare to have a companion are left out first. Nothing is sampled or capped.
+In the short baskets, pairs are added up before they are shuffled. Items too rare to have a companion
+are left out first. Nothing is sampled or capped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_many_to_many, join_skewed
@@ -19,8 +19,6 @@ from playledger.operators.ranking import top_per_group
 from playledger.session import materialize, materialize_measured
 
 CHUNK_ITEMS = 256
-MAX_GIANTS = 8
-_GIANT_BITS = 2**MAX_GIANTS - 1
 
 
 def top_companions(members: DataFrame, n: int, min_shared: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
@@ -29,28 +27,22 @@ def top_companions(members: DataFrame, n: int, min_shared: int, chunk_items: int
     Args:
         members: Rows of ``basket`` and ``item``; repeats do not matter.
         min_shared: The fewest shared baskets that make a companion.
-        chunk_items: The size above which a basket is a giant or is cut up. It does not affect the result.
+        chunk_items: The size above which a basket is long. It does not affect the result.
 
     Returns:
         ``item``, ``rank``, ``other``, ``shared`` and ``jaccard``.
     """
     members = materialize(members.select("basket", "item").distinct())
-    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_items).alias("chunks"))
-    long_baskets, measured = materialize_measured(sizes.where("chunks > 1"), n_long=F.count("*"))
-    giants = [row.basket for row in long_baskets.orderBy(F.desc("chunks")).take(min(MAX_GIANTS, measured["n_long"]))]
-
-    items = materialize(_number_items(members, giants, min_shared))
-    ordinary = members.where(~F.col("basket").isin(giants)).join(items, "item").select("basket", "a")
-    meetings = _meetings(ordinary, long_baskets if measured["n_long"] > len(giants) else None)
-    pairs = (
-        meetings.groupBy("a", "b")
-        .agg(F.expr(f"count(*) + bit_count(a & b & {_GIANT_BITS}) AS shared"))
-        .where(F.col("shared") >= min_shared)
-        .selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
-    )
-    if len(giants) >= min_shared:
-        offered = pairs.unionByName(_best_by_giants_alone(items, n, min_shared))
-        pairs = offered.groupBy("a", "b").agg(F.max("shared").alias("shared"))
+    long_baskets = _long_baskets(members, chunk_items)
+    members = _with_chunks(members, long_baskets)
+    items = materialize(_number_items(members, min_shared))
+    numbered = members.join(items, "item").select("basket", "a", "chunks")
+
+    pairs = _count_meetings(numbered.where("chunks = 1"), any_long=False)
+    if long_baskets is None:
+        pairs = _both_ways(pairs.where(F.col("shared") >= min_shared))
+    else:
+        pairs = _add_long_baskets(pairs, numbered.where("chunks > 1"), items, n, min_shared, chunk_items)
 
     best = top_per_group(pairs, ["a"], [F.desc("shared"), "b"], n, "rank")
     others = items.selectExpr("a AS b", "item AS other", "support AS other_support")
@@ -61,48 +53,77 @@ def top_companions(members: DataFrame, n: int, min_shared: int, chunk_items: int
     )
 
 
-def _number_items(members: DataFrame, giants: list, min_shared: int) -> DataFrame:
-    """Give each frequent item a number ``a`` that sorts as the item does and ends in the bits of its giants."""
-    bit = sum((F.when(F.col("basket") == giant, 1 << at).otherwise(0) for at, giant in enumerate(giants)), F.lit(0))
+def _long_baskets(members: DataFrame, chunk_items: int) -> DataFrame | None:
+    """The baskets that make several ``chunks``, if there are any."""
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / chunk_items).alias("chunks"))
+    long_baskets, measured = materialize_measured(sizes.where("chunks > 1"), n=F.count("*"))
+    return long_baskets if measured["n"] else None
+
+
+def _with_chunks(members: DataFrame, long_baskets: DataFrame | None) -> DataFrame:
+    if long_baskets is None:
+        return members.withColumn("chunks", F.lit(1))
+    return join_skewed(members, long_baskets, ["basket"], "left").fillna({"chunks": 1})
+
+
+def _number_items(members: DataFrame, min_shared: int) -> DataFrame:
+    """Give each frequent item a number ``a`` that sorts as the item does, and 128 bits that name its long baskets."""
+    halves = (F.expr(f"bit_xor(xxhash64({half}, basket)) FILTER (WHERE chunks > 1)") for half in range(2))
     return (
         members.groupBy("item")
-        .agg(F.count("*").alias("support"), F.bit_or(bit).alias("bits"))
+        .agg(F.count("*").alias("support"), F.expr("count_if(chunks > 1) AS n_long"), F.array(*halves).alias("long"))
         .where(F.col("support") >= min_shared)
         .orderBy("item")
-        .selectExpr("item", "support", f"shiftleft(monotonically_increasing_id(), {MAX_GIANTS}) + bits AS a")
+        .withColumn("a", F.monotonically_increasing_id())
     )
 
 
-def _meetings(members: DataFrame, long_baskets: DataFrame | None) -> DataFrame:
-    """A row ``a`` < ``b`` for each time that two items meet. Two chunks of a long basket are one unit of work."""
-    if long_baskets is None:
-        chunked = members.withColumn("chunk", F.lit(0))
-    else:
-        chunked = join_skewed(members, long_baskets, ["basket"], "left")
-        chunked = chunked.withColumn("chunk", F.expr("pmod(xxhash64(a), coalesce(chunks, 1))"))
+def _count_meetings(members: DataFrame, any_long: bool) -> DataFrame:
+    """How many baskets each ``a`` < ``b`` have ``shared``. Two chunks of a long basket are one unit of work."""
+    chunked = members.withColumn("chunk", F.expr("pmod(xxhash64(a), chunks)"))
     chunks = chunked.groupBy("basket", "chunk").agg(F.sort_array(F.collect_list("a")).alias("items"))
     within = chunks.selectExpr("items", "posexplode(items) AS (place, b)")
-    within = within.selectExpr("explode(slice(items, 1, place)) AS a", "b")
-    if long_baskets is None:
-        return within
-    across = (
-        join_many_to_many(chunks, chunks.toDF("basket", "other_chunk", "others"), ["basket"], tile_rows=1)
-        .where("chunk < other_chunk")
-        .selectExpr("explode(items) AS one", "others")
-        .selectExpr("one", "explode(others) AS other")
-    )
-    return within.unionByName(across.selectExpr("least(one, other) AS a", "greatest(one, other) AS b"))
+    meetings = within.selectExpr("explode(slice(items, 1, place)) AS a", "b")
+    if any_long:
+        across = (
+            join_many_to_many(chunks, chunks.toDF("basket", "other_chunk", "others"), ["basket"], tile_rows=1)
+            .where("chunk < other_chunk")
+            .selectExpr("explode(items) AS one", "others")
+            .selectExpr("one", "explode(others) AS other")
+        )
+        meetings = meetings.union(across.selectExpr("least(one, other)", "greatest(one, other)"))
+    return meetings.groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
-def _best_by_giants_alone(items: DataFrame, n: int, min_shared: int) -> DataFrame:
-    """Each item's best companions if only giants counted. One more than n is kept, as an item may meet itself."""
-    classed = items.selectExpr("a", f"a & {_GIANT_BITS} AS bits")
-    offers = (
-        top_per_group(classed, ["bits"], ["a"], n + 1, "place")
-        .selectExpr("a AS b", f"explode(sequence(1L, {_GIANT_BITS}L)) AS bits")
-        .withColumn("shared", F.expr("bit_count(b & bits)"))
-        .where(F.col("shared") >= min_shared)
-    )
-    # At most n + 1 rows for each value of the bits, whatever the data.
-    best = F.broadcast(top_per_group(offers, ["bits"], [F.desc("shared"), "b"], n + 1, "place"))
-    return classed.join(best, "bits").where("a != b").select("a", "b", "shared")
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)", "shared")
+
+
+def _add_long_baskets(
+    pairs: DataFrame, long_members: DataFrame, items: DataFrame, n: int, min_shared: int, chunk_items: int
+) -> DataFrame:
+    """The pairs of the short baskets with their long ones added, and each item's best by long baskets alone.
+
+    A class goes by the number of its first item. One more than n is kept throughout, as an item may meet itself.
+    """
+    in_long = items.where("n_long > 0")
+    classes = materialize(in_long.groupBy("long", "n_long").agg(F.min("a").alias("class_a")))
+    classed = materialize(join_skewed(in_long, classes, ["long", "n_long"]).select("a", "class_a"))
+    firsts = materialize(long_members.join(classes.selectExpr("class_a AS a"), "a").select("basket", "a"))
+    crowded = _long_baskets(firsts, chunk_items)
+    between = _both_ways(_count_meetings(_with_chunks(firsts, crowded), any_long=crowded is not None))
+    overlaps = between.union(classes.select("class_a", "class_a", "n_long")).toDF("class_a", "class_b", "overlap")
+    overlaps = materialize(overlaps)
+
+    met = join_skewed(join_skewed(pairs, classed, ["a"], "left"), classed.toDF("b", "class_b"), ["b"], "left")
+    met = join_skewed(met, overlaps, ["class_a", "class_b"], "left")
+    met = met.selectExpr("a", "b", "shared + coalesce(overlap, 0) AS shared").where(F.col("shared") >= min_shared)
+
+    def leading(rows: DataFrame, key: str, *order: Column | str) -> DataFrame:
+        return top_per_group(rows, [key], order, n + 1, "place").drop("place")
+
+    nearest = leading(overlaps.where(F.col("overlap") >= min_shared), "class_a", F.desc("overlap"), "class_b")
+    offers = join_skewed(nearest, leading(classed.toDF("b", "class_b"), "class_b", "b"), ["class_b"])
+    offered = join_skewed(classed, leading(offers, "class_a", F.desc("overlap"), "b"), ["class_a"]).where("a != b")
+    found = _both_ways(met).union(offered.select("a", "b", "overlap"))
+    return found.groupBy("a", "b").agg(F.max("shared").alias("shared"))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.sizes import is_small
+from playledger.session import materialize_measured
 
 # A key with at least this share of the rows is salted, so there are at most 200 such keys.
 HOT_KEY_SHARE = 0.005
@@ -50,20 +51,42 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id:
     return join_skewed(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
-    """An inner join that spreads the output of a key with many rows on both sides.
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 128) -> DataFrame:
+    """An inner join that spreads the output of a key with many rows, be they different or copies.
 
-    Spark detects skew by a partition's input, which can be small while its output is huge. A key's
-    left rows are salted into tiles of about ``tile_rows`` and its right rows are sent to each tile.
+    Spark detects skew by a partition's input, which can be small while its output is huge. Each side of
+    a key is dealt into stripes of about ``tile_rows``, and every two stripes meet in a tile of their own.
     Most keys have a single tile, and nothing of theirs is copied.
     """
-    tiles = left.groupBy(*keys).agg(F.ceil(F.count("*") / tile_rows).alias("_tiles")).where("_tiles > 1")
-    n_tiles = F.coalesce("_tiles", F.lit(1))
-    salted = join_skewed(left, tiles, keys, "left").withColumn("_tile", F.pmod(F.xxhash64(*left.columns), n_tiles))
-    copied = join_skewed(right, tiles, keys, "left").withColumn("_tile", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
-    # A fixed number of partitions keeps Spark from merging the tiles again because their input is small.
-    tiled = salted.drop("_tiles").repartition(_shuffle_partitions(left), *keys, "_tile")
-    return tiled.join(copied.drop("_tiles").hint("merge"), [*keys, "_tile"]).drop("_tile")
+    sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
+    stripes = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(_is_left) / {tile_rows}) AS _left_stripes"),
+        F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows}) AS _right_stripes"),
+    )
+    stripes, measured = materialize_measured(stripes.where("_left_stripes * _right_stripes > 1"), n=F.count("*"))
+    if not measured["n"]:
+        return left.join(right, list(keys))
+    # Unless both sides have the very same type, Spark casts them and deals the tiles out anew.
+    tile_type = f"struct<key: {left.select(*keys).schema.simpleString()}, left: long, right: long>"
+    tile = F.struct(F.struct(*keys), "_left_stripe", "_right_stripe").cast(tile_type).alias("_tile")
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        counted = rows.dropna(subset=list(keys)).groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+        striped = join_skewed(counted, stripes, keys, "left").fillna(1, ["_left_stripes", "_right_stripes"])
+        # The copies of a row go round the stripes, starting at the one that its hash picks.
+        shares = striped.selectExpr("*", f"explode(sequence(0, least(_copies, {own}s) - 1)) AS _turn").select(
+            *rows.columns,
+            F.pmod(F.hash(*rows.columns) + F.col("_turn"), F.col(f"{own}s")).alias(own),
+            F.expr(f"explode(sequence(0, {other}s - 1)) AS {other}"),
+            F.expr(f"(_copies - 1 - _turn) div {own}s + 1 AS _copies"),
+        )
+        # A fixed number of partitions keeps Spark from merging the tiles again because their input is small.
+        n_partitions = SALTS_PER_PARTITION * _shuffle_partitions(rows)
+        spread = shares.select(*rows.columns, "_copies", tile).repartition(n_partitions, "_tile")
+        return spread.withColumn("_copy", F.expr("explode(sequence(1, _copies))")).drop("_copy", "_copies")
+
+    left, right = dealt(left, "_left_stripe", "_right_stripe"), dealt(right, "_right_stripe", "_left_stripe")
+    return left.join(right.drop(*keys).hint("merge"), "_tile").drop("_tile")
 
 
 def _shuffle_partitions(rows: DataFrame) -> int:

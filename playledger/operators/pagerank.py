@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from playledger.operators.joins import join_skewed
 from playledger.operators.sizes import broadcast_if_small
-from playledger.session import materialize, materialize_measured
+from playledger.session import LatestStep, materialize, materialize_measured
 
 # Steps in one Spark job share a single shuffle of the edges.
 STEPS_PER_JOB = 5
@@ -49,10 +49,11 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     # In the limit, as much mass jumps as is fed in. Starting in that balance, and restoring it after
     # each job, removes the error that would take longest to fade.
     masses = nodes.withColumn("mass", 1 + graph["staying"] / graph["jumping_weight"] * F.col("weight_in"))
+    jobs = LatestStep()
     while True:
         for _ in range(STEPS_PER_JOB):
             masses = _step(links, masses, n_nodes)
-        masses, totals = materialize_measured(
+        masses, totals = jobs.store(
             masses,
             change=F.expr("max(abs(mass - previous) / mass)"),
             mass=F.sum("mass"),

@@ -45,8 +45,11 @@ def number_by_count(rows: DataFrame, keys: Sequence[str], count: str, item: str,
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Every row that has its group's latest time; a null time is later than any other.
 
-    A ranking window would gather all of a group's ties in one task, so the latest times are
-    aggregated and joined back instead.
+    A ranking window over the group would gather all its ties in one task, so the latest times are
+    aggregated and joined back instead. Only the latest rows of each task take part in that join,
+    which Spark picks before it shuffles them.
     """
     latest = rows.groupBy(*keys).agg(F.when(F.every(F.isnotnull(time)), F.max(time)).alias(time))
-    return join_skewed(rows, latest, [*keys, time], "left_semi")
+    in_task = F.rank().over(Window.partitionBy(*keys, "_task").orderBy(F.desc_nulls_first(time)))
+    ranked = rows.withColumn("_task", F.spark_partition_id()).withColumn("_place", in_task)
+    return join_skewed(ranked.where("_place = 1").drop("_task", "_place"), latest, [*keys, time], "left_semi")

@@ -19,6 +19,8 @@ from playledger.operators.sizes import is_small
 from playledger.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 COPIES = "copies"
+# How many plays are tried first when any few matches will do.
+TRIAL_PLAYS = 1000
 
 
 def play_events(events: DataFrame) -> DataFrame:
@@ -105,6 +107,24 @@ def songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     return plays.withColumn("songplay_id", F.monotonically_increasing_id()).select(*SONGPLAYS.columns)
 
 
+def some_songplays(events: DataFrame, catalogue: DataFrame, n: int) -> DataFrame:
+    """Any n rows of the fact table without ids, or all if it has fewer. No play is shuffled.
+
+    A few plays are held against the catalogue to find n listings that were played. Only if that fails
+    are all distinct tracks tried. Those listings then meet the events in a scan that ends at n rows.
+    """
+    spark = events.sparkSession
+    plays = keep_fitting(play_events(events), SONGPLAYS).dropna(subset=TRACK)
+    listings = keep_fitting(catalogue.select(*listed_track(), "song_id", "artist_id"), SONGPLAYS)
+    if not is_small(catalogue):
+        tried = spark.createDataFrame(plays.select(TRACK).limit(TRIAL_PLAYS).toArrow())
+        played = listings.join(F.broadcast(tried), TRACK, "left_semi").limit(n).toArrow()
+        if len(played) < n:
+            played = join_skewed(listings, plays.select(TRACK).distinct(), TRACK, "left_semi").limit(n).toArrow()
+        listings = spark.createDataFrame(played)
+    return plays.join(F.broadcast(listings), TRACK).drop(*TRACK, "event_id").limit(n)
+
+
 def users(events: DataFrame) -> DataFrame:
     """The user dimension."""
     return keep_fitting(user_candidates(events), USERS).select(*USERS.columns)

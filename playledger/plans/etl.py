@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playledger.operators import star
 from playledger.plans import progress
 from playledger.schemas import CORE_TABLES, EVENT_STAGING, SONG_STAGING, STAGING_TABLES, STAR_TABLES, TableSpec
-from playledger.session import started_together
+from playledger.session import run_together, started_together
 from playledger.sources import records
 from playledger.sources.files import Source
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
@@ -24,6 +24,10 @@ TRIAL_EVENT_PREFIX = "2018/11/2018-11-01-events.json"
 TRIAL_SONG_PREFIX = "A"
 
 
+class UnfinishedLoadError(RuntimeError):
+    """A new load would stage again, or leave half done, what an earlier one began."""
+
+
 @dataclass(frozen=True)
 class Load:
     """A full load as it is stored in the warehouse, which is all that a later run needs to finish it."""
@@ -52,8 +56,9 @@ def run_etl(
     """Stage the song files and event logs under two prefixes, then insert all of staging into the star.
 
     Each table is committed on its own. Rejected records and rows that do not fit a star table are
-    kept with their table, apart from its rows. If the same load was left unfinished, it is resumed
-    rather than begun again, so a scheduler may simply retry.
+    kept with their table, apart from its rows. A load that was left unfinished is carried on rather
+    than begun again, so a scheduler may simply retry, also with other settings for the tables still to
+    do. Changing what a committed table was made from is refused, unless all is rebuilt.
 
     Args:
         layout: The layout of the event logs. Its ``whole_decimals`` applies to the songs too.
@@ -70,9 +75,11 @@ def run_etl(
         events, songs = events.below(TRIAL_EVENT_PREFIX), songs.below(TRIAL_SONG_PREFIX)
     wanted = Load(0, 0, events, songs, list(layout.paths.values()), layout.whole_decimals, strict, rebuild)
     load = unfinished_load(warehouse)
-    if load is None or replace(load, load_id=0, run=0) != wanted:
-        load = replace(wanted, load_id=warehouse.new_load_id("etl"))
-    return _run(warehouse, load, tables)
+    if load and _carries_on(warehouse, load, wanted):
+        return _run(warehouse, replace(wanted, load_id=load.load_id, run=load.run), tables)
+    if load and not rebuild:
+        raise UnfinishedLoadError(f"Load {load.load_id} is half done with other sources; finish, rebuild or reset it.")
+    return _run(warehouse, replace(wanted, load_id=warehouse.new_load_id("etl")), tables)
 
 
 def resume_etl(warehouse: Warehouse) -> Load | None:
@@ -80,6 +87,7 @@ def resume_etl(warehouse: Warehouse) -> Load | None:
 
     Committed tables are left as they are. Output that was written but not committed is never read.
     """
+    warehouse.refresh_catalog()
     load = unfinished_load(warehouse)
     return _run(warehouse, load, CORE_TABLES) if load else None
 
@@ -106,22 +114,56 @@ def populate_star(
     _fill(warehouse, STAR_TABLES, rows_for, strict=strict, rebuild=rebuild)
 
 
+def import_history(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> None:
+    """Fill an empty warehouse with rows that were staged elsewhere, keeping their ids, and build their star."""
+    import_staging(warehouse, events, catalogue)
+    _fill_star(warehouse, STAR_TABLES, strict=False, rebuild=False, marks={})
+
+
+def import_staging(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> None:
+    """Append rows that were staged elsewhere to the staging tables, keeping their ids."""
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.table(EVENT_STAGING).append(events, keep_ids=True),
+        lambda: warehouse.table(SONG_STAGING).append(catalogue, keep_ids=True),
+    )
+
+
+def _fill_star(
+    warehouse: Warehouse, specs: Sequence[TableSpec], *, strict: bool, rebuild: bool, marks: dict[str, int]
+) -> None:
+    """Insert all of staging. Noting how far it was read lets incremental jobs carry on from here."""
+    events, songs = warehouse.table(EVENT_STAGING), warehouse.table(SONG_STAGING)
+    marks = marks | progress.all_read(events) | progress.all_read(songs)
+    rows_for = partial(star.candidates, events=events.read(), catalogue=songs.read())
+    _fill(warehouse, specs, rows_for, strict=strict, rebuild=rebuild, marks=marks)
+
+
 def _run(warehouse: Warehouse, load: Load, tables: Sequence[TableSpec]) -> Load:
     load = replace(load, run=load.run + 1)
     warehouse.journal("etl").add(asdict(load))
-    marks = {"load": load.load_id, "run": load.run}
-    fill = partial(_fill, warehouse, strict=load.strict, rebuild=load.rebuild)
+    options = {"strict": load.strict, "rebuild": load.rebuild, "marks": {"load": load.load_id, "run": load.run}}
     pending = _pending(warehouse, load, tables)
 
-    fill([spec for spec in pending if spec in STAGING_TABLES], partial(_parse_source, warehouse, load), marks=marks)
+    staging_tables = [spec for spec in pending if spec in STAGING_TABLES]
+    _fill(warehouse, staging_tables, partial(_parse_source, warehouse, load), **options)
     if star_tables := [spec for spec in pending if spec in STAR_TABLES]:
-        events, songs = warehouse.table(EVENT_STAGING), warehouse.table(SONG_STAGING)
-        # Noting how far staging was read lets incremental jobs carry on from this load.
-        marks |= progress.all_read(events) | progress.all_read(songs)
-        fill(star_tables, partial(star.candidates, events=events.read(), catalogue=songs.read()), marks=marks)
+        _fill_star(warehouse, star_tables, **options)
     return load
 
 
+def _carries_on(warehouse: Warehouse, begun: Load, wanted: Load) -> bool:
+    """Whether the wanted load would have given the staging tables that the begun one has committed."""
+    made_from = {SONG_STAGING.name: ["songs"], EVENT_STAGING.name: ["events", "event_paths"]}
+    pending = _pending(warehouse, begun, STAGING_TABLES)
+    return all(
+        getattr(begun, setting) == getattr(wanted, setting)
+        for spec in STAGING_TABLES
+        if spec not in pending
+        for setting in (*made_from[spec.name], "whole_decimals", "rebuild")
+    )
+
+
 def _pending(warehouse: Warehouse, load: Load, specs: Sequence[TableSpec]) -> list[TableSpec]:
     return [spec for spec in specs if warehouse.table(spec).marks().get("load") != load.load_id]
 

@@ -6,8 +6,9 @@ staged since it last ran.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +21,8 @@ from playledger.operators.days import days_in, on_days
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import first_per_group
 from playledger.plans import progress
-from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS, SONGS, USERS, TableSpec
-from playledger.session import materialize
+from playledger.schemas import ARTISTS, EVENT_STAGING, SAME_PLAY, SONG_STAGING, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playledger.session import materialize, run_together
 from playledger.sources.table import Batch, Table
 from playledger.sources.warehouse import Warehouse
 
@@ -42,8 +43,8 @@ DAILY_TOTALS = TableSpec(
     key=("event_date",),
     merged=True,
 )
+CAUGHT_UP_TABLES = (SONGPLAYS, CURRENT_USERS, CURRENT_SONGS, ARTISTS, TIME, DAILY_TOTALS)
 
-SAME_PLAY = ["start_time", "user_id", "session_id", "song_id"]
 SAME_EVENT = ["ts", "userid", "sessionid", "iteminsession", "page"]
 
 
@@ -54,7 +55,7 @@ def append_new_plays(warehouse: Warehouse, events: DataFrame, catalogue: DataFra
     """
     facts = warehouse.table(SONGPLAYS).create()
     stored = facts.read(days=days_in(events.where(is_play()), "ts"))
-    return facts.append(_not_stored(star.songplay_candidates(events, catalogue), stored, SAME_PLAY), marks=marks)
+    return facts.append(_not_stored(facts, star.songplay_candidates(events, catalogue), stored, SAME_PLAY), marks=marks)
 
 
 def backfill_plays(
@@ -70,7 +71,7 @@ def backfill_plays(
     recovered = star.songplay_candidates(events, new_tracks.toDF("title", "artist_name", "song_id", "artist_id", "id"))
     facts = warehouse.table(SONGPLAYS).create()
     stored = facts.read(extras=True).join(new_tracks, "song_id", "left_semi")
-    return facts.append(_not_stored(recovered, stored, ["event_id", "song_id", "artist_id"]), marks=marks)
+    return facts.append(_not_stored(facts, recovered, stored, ["event_id", "song_id", "artist_id"]), marks=marks)
 
 
 def merge_users(warehouse: Warehouse, events: DataFrame, marks: Marks = None) -> Batch:
@@ -97,7 +98,21 @@ def merge_songs(warehouse: Warehouse, catalogue: DataFrame, newest_by: Sequence[
     action = F.when(F.isnull("stored"), "inserted").when(values != F.col("stored"), "updated")
     changes = newest.join(stored, "song_id", "left").withColumn("action", action).dropna(subset="action")
     misfits = offered.where(~fits(offered, CURRENT_SONGS))
-    return table.append(changes.unionByName(misfits, allowMissingColumns=True), marks=marks)
+    return table.append(table.unless_set_aside(changes.unionByName(misfits, allowMissingColumns=True)), marks=marks)
+
+
+def add_new_artists(warehouse: Warehouse, catalogue: DataFrame, marks: Marks = None) -> Batch:
+    """Add the artists of some catalogue records that the dimension lacks. Stored artists stay as they are."""
+    table = warehouse.table(ARTISTS).create()
+    offered = star.artist_candidates(catalogue)
+    return table.append(_not_stored(table, offered, table.read(), ARTISTS.key), marks=marks)
+
+
+def add_new_times(warehouse: Warehouse, events: DataFrame, marks: Marks = None) -> Batch:
+    """Add the times of some events that the dimension lacks, reading only the days that they touch."""
+    table = warehouse.table(TIME).create()
+    stored = table.read(where=on_days("start_time", days_in(events, "ts")))
+    return table.append(_not_stored(table, star.time_candidates(events), stored, TIME.key), marks=marks)
 
 
 def merge_report(table: Table, merge: Batch) -> DataFrame:
@@ -133,29 +148,36 @@ def refresh_daily_totals(
 
 
 def catch_up(warehouse: Warehouse) -> None:
-    """Feed each incremental table the staging rows that it has not read yet."""
+    """Feed each of the ``CAUGHT_UP_TABLES`` the staging rows that it has not read yet, as one batch.
+
+    A table commits its progress with its rows, so a stopped run can simply be started again.
+    """
     events, songs = warehouse.table(EVENT_STAGING).create(), warehouse.table(SONG_STAGING).create()
-    facts = warehouse.table(SONGPLAYS)
-    if unread := progress.unread(songs, facts):
-        new_songs, marks = unread
-        old_events, old_songs = progress.already_read(events, facts), progress.already_read(songs, facts)
-        backfill_plays(warehouse, old_events, old_songs, new_songs, marks)
-    if unread := progress.unread(events, facts):
-        new_events, marks = unread
-        append_new_plays(warehouse, new_events, progress.already_read(songs, facts), marks)
-    if unread := progress.unread(events, warehouse.table(CURRENT_USERS)):
-        new_events, marks = unread
-        merge_users(warehouse, new_events, marks)
-    if unread := progress.unread(songs, warehouse.table(CURRENT_SONGS)):
-        new_songs, marks = unread
-        merge_songs(warehouse, new_songs, ["load_id", "file_path", "id"], marks)
-    if unread := progress.unread(events, warehouse.table(DAILY_TOTALS)):
-        new_events, marks = unread
-        refresh_daily_totals(warehouse, new_events, marks=marks)
-
-
-def _not_stored(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Leave out the fact candidates that are stored already. Misfits stay, to be set aside by the write."""
-    checked = conform(candidates, SONGPLAYS).withColumn("fits", F.isnull(REJECTION))
+
+    def feed(staging: Table, spec: TableSpec, job: Callable[..., Batch]) -> None:
+        if unread := progress.unread(staging, warehouse.table(spec).create()):
+            new_rows, marks = unread
+            job(warehouse, new_rows, marks=marks)
+
+    def extend_facts() -> None:
+        facts = warehouse.table(SONGPLAYS)
+        known = progress.already_read(events, facts), progress.already_read(songs, facts)
+        feed(songs, SONGPLAYS, lambda _, new_songs, marks: backfill_plays(warehouse, *known, new_songs, marks))
+        feed(events, SONGPLAYS, partial(append_new_plays, catalogue=progress.already_read(songs, facts)))
+
+    run_together(
+        warehouse.spark,
+        extend_facts,
+        partial(feed, events, CURRENT_USERS, merge_users),
+        partial(feed, songs, CURRENT_SONGS, partial(merge_songs, newest_by=["load_id", "file_path", "id"])),
+        partial(feed, songs, ARTISTS, add_new_artists),
+        partial(feed, events, TIME, add_new_times),
+        partial(feed, events, DAILY_TOTALS, refresh_daily_totals),
+    )
+
+
+def _not_stored(table: Table, candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Leave out the candidates that are stored or set aside already. The write sets new misfits aside."""
+    checked = conform(candidates, table.spec).withColumn("fits", F.isnull(REJECTION))
     held = stored.select(*keys, F.lit(True).alias("fits")).distinct()
-    return join_skewed(checked, held, held.columns, "left_anti")
+    return table.unless_set_aside(join_skewed(checked, held, held.columns, "left_anti"))

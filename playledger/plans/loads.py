@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from playledger.functions.text import is_blank
 from playledger.operators.constraints import REJECTION
 from playledger.operators.joins import join_skewed
-from playledger.schemas import ERROR_TABLES, EVENT_STAGING, LOAD_ERROR_DETAILS, LOAD_ERRORS, STAGING_TABLES
+from playledger.schemas import (
+    ERROR_TABLES,
+    EVENT_STAGING,
+    LOAD_ERROR_DETAILS,
+    LOAD_ERRORS,
+    SONG_STAGING,
+    STAGING_TABLES,
+    TableSpec,
+)
 from playledger.session import materialize, run_together
 from playledger.sources import records
 from playledger.sources.files import Source
@@ -30,8 +38,13 @@ def load(
     """
     spark, source = warehouse.spark, Source.of(source)
     raw = records.file_records(source.files(spark)) if whole_files else records.line_records(source.lines(spark))
-    parsed = records.parse(raw, layout).withColumn("load_id", F.lit(warehouse.new_load_id(layout.table.name)))
-    return warehouse.table(layout.table).append(parsed, strict=strict)
+    return stage(warehouse, layout.table, records.parse(raw, layout), strict=strict)
+
+
+def stage(warehouse: Warehouse, spec: TableSpec, parsed: DataFrame, *, strict: bool = False) -> Batch:
+    """Append parsed records to a staging table as a load of their own."""
+    numbered = parsed.withColumn("load_id", F.lit(warehouse.new_load_id(spec.name)))
+    return warehouse.table(spec).append(numbered, strict=strict)
 
 
 def load_events(
@@ -49,31 +62,26 @@ def load_songs(warehouse: Warehouse, source: Source | str, *, strict: bool = Fal
 def load_events_by_file(warehouse: Warehouse, source: Source | str, layout: Layout = EVENT_LAYOUT) -> DataFrame:
     """Stage each log file whole, or not at all if it has a bad line, and report on every file.
 
-    All files are validated in one pass that keeps only the bad lines. The clean files and those
-    errors are then published by one commit.
+    Each line is parsed once, into scratch space. The clean files and the bad lines are then published
+    by one commit.
     """
-    lines = Source.of(source).lines(warehouse.spark)
-    errors = materialize(records.rejected(records.parse_events(lines, layout)))
-    clean_lines = join_skewed(lines, errors.select("file_path").distinct(), ["file_path"], "left_anti")
-    rows = records.parse_events(clean_lines, layout).unionByName(errors)
-    staging = warehouse.table(EVENT_STAGING)
-    batch = staging.append(rows.withColumn("load_id", F.lit(warehouse.new_load_id("events by file"))))
-
-    tally = (
-        lines.select("file_path", (~is_blank(F.col("line_text"))).alias("is_record"))
-        .unionByName(errors.selectExpr("file_path", "line_number AS bad_line"), allowMissingColumns=True)
-        .unionByName(
-            staging.read_batches([batch], extras=True).selectExpr("file_path", "true AS is_staged"),
-            allowMissingColumns=True,
+    lines = Source.of(source).lines(warehouse.spark).withColumnRenamed("line_text", "text")
+    # Blank lines are kept so far, so that a file of nothing else is reported too.
+    skipped = F.isnotnull(REJECTION) & is_blank(F.col(f"{REJECTION}.record"))
+    parsed = materialize(records.parse(lines, layout).withColumn("is_record", ~skipped))
+    bad_line = F.when(F.col("is_record") & F.isnotnull(REJECTION), F.col("line_number"))
+    files = materialize(
+        parsed.groupBy("file_path").agg(
+            F.count_if("is_record").alias("n_records"),
+            F.count(bad_line).alias("n_rejected"),
+            F.min(bad_line).alias("first_bad_line"),
+            (F.count(bad_line) == 0).alias("loaded"),
         )
     )
-    return tally.groupBy("file_path").agg(
-        F.count_if("is_record").alias("n_records"),
-        F.count("bad_line").alias("n_rejected"),
-        F.min("bad_line").alias("first_bad_line"),
-        (F.count("bad_line") == 0).alias("loaded"),
-        F.count_if("is_staged").alias("n_staged"),
-    )
+    withheld = files.where("NOT loaded").selectExpr("file_path", "true AS is_good")
+    judged = parsed.where("is_record").withColumn("is_good", F.isnull(REJECTION))
+    stage(warehouse, layout.table, join_skewed(judged, withheld, withheld.columns, "left_anti"))
+    return files.withColumn("n_staged", F.expr("IF(loaded, n_records, 0)"))
 
 
 def check_delivery(warehouse: Warehouse, events: Source | str, songs: Source | str) -> DataFrame:
@@ -99,8 +107,23 @@ def recorded_errors(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
     return errors, details
 
 
+def record_outcomes(warehouse: Warehouse) -> DataFrame:
+    """Every loaded record by file and line: what identifies it if it was ``staged``, else its whole text."""
+    shown = {
+        "events": (EVENT_STAGING, ["ts", "userid", "sessionid", "iteminsession"]),
+        "songs": (SONG_STAGING, ["song_id", "title"]),
+    }
+    staged, rejected = [], []
+    for source, (spec, columns) in shown.items():
+        table, place = warehouse.table(spec), [f"'{source}' AS source", *records.PLACE]
+        staged.append(table.read(extras=True).selectExpr(*place, "true AS staged", *columns))
+        rejected.append(table.rejected().selectExpr(*place, "false AS staged", "record AS rejected_text"))
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), staged + rejected)
+
+
 def _problems(parsed: DataFrame, source: str) -> DataFrame:
-    return records.rejected(parsed).select(F.lit(source).alias("source"), "file_path", "line_number", f"{REJECTION}.*")
+    problems = records.rejected(parsed).select(F.lit(source).alias("source"), *records.PLACE, f"{REJECTION}.*")
+    return problems.drop("record")
 
 
 def _as_errors(problems: DataFrame) -> tuple[DataFrame, DataFrame]:

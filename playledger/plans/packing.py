@@ -7,13 +7,10 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.schemas import TableSpec
 from playledger.session import materialize_measured
-from playledger.sources.files import FILE_COLUMNS, Source
+from playledger.sources.files import PACKED_SONG_FILES, Source
 from playledger.sources.warehouse import Warehouse
 
-PACKED_SONG_FILES = TableSpec("packed_song_files", FILE_COLUMNS, key=("file_path",))
-
 TEXT_BYTES_PER_FILE = 256 * 1024 * 1024
 MIN_WRITERS = 4
 
@@ -23,12 +20,14 @@ def pack_song_files(warehouse: Warehouse, source: Source | str, bytes_per_file:
 
     The small files are opened only once. The packed files hold even ranges of paths, so a large
     folder is spread over several, and a load by prefix skips the others by their statistics.
+    The source's address is the same after every run, and always serves the latest.
     """
     size = F.sum(F.octet_length("file_path") + F.octet_length("file_text"))
     files, measured = materialize_measured(Source.of(source).files(warehouse.spark), n_bytes=size)
     n_files = max(MIN_WRITERS, ceil((measured["n_bytes"] or 0) / bytes_per_file))
     table = warehouse.table(PACKED_SONG_FILES)
-    return Source(table.data_folder(table.replace(files.repartitionByRange(n_files, "file_path"))), packed=True)
+    table.replace(files.repartitionByRange(n_files, "file_path"))
+    return Source(table.folder, packed=True)
 
 
 def describe_packed_files(warehouse: Warehouse) -> DataFrame:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from playledger.sources.table import Table
 
+# Imported rows may have any id.
+_NOTHING_READ = -(2**63)
+
 
 def all_read(staging: Table) -> dict[str, int]:
     """The marks of a table that has read everything staged so far."""
@@ -19,13 +22,13 @@ def all_read(staging: Table) -> dict[str, int]:
 
 def already_read(staging: Table, reader: Table) -> DataFrame:
     """The staged rows that the reader has taken in."""
-    return staging.read().where(F.col("id") < reader.marks().get(_mark(staging), 0))
+    return staging.read().where(F.col("id") < reader.marks().get(_mark(staging), _NOTHING_READ))
 
 
 def unread(staging: Table, reader: Table) -> tuple[DataFrame, dict[str, int]] | None:
     """The staged rows that the reader has yet to take in, with the marks to commit when it has; None if up to date."""
     mark = _mark(staging)
-    first_id = reader.marks().get(mark, 0)
+    first_id = reader.marks().get(mark, _NOTHING_READ)
     batches = [batch for batch in staging.batches() if batch.next_id > first_id]
     if not batches:
         return None

@@ -6,13 +6,18 @@ inputs untouched. To keep the tables, call the job itself with a ``Warehouse`` o
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import star
-from playledger.plans import etl, history, incremental, loads, packing
+from playledger.operators.joins import join_skewed
+from playledger.plans import erasure, etl, export, history, incremental, loads, packing
+from playledger.quality import versions
 from playledger.schemas import (
     ARTISTS,
     CORE_TABLES,
@@ -23,15 +28,18 @@ from playledger.schemas import (
     STAR_TABLES,
     TIME,
     USERS,
+    TableSpec,
 )
-from playledger.session import run_together
+from playledger.session import materialize, run_together, scratch_folder
+from playledger.sources import records
 from playledger.sources.files import Source
 from playledger.sources.inputs import Inputs
-from playledger.sources.layouts import Layout
-from playledger.sources.warehouse import Warehouse
+from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
+from playledger.sources.warehouse import Warehouse, summarize
 
 LOG_FOLDER = "log-data"
 SONG_FOLDER = "song-data"
+RETENTION_CUTOFF = datetime(2018, 10, 1)
 
 
 def full_etl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def etl_append_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _open(spark, data_dir)
     run_together(
         spark,
-        lambda: _import_staging(inputs, warehouse),
+        lambda: etl.import_staging(warehouse, inputs.events, inputs.catalogue),
         lambda: etl.populate_star(warehouse, inputs.events, inputs.catalogue),
     )
     before = {spec.name: sum(batch.n_rows for batch in warehouse.table(spec).batches()) for spec in CORE_TABLES}
@@ -81,7 +89,7 @@ def etl_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staged history, and list the columns of its emptied tables."""
     inputs, warehouse = _open(spark, data_dir)
-    _import_staging(inputs, warehouse)
+    etl.import_staging(warehouse, inputs.events, inputs.catalogue)
     warehouse.reset()
     return warehouse.describe()
 
@@ -225,15 +233,107 @@ def compact_song_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.describe_packed_files(warehouse)
 
 
+def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the new files in several deliveries on top of the history, apply them in one run, and show what changed."""
+    inputs, warehouse = _open(spark, data_dir)
+    etl.import_history(warehouse, inputs.events, inputs.catalogue)
+    incremental.catch_up(warehouse)
+    before = [(spec, warehouse.table(spec).read()) for spec in incremental.CAUGHT_UP_TABLES]
+
+    _stage_in_two_deliveries(warehouse, records.file_records(inputs.new_songs.files(spark)), SONG_LAYOUT)
+    _stage_in_two_deliveries(warehouse, records.line_records(inputs.new_logs.lines(spark)), EVENT_LAYOUT)
+    incremental.catch_up(warehouse)
+    return reduce(DataFrame.union, (_changes(spec, rows, warehouse.table(spec).read()) for spec, rows in before))
+
+
+def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill, reset and reload a published warehouse, and show what another session finds by name each time."""
+    inputs, warehouse = _open(spark, data_dir)
+    warehouse.publish(database := f"playledger_{uuid.uuid4().hex}")
+    phases = {
+        "filled": lambda: etl.import_history(warehouse, inputs.events, inputs.catalogue),
+        "reset": warehouse.reset,
+        "reloaded": lambda: etl.run_etl(warehouse, inputs.new_logs, inputs.new_songs),
+    }
+    found = []
+    for phase, job in phases.items():
+        job()
+        found.append(_as_found_by_name(warehouse, database, phase))
+    return reduce(DataFrame.union, found)
+
+
+def erase_users(spark: SparkSession, data_dir: str, cutoff: datetime = RETENTION_CUTOFF) -> DataFrame:
+    """Erase everyone last seen before the cutoff from the stored history, and show what each user lost."""
+    inputs, warehouse = _open(spark, data_dir)
+    etl.import_history(warehouse, inputs.events, inputs.catalogue)
+    before = materialize(erasure.rows_by_user(warehouse))
+    lapsed = materialize(erasure.last_seen_before(warehouse.table(EVENT_STAGING).read(), cutoff))
+    erasure.erase_users(warehouse, lapsed)
+
+    after = erasure.rows_by_user(warehouse).toDF("user_id", "events_left", "plays_left", "users_left")
+    users = before.join(after, "user_id", "left").join(lapsed.withColumn("erased", F.lit(True)), "user_id", "left")
+    return users.fillna(0).selectExpr(
+        "user_id",
+        "erased IS NOT NULL AS erased",
+        "event_staging - events_left AS n_events_removed",
+        "songplays - plays_left AS n_songplays_removed",
+        "users - users_left AS n_user_rows_removed",
+        "events_left + plays_left + users_left AS n_left",
+    )
+
+
+def diff_star_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the history, and again with the new deliveries, and list the keys that differ."""
+    (inputs, old), new = _open(spark, data_dir), Warehouse.scratch(spark)
+
+    def rebuild() -> None:
+        etl.import_staging(new, inputs.events, inputs.catalogue)
+        etl.run_etl(new, inputs.new_logs, inputs.new_songs)
+
+    run_together(spark, lambda: etl.populate_star(old, inputs.events, inputs.catalogue), rebuild)
+    return versions.star_differences(old, new)
+
+
+def export_flat_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history's plays with all their details by month, and return them as read back."""
+    inputs, warehouse = _open(spark, data_dir)
+    etl.populate_star(warehouse, inputs.events, inputs.catalogue)
+    return export.export_flat_plays(warehouse, scratch_folder(spark, "export"))
+
+
 def _open(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
     return Inputs(spark, data_dir), Warehouse.scratch(spark)
 
 
-def _import_staging(inputs: Inputs, warehouse: Warehouse) -> None:
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.table(EVENT_STAGING).append(inputs.events, keep_ids=True),
-        lambda: warehouse.table(SONG_STAGING).append(inputs.catalogue, keep_ids=True),
+def _as_found_by_name(warehouse: Warehouse, database: str, phase: str) -> DataFrame:
+    """The seven tables as a new session finds them in the catalog, beside the rows in all their files."""
+    reader = warehouse.spark.newSession()
+
+    def look_up(spec: TableSpec) -> DataFrame:
+        found = summarize(reader.table(f"{database}.{spec.name}"), spec)
+        in_files = warehouse.table(spec).rows_in_files().count()
+        return found.selectExpr(f"'{phase}' AS phase", "*", f"{in_files}L AS n_rows_in_files")
+
+    tables = reduce(DataFrame.union, run_together(reader, *(partial(look_up, spec) for spec in CORE_TABLES)))
+    return warehouse.spark.createDataFrame(tables.toArrow())
+
+
+def _stage_in_two_deliveries(warehouse: Warehouse, raw_records: DataFrame, layout: Layout) -> None:
+    """Stage whole files in path order, with the cut at a file that its hash picks."""
+    least, picked = raw_records.selectExpr("min(file_path)", "min_by(file_path, xxhash64(file_path))").first()
+    comes_first = (F.col("file_path") == least) | (F.col("file_path") < picked)
+    for delivery in (raw_records.where(comes_first), raw_records.where(~comes_first)):
+        loads.stage(warehouse, layout.table, records.parse(delivery, layout))
+
+
+def _changes(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
+    updated = join_skewed(before, after, before.columns, "left_anti")
+    return summarize(after, spec).select(
+        "table_name",
+        before.select(F.count("*")).scalar().alias("rows_before"),
+        F.col("n_rows").alias("rows_after"),
+        updated.select(F.count("*")).scalar().alias("n_updated"),
+        "n_nulls",
     )
 
 

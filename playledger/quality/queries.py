@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from playledger.operators import star
-from playledger.quality import deliveries, keys, load_errors, matching, staging
+from playledger.quality import accounts, deliveries, keys, load_errors, matching, staging
 from playledger.schemas import LOAD_ERROR_DETAILS, LOAD_ERRORS
 from playledger.sources.inputs import Inputs
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
@@ -102,6 +102,11 @@ def fuzzy_match_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.title_suggestions(inputs.events, inputs.catalogue)
 
 
+def find_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the accounts that play in several sessions at once."""
+    return accounts.shared_accounts(Inputs(spark, data_dir).events)
+
+
 def _on_deliveries(inputs: Inputs, check: Callable[[DataFrame, Layout], DataFrame]) -> DataFrame:
     events = check(line_records(inputs.new_logs.lines(inputs.spark)), EVENT_LAYOUT)
     songs = check(file_records(inputs.new_songs.files(inputs.spark)), SONG_LAYOUT)

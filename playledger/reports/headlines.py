@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_skewed
 from playledger.operators.star import play_count
 
 
@@ -47,7 +46,7 @@ def _totals(plays: DataFrame, *keys: str) -> DataFrame:
 
 def _look_up(totals: DataFrame, dimension: DataFrame, key: str, *names: str) -> DataFrame:
     repeats = dimension.groupBy(key, *names).agg(F.count("*").alias("repeats"))
-    return join_skewed(totals, repeats, [key]).withColumn("num_plays", F.expr("num_plays * repeats")).drop("repeats")
+    return totals.join(repeats, key).withColumn("num_plays", F.expr("num_plays * repeats")).drop("repeats")
 
 
 def _top(totals: DataFrame, n: int, *names: str) -> DataFrame:

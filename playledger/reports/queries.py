@@ -14,7 +14,7 @@ from playledger.sources.warehouse import Warehouse, run_sql
 def sample_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any five plays, as a quick look at the fact table."""
     events, catalogue = _staging(spark, data_dir)
-    return headlines.sample_plays(star.songplays(events, catalogue))
+    return headlines.sample_plays(star.some_songplays(events, catalogue, 5))
 
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -118,6 +118,9 @@ SONGPLAYS = TableSpec(
     clustered=True,
 )
 
+# What tells one play from another, apart from its generated id.
+SAME_PLAY = ("start_time", "user_id", "session_id", "song_id")
+
 USERS = TableSpec(
     "users",
     {"user_id": "int", "first_name": "string", "last_name": "string", "gender": "string", "level": "string"},

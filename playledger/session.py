@@ -72,14 +72,12 @@ def scratch_scope() -> Iterator[None]:
 
     Results that were computed in the block may lie in those folders, so store or collect them inside it.
     """
-    made: list[filesystem.TemporaryFolder] = []
-    token = _scoped_folders.set(made)
-    try:
-        yield
-    finally:
-        _scoped_folders.reset(token)
-        for folder in made:
-            folder.remove()
+    with _noting_folders() as made:
+        try:
+            yield
+        finally:
+            for folder in made:
+                folder.release()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -101,6 +99,32 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
+class LatestStep:
+    """Stores the steps of a loop as ``materialize_measured`` does, and frees each once the next is written."""
+
+    def __init__(self):
+        self._folders: list[filesystem.TemporaryFolder] = []
+
+    def store(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """The stored rows and their measures. The rows of the step before can no longer be read."""
+        with _noting_folders() as made:
+            result = materialize_measured(rows, **measures)
+        _scoped_folders.get([]).extend(made)
+        for folder in self._folders:
+            folder.release()
+        self._folders = made
+        return result
+
+
+@contextmanager
+def _noting_folders() -> Iterator[list[filesystem.TemporaryFolder]]:
+    token = _scoped_folders.set([])
+    try:
+        yield _scoped_folders.get()
+    finally:
+        _scoped_folders.reset(token)
+
+
 @contextmanager
 def started_together(spark: SparkSession, *jobs: Callable[[], T]) -> Iterator[list[Future[T]]]:
     """Submit independent Spark jobs at once, so that small ones fill the cores a large one leaves idle.

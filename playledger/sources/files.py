@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.operators.sizes import broadcast_if_small, estimated_bytes, spread_if_small
-from playledger.schemas import ddl
+from playledger.schemas import TableSpec, ddl
 from playledger.session import materialize_measured
 from playledger.sources import filesystem
+from playledger.sources.table import Table
 
 LINE_COLUMNS = {"file_path": "string", "line_number": "bigint", "line_text": "string"}
 FILE_COLUMNS = {"file_path": "string", "file_text": "string"}
+PACKED_SONG_FILES = TableSpec("packed_song_files", FILE_COLUMNS, key=("file_path",))
 
 # A lone carriage return is white space within a record, though Spark would end a line at it.
 LINE_BREAK = "\n"
@@ -34,6 +36,7 @@ class Source:
     Attributes:
         location: The folder below which paths are counted or, if ``packed``, a Parquet archive that
             holds the files' paths and texts (``LINE_COLUMNS`` for logs, ``FILE_COLUMNS`` for songs).
+            The folder of a ``PACKED_SONG_FILES`` table stands for whatever was packed into it last.
     """
 
     location: str
@@ -62,7 +65,6 @@ class Source:
         """One row of ``LINE_COLUMNS`` per line."""
         if self.packed:
             return self._unpack(spark, LINE_COLUMNS)
-        _pin_split_size(spark)
         return number_lines(with_splits(self._scan(spark, lineSep=LINE_BREAK)), self.location)
 
     def files(self, spark: SparkSession) -> DataFrame:
@@ -82,7 +84,10 @@ class Source:
         return spark.read.text(filesystem.expand_glob(spark, self.pattern), recursiveFileLookup=True, **options)
 
     def _unpack(self, spark: SparkSession, columns: dict[str, str]) -> DataFrame:
-        rows = spark.read.schema(ddl(columns)).parquet(filesystem.escape_glob(self.location))
+        if columns == FILE_COLUMNS and (table := Table(spark, self.location, PACKED_SONG_FILES)).exists():
+            rows = table.read()
+        else:
+            rows = spark.read.schema(ddl(columns)).parquet(filesystem.escape_glob(self.location))
         chosen = rows.where(F.col("file_path").startswith(self.prefix)) if self.prefix else rows
         place = [name for name in columns if not name.endswith("_text")]
         return spread_if_small(chosen, estimated_bytes(rows), *place)
@@ -104,7 +109,8 @@ def number_lines(split_lines: DataFrame, folder: str) -> DataFrame:
     A first pass only counts the lines of each split. Adding up those counts gives every split its
     first line number, so the text is neither shuffled nor gathered by file.
     """
-    lines = split_lines.withColumns({"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()})
+    places = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    lines = _with_fixed_splits(split_lines).withColumns(places)
     in_file = Window.partitionBy("address").orderBy("split_start")
     splits, measured = materialize_measured(
         lines.groupBy(_SPLIT)
@@ -129,11 +135,10 @@ def _widen_tasks(small_files: DataFrame) -> DataFrame:
     return small_files.coalesce(max(cores, small_files.rdd.getNumPartitions() // SMALL_FILE_SPLITS_PER_TASK))
 
 
-def _pin_split_size(spark: SparkSession) -> None:
-    """Keep Spark's default split size from following the number of executors, which can change between passes."""
-    setting = "spark.sql.files.minPartitionNum"
-    if spark.conf.get(setting, None) is None:
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _with_fixed_splits(rows: DataFrame) -> DataFrame:
+    """Plan a scan once for several passes. Spark's split size follows the number of executors, which can change."""
+    spark = rows.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema()), spark)
 
 
 def _path_below(spark: SparkSession, folder: str, address: Column) -> Column:

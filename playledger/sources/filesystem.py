@@ -42,11 +42,18 @@ def expand_glob(spark: SparkSession, pattern: str, up_to: int = 100) -> list[str
     return [escape_glob(match.getPath().toString()) for match in matches] if len(matches) <= up_to else [pattern]
 
 
-def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The greatest name in a folder that matches a glob pattern."""
-    store, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
-    matches = store.globStatus(location)
-    return matches[len(matches) - 1].getPath().getName() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    store, location = _locate(spark, path)
+    return store.exists(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is still free."""
+    (store, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    store.mkdirs(target.getParent())
+    if store.exists(target) or not store.rename(location, target):
+        raise FileExistsError(f"{path} cannot become {new_path}.")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -72,19 +79,30 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Another writer published {path} first.")
 
 
-class TemporaryFolder:
-    """A folder that did not exist before, and that is removed when the application ends at the latest."""
+class OwnFolder:
+    """A folder that did not exist before this application claimed it. The library removes no others."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._store, self._location = _locate(spark, path)
         if self._store.exists(self._location):
             raise FileExistsError(path)
+
+    def remove(self, part: str = "") -> None:
+        """Remove the folder now, or one sub-folder of it."""
+        self._store.delete(self._location.suffix(f"/{part}"), True)
+
+
+class TemporaryFolder(OwnFolder):
+    """A new folder that is removed when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
         self._store.mkdirs(self._location)
         self._store.deleteOnExit(self._location)
 
-    def remove(self) -> None:
+    def release(self) -> None:
         """Remove the folder now."""
-        self._store.delete(self._location, True)
+        self.remove()
         self._store.cancelDeleteOnExit(self._location)
 
 

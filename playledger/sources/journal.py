@@ -19,14 +19,23 @@ class Journal:
     folder: str
 
     def latest(self) -> tuple[int, Any]:
-        """The number and content of the latest note, or ``(0, None)`` without one."""
-        name = filesystem.last_name(self.spark, self.folder, "*.json")
-        if name is None:
-            return 0, None
-        return int(name.removesuffix(".json")), json.loads(filesystem.read_text(self.spark, f"{self.folder}/{name}"))
+        """The number and content of the latest note, or ``(0, None)`` without one.
+
+        Notes are numbered without gaps, so a search by doubling finds the last without listing the folder.
+        """
+        found, missing = 0, 1
+        while filesystem.exists(self.spark, self._path(missing)):
+            found, missing = missing, 2 * missing
+        while missing - found > 1:
+            middle = (found + missing) // 2
+            found, missing = (middle, missing) if filesystem.exists(self.spark, self._path(middle)) else (found, middle)
+        return found, json.loads(filesystem.read_text(self.spark, self._path(found))) if found else None
 
     def add(self, note: Any, after: int | None = None) -> int:
         """Publish a note and return its number. With ``after``, fail unless that is still the latest."""
         number = (self.latest()[0] if after is None else after) + 1
-        filesystem.publish_text(self.spark, f"{self.folder}/{number:010d}.json", json.dumps(note))
+        filesystem.publish_text(self.spark, self._path(number), json.dumps(note))
         return number
+
+    def _path(self, number: int) -> str:
+        return f"{self.folder}/{number:010d}.json"

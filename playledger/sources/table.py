@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import dataclasses
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators.constraints import REJECTION, REJECTION_TYPE, always_fits, conform
@@ -27,7 +27,13 @@ from playledger.sources.partitioning import KEPT, OUTCOME, REJECTED
 
 # In a merged table, a row with this flag takes its key out of the table.
 REMOVED = "removed"
-MAX_UNMERGED_BATCHES = 32
+# At so many batches the small recent ones are rewritten as one, which bounds journal notes and reads.
+MAX_UNMERGED_BATCHES = 16
+# The two lists of batches in a table's state, and the count by which an entry of each is sized.
+_SIZES = {"batches": "n_rows", "rejected": "n_rejected"}
+
+# The batches that this application wrote, by their folder.
+_own_batches: dict[str, filesystem.OwnFolder] = {}
 
 
 class RejectedRowsError(RuntimeError):
@@ -55,13 +61,19 @@ class Batch:
 
 
 class Table:
-    """One table of a warehouse, together with the rows that were rejected on the way into it."""
+    """One table of a warehouse, together with the rows that were rejected on the way into it.
+
+    ``on_change`` is called with the table after every note in its journal.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, folder: str, spec: TableSpec, on_change: Callable[[Table], None] | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.spec = spec
         self._journal = Journal(spark, f"{folder}/journal")
+        self._on_change = on_change
 
     def exists(self) -> bool:
         """Whether the table was created and not dropped since."""
@@ -71,7 +83,7 @@ class Table:
         """Create the table, empty."""
         number, state = self._journal.latest()
         if state is None:
-            self._journal.add(_new_state(number), after=number)
+            self._note(_new_state(number), after=number)
         elif not if_not_exists:
             raise FileExistsError(f"Table {self.spec.name} exists already.")
         return self
@@ -80,22 +92,31 @@ class Table:
         """Drop the table, if present, with all its rows. Their files join ``obsolete_folders``."""
         number, state = self._journal.latest()
         if state is not None:
-            self._journal.add(None, after=number)
+            self._note(None, after=number)
 
-    def read(self, *, days: Collection[date] | None = None, extras: bool = False) -> DataFrame:
-        """The rows as of now. ``days`` restricts them to some dates of ``dated_by``, skipping the others."""
-        rows = self._current(self.batches())
+    def read(
+        self, *, days: Collection[date] | None = None, where: Column | None = None, extras: bool = False
+    ) -> DataFrame:
+        """The rows as of now. ``days`` restricts them to some dates of ``dated_by``, skipping the others.
+
+        Both filters reach every scan. In a merged table they must therefore pass all later versions of a
+        row that they pass.
+        """
+        wanted = F.lit(True) if where is None else where
         if days is not None:
-            rows = rows.where(partitioning.only_days(self.spec, days))
-        return self._declared(rows, extras)
+            wanted &= partitioning.only_days(self.spec, days)
+        return self._declared(self._current(self.batches(), wanted), extras)
 
     def read_batches(self, batches: Sequence[Batch], *, extras: bool = False) -> DataFrame:
         """The rows that some writes added."""
         return self._declared(self._scan_kept(batches), extras)
 
     def rejected(self) -> DataFrame:
-        """The rows that were kept apart, with ``problem``, ``column_name``, ``value`` and ``err_reason``."""
-        rows = self._scan(self._state()["rejected"], REJECTED)
+        """The rows that were kept apart, with ``problem``, ``column_name``, ``value`` and ``err_reason``.
+
+        ``record`` is the whole raw text of a record that a load rejected.
+        """
+        rows = self._scan_rejected(self._state()["rejected"])
         columns = [name for name in self.spec.columns if name != self.spec.identity]
         return rows.select(*self.spec.extras, f"{REJECTION}.*", F.struct(*columns).alias("row"))
 
@@ -112,19 +133,35 @@ class Table:
         self, rows: DataFrame, *, strict: bool = False, keep_ids: bool = False, marks: Mapping[str, int] | None = None
     ) -> Batch:
         """Add rows, creating the table if need be. In a merged table they replace the rows with their keys."""
-        if self.spec.merged and self.exists() and len(self.batches()) >= MAX_UNMERGED_BATCHES:
-            self.compact()
+        state = self._journal.latest()[1] or _new_state(0)
+        piles = {part: _recent_pile(state[part], size) for part, size in _SIZES.items()}
+        if any(piles.values()):
+            self._rewrite(piles)
         return self.commit(self.write(rows, keep_ids=keep_ids), strict=strict, marks=marks)
 
     def replace(self, rows: DataFrame, *, strict: bool = False, keep_ids: bool = False) -> Batch:
         """Swap all rows for others, which may be computed from the table itself."""
         return self.commit(self.write(rows, keep_ids=keep_ids), strict=strict, replace=True)
 
-    def compact(self) -> Batch:
-        """Rewrite the table as one batch of well-sized files, leaving its rows and ids as they are."""
-        read_at = self._journal.latest()[0]
-        batch = self.write(self._current(self.batches()), keep_ids=True, gather=True)
-        return self.commit(dataclasses.replace(batch, follows=read_at), replace=True)
+    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> Batch:
+        """Rewrite the table and its rejected rows as one batch of well-sized files, leaving values and ids.
+
+        Only the rows that ``keep`` returns stay, if it is given.
+        """
+        state = self._state()
+        return self._rewrite({part: state[part] for part in _SIZES}, keep)
+
+    def all_versions(self) -> DataFrame:
+        """Every row in the files that the table needs, be it current, replaced by a merge or rejected."""
+        return self._scan_kept(self.batches()).unionByName(self._scan_rejected(self._state()["rejected"]))
+
+    def unless_set_aside(self, rows: DataFrame) -> DataFrame:
+        """The rows less the misfits that the table holds already with the same origin, values and reason."""
+        entries = self._state()["rejected"]
+        if not entries:
+            return rows
+        compared = [name for name in self._stored_columns() if name != self.spec.identity]
+        return join_skewed(self._as_stored(rows), self._scan_rejected(entries).select(compared), compared, "left_anti")
 
     def write(self, rows: DataFrame, *, keep_ids: bool = False, gather: bool = False) -> Batch:
         """Write rows without publishing them; those that do not fit the table go aside in the same pass.
@@ -136,6 +173,7 @@ class Table:
         number, state = self._journal.latest()
         first_id = state["next_id"] if state else 0
         name = f"{number + 1:010d}-{uuid.uuid4().hex[:12]}"
+        _own_batches[self._batch_folder(name)] = filesystem.OwnFolder(self.spark, self._batch_folder(name))
         rows = rows.withColumnsRenamed({column: column.lower() for column in rows.columns if not column.islower()})
         output = partitioning.distribute(self._as_stored(rows), self.spec, gather=gather)
         if self.spec.identity and not keep_ids:
@@ -158,20 +196,23 @@ class Table:
     ) -> Batch:
         """Publish a written batch together with the job's ``marks``.
 
-        With ``strict``, a batch that has rejected rows publishes only those, and raises.
+        With ``strict``, a batch that has rejected rows publishes only those, and raises. They give way
+        to those of the next attempt, which is a batch with the same ``load`` mark.
         """
         number, state = self._journal.latest()
         if number != batch.follows:
             raise FileExistsError(f"Table {self.spec.name} was changed by another writer; run the job again.")
         state = state or _new_state(number)
-        refused = strict and batch.n_rejected > 0
+        refused, load = strict and batch.n_rejected > 0, (marks or {}).get("load")
+        if load is not None:
+            state["rejected"] = [entry for entry in state["rejected"] if entry.get("refused_load") != load]
         if batch.n_rejected:
-            state["rejected"].append(batch.name)
+            state["rejected"].append({**vars(batch), "refused_load": load if refused else None})
         if not refused:
             state["batches"] = ([] if replace else state["batches"]) + ([vars(batch)] if batch.n_rows else [])
             state["next_id"] = batch.next_id
             state["marks"].update(marks or {})
-        self._journal.add(state, after=number)
+        self._note(state, after=number)
         if refused:
             raise RejectedRowsError(f"{batch.n_rejected} rows do not fit {self.spec.name}; see its rejected rows.")
         return batch
@@ -188,7 +229,7 @@ class Table:
         """Folders of dropped, replaced or unfinished writes, which may be expired while no job is running."""
         state = self._journal.latest()[1] or _new_state(0)
         live = {self.data_folder(Batch(**batch)) for batch in state["batches"]}
-        live |= {self._outcome_folder(name, REJECTED) for name in state["rejected"]}
+        live |= {self._outcome_folder(entry["name"], REJECTED) for entry in state["rejected"]}
         obsolete = []
         for entry in filesystem.list_names(self.spark, f"{self.folder}/data"):
             folder = f"{self.folder}/data/{entry}"
@@ -197,6 +238,45 @@ class Table:
             obsolete += sorted(parts - live) if parts & live else [folder]
         return obsolete
 
+    def rows_in_files(self) -> DataFrame:
+        """The accepted rows in all of the table's files, be they current, replaced, dropped or never committed."""
+        entries = filesystem.list_names(self.spark, f"{self.folder}/data")
+        names = (entry.removeprefix("batch=") for entry in entries)
+        written = [name for name in names if filesystem.exists(self.spark, self._outcome_folder(name, KEPT))]
+        return self._declared(self._scan(written, KEPT), extras=False)
+
+    def purge(self) -> list[str]:
+        """Remove the ``obsolete_folders`` that this application wrote, and return those of earlier runs."""
+        left = []
+        for folder in self.obsolete_folders():
+            parent, _, part = folder.rpartition("/")
+            if folder in _own_batches:
+                _own_batches.pop(folder).remove()
+            elif parent in _own_batches:
+                _own_batches[parent].remove(part)
+            else:
+                left.append(folder)
+        return left
+
+    def _rewrite(self, piles: dict[str, list[dict]], keep: Callable[[DataFrame], DataFrame] | None = None) -> Batch:
+        """Swap some latest entries of the state's ``batches`` and ``rejected`` for one batch of their rows."""
+        number, state = self._journal.latest()
+        batches = [Batch(**entry) for entry in piles["batches"]]
+        # Removals are needed for as long as an older batch stays.
+        rows = self._current(batches) if piles["batches"] == state["batches"] else self._changes(batches)
+        rows = rows.unionByName(self._scan_rejected(piles["rejected"]))
+        batch = self.write(keep(rows) if keep else rows, keep_ids=True, gather=True)
+        for part, size in _SIZES.items():
+            state[part] = [entry for entry in state[part] if entry not in piles[part]]
+            state[part] += [vars(batch)] if vars(batch)[size] else []
+        self._note(state, after=number)
+        return batch
+
+    def _note(self, state: dict | None, after: int) -> None:
+        self._journal.add(state, after=after)
+        if self._on_change:
+            self._on_change(self)
+
     def _state(self) -> dict:
         state = self._journal.latest()[1]
         if state is None:
@@ -209,18 +289,25 @@ class Table:
         checked = conform(rows.withColumns(absent), self.spec)
         return checked.selectExpr(*(f"CAST(`{name}` AS {data_type}) AS `{name}`" for name, data_type in stored.items()))
 
-    def _current(self, batches: Sequence[Batch]) -> DataFrame:
+    def _current(self, batches: Sequence[Batch], wanted: Column | str = "true") -> DataFrame:
         if not self.spec.merged:
-            return self._scan_kept(batches)
-        rows = self._scan_kept(batches[:1])
+            return self._changes(batches, wanted)
+        rows = self._scan_kept(batches[:1]).where(wanted)
         if len(batches) > 1:
-            changes = first_per_group(self._scan_kept(batches[1:]), self.spec.key, [F.desc("batch")])
+            changes = self._changes(batches[1:], wanted)
             rows = join_skewed(rows, changes.select(*self.spec.key), self.spec.key, "left_anti").unionByName(changes)
         return rows.where(f"{REMOVED} IS NOT TRUE")
 
+    def _changes(self, batches: Sequence[Batch], wanted: Column | str = "true") -> DataFrame:
+        rows = self._scan_kept(batches).where(wanted)
+        return first_per_group(rows, self.spec.key, [F.desc("batch")]) if self.spec.merged else rows
+
     def _scan_kept(self, batches: Sequence[Batch]) -> DataFrame:
         return self._scan([batch.name for batch in batches if batch.n_rows], KEPT)
 
+    def _scan_rejected(self, entries: Sequence[dict]) -> DataFrame:
+        return self._scan([entry["name"] for entry in entries], REJECTED)
+
     def _scan(self, names: Sequence[str], outcome: str) -> DataFrame:
         columns = {**self._stored_columns(), "batch": "string", **partitioning.added_columns(self.spec)}
         if not names:
@@ -245,3 +332,14 @@ class Table:
 
 def _new_state(after: int) -> dict:
     return {"generation": after + 1, "batches": [], "rejected": [], "next_id": 0, "marks": {}}
+
+
+def _recent_pile(entries: list[dict], size: str) -> list[dict]:
+    """The latest entries of a list that has grown too long, from the oldest that the later ones outweigh.
+
+    A batch at least doubles whenever it is rewritten, so a row is rewritten a logarithmic number of times.
+    """
+    if len(entries) < MAX_UNMERGED_BATCHES:
+        return []
+    sizes = [entry[size] for entry in entries]
+    return entries[next((at for at in range(len(sizes)) if sizes[at] <= sum(sizes[at + 1 :])), -2) :]

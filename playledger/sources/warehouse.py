@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.schemas import CORE_TABLES, ERROR_TABLES, TableSpec
 from playledger.session import run_together, scratch_folder
-from playledger.sources import filesystem
+from playledger.sources import catalog, filesystem
 from playledger.sources.journal import Journal
 from playledger.sources.table import Table
 
 _NAMED_TABLES = {spec.name: spec for spec in CORE_TABLES + ERROR_TABLES}
+_views_in_use = Lock()
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,21 @@ class Warehouse:
     def table(self, table: TableSpec | str) -> Table:
         """A table by its declaration or, for staging, star and error tables, by its name."""
         spec = _NAMED_TABLES[table] if isinstance(table, str) else table
-        return Table(self.spark, f"{self.folder}/{spec.name}", spec)
+        return Table(self.spark, f"{self.folder}/{spec.name}", spec, self._register if spec in CORE_TABLES else None)
+
+    def publish(self, database: str) -> None:
+        """Let other sessions read the staging and star tables as ``<database>.<table>``, without this library.
+
+        The warehouse remembers the name, and from now on every load and reset keeps the catalog current.
+        """
+        catalog.create_database(self.spark, database, f"{self.folder}/catalog")
+        self.journal("catalog").add(database)
+        self.refresh_catalog()
+
+    def refresh_catalog(self) -> None:
+        """Bring a published warehouse's catalog entries up to date, as after a stop right behind a commit."""
+        for spec in CORE_TABLES:
+            self._register(self.table(spec))
 
     def store(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Make the rows a table's whole content, and return them as stored."""
@@ -48,25 +64,21 @@ class Warehouse:
         """Number a load. Its staged rows and its errors carry that number."""
         return self.journal("loads").add({"purpose": purpose})
 
-    def reset(self) -> None:
-        """Drop the staging and star tables where present and create them empty. Other tables are left alone."""
+    def reset(self) -> list[str]:
+        """Drop the staging and star tables where present and create them empty. Other tables are left alone.
+
+        The files that this application wrote go at once. The folders of earlier runs are returned, to be expired.
+        """
         self.journal("etl").add(None)
         tables = [self.table(spec) for spec in CORE_TABLES]
         for table in tables:
             table.drop()
-        for table in tables:
-            table.create(if_not_exists=False)
+        return [folder for table in tables for folder in table.create(if_not_exists=False).purge()]
 
     def sql(self, text: str, more_tables: Sequence[TableSpec] = ()) -> DataFrame:
         """Run a query on the current staging, star and error tables, and on any ``more_tables``, by name."""
-        frames = {}
-        for spec in (*_NAMED_TABLES.values(), *more_tables):
-            table = self.table(spec)
-            if table.exists():
-                frames[spec.name] = table.read()
-            else:
-                self.spark.catalog.dropTempView(spec.name)
-        return run_sql(self.spark, frames, text)
+        tables = map(self.table, (*_NAMED_TABLES.values(), *more_tables))
+        return run_sql(self.spark, {table.spec.name: table.read() for table in tables if table.exists()}, text)
 
     def summary(self, specs: Sequence[TableSpec] = CORE_TABLES) -> DataFrame:
         """One row per table as it is stored: its rows, its distinct keys and its null cells."""
@@ -87,19 +99,17 @@ class Warehouse:
         return by_cause.agg(F.count("*").alias("n_rows"))
 
     def obsolete_folders(self) -> list[str]:
-        """The folders that no table needs any more. The library never deletes them; that is left to retention."""
+        """The folders that no table needs any more. Those of earlier runs are left to a retention job."""
         names = filesystem.list_names(self.spark, self.folder)
         return [folder for name in names for folder in self.table(TableSpec(name, {})).obsolete_folders()]
 
+    def _register(self, table: Table) -> None:
+        if database := self.journal("catalog").latest()[1]:
+            catalog.create_database(self.spark, database, f"{self.folder}/catalog")
+            catalog.register(table, database)
+
     def _summarize(self, spec: TableSpec) -> DataFrame:
-        rows = self.table(spec).read()
-        nulls = " + ".join(f"CAST(`{name}` IS NULL AS int)" for name in spec.columns)
-        return rows.selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count(*) AS n_rows",
-            f"count(DISTINCT {', '.join(spec.key)}) AS n_keys",
-            f"coalesce(sum({nulls}), 0) AS n_nulls",
-        )
+        return summarize(self.table(spec).read(), spec)
 
     def _describe(self, spec: TableSpec) -> DataFrame:
         rows = self.table(spec).read()
@@ -109,8 +119,28 @@ class Warehouse:
         )
 
 
+def summarize(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row with a table's name, its rows, its distinct keys and its null cells."""
+    nulls = " + ".join(f"CAST(`{name}` IS NULL AS int)" for name in spec.columns)
+    return rows.selectExpr(
+        f"'{spec.name}' AS table_name",
+        "count(*) AS n_rows",
+        f"count(DISTINCT {', '.join(spec.key)}) AS n_keys",
+        f"coalesce(sum({nulls}), 0) AS n_nulls",
+    )
+
+
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str) -> DataFrame:
-    """Offer tables as temporary views under their names, and run a query in Spark's dialect on them."""
-    for name, rows in tables.items():
-        rows.createOrReplaceTempView(name)
-    return spark.sql(text)
+    """Run a query in Spark's dialect on tables by name. The session's own temporary views are left as they were."""
+    with _views_in_use:
+        taken = [name for name in tables if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary]
+        own_views = {name: spark.table(name) for name in taken}
+        try:
+            for name, rows in tables.items():
+                rows.createOrReplaceTempView(name)
+            return spark.sql(text)
+        finally:
+            for name in tables:
+                spark.catalog.dropTempView(name)
+            for name, rows in own_views.items():
+                rows.createTempView(name)

@@ -1,20 +1,26 @@
 """Live tables about the whole service: hourly counts and trending tracks.
 
-Each job first files what it needs of a micro-batch by day, and then recounts the periods that the
-batch touched from that memory. Both steps are taken once per batch, wherever a stop falls.
+Each job first files what it needs of a micro-batch by day, and then updates the rows that the
+batch touched. Both steps are taken once per batch, wherever a stop falls. Of that memory, only
+the touched days are scanned, and only the rows that share a key with the batch are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from playledger.functions.events import TRACK, is_play, played_track
 from playledger.functions.times import hour_of
-from playledger.operators.days import days_in, on_days, with_adjacent_days
+from playledger.operators.days import days_in, with_adjacent_days
+from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import top_per_group
+from playledger.operators.sizes import broadcast_if_small
 from playledger.schemas import EVENT_STAGING, TableSpec
+from playledger.session import materialize, materialize_measured
 from playledger.sources.warehouse import Warehouse
 from playledger.streaming import runner
 from playledger.streaming.runner import MicroBatch
@@ -34,10 +40,15 @@ TRENDING_TRACKS = TableSpec(
 
 WINDOW_HOURS = 24
 SLIDE_HOURS = 6
+# The hashes of a micro-batch's keys are broadcast up to this size, which covers four million keys.
+MAX_BROADCAST_KEY_BYTES = 64 * 1024 * 1024
 
 _SAME_EVENT = ("ts", "userid", "sessionid", "iteminsession", "page", "level")
 _SEEN_EVENTS = TableSpec(
-    "seen_events", {name: EVENT_STAGING.columns[name] for name in _SAME_EVENT}, dated_by="ts", clustered=True
+    "seen_events",
+    {**{name: EVENT_STAGING.columns[name] for name in _SAME_EVENT}, "first_batch": "bigint"},
+    dated_by="ts",
+    clustered=True,
 )
 _SLOT_PLAYS = TableSpec(
     "slot_plays",
@@ -49,39 +60,60 @@ _SLOT_PLAYS = TableSpec(
 
 def count_hourly(warehouse: Warehouse, events: DataFrame, *, every: str | None = None) -> StreamingQuery:
     """Keep ``hourly_activity`` current, counting an event once however much later it is delivered again."""
+    table, key = warehouse.table(HOURLY_ACTIVITY), list(HOURLY_ACTIVITY.key)
 
     def changes(batch: MicroBatch) -> DataFrame:
-        seen = batch.memory(_SEEN_EVENTS)
-        batch.append_once(seen, batch.rows)
-        distinct = seen.read(days=days_in(batch.rows, "ts")).distinct()
-        return distinct.groupBy(hour_of("ts").alias("hour_start"), "level").agg(
-            F.count("*").alias("n_events"), F.count_if(is_play()).alias("n_plays")
+        seen, arrived = batch.memory(_SEEN_EVENTS).create(), materialize(batch.rows.distinct())
+        days = days_in(arrived, "ts")
+        if seen.batches():
+            near = _sharing_a_key(seen.read(days=days), arrived, _SAME_EVENT)
+            arrived = join_skewed(arrived, near, _SAME_EVENT, "left_anti")
+        batch.append_once(seen, arrived.withColumn("first_batch", F.lit(batch.number)))
+
+        new = seen.read(days=days, where=F.col("first_batch") == batch.number)
+        added = new.groupBy(hour_of("ts").alias("hour_start"), "level").agg(F.count("*"), F.count_if(is_play()))
+        totals = join_skewed(added.toDF(*key, "more_events", "more_plays"), table.read(), key, "left")
+        return totals.selectExpr(
+            *key, "zeroifnull(n_events) + more_events AS n_events", "zeroifnull(n_plays) + more_plays AS n_plays"
         )
 
-    feed = events.dropna(subset="ts").select(*_SAME_EVENT)
-    return runner.start(feed, warehouse.table(HOURLY_ACTIVITY), "hours", changes, every)
+    return runner.start(events.dropna(subset="ts").select(*_SAME_EVENT), table, "hours", changes, every)
 
 
 def rank_trending(warehouse: Warehouse, events: DataFrame, n: int = 10, *, every: str | None = None) -> StreamingQuery:
     """Keep ``trending_tracks`` current: the n most played tracks of each day-long window, moving by six hours.
 
-    Plays are counted per six-hour slot, and only those counts are copied into the four windows.
+    Plays are counted per six-hour slot, and only those counts are copied into the four windows. Counts never
+    fall, so a window's new leaders are among its old ones and the tracks that the batch touched.
     """
+    table, entry = warehouse.table(TRENDING_TRACKS), ["window_start", *TRACK]
 
     def changes(batch: MicroBatch) -> DataFrame:
         slots = batch.memory(_SLOT_PLAYS)
-        batch.append_once(slots, batch.rows.groupBy("slot", *TRACK).agg(F.count("*").alias("n_plays")))
-        start_days = with_adjacent_days(days_in(batch.rows, "slot"), after=False)
-        starts = ", ".join(f"slot - INTERVAL {hours} HOURS" for hours in range(0, WINDOW_HOURS, SLIDE_HOURS))
-        counts = (
-            slots.read(days=with_adjacent_days(start_days, before=False))
-            .selectExpr("*", f"explode(array({starts})) AS window_start")
-            .where(on_days("window_start", start_days))
-            .groupBy("window_start", *TRACK)
-            .agg(F.sum("n_plays").alias("n_plays"))
-        )
-        return top_per_group(counts, ["window_start"], [F.desc("n_plays"), *TRACK], n, "track_rank")
+        arrived = materialize(batch.rows.groupBy("slot", *TRACK).agg(F.count("*").alias("n_plays")))
+        batch.append_once(slots, arrived)
+        offered = touched = _window_totals(arrived)
+        if table.batches():
+            near = _sharing_a_key(slots.read(days=with_adjacent_days(days_in(arrived, "slot"))), arrived, TRACK)
+            recounted = _window_totals(near).join(touched, entry, "left_semi")
+            leaders = table.read().join(touched.select("window_start").distinct(), "window_start").drop("track_rank")
+            offered = recounted.unionByName(leaders).groupBy(entry).agg(F.max("n_plays").alias("n_plays"))
+        return top_per_group(offered, ["window_start"], [F.desc("n_plays"), *TRACK], n, "track_rank")
 
     plays = events.where(is_play()).dropna(subset=["ts", *TRACK])
     feed = plays.select(hour_of("ts", SLIDE_HOURS).alias("slot"), *played_track())
-    return runner.start(feed, warehouse.table(TRENDING_TRACKS), "trending", changes, every)
+    return runner.start(feed, table, "trending", changes, every)
+
+
+def _window_totals(slot_plays: DataFrame) -> DataFrame:
+    starts = ", ".join(f"slot - INTERVAL {hours} HOURS" for hours in range(0, WINDOW_HOURS, SLIDE_HOURS))
+    windows = slot_plays.selectExpr("*", f"explode(array({starts})) AS window_start")
+    return windows.groupBy("window_start", *TRACK).agg(F.sum("n_plays").alias("n_plays"))
+
+
+def _sharing_a_key(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose keys hash like those of an arrived row. A small batch filters them in their scan."""
+    key_hash = F.xxhash64(*keys)
+    hashes, measured = materialize_measured(arrived.select(key_hash.alias("key_hash")).distinct(), n=F.count("*"))
+    hashes = broadcast_if_small(hashes, 16 * measured["n"], MAX_BROADCAST_KEY_BYTES)
+    return stored.join(hashes, key_hash == F.col("key_hash"), "left_semi")

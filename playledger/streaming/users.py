@@ -39,6 +39,7 @@ LISTENING_SPELLS = TableSpec(
     key=("userid", "started"),
     extras={"first_day": "date", "last_day": "date"},
     dated_by="started",
+    clustered=True,
     merged=True,
 )
 
@@ -72,7 +73,8 @@ def track_spells(warehouse: Warehouse, events: DataFrame, *, every: str | None =
         pieces = _pieces(batch.rows)
         if table.batches():
             near = overlaps_days("first_day", "last_day", with_adjacent_days(days_in(batch.rows, "ts")))
-            stored = table.read(extras=True).where(near).select(*LISTENING_SPELLS.columns, F.lit(True).alias("stored"))
+            # A spell only ever grows, and so does the row that removes it, so no later version is filtered out.
+            stored = table.read(where=near).withColumn("stored", F.lit(True))
             listeners = pieces.select("userid").distinct()
             pieces = pieces.unionByName(join_skewed(stored, listeners, ["userid"], "left_semi"))
         return _merge_pieces(pieces).withColumns({"first_day": day_of("started"), "last_day": day_of("ended")})

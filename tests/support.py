@@ -3,6 +3,7 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -107,3 +108,20 @@ def in_parallel(function, cases):
     """Futures by case. Small Spark jobs spend most of their time waiting, so several share the cores well."""
     with ThreadPoolExecutor(4) as pool:
         return {case: pool.submit(function, case) for case in cases}
+
+
+@contextmanager
+def shuffled_rows(spark):
+    """A list that gets, when the block ends, how many rows each of its stages wrote to a shuffle."""
+    context, written = spark.sparkContext._jsc.sc(), []
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last = next((stage.stageId() for stage in stages()), -1)
+    yield written
+    written += [stage.shuffleWriteRecords() for stage in takewhile(lambda stage: stage.stageId() > last, stages())]

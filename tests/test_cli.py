@@ -32,7 +32,26 @@ def test_reset_pack_load_and_ask(spark, run, tmp_path):
     assert bag(spark.read.parquet(str(tmp_path / "answer"))) == {(219,): 1}
     assert run("obsolete", folder).split() == []
     run("reset", folder)
-    assert len(run("obsolete", folder).split()) == 7
+    assert {path.relative_to(folder).parts[0] for path in folder.rglob("*.parquet")} == {"packed_song_files"}
+
+
+def test_stage_predict_export_compare_and_erase(spark, run, tmp_path):
+    events, songs = deliver(tmp_path)
+    folder, other = tmp_path / "warehouse", tmp_path / "other"
+    run("load", other, "--events", events, "--songs", songs)
+    run("reset", folder)
+    run("publish", folder, "command_line")
+    run("update", folder, "--songs", songs)
+    run("live", folder, "songplays", "--events", events)
+    assert spark.newSession().table("command_line.songplays").count() == 5
+    assert "later.json" in run("stage", folder, "--events", events)
+    assert "chance" in run("predict", folder, "churn", "--start", "2018-11-10")
+    assert "2018-11-10 01:00:00" in run("predict", folder, "hourly_plays", "--start", "2018-11-10")
+    differences = run("diff", folder, other)
+    assert "users" in differences and "songplays" not in differences
+    run("erase", folder, "--last-seen-before", "2018-12-01")
+    run("export", folder, tmp_path / "flat")
+    assert bag(spark.read.parquet(str(tmp_path / "flat")).select("user_id", "artist_name")) == {(4, "Cy"): 1}
 
 
 def test_stream_update_and_build(run, tmp_path):

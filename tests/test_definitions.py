@@ -22,8 +22,11 @@ DEFINED_BY = {
     "compact_song_files": "song_folders",
     "daily_play_reconciliation": "daily_reconciliation",
     "dedupe_staged_events": "distinct_events",
+    "erase_users": "erased_rows",
+    "export_flat_plays": "flat_plays",
     "find_insert_violations": "insert_violations",
     "find_load_errors": "rejected_records",
+    "find_shared_accounts": "shared_accounts",
     "find_truncated_values": "truncated_values",
     "listener_profiles": "listener_profiles",
     "load_error_causes": "error_causes",
@@ -71,6 +74,7 @@ DEFINED_BY = {
 GENERATED_IDS = {
     "append_new_songplays": "songplay_id",
     "build_songplays": "songplay_id",
+    "export_flat_plays": "songplay_id",
     "load_event_logs": "id",
     "load_events_by_jsonpaths": "id",
     "load_song_catalog": "id",

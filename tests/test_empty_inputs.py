@@ -7,12 +7,14 @@ from tests.support import in_parallel
 
 # The results that have a row per table, column or hour whatever the data.
 FIXED_ROWS = {
+    "catch_up_warehouse": 6,
     "etl_append_run": 7,
     "etl_resume_after_stop": 7,
     "forecast_hourly_plays": 168,
     "full_etl": 7,
     "populate_star_schema": 5,
     "profile_staging": 30,
+    "publish_warehouse_tables": 21,
     "reset_warehouse": 61,
     "trial_etl": 7,
 }

@@ -1,6 +1,7 @@
 """The full load, from JSON files to reports."""
 
 import json
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -143,8 +144,9 @@ def test_strict_load_fails_on_one_bad_line_and_a_retry_loads_nothing_twice(wareh
     sources = deliver(tmp_path)
     # A made-up corrupted log.
     write_files(tmp_path, {"log/bad.json": '\n{"itemInSession":"x"}\n'})
-    with pytest.raises(RejectedRowsError):
-        run_etl(warehouse, *sources, strict=True)
+    for _ in range(2):
+        with pytest.raises(RejectedRowsError):
+            run_etl(warehouse, *sources, strict=True)
     assert warehouse.table("event_staging").read().count() == 0
     errors = REPORTS["load_error_report_by_record"](warehouse)
     assert bag(errors.drop("err_reason")) == {(1, "log/bad.json", 2, "x"): 1}
@@ -154,6 +156,30 @@ def test_strict_load_fails_on_one_bad_line_and_a_retry_loads_nothing_twice(wareh
     assert row_counts(warehouse) == ROW_COUNTS
 
 
+def test_lenient_retry_of_a_failed_strict_load_stages_nothing_twice(warehouse, tmp_path):
+    events, songs = deliver(tmp_path)
+    # A made-up corrupted log.
+    write_files(tmp_path, {"log/bad.json": (broken := '{"song":"' + "x" * 30_000)})
+    with pytest.raises(RejectedRowsError):
+        run_etl(warehouse, events, songs, strict=True)
+    with pytest.raises(etl.UnfinishedLoadError):
+        run_etl(warehouse, events, f"{songs}/A")
+    run_etl(warehouse, events, songs)
+    assert row_counts(warehouse) == ROW_COUNTS
+    assert bag(warehouse.table("event_staging").rejected().select("value", "record")) == {(broken, broken): 1}
+
+
+def test_load_by_file_stages_the_clean_files_and_keeps_the_bad_lines(warehouse, tmp_path):
+    # The cut-off line is made up for the test.
+    write_files(tmp_path, {"log/clean": "{}\n\n{}", "log/bad": "{}\n{", "log/blank": " \n"})
+    assert bag(loads.load_events_by_file(warehouse, f"{tmp_path}/log")) == bag(
+        [("log/clean", 2, 0, None, True, 2), ("log/bad", 2, 1, 2, False, 0), ("log/blank", 0, 0, None, True, 0)]
+    )
+    staging = warehouse.table("event_staging")
+    assert bag(staging.read(extras=True).select("file_path")) == {("log/clean",): 2}
+    assert bag(staging.rejected().select("file_path", "record")) == {("log/bad", "{"): 1}
+
+
 def test_strict_insert_fails_only_for_a_bad_play_that_matches(warehouse, tmp_path):
     sources = deliver(tmp_path)
     play = {"ts": 1, "page": "NextSong", "userId": "", "artist": "Cy"}
@@ -243,6 +269,28 @@ def test_every_pair_is_stored_or_set_aside(spark, odd_dir):
     assert {row.table_name for row in causes} == set(TABLE_NAMES[2:])
 
 
+def test_set_aside_causes_name_the_first_offending_column(spark, tmp_path):
+    play = {"page": "NextSong", "auth": "Logged In", "song": "Dawn", "artist": "Ann", "ts": datetime(2018, 11, 1)}
+    events = [{"userid": "x"}, {"userid": "1", "level": "premium"}, {"userid": "2", "ts": None}, {"userid": "2", "ts": None}]
+    song = {"title": "Dawn", "artist_name": "Ann", "song_id": "S1", "artist_id": "A1"}
+    songs = [{}, {"title": "Tide", "year": 19990101, "artist_latitude": Decimal(120)}]
+    folder = write_inputs(
+        tmp_path,
+        event_staging=[{"id": at, **play, **event} for at, event in enumerate(events)],
+        song_staging=[{"id": at, **song, **changes} for at, changes in enumerate(songs)],
+    )
+    assert bag(queries.star_set_aside_causes(spark, folder)) == bag(
+        [
+            *((table, "user_id", "not_integer", 1) for table in ("songplays", "users")),
+            *((table, "level", "too_long", 1) for table in ("songplays", "users")),
+            ("songplays", "start_time", "missing", 2),
+            ("time", "start_time", "missing", 1),
+            ("songs", "year", "overflow", 1),
+            ("artists", "latitude", "overflow", 1),
+        ]
+    )
+
+
 def test_loose_files_load_like_their_archive(warehouse, data_dir, tmp_path):
     logs = {}
     for line in sorted(read_input(data_dir, "event_log_lines"), key=lambda line: line["line_number"]):

@@ -53,8 +53,9 @@ def test_lines_are_numbered_across_splits_without_a_shuffle(spark, tmp_path):
 
 def test_packing_again_replaces_the_archive(spark, warehouse, tmp_path):
     write_files(tmp_path, {f"songs/{at % 2}/{at}.json": "x" * 100 for at in range(60)})
-    packing.pack_song_files(warehouse, str(tmp_path / "songs"))
-    packing.pack_song_files(warehouse, Source(str(tmp_path), "songs/1"))
+    archive = packing.pack_song_files(warehouse, str(tmp_path / "songs"))
+    assert packing.pack_song_files(warehouse, Source(str(tmp_path), "songs/1")) == archive
+    assert archive.files(spark).count() == 30
     (folder,) = packing.describe_packed_files(warehouse).collect()
     assert (folder.folder, folder.n_records, folder.n_bytes) == ("1", 30, 3000)
     assert 1 <= folder.n_packed_files <= packing.MIN_WRITERS

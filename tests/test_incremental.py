@@ -3,11 +3,15 @@
 import json
 from datetime import date, datetime
 
-from playledger.plans import incremental, loads
+import pytest
+
+from playledger import Warehouse
+from playledger.plans import incremental, loads, queries
 from playledger.plans.incremental import CURRENT_SONGS, CURRENT_USERS, DAILY_TOTALS
 from playledger.schemas import EVENT_STAGING, SONGPLAYS
+from playledger.sources.table import Table
 from tests.delivery import ALPHA, deliver, log_text
-from tests.support import bag, catalogue_frame, events_frame, write_files
+from tests.support import bag, catalogue_frame, events_frame, write_files, write_inputs
 
 DAWN = {"title": "Dawn", "artist_name": "Ann", "song_id": "S1", "artist_id": "A1"}
 
@@ -24,18 +28,21 @@ def test_plays_are_appended_once_and_stored_rows_stay(spark, warehouse):
 
     added = incremental.append_new_plays(warehouse, batch, catalogue)
     assert (added.n_rows, added.n_rejected) == (2, 1)
-    assert incremental.append_new_plays(warehouse, batch, catalogue).n_rows == 0
+    once = bag(facts.read()), bag(facts.rejected())
+    incremental.append_new_plays(warehouse, batch, catalogue)
+    assert (bag(facts.read()), bag(facts.rejected())) == once
     assert stored <= bag(facts.read()) and len(bag(facts.read().select("songplay_id"))) == 4
 
 
 def test_backfill_adds_each_waiting_play_once(spark, warehouse):
-    events = events_frame(spark, [play(1), play(2, song="Tide"), play(2, song="Tide")])
+    events = events_frame(spark, [play(1), play(2, song="Tide"), play(2, song="Tide"), play(3, song="Tide", userid="")])
     tide = {**DAWN, "title": "Tide ", "song_id": "S2"}
     arguments = (warehouse, events, catalogue_frame(spark, [DAWN]), catalogue_frame(spark, [DAWN, tide, tide]))
     incremental.backfill_plays(*arguments)
     incremental.backfill_plays(*arguments)
     stored = warehouse.table(SONGPLAYS).read(extras=True)
     assert bag(stored.select("event_id", "song_id")) == bag([(1, "S2"), (2, "S2")])
+    assert bag(warehouse.table(SONGPLAYS).rejected().select("event_id")) == {(3,): 1}
 
 
 def test_late_or_tied_events_do_not_overwrite_a_user(spark, warehouse):
@@ -55,6 +62,7 @@ def test_song_correction_replaces_whole_rows_and_misfits_are_kept_apart(spark, w
     merge = incremental.merge_songs(warehouse, batch, ["id"])
     assert (merge.n_rows, merge.n_rejected) == (1, 1)
     assert incremental.merge_songs(warehouse, batch, ["id"]).n_rows == 0
+    assert bag(warehouse.table(CURRENT_SONGS).rejected().select("value")) == {("19990101",): 1}
     assert bag(warehouse.table(CURRENT_SONGS).read()) == {("S1", None, "A1", None, None): 1}
 
 
@@ -89,7 +97,59 @@ def test_catch_up_follows_staging_from_load_to_load(warehouse, tmp_path):
     assert bag(warehouse.table(CURRENT_SONGS).read().select("song_id", "year")) == bag([("SO2", 1999), ("SO3", 2005)])
     assert sum(row.n_events for row in warehouse.table(DAILY_TOTALS).read().collect()) == 8
 
-    tables = [warehouse.table(spec) for spec in (SONGPLAYS, CURRENT_USERS, CURRENT_SONGS, DAILY_TOTALS)]
+    tables = [warehouse.table(spec) for spec in incremental.CAUGHT_UP_TABLES]
     before = [table.batches() for table in tables]
     incremental.catch_up(warehouse)
     assert [table.batches() for table in tables] == before
+
+
+def test_catch_up_query_on_a_history_worked_out_by_hand(spark, tmp_path):
+    usual = {"page": "NextSong", "auth": "Logged In", "userid": "1", "sessionid": "1", "level": "free"}
+    day = 24 * 3600 * 1000
+    first = 17836 * day
+    logs = {
+        "a": (first, "1", None, "free", "Logged In", "NextSong", "Dawn", "Ann", 1),
+        "b": (first + day, "1", None, "free", "Logged In", "NextSong", "Tide", "Bo", 1),
+        "c": (first + day + 1, "1", "Ada", "paid", "Logged In", "NextSong", "Tide", "Bo", 1),
+        "d": (first + 2 * day, "2", None, "free", "Logged In", "Home", None, None, 2),
+    }
+    tide = {"title": "Tide", "artist_name": "Bo", "song_id": "S2", "artist_id": "A2"}
+    folder = write_inputs(
+        tmp_path,
+        event_staging=[{"id": -5, **usual, **play(1)}, {"id": 9, **usual, **play(2, song="Tide", artist="Bo")}],
+        song_staging=[{"id": -1, **DAWN}],
+        event_log_lines=[(path, 1, log_text([event]).strip()) for path, event in logs.items()],
+        song_files=[("1", json.dumps({**DAWN, "year": 1999})), ("2", json.dumps(tide))],
+    )
+    assert bag(queries.catch_up_warehouse(spark, folder)) == bag(
+        [
+            ("songplays", 1, 3, 0, 6),
+            ("current_users", 1, 2, 1, 5),
+            ("current_songs", 1, 2, 1, 3),
+            ("artists", 1, 2, 0, 6),
+            ("time", 2, 4, 0, 0),
+            ("daily_totals", 2, 3, 1, 0),
+        ]
+    )
+
+
+def test_catch_up_that_was_stopped_ends_like_an_unbroken_one(spark, warehouse, tmp_path):
+    def contents(of):
+        tables = map(of.table, incremental.CAUGHT_UP_TABLES)
+        return [(bag(table.read().drop("songplay_id")), table.rejected().count()) for table in tables]
+
+    def commit_and_die(table, *arguments, **options):
+        if table.spec.name != "time":
+            commit(table, *arguments, **options)
+        raise KeyboardInterrupt
+
+    (events, songs), unbroken, commit = deliver(tmp_path), Warehouse.scratch(spark), Table.commit
+    for each in (warehouse, unbroken):
+        loads.load_events(each, events)
+        loads.load_songs(each, songs)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(Table, "commit", commit_and_die)
+        incremental.catch_up(warehouse)
+    for each in (warehouse, unbroken):
+        incremental.catch_up(each)
+    assert contents(warehouse) == contents(unbroken)

@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 
 from playledger.cli import QUERIES
 from playledger.operators import star
+from playledger.operators.cooccurrence import top_companions
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import top_per_group
+from playledger.quality.load_errors import error_report
 from playledger.schemas import EVENT_STAGING, SONGPLAYS
-from playledger.session import materialize, run_together, scratch_folder, scratch_scope
+from playledger.session import LatestStep, materialize, run_together, scratch_folder, scratch_scope
 from playledger.sources import records
 from playledger.sources.inputs import Inputs
-from tests.support import bag, events_frame, in_parallel, settings
+from playledger.streaming.users import LISTENING_SPELLS
+from tests.support import bag, catalogue_frame, events_frame, frame, in_parallel, settings, shuffled_rows
 
 # Make small inputs look large: nothing can be broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.shuffle.partitions": "64",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
 }
@@ -94,6 +98,56 @@ def test_copies_of_one_latest_event_are_split_over_tasks(spark, data_dir):
         assert "skew=true" in final_plan_of(star.user_candidates(events))
 
 
+def test_the_user_dimension_shuffles_few_of_the_events(spark, large_dir):
+    events = Inputs(spark, large_dir).events
+    with settings(spark, AS_IF_LARGE), shuffled_rows(spark) as shuffles:
+        star.users(events).collect()
+    assert 0 < max(shuffles) < 0.05 * events.count()
+
+
+@pytest.mark.parametrize(("n_values", "n_reasons"), [(6000, 200), (200, 6000)])
+def test_copies_in_the_error_report_are_spread_over_tasks(spark, n_values, n_reasons):
+    record = ["1L AS load_id", "'file' AS filename", "1L AS line_number", "'x' AS value", "'why' AS err_reason"]
+    report = error_report(spark.range(n_reasons).selectExpr(record), spark.range(n_values).selectExpr(record))
+    by_task = [row[1] for row in report.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(by_task) == 1_200_000 and max(by_task) <= 300_000
+
+
+def test_long_sessions_are_not_paired_however_many_there_are(spark):
+    members = spark.range(30 * 6000).selectExpr("id % 30 AS basket", "id div 30 + id % 30 * 10 AS item")
+    with shuffled_rows(spark) as shuffles:
+        assert top_companions(members, 5, 2).count() == 5 * 6270
+    assert max(shuffles) <= 30 * 6000
+
+
+@pytest.mark.parametrize("n_unmatched", [0, 5000])
+def test_a_sample_shuffles_no_plays_yet_finds_those_at_the_end(spark, n_unmatched):
+    plays = [{"ts": datetime(2018, 11, 1), "song": song, "artist": "Ann"} for song in ["?"] * n_unmatched + ["Dawn"] * 3000]
+    events = materialize(events_frame(spark, plays).coalesce(1))
+    catalogue = catalogue_frame(spark, [{"title": "Dawn", "artist_name": "Ann", "song_id": "S1", "artist_id": "A1"}])
+    with settings(spark, AS_IF_LARGE), shuffled_rows(spark) as shuffles:
+        assert len(star.some_songplays(events, catalogue, 5).collect()) == 5
+    assert max(shuffles) < 100
+
+
+def test_a_filter_reaches_every_scan_of_a_merged_table(spark, warehouse):
+    table = warehouse.table(LISTENING_SPELLS)
+    for day in (1, 2, 3):
+        table.append(frame(spark, {"started": "timestamp_ntz"}, [(datetime(2018, 11, day),)]))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_of(table.read(where=F.expr("last_day >= DATE'2018-11-02'")))
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)", plan)
+    assert len(pushed) == 3 and all("last_day,2018-11-02" in filters for filters in pushed)
+
+
+def test_a_loop_keeps_only_its_latest_step(spark):
+    steps = LatestStep()
+    first, _ = steps.store(spark.range(3), n=F.count("*"))
+    files = [Path(urlparse(address).path) for address in first.inputFiles()]
+    second, measured = steps.store(first.where("id > 0"), n=F.count("*"))
+    assert (second.count(), measured["n"]) == (2, 2) and not any(path.exists() for path in files)
+
+
 def test_top_rows_of_a_group_are_chosen_before_the_shuffle(spark):
     rows = spark.range(100, numPartitions=4).selectExpr("id % 2 AS key", "id")
     plan = plan_of(top_per_group(rows, ["key"], ["id"], 5, "rank"))

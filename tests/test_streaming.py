@@ -12,7 +12,7 @@ from playledger.schemas import EVENT_STAGING, SONGPLAYS
 from playledger.sources.inputs import Inputs
 from playledger.sources.table import Table
 from playledger.streaming import activity, ingest, runner, users
-from tests.support import arrow_table, assert_as_defined, bag, read_input, write_files
+from tests.support import arrow_table, assert_as_defined, bag, read_input, settings, shuffled_rows, write_files
 
 ONE_FILE = {"maxFilesPerTrigger": "1"}
 
@@ -62,6 +62,19 @@ def test_unordered_batches_and_a_crash_leave_the_defined_table(job, spec, define
     assert_as_defined(warehouse.table(spec).read().drop("songplay_id"), odd_dir, defined_by)
 
 
+@pytest.mark.parametrize("job", [activity.count_hourly, activity.rank_trending])
+def test_one_late_event_does_not_shuffle_its_day(job, warehouse, tmp_path):
+    times = [datetime(2018, 11, 1) + timedelta(seconds=17 * number) for number in range(5000)]
+    day = [{"page": "NextSong", "ts": ts, "song": str(ts), "artist": "Ann"} for ts in times]
+    drop_off(tmp_path / "inbox", "day", day[1:])
+    catch_up(job, warehouse, tmp_path / "inbox")
+    drop_off(tmp_path / "inbox", "late", day[:1])
+    with settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with shuffled_rows(warehouse.spark) as shuffles:
+            catch_up(job, warehouse, tmp_path / "inbox")
+    assert max(shuffles) < 100
+
+
 def test_late_play_joins_two_spells_across_midnight(warehouse, tmp_path):
     def at(minutes):
         return datetime(2018, 11, 1) + timedelta(minutes=minutes)

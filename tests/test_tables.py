@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from playledger import Warehouse
+from playledger.plans import queries
 from playledger.schemas import CORE_TABLES, EVENT_STAGING, SONGPLAYS, USERS, TableSpec
 from playledger.sources import table as table_module
 from playledger.sources.table import MissingTableError, RejectedRowsError
@@ -143,6 +144,52 @@ def test_reset_empties_the_core_tables_and_leaves_others(spark, warehouse):
     assert (warehouse.table(USERS).rejected().count(), warehouse.table(COUNTS).read().count()) == (0, 1)
 
 
+def test_reset_query_gives_the_types_of_the_inputs_and_of_the_built_tables(spark, data_dir):
+    found = {name: spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes for name in ("event_staging", "song_staging")}
+    declared = {
+        "songplays": "songplay_id bigint; start_time timestamp_ntz; user_id int; level string; song_id string; "
+        "artist_id string; session_id int; location string; user_agent string",
+        "users": "user_id int; first_name string; last_name string; gender string; level string",
+        "songs": "song_id string; title string; artist_id string; year smallint; duration decimal(9,5)",
+        "artists": "artist_id string; name string; location string; latitude decimal(7,5); longitude decimal(8,5)",
+        "time": "start_time timestamp_ntz; hour smallint; day smallint; week smallint; month smallint; year smallint; "
+        "weekday boolean",
+    }
+    found |= {name: [column.split() for column in columns.split(";")] for name, columns in declared.items()}
+    expected = [(name, *column, 0) for name, columns in found.items() for column in columns]
+    assert bag(queries.reset_warehouse(spark, data_dir)) == bag(expected)
+
+
+def test_small_batches_are_merged_so_that_notes_stay_small_and_old_files_stay(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UNMERGED_BATCHES", 4)
+    table = warehouse.table(USERS)
+    history = table.append(users(spark, *((str(-number), "free") for number in range(1, 100))))
+    for number in range(14):
+        table.append(users(spark, (str(number), "free"), (f"x{number}", "free")).coalesce(1), marks={"job": number})
+    assert bag(table.read().select("user_id")) == bag([(number,) for number in range(-99, 14)])
+    assert bag(table.rejected().select("value")) == bag([(f"x{number}",) for number in range(14)])
+    sizes = [note.stat().st_size for note in sorted(Path(table.folder, "journal").glob("0*.json"))]
+    assert max(sizes) < 1.1 * max(sizes[:8])
+    assert (table.batches()[0], table.marks()) == (history, {"job": 13})
+
+
+def test_a_removal_outlives_the_merging_of_recent_batches(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UNMERGED_BATCHES", 3)
+    table = warehouse.table(COUNTS)
+    for rows in ([(name, 1) for name in "abcd"], [("a", 0, True)], [("b", 2)], [("c", 3)]):
+        table.append(counts(spark, *rows))
+    assert (bag(table.read()), len(table.batches())) == (bag([("b", 2), ("c", 3), ("d", 1)]), 3)
+
+
+def test_sql_leaves_the_sessions_own_views_alone(spark, tmp_path):
+    session = spark.newSession()
+    session.range(3).createTempView("users")
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.reset()
+    assert warehouse.sql("SELECT * FROM users").count() == 0
+    assert session.table("users").count() == 3 and not session.catalog.tableExists("time")
+
+
 def test_sql_sees_the_tables_that_exist(spark, warehouse):
     warehouse.table(USERS).append(users(spark, ("1", "free")))
     warehouse.table(COUNTS).append(counts(spark, ("free", 5)))
