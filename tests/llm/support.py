@@ -50,8 +50,8 @@ def defined_rows(data_dir, name):
         return sorted(connection.sql(definition(name)).fetchall())
 
 
-def held_out_rates(spark, verdicts, data_dir, label_col):
+def held_out_rates(spark, verdicts, data_dir, label_col, among="true"):
     """The share of the held-out documents of label 0, and of label 1, that were predicted rightly."""
     labelled = verdicts.where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
-    rates = dict(labelled.groupBy(label_col).agg(F.avg((F.col("predicted") == F.col(label_col)).cast("int"))).collect())
+    rates = dict(labelled.where(among).groupBy(label_col).agg(F.expr(f"avg(int(predicted = {label_col}))")).collect())
     return rates[0], rates[1]
