@@ -69,8 +69,8 @@ def fit_token_weights(
     label = F.col(label_col) if label_col else F.lit(None).cast("string")
     labels = pages.groupBy(F.col(id_col).alias("id")).agg(F.min(label).alias("label"))
     labels = labels.dropna(subset="label") if label_col else labels
-    sample = bounded_sample(pages.select(F.col(id_col).alias("id"), whole_text(html_col).alias("text")), labels, max_pages)
-    counts = sample.mapInArrow(_count_tokens, "kind string, inside long, total long")
+    pages = pages.select(F.col(id_col).alias("id"), whole_text(html_col).alias("text"))
+    counts = bounded_sample(pages, labels, max_pages).mapInArrow(_count_tokens, "kind string, inside long, total long")
     return token_weights({kind: (inside, total) for kind, inside, total in counts.groupBy("kind").sum().collect()})
 
 
@@ -140,7 +140,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 total[_kind(token)] += _amount(token)
                 inside[_kind(token)] += _amount(token) * (start <= at < end)
     if total:
-        yield pa.RecordBatch.from_pylist([{"kind": kind, "inside": inside[kind], "total": n} for kind, n in total.items()])
+        rows = [{"kind": kind, "inside": inside[kind], "total": total[kind]} for kind in total]
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _labelled_region(tokens: Sequence[Token], label: str | None) -> tuple[int, int]:

@@ -20,11 +20,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import arrays
-from playledger.llm.frames import private_name, whole_text, with_batch_results
+from playledger.llm.frames import named_struct, private_name, whole_text, with_batch_results
 from playledger.llm.words import Words
 from playledger.operators.components import component_roots
 from playledger.operators.joins import join_skewed
@@ -82,7 +82,9 @@ def drop_near_duplicates(
     return keyed.dropDuplicates(keys).join(firsts, keys, "left_semi").drop(*keys)
 
 
-def fingerprint_links(fingerprints: DataFrame, max_distance: int, depth: int = 2, cell_rows: int = CELL_ROWS) -> DataFrame:
+def fingerprint_links(
+    fingerprints: DataFrame, max_distance: int, depth: int = 2, cell_rows: int = CELL_ROWS
+) -> DataFrame:
     """Links ``a`` to ``b`` that connect the same distinct fingerprints as all pairs within the distance do.
 
     A cell is the intersection of ``depth`` lists. That and ``cell_rows`` only steer the work.
@@ -90,12 +92,10 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, depth: int = 2
     if not 0 <= max_distance <= 6:
         raise ValueError("The distance must be 0 to 6, so that linked fingerprints share at least two bytes.")
     depth = min(depth, 7 - max_distance)
-    routes = [
-        F.struct(F.lit(sum(0xFF << 8 * position for position in first)).cast("long").alias("mask"), F.lit(first[-1]).alias("last"))
-        for first in combinations(range(max_distance + depth), depth)
-    ]
+    # A linked pair's first matches lie within these positions, since at most max_distance bytes differ.
+    routes = F.array(*map(_route, combinations(range(max_distance + depth), depth)))
     cell = ["mask", "bytes"]
-    listed = fingerprints.select("fingerprint", F.inline(F.array(*routes))).withColumn("bytes", F.expr("fingerprint & mask"))
+    listed = fingerprints.select("fingerprint", F.inline(routes)).withColumn("bytes", F.expr("fingerprint & mask"))
     large = materialize(listed.groupBy(*cell).agg(F.ceil(F.count("*") / cell_rows).alias("chunks")).where("chunks > 1"))
     tiles = (
         join_skewed(listed, large, cell, "left")
@@ -109,6 +109,12 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int, depth: int = 2
     return tiles.select("last", "members").mapInArrow(search, "a long, b long")
 
 
+def _route(positions: tuple[int, ...]) -> Column:
+    """The ``mask`` of the bytes at some positions, and the ``last`` of these."""
+    mask = sum(0xFF << 8 * position for position in positions)
+    return named_struct({"mask": F.lit(mask).cast("long"), "last": F.lit(positions[-1])})
+
+
 def _groups(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
     """Per input row: ``id``, the text's ``checksum``, ``fingerprint`` and its group's ``first`` row."""
     slim = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("checksum"), F.col(text_col).alias("text"))

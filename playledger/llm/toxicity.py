@@ -130,8 +130,9 @@ def hashed_terms(texts: pa.Array) -> pa.Array:
         stems = pc.utf8_slice_codeunits(distinct, 0, length).dictionary_encode()
         keys.append(keys_of(~arrays.hashes(stems.dictionary)[stems.indices.to_numpy()])[lengths > length])
     keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    damping = np.cbrt(np.maximum(words.counts / USUAL_WORDS, 1))[keys >> TERM_BITS]
-    return _as_term_lists(keys >> TERM_BITS, keys % 2**TERM_BITS, np.minimum(counts / damping, MAX_COUNT) / 2, len(texts))
+    rows, terms = np.divmod(keys, 2**TERM_BITS)
+    damping = np.cbrt(np.maximum(words.counts / USUAL_WORDS, 1))[rows]
+    return _as_term_lists(rows, terms, np.minimum(counts / damping, MAX_COUNT) / 2, len(texts))
 
 
 def _as_term_lists(rows: np.ndarray, terms: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:

@@ -84,7 +84,7 @@ def test_quality_on_held_out_documents(spark, large_dir):
 
 
 def test_toxicity_on_held_out_documents(spark, large_dir):
-    """Some junk texts of the sample are labelled toxic though no toxic word is left in them, so prose must be caught."""
+    """Recall is taken on prose: some junk texts are labelled toxic though no toxic word is left in them."""
     verdicts = queries.toxicity_scores(spark, large_dir)
     spared, caught = held_out_rates(spark, verdicts, large_dir, "toxic", among="toxic = 0 OR quality = 1")
     assert spared > 0.99 and caught > 0.95

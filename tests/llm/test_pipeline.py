@@ -11,7 +11,13 @@ COLUMNS = "doc_id long, text string, lang string, source string, n_chars long"
 CLEAN = {number: prose(number, 60).replace(" ", "\n", 1) for number in range(80)}
 TOXIC = {number: f"{prose(number, 60)} you grumpy troll" for number in range(100, 120)}
 LONG, PASSAGE = prose("long", 3000), prose("passage", 55)
-PLANTED = {200: LONG, 201: LONG, 202: f"{LONG} extra", 203: f"{prose(203, 99)} {PASSAGE}", 204: f"{PASSAGE} {prose(204, 99)}"}
+PLANTED = {
+    200: LONG,
+    201: LONG,
+    202: f"{LONG} extra",
+    203: f"{prose(203, 99)} {PASSAGE}",
+    204: f"{PASSAGE} {prose(204, 99)}",
+}
 
 
 def table(spark, texts):

@@ -14,8 +14,8 @@ COLUMNS = "vec_id long, vector array<long>"
 def plain_search(vectors, asked, k):
     hits = []
     for query in asked:
-        scores = {other: sum(a * b for a, b in zip(vectors[query], vectors[other])) for other in vectors.keys() - {query}}
-        held = {other: max(min(score, 2**63 - 1), -(2**63)) for other, score in scores.items()}
+        scores = {other: sum(a * b for a, b in zip(vectors[query], vector)) for other, vector in vectors.items()}
+        held = {other: max(min(score, 2**63 - 1), -(2**63)) for other, score in scores.items() if other != query}
         best = sorted(held, key=lambda other: (-held[other], other))[:k]
         hits += [(query, rank, other, held[other]) for rank, other in enumerate(best, 1)]
     return sorted(hits)
@@ -27,7 +27,8 @@ def test_hits_equal_brute_force_with_ties_and_odd_rows(spark):
     vectors |= {40: [2**62, -(2**63), 1], 41: [2**40, 0, 5], 80: [1] * 3000}
     odd = [(None, [9, 9]), (1000, None), (1040, [1, None]), (7, vectors[7]), (8, [99])]
     rows = with_extras(spark.createDataFrame([*vectors.items(), *odd], COLUMNS), "score", "id", "shard", "rank")
-    hits = search.top_k_search(rows.where("vec_id % 40 = 0"), rows, 5, block_rows=3, shard_rows=400, queries_per_task=12)
+    asked = rows.where("vec_id % 40 = 0")
+    hits = search.top_k_search(asked, rows, 5, block_rows=3, shard_rows=400, queries_per_task=12)
     assert sorted(map(tuple, hits.collect())) == plain_search(vectors, [n for n in vectors if n % 40 == 0], 5)
 
 

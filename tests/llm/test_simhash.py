@@ -38,7 +38,9 @@ def test_fingerprints_of_odd_texts(spark):
     assert [row.fingerprint % 2**64 for row in rows] == list(map(plain_fingerprint, texts))
 
 
-@pytest.mark.parametrize(("distance", "depth", "cell_rows"), [(4, 2, 4096), (4, 3, 4096), (4, 2, 20), (1, 2, 50), (6, 2, 99)])
+@pytest.mark.parametrize(
+    ("distance", "depth", "cell_rows"), [(4, 2, 4096), (4, 3, 4096), (4, 2, 20), (1, 2, 50), (6, 2, 99)]
+)
 def test_links_connect_what_all_pairs_do(spark, distance, depth, cell_rows):
     draw, values = random.Random(0), set()
     for size, bits in [(600, 24), *[(draw.randint(1, 5), 64) for _ in range(200)]]:
@@ -57,7 +59,8 @@ def test_a_dense_group_gives_links_in_proportion_to_its_size(spark):
 
 def test_one_row_of_each_group_stays(spark):
     texts = [prose(1, 900), prose(1, 900) + " more", prose(2, 50), prose(2, 50), prose(3, 50), prose(4, 50), None, ""]
-    docs = with_extras(documents(spark, texts, [None, 5, 7, 7, 7, None, 9, 8]), "fingerprint", "id", "first", "checksum")
+    ids = [None, 5, 7, 7, 7, None, 9, 8]
+    docs = with_extras(documents(spark, texts, ids), "fingerprint", "id", "first", "checksum")
     groups = simhash.near_duplicate_groups(docs).select("doc_id", "component_id").collect()
     expected = [(None, 5), (5, 5), (7, 7), (7, 7), (7, 7), (None, None), (9, 8), (8, 8)]
     assert sorted(map(tuple, groups), key=str) == sorted(expected, key=str)
@@ -73,6 +76,7 @@ def test_no_rows(spark):
 def test_query_equals_brute_force_on_the_sample(spark, data_dir):
     texts = queries.read_table(spark, data_dir, "documents").select("doc_id", "text").collect()
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
-    roots = least_reachable(prints, [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4])
+    pairs = [(a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 4]
+    roots = least_reachable(prints, pairs)
     rows = queries.simhash_groups(spark, data_dir).collect()
     assert sorted(map(tuple, rows)) == [(doc_id, f"{prints[doc_id]:016x}", roots[doc_id]) for doc_id in sorted(prints)]
