@@ -68,7 +68,8 @@ def parse_envelope(text: Column, fields: Mapping[str, DataType]) -> Column:
     holds the text's hash, so the text itself cannot imitate it. Fields have their numbers protected.
     """
     end_mark = F.concat(F.lit(f'{{"{_END_MARK}":'), F.xxhash64(text).cast("string"), F.lit("}"))
-    wrapped = F.concat(F.lit('{"items":['), protect_numbers(text) if fields else text, F.lit(","), end_mark, F.lit("]}"))
+    first_item = protect_numbers(text) if fields else text
+    wrapped = F.concat(F.lit('{"items":['), first_item, F.lit(","), end_mark, F.lit("]}"))
     item = StructType([StructField(key, data_type) for key, data_type in {**fields, _END_MARK: LongType()}.items()])
     schema = StructType([StructField("items", ArrayType(item)), StructField("corrupt", StringType())])
     return F.from_json(wrapped, schema, _STANDARD_JSON)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from playledger.models.artists import artist_tastes
 from playledger.operators.communities import item_communities
-from playledger.operators.joins import join_skewed
+from playledger.operators.joins import join_salted, join_skewed
 from playledger.operators.ranking import number_by_count, top_per_group
-from playledger.operators.sizes import broadcast_if_small, estimated_bytes
+from playledger.operators.sizes import is_small
 from playledger.schemas import TableSpec
 from playledger.session import materialize
 from playledger.sources.warehouse import Warehouse
@@ -80,8 +80,13 @@ def _shortlist(lists: DataFrame, history: DataFrame, n: int) -> DataFrame:
     totals = lists.groupBy("scene").agg(F.sum("listeners").alias("total"))
     tiers = F.explode(F.sequence(F.lit(0), _tier(F.col("heard") + n, n)))
     wanted = join_skewed(_heard_per_list(lists, history), totals, ["scene"]).withColumn("tier", tiers)
-    tiered = broadcast_if_small(lists.withColumn("tier", _tier(F.col("place"), n)), estimated_bytes(lists))
-    offers = join_skewed(wanted, tiered, ["scene", "tier"]).where(F.col("place") <= F.col("heard") + n)
+    tiered = lists.withColumn("tier", _tier(F.col("place"), n))
+    if is_small(lists):
+        offers = join_skewed(wanted, F.broadcast(tiered), ["scene", "tier"])
+    else:
+        # Every user asks for the first tier of the overall list.
+        offers = join_salted(materialize(wanted), tiered, ["scene", "tier"], "user_id")
+    offers = offers.where(F.col("place") <= F.col("heard") + n)
 
     from_scene = F.expr("IF(scene IS NULL, 0, heard / total)")
     from_popularity = IMAGINED_SONGS / totals.where("scene IS NULL").select("total").scalar()

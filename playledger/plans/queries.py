@@ -256,9 +256,13 @@ def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "reloaded": lambda: etl.run_etl(warehouse, inputs.new_logs, inputs.new_songs),
     }
     found = []
-    for phase, job in phases.items():
-        job()
-        found.append(_as_found_by_name(warehouse, database, phase))
+    try:
+        for phase, job in phases.items():
+            job()
+            found.append(_as_found_by_name(warehouse, database, phase))
+    finally:
+        # The entries must not outlive the scratch warehouse.
+        spark.sql(f"DROP DATABASE {database} CASCADE")
     return reduce(DataFrame.union, found)
 
 

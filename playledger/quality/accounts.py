@@ -27,7 +27,7 @@ def shared_accounts(events: DataFrame) -> DataFrame:
     steps = materialize(
         with_next(plays, SESSION, ["second"], time_slice, "second")
         .withColumn("end", F.expr("least(second + length, next_second)"))
-        .selectExpr("userid", "inline(array(struct(second, ts, 1 AS step), struct(end AS second, NULL AS ts, -1 AS step)))")
+        .selectExpr("userid", "inline(array((second, ts, 1 AS step), (end AS second, NULL AS ts, -1 AS step)))")
         .groupBy("userid", "second")
         .agg(F.max("ts").alias("ts"), F.sum("step").alias("step"))
         .where("step != 0")

@@ -86,10 +86,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors. Unlike ``checkpoint()`` it
     leaves compressed columns and a true size, from which Spark picks the next join strategies.
     """
-    spark = rows.sparkSession
+    return _stored_in(f"{scratch_folder(rows.sparkSession, 'step')}/rows", rows)
+
+
+def materialize_scoped(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Like ``materialize`` for the rows that a function builds, freeing the scratch space that it used on the way."""
     folder = f"{scratch_folder(spark, 'step')}/rows"
+    with scratch_scope():
+        return _stored_in(folder, build())
+
+
+def _stored_in(folder: str, rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
+    return rows.sparkSession.read.schema(rows.schema).parquet(filesystem.escape_glob(folder))
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -133,8 +133,8 @@ def summarize(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def run_sql(spark: SparkSession, tables: Mapping[str, DataFrame], text: str) -> DataFrame:
     """Run a query in Spark's dialect on tables by name. The session's own temporary views are left as they were."""
     with _views_in_use:
-        taken = [name for name in tables if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary]
-        own_views = {name: spark.table(name) for name in taken}
+        taken = filter(spark.catalog.tableExists, tables)
+        own_views = {name: spark.table(name) for name in taken if spark.catalog.getTable(name).isTemporary}
         try:
             for name, rows in tables.items():
                 rows.createOrReplaceTempView(name)

@@ -271,7 +271,7 @@ def test_every_pair_is_stored_or_set_aside(spark, odd_dir):
 
 def test_set_aside_causes_name_the_first_offending_column(spark, tmp_path):
     play = {"page": "NextSong", "auth": "Logged In", "song": "Dawn", "artist": "Ann", "ts": datetime(2018, 11, 1)}
-    events = [{"userid": "x"}, {"userid": "1", "level": "premium"}, {"userid": "2", "ts": None}, {"userid": "2", "ts": None}]
+    events = [{"userid": "x"}, {"userid": "1", "level": "premium"}, *[{"userid": "2", "ts": None}] * 2]
     song = {"title": "Dawn", "artist_name": "Ann", "song_id": "S1", "artist_id": "A1"}
     songs = [{}, {"title": "Tide", "year": 19990101, "artist_latitude": Decimal(120)}]
     folder = write_inputs(

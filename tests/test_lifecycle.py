@@ -68,12 +68,12 @@ def test_erased_users_leave_no_trace_even_after_a_stop(spark, warehouse):
     events = [play(1, userid="07", **gone), play(2, userid=" 7", level="premium", **gone), play(1, userid="8")]
     incremental.catch_up(filled(warehouse, [*events, play(1, userid="7.0")]))
     kept = bag(warehouse.table(SONGPLAYS).read(extras=True).where("user_id = 8"))
-    users, commit = frame(spark, {"user_id": "int"}, [(7,), (7,), (None,)]), Table.compact
+    users, compact = frame(spark, {"user_id": "int"}, [(7,), (7,), (None,)]), Table.compact
 
     def die_at_staging(table, **options):
         if table.spec is EVENT_STAGING:
             raise KeyboardInterrupt
-        return commit(table, **options)
+        return compact(table, **options)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Table, "compact", die_at_staging)
@@ -93,7 +93,8 @@ def test_erased_users_leave_no_trace_even_after_a_stop(spark, warehouse):
 
 def test_differences_between_two_stars(spark, warehouse):
     old = filled(warehouse, [play(1, sessionid=None), play(2, userid="2")])
-    new = filled(Warehouse.scratch(spark), [play(1, sessionid=None)] * 2 + [play(3, page="Home")], [{**DAWN, "title": "Dawn "}])
+    events = [play(1, sessionid=None), play(1, sessionid=None), play(3, page="Home")]
+    new = filled(Warehouse.scratch(spark), events, [{**DAWN, "title": "Dawn "}])
     first, second, third = (datetime(2018, 11, day) for day in (1, 2, 3))
     assert bag(star_differences(old, new)) == bag(
         [

@@ -122,7 +122,8 @@ def test_long_sessions_are_not_paired_however_many_there_are(spark):
 
 @pytest.mark.parametrize("n_unmatched", [0, 5000])
 def test_a_sample_shuffles_no_plays_yet_finds_those_at_the_end(spark, n_unmatched):
-    plays = [{"ts": datetime(2018, 11, 1), "song": song, "artist": "Ann"} for song in ["?"] * n_unmatched + ["Dawn"] * 3000]
+    songs = ["Unknown"] * n_unmatched + ["Dawn"] * 3000
+    plays = [{"ts": datetime(2018, 11, 1), "song": song, "artist": "Ann"} for song in songs]
     events = materialize(events_frame(spark, plays).coalesce(1))
     catalogue = catalogue_frame(spark, [{"title": "Dawn", "artist_name": "Ann", "song_id": "S1", "artist_id": "A1"}])
     with settings(spark, AS_IF_LARGE), shuffled_rows(spark) as shuffles:

@@ -145,7 +145,8 @@ def test_reset_empties_the_core_tables_and_leaves_others(spark, warehouse):
 
 
 def test_reset_query_gives_the_types_of_the_inputs_and_of_the_built_tables(spark, data_dir):
-    found = {name: spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes for name in ("event_staging", "song_staging")}
+    given = ("event_staging", "song_staging")
+    found = {name: spark.read.parquet(f"{data_dir}/{name}.parquet").dtypes for name in given}
     declared = {
         "songplays": "songplay_id bigint; start_time timestamp_ntz; user_id int; level string; song_id string; "
         "artist_id string; session_id int; location string; user_agent string",
