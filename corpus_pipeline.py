@@ -7,12 +7,13 @@ says otherwise, texts of any length count whole, and an empty table gives an emp
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm import mixing, pieces, queries, simhash, substrings, toxicity
-from playledger.session import scratch_folder, scratch_scope
-from playledger.sources.filesystem import escape_glob
+from playledger.session import materialize_scoped
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -63,9 +64,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the documents. Each result is written to shared scratch space and read again."""
     docs = queries.read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = f"{scratch_folder(spark, name)}/documents"
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(escape_glob(folder))
+    for _, stage in STAGES:
+        docs = materialize_scoped(spark, partial(stage, spark, docs, sf_dir))
     return docs
