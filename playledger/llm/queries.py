@@ -70,14 +70,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated passages of 35 words, and a digest of the rest."""
     cut = substrings.remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
     digest = F.sha2(single_spaced(F.col("kept_text")), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "removed_spans")
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, as voted by its nearest labelled documents outside the held-out fold."""
     docs, held_out = read_table(spark, data_dir, "documents"), _held_out(*QUALITY_FOLD)
     model = quality.fit_neighbours(docs, read_table(spark, data_dir, "labels").where(~held_out))
-    return _verdicts(quality.score_quality(docs, model), held_out, GOOD_FROM)
+    return _predictions(quality.score_quality(docs, model), held_out, GOOD_FROM)
 
 
 def chat_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being toxic."""
     scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
-    return _verdicts(scored, _held_out(*TOXICITY_FOLD), TOXIC_FROM)
+    return _predictions(scored, _held_out(*TOXICITY_FOLD), TOXIC_FROM)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +108,6 @@ def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
 
-def _verdicts(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
+def _predictions(scored: DataFrame, held_out: Column, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))

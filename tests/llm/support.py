@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.definitions import definition
 
 # All texts here are made up for the tests.
-ODD_TEXTS = [None, "", " \t\r\n\v\f ", "one", "Ünï çödé 😀 漢字 x \x00 y", "a  b\n\nc\r\n a b ", "x" * 70_000]
+ODD_TEXTS = [None, "", " \t\r\n\v\f ", "one", "Ünï çödé 😀\u00a0漢字\u2028x \x00 y", "a  b\n\nc\r\n a b ", "x" * 70_000]
 
 
 def words_of(text):
@@ -50,8 +50,8 @@ def defined_rows(data_dir, name):
         return sorted(connection.sql(definition(name)).fetchall())
 
 
-def held_out_rates(spark, verdicts, data_dir, label_col, among="true"):
+def held_out_rates(spark, predictions, data_dir, label_col, among="true"):
     """The share of the held-out documents of label 0, and of label 1, that were predicted rightly."""
-    labelled = verdicts.where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
+    labelled = predictions.where("held_out").join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id")
     rates = dict(labelled.where(among).groupBy(label_col).agg(F.expr(f"avg(int(predicted = {label_col}))")).collect())
     return rates[0], rates[1]

@@ -15,7 +15,7 @@ PAGES = {
     "": "",
     "just text, 1 < 2": "just text, 1 < 2",
     "<nav><a>Home</a></nav><footer>All rights reserved</footer>": "",
-    "<p>Fish &amp; chips&#33; &lt;b&gt; caf&eacute;\n\t un<b>bro</b>ken<br>line": "Fish & chips! <b> café unbroken line",
+    "<p>Fish &amp; chips&#33; &lt;b&gt; caf&eacute;\n\t un<b>bro</b>ken<br>end": "Fish & chips! <b> café unbroken end",
     f'<title>T</title><script>a="</p><p>x"</script><!-- <p>y --><P title="a>b">{STORY}</P><style>p{{}}': STORY,
     f"<article><header><h1>Title</h1></header><p>{STORY}<aside>{LINKS}</aside><p>{MORE}<ul><li>End</ul></article>": (
         f"Title {STORY} {MORE} End"

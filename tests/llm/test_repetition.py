@@ -8,7 +8,7 @@ import numpy as np
 from playledger.llm.queries import read_table, repetition_rules
 from playledger.llm.repetition import MEASURES, apply_repetition_rules
 from playledger.llm.suffix_array import SuffixArray
-from tests.llm.support import ODD_TEXTS, documents, prose, with_extras, words_in_repeated_windows, words_of
+from tests.llm.support import ODD_TEXTS, documents, with_extras, words_in_repeated_windows, words_of
 
 
 def plain_measures(text):
@@ -46,7 +46,7 @@ def test_each_limit_decides_and_is_inclusive(spark):
         passage = " ".join(f"r{n}" for n in range(n_repeated))
         return " ".join([passage, *(f"u{n}" for n in range(n_between)), passage])
 
-    verdicts = {
+    outcomes = {
         repeating(0, 49): (True, False),
         repeating(0, 50): (False, True),
         repeating(15, 70): (False, True),
@@ -56,8 +56,8 @@ def test_each_limit_decides_and_is_inclusive(spark):
         repeating(200, 5000): (False, True),
         repeating(201, 5000): (False, False),
     }
-    rows = apply_repetition_rules(documents(spark, list(verdicts))).collect()
-    assert {row.text: (row.base_failed, row.kept) for row in rows} == verdicts
+    rows = apply_repetition_rules(documents(spark, list(outcomes))).collect()
+    assert {row.text: (row.base_failed, row.kept) for row in rows} == outcomes
 
 
 def test_a_very_long_text_is_measured_whole(spark):

@@ -65,5 +65,5 @@ def test_no_rows(spark):
 
 
 def test_query_equals_its_definition(spark, data_dir):
-    rows = substring_dedup(spark, data_dir).drop("removed_spans").collect()
+    rows = substring_dedup(spark, data_dir).collect()
     assert sorted(map(tuple, rows)) == defined_rows(data_dir, "words_outside_repeated_windows")
