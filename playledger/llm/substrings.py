@@ -27,11 +27,12 @@ from playledger.llm import arrays
 from playledger.llm.frames import named_struct, private_name, text_slices, whole_text, with_batch_results
 from playledger.llm.words import Words
 from playledger.operators.joins import join_skewed
-from playledger.session import materialize
+from playledger.session import materialize, materialize_scoped
 
 # The text's checksum tells apart rows that share an id or have none.
 DOCUMENT = ["id", "checksum"]
-WALK_COLUMNS = "id long, checksum int, kmer long, start int, first_window int, last_window int"
+MAX_WINDOW = 2**15
+WALK_COLUMNS = "id long, checksum int, kmer long, start int, first_window short, last_window short"
 CLAIM_COLUMNS = "id long, checksum int, claim int, digest_high long, digest_low long"
 RESULT_COLUMNS = {
     "n_words": "long",
@@ -54,17 +55,17 @@ def remove_repeated_passages(
     whole. Ids are integers that may be null or repeat: every row counts, so a repeated row repeats its
     passages. An empty table gives no rows.
     """
-    if window < 1:
-        raise ValueError("A window has at least one word.")
+    if not 1 <= window <= MAX_WINDOW:
+        raise ValueError(f"A window has 1 to {MAX_WINDOW} words.")
     row_id, checksum, paths, refuted = (private_name() for _ in range(4))
     text = whole_text(text_col)
     keyed = docs.withColumns({row_id: F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), checksum: F.hash(text_col)})
 
-    walks = keyed.select(row_id, checksum, text).toDF(*DOCUMENT, "text")
-    walks = materialize(walks.mapInArrow(partial(_walks, window=window), WALK_COLUMNS))
-    found = materialize(_compacted_paths(walks, _kmer_words(window))).toDF(row_id, checksum, paths)
+    texts = keyed.select(row_id, checksum, text).toDF(*DOCUMENT, "text")
+    walks = texts.mapInArrow(partial(_walks, window=window), WALK_COLUMNS)
+    found = materialize_scoped(docs.sparkSession, lambda: _compacted_paths(materialize(walks), _kmer_words(window)))
 
-    located = join_skewed(keyed, found, [row_id, checksum], "left")
+    located = join_skewed(keyed, found.toDF(row_id, checksum, paths), [row_id, checksum], "left")
     fields = {"id": F.col(row_id), "checksum": F.col(checksum), "text": text, "paths": F.col(paths)}
     cited = located.withColumn(private_name(), named_struct(fields)).drop(text_col)
     # With no column pruned, verifying and cutting read one and the same shuffle of the texts.
@@ -91,7 +92,7 @@ def _kmer_hashes(words: Words, k: int) -> np.ndarray:
 
 
 def _walks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """The edges that each document walks: their k-mer, their start and the windows that they own."""
+    """The edges that each document walks: their k-mer, their start and, counted from that, the windows they own."""
     k = _kmer_words(window)
     for batch in batches:
         for part in text_slices(batch["text"]):
@@ -105,10 +106,11 @@ def _walks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Record
             runs = arrays.run_offsets(owner)
             starts = owner[runs[:-1]]
             texts = words.text_of[starts]
-            places = np.stack([starts, windows[runs[:-1]], windows[runs[1:] - 1]]) - words.offsets[texts]
+            place = (starts - words.offsets[texts]).astype(np.int32)
+            owned = (np.stack([windows[runs[:-1]], windows[runs[1:] - 1]]) - starts).astype(np.int16)
             keys = batch[part].select(DOCUMENT).take(texts).columns
             names = [*DOCUMENT, "kmer", "start", "first_window", "last_window"]
-            yield pa.record_batch([*keys, kmers[starts].view(np.int64), *places.astype(np.int32)], names)
+            yield pa.record_batch([*keys, kmers[starts].view(np.int64), place, *owned], names)
 
 
 def _compacted_paths(walks: DataFrame, k: int) -> DataFrame:
@@ -119,6 +121,7 @@ def _compacted_paths(walks: DataFrame, k: int) -> DataFrame:
     """
     repeated = walks.groupBy("kmer").count().where("count > 1").select("kmer")
     along = Window.partitionBy(*DOCUMENT).orderBy("start")
+    first_window, last_window = F.col("start") + F.col("first_window"), F.col("start") + F.col("last_window")
 
     def neighbour(offset: int, adjoins: Column) -> Column:
         """The edge that a walk takes before or after, at its distance; null where the repeated ones end."""
@@ -130,8 +133,8 @@ def _compacted_paths(walks: DataFrame, k: int) -> DataFrame:
         .distinct()
         .withColumns(
             {
-                "before": neighbour(-1, F.lag("last_window").over(along) + 1 == F.col("first_window")),
-                "after": neighbour(1, F.lead("first_window").over(along) - 1 == F.col("last_window")),
+                "before": neighbour(-1, F.lag(last_window).over(along) + 1 == first_window),
+                "after": neighbour(1, F.lead(first_window).over(along) - 1 == last_window),
             }
         )
     )
@@ -148,8 +151,8 @@ def _compacted_paths(walks: DataFrame, k: int) -> DataFrame:
         .agg(
             F.min("start").alias("start"),
             (F.max("start") + k).alias("end"),
-            F.min("first_window").alias("first_window"),
-            F.max("last_window").alias("last_window"),
+            F.min(first_window).alias("first_window"),
+            F.max(last_window).alias("last_window"),
         )
         .groupBy(*DOCUMENT)
         .agg(F.sort_array(F.collect_list(F.struct("start", "end", "first_window", "last_window"))).alias("paths"))
