@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import SESSION, in_session, is_play
 from playledger.functions.text import has_text
-from playledger.functions.times import hour_of
 from playledger.operators.communities import item_communities
 from playledger.operators.components import component_roots
 from playledger.operators.joins import join_skewed
 from playledger.operators.pagerank import pagerank
-from playledger.operators.sequences import with_next
+from playledger.operators.sequences import time_slices, with_next
 from playledger.session import materialize
 
 _IDS_PER_RUN = 65_536
@@ -75,7 +74,7 @@ def _steps(events: DataFrame) -> DataFrame:
         .withColumn("opener", F.col("artists")[0])
     )
     return (
-        with_next(runs, SESSION, ["ts", "run"], hour_of("ts"), "opener")
+        with_next(runs, SESSION, ["ts", "run"], time_slices(plays, SESSION, "ts"), "opener")
         .selectExpr("artists", "next_opener", "posexplode(artists) AS (place, source)")
         .groupBy("source", F.expr("nullif(coalesce(get(artists, place + 1), next_opener), source) AS target"))
         .agg(F.count("*").alias("weight"))

@@ -7,10 +7,9 @@ from math import lcm
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.times import hour_of
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import top_per_group
-from playledger.operators.sequences import with_following
+from playledger.operators.sequences import time_slices, with_following
 from playledger.session import materialize, materialize_measured
 
 CONTEXT_PLAYS = 3
@@ -32,8 +31,9 @@ def neighbours(plays: DataFrame, n: int = 5) -> DataFrame:
     the neighbours are exact. A song that is never played near another has no row.
     """
     session = ["user_id", "session_id"]
-    ordered = plays.dropna(subset="session_id").select(*session, "start_time", "song_id").distinct()
-    ahead = with_following(ordered, session, ["start_time", "song_id"], hour_of("start_time"), "song_id", CONTEXT_PLAYS)
+    ordered = materialize(plays.dropna(subset="session_id").select(*session, "start_time", "song_id").distinct())
+    slices = time_slices(ordered, session, "start_time")
+    ahead = with_following(ordered, session, ["start_time", "song_id"], slices, "song_id", CONTEXT_PLAYS)
     # Weights are counted in whole parts of one, so that their sums do not depend on the order of adding.
     unit = lcm(*range(1, CONTEXT_PLAYS + 1))
     meetings = materialize(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from playledger.operators.sizes import is_small
@@ -30,6 +30,13 @@ def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def hot_keys(rows: DataFrame, key: Column) -> list[Row]:
+    """``item``, ``count`` and the ``total`` of rows for each key with about ``HOT_KEY_SHARE`` of them or more."""
+    sketch = rows.select(key.alias("key"))
+    sketch = sketch.selectExpr(f"approx_top_k(key, {int(1 / HOT_KEY_SHARE)}) AS top", "count(*) AS total")
+    return sketch.selectExpr("inline(top)", "total").where(f"count >= {HOT_KEY_SHARE} * total").collect()
+
+
 def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
     """An inner or left ``join_skewed`` that spreads the left side's hottest keys by itself.
 
@@ -39,9 +46,7 @@ def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id:
     """
     key_hash = f"xxhash64({', '.join(keys)})"
     all_salts = SALTS_PER_PARTITION * _shuffle_partitions(left)
-    sketch = left.selectExpr(f"approx_top_k({key_hash}, {int(1 / HOT_KEY_SHARE)}) AS top", "count(*) AS total")
-    frequent = sketch.selectExpr("inline(top)", "total").where(f"count >= {HOT_KEY_SHARE} * total")
-    hot = [] if is_small(left) else frequent.collect()
+    hot = [] if is_small(left) else hot_keys(left, F.expr(key_hash))
     if not hot:
         return join_skewed(left, right, keys, how)
     salts = ", ".join(f"{item}L, {min(count, ceil(all_salts * count / total))}" for item, count, total in hot)

@@ -12,7 +12,17 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_skewed
+from playledger.functions.times import hour_of, seconds_between
+from playledger.operators.joins import hot_keys, join_skewed
+
+
+def time_slices(rows: DataFrame, keys: Sequence[str], time: str) -> Column:
+    """Slices of an hour, or of a second where a sketch finds that one hour of a group holds many of all rows."""
+    hour = hour_of(time)
+    group_hour = F.xxhash64(*keys, hour)
+    in_burst = group_hour.isin([row.item for row in hot_keys(rows, group_hour)])
+    second = F.floor(seconds_between(hour, F.col(time))).cast("int")
+    return F.timestamp_add("SECOND", F.when(in_burst, second).otherwise(0), hour)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: Column, value: str) -> DataFrame:

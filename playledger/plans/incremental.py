@@ -109,7 +109,7 @@ def add_new_artists(warehouse: Warehouse, catalogue: DataFrame, marks: Marks = N
 
 
 def add_new_times(warehouse: Warehouse, events: DataFrame, marks: Marks = None) -> Batch:
-    """Add the times of some events that the dimension lacks, reading only the days that they touch."""
+    """Add the times of some events that the dimension lacks. Only the days that they touch are compared."""
     table = warehouse.table(TIME).create()
     stored = table.read(where=on_days("start_time", days_in(events, "ts")))
     return table.append(_not_stored(table, star.time_candidates(events), stored, TIME.key), marks=marks)

@@ -13,7 +13,7 @@ from playledger.models.queries import FORECAST_START, PROPENSITY_CUTOFF, RECOMME
 from playledger.operators import star
 from playledger.sources.inputs import Inputs
 from tests.brute_force import area_under_roc, stationary_shares
-from tests.support import bag, catalogue_frame, events_frame, frame, from_definition, run_duckdb
+from tests.support import bag, catalogue_frame, events_frame, frame, from_definition, run_duckdb, settings
 
 BEFORE = f"ts >= TIMESTAMP '{PROPENSITY_CUTOFF - propensity.PERIOD}' AND ts < TIMESTAMP '{PROPENSITY_CUTOFF}'"
 AFTER = f"ts >= TIMESTAMP '{PROPENSITY_CUTOFF}' AND ts < TIMESTAMP '{PROPENSITY_CUTOFF + propensity.PERIOD}'"
@@ -77,6 +77,8 @@ def test_picks_are_the_exact_best_of_the_stored_model_even_for_new_and_sated_use
     recommender.train(warehouse, history(users))
     users |= {100: {0}, 101: {999}, 102: set(range(88)), 103: set(range(90))}
     found = recommender.recommend(warehouse, history(users), 4).orderBy("pick_rank").collect()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert bag(recommender.recommend(warehouse, history(users), 4)) == bag(found)
 
     model = warehouse.table(recommender.SONG_LISTS).read().where("scene IS NOT NULL").collect()
     scene_total = Counter(row.scene for row in model for _ in range(row.listeners))
@@ -198,6 +200,21 @@ def test_forecast_ignores_a_burst_and_the_week_it_foretells(spark):
     assert bag(forecast.hourly_plays(events, FORECAST_START).select("actual", "forecast")) == {(0, 1): 167, (50, 1): 1}
 
 
+def test_forecast_draws_on_history_of_any_age(spark):
+    events = events_frame(spark, [{"ts": FORECAST_START + timedelta(days=-700, hours=hour)} for hour in range(24)])
+    assert bag(forecast.hourly_plays(events, FORECAST_START).select("forecast")) == {(1,): 168}
+
+
+def test_propensity_learns_from_periods_of_any_age(spark, warehouse):
+    def visit(user, days_before):
+        return {"userid": str(user), "ts": PROPENSITY_CUTOFF - timedelta(days=days_before)}
+
+    regulars = [visit(user, days) for user in range(20) for days in range(57, 141, 2)]
+    events = events_frame(spark, regulars + [visit(user, 100) for user in range(20, 60)])
+    model = propensity.train(warehouse, propensity.CHURN, propensity.activity(events, PROPENSITY_CUTOFF))
+    assert model.weights["log(active_days)"] < 0
+
+
 def test_release_years_beat_the_median(spark, data_dir):
     select = """SELECT song_id, min(year) FILTER (year BETWEEN 1900 AND 2100)
                 FROM song_staging WHERE song_id IS NOT NULL GROUP BY song_id"""

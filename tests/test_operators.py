@@ -164,3 +164,5 @@ def test_planted_communities_are_found_despite_an_item_that_everyone_has(spark,
     rows = frame(spark, {"member": "int", "item": "int", "weight": "bigint"}, [(*edge, n) for edge, n in edges.items()])
     planted_and_found = {(row.item // 100, row.label) for row in item_communities(rows).collect() if row.item != 999}
     assert len(planted_and_found) == len({label for _, label in planted_and_found}) == 3
+    with pytest.raises(RuntimeError, match="still changed"):
+        item_communities(rows, max_passes=1)

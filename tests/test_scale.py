@@ -15,6 +15,7 @@ from playledger.operators import star
 from playledger.operators.cooccurrence import top_companions
 from playledger.operators.joins import join_skewed
 from playledger.operators.ranking import top_per_group
+from playledger.operators.sequences import time_slices, with_next
 from playledger.quality.load_errors import error_report
 from playledger.schemas import EVENT_STAGING, SONGPLAYS
 from playledger.session import LatestStep, materialize, run_together, scratch_folder, scratch_scope
@@ -131,6 +132,15 @@ def test_a_sample_shuffles_no_plays_yet_finds_those_at_the_end(spark, n_unmatche
     assert max(shuffles) < 100
 
 
+def test_a_session_that_bursts_within_one_hour_is_cut_into_small_slices(spark):
+    moment = "timestampadd(MILLISECOND, id * 30, TIMESTAMP_NTZ'2018-11-01 00:30:00') AS ts"
+    rows = spark.range(90_000).selectExpr("IF(id % 3 = 0, -1, id div 30) AS session", moment, "id")
+    slices = time_slices(rows, ["session"], "ts")
+    assert rows.groupBy("session", slices).count().agg(F.max("count")).first()[0] <= 20
+    followed = with_next(rows, ["session"], ["ts"], slices, "id")
+    assert followed.where("session = -1 AND next_id = id + 3").count() == 29_999
+
+
 def test_a_filter_reaches_every_scan_of_a_merged_table(spark, warehouse):
     table = warehouse.table(LISTENING_SPELLS)
     for day in (1, 2, 3):
