@@ -1,7 +1,7 @@
 """Mixing sources to target weights by Pareto order sampling.
 
 See Rosén, "On Sampling with Probability Proportional to Size" (1997). Texts are never shuffled and no
-source is sorted: a histogram finds each source's cut-off rank, which is then joined to the documents.
+source is sorted: two small histograms find each source's cut-off rank, which is then joined to the documents.
 """
 
 from __future__ import annotations
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from playledger.llm.frames import named_struct, private_name, with_fields
 from playledger.llm.words import word_count
 from playledger.operators.joins import join_skewed
+from playledger.operators.ranking import first_per_group
 from playledger.session import materialize
 
-RANK_BINS = 2**16
+# Each histogram divides the bin of the one before in which a source's cut-off lies.
+RANK_BINS = (2**8, 2**16)
 MIX_COLUMNS = ("size", "source_size", "target", "inclusion", "copies", "taken")
 
 
@@ -143,28 +145,28 @@ def _with_cutoffs(slim: DataFrame, quotas: DataFrame, seed: int) -> DataFrame:
         join_skewed(slim.select("doc", "doc.source"), quotas, ["source"])
         .select("source", "rest", "doc.size", _rank(F.col("doc"), F.col("scale"), seed).alias("rank"))
         .where("rank IS NOT NULL")
-        .withColumn("bin", F.floor(RANK_BINS * (1 - 1 / (1 + F.col("rank")))))
     )
+    place = 1 - 1 / (1 + F.col("rank"))
+    near = ranked.withColumns({"below": F.lit(0), "cutoff": F.lit(0.0)})
+    for n_bins in RANK_BINS:
+        in_bin = F.floor(n_bins * place)
+        crossed = materialize(_crossed_bins(near.withColumn("bin", in_bin)).select("source", "bin", "below", "cutoff"))
+        near = join_skewed(ranked.withColumn("bin", in_bin), crossed, ["source", "bin"])
+    last = _crossed_bins(near.withColumn("bin", F.col("rank")))
+    cutoffs = last.selectExpr("source", "IF(below + size / 2 <= rest, rank, cutoff) AS cutoff")
+    return join_skewed(quotas, cutoffs, ["source"], "left").fillna({"cutoff": 0.0})
+
 
-    def size_before(order: str) -> Column:
-        return F.sum("size").over(Window.partitionBy("source").orderBy(order)) - F.col("size")
+def _crossed_bins(binned: DataFrame) -> DataFrame:
+    """Per source, the bin in which the sizes reach its ``rest``, with that bin's ``size`` and highest ``rank``.
 
-    crossed = materialize(
-        ranked.groupBy("source", "rest", "bin")
+    ``below`` and ``cutoff`` are the size and the highest rank of all that comes before, and move up to that bin.
+    """
+    earlier = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    bins = (
+        binned.groupBy("source", "rest", "below", "cutoff", "bin")
         .agg(F.sum("size").alias("size"), F.max("rank").alias("rank"))
-        .withColumn("below", size_before("bin"))
-        .withColumn("rank_below", F.lag("rank").over(Window.partitionBy("source").orderBy("bin")))
-        .where("below < rest")
-        .groupBy("source")
-        .agg(*(F.max(name).alias(name) for name in ("bin", "below", "rank_below")))
+        .withColumn("below", F.col("below") + F.zeroifnull(F.sum("size").over(earlier)))
+        .withColumn("cutoff", F.greatest("cutoff", F.max("rank").over(earlier)))
     )
-    nearer = F.col("below") + F.col("earlier") + F.col("size") / 2 <= F.col("rest")
-    cutoffs = (
-        join_skewed(ranked, crossed, ["source", "bin"])
-        .groupBy("source", "rest", "below", "rank_below", "rank")
-        .agg(F.sum("size").alias("size"))
-        .withColumn("earlier", size_before("rank"))
-        .groupBy("source")
-        .agg(F.max(F.when(nearer, F.col("rank")).otherwise(F.col("rank_below"))).alias("cutoff"))
-    )
-    return join_skewed(quotas, cutoffs, ["source"], "left").fillna({"cutoff": 0.0})
+    return first_per_group(bins.where("below < rest"), ["source"], [F.desc("bin")])

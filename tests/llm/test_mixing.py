@@ -52,7 +52,7 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, monkeypatch
     for source, target in targets.items():
         assert abs(taken[source] - target) <= max(row.size for row in mixed if row.source == source) / 2 + 1e-6
 
-    monkeypatch.setattr(mixing, "RANK_BINS", 1)
+    monkeypatch.setattr(mixing, "RANK_BINS", (1, 4))
     assert sorted(mix(docs.repartition(5)).collect()) == sorted(mixed)
 
 
