@@ -56,16 +56,18 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     digests = materialize(turns.drop("text").distinct())
     prefixes = materialize(_prefix_hashes(digests))
     blocks = prefixes.groupBy("conv_id", "block").agg(F.expr(f"int((min(position) - 1) div {part_turns}) AS part"))
+    # Grouping and joining on one and the same key, which is never null, shuffles the texts once.
+    key = F.concat_ws("/", "part", "conv_id").alias("key")
     parts = (
         join_skewed(turns, materialize(blocks.where("part > 0")), ["conv_id", "block"], "left")
-        .groupBy(F.struct("conv_id", F.coalesce("part", F.lit(0)).alias("part")).alias("key"))
+        .fillna({"part": 0})
+        .groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text"))).alias("turns"))
     )
     kept = join_skewed(blocks.select("conv_id", "part").distinct(), _maximal(prefixes), ["conv_id"])
-    kept = kept.select(F.struct("conv_id", "part").alias("key"), "n_copies")
-    return parts.join(kept, "key").select(
-        "key.conv_id",
-        "key.part",
+    return parts.join(kept.select("*", key), "key").select(
+        "conv_id",
+        "part",
         F.size("turns").cast("long").alias("n_turns"),
         "n_copies",
         F.array_join(F.transform("turns", lambda turn: _rendered(turn, template)), "").alias("text"),
@@ -78,7 +80,7 @@ def _running(rows: DataFrame, total: Callable, combine: Callable, **values: Colu
     rows = rows.withColumns(values)
     earlier = Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = rows.groupBy("conv_id", "block").agg(*(total(name).alias(name) for name in values))
-    carried = carried.select("conv_id", "block", *(total(name).over(earlier).alias(f"{name}_before") for name in values))
+    carried = carried.withColumns({f"{name}_before": total(name).over(earlier) for name in values}).drop(*values)
     so_far = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "digest")
     totals = {name: combine(total(name).over(so_far), F.zeroifnull(f"{name}_before")) for name in values}
     return join_skewed(rows, carried, ["conv_id", "block"]).withColumns(totals).select(*rows.columns)
