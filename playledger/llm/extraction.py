@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.llm.frames import bounded_sample, whole_text, with_batch_results
+from playledger.llm.frames import bounded_sample, map_batches, whole_text, with_batch_results
 from playledger.llm.html_tokens import FURNITURE, INLINE, LANDMARKS, LINK_TEXT, TEXT, Token, tokenize
 
 # The cost, in words, of a tag that never occurs in content. Content hardly ever runs past a landmark.
@@ -70,7 +70,8 @@ def fit_token_weights(
     labels = pages.groupBy(F.col(id_col).alias("id")).agg(F.min(label).alias("label"))
     labels = labels.dropna(subset="label") if label_col else labels
     pages = pages.select(F.col(id_col).alias("id"), whole_text(html_col).alias("text"))
-    counts = bounded_sample(pages, labels, max_pages).mapInArrow(_count_tokens, "kind string, inside long, total long")
+    sample = bounded_sample(pages, labels, max_pages)
+    counts = map_batches(sample, _count_tokens, "kind string, inside long, total long")
     return token_weights({kind: (inside, total) for kind, inside, total in counts.groupBy("kind").sum().collect()})
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -65,16 +66,34 @@ def with_batch_results(
     """
     names = list(columns)
 
-    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    def batch_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch.field(0)):
                 yield pa.StructArray.from_arrays(compute(*batch[part].flatten()), names)
 
+    @F.arrow_udf(", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    def batch_results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_free_memory(results(batches))
+
     arguments = named_struct({f"input_{number}": column for number, column in enumerate(inputs)})
     return with_fields(rows, batch_results(arguments), names)
 
 
+def map_batches(
+    rows: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], columns: str
+) -> DataFrame:
+    """``mapInArrow`` for a function whose working memory should not outlast its task."""
+    return rows.mapInArrow(lambda batches: _then_free_memory(transform(batches)), columns)
+
+
+def _then_free_memory(results: Iterator) -> Iterator:
+    """Spark keeps idle Python workers, whose allocators would hold on to the most that a task ever needed."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def bounded_sample(rows: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
     """The ``text`` of at most ``limit`` of the wanted ids, joined to ``wanted``, which has one row per ``id``.
 

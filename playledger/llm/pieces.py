@@ -24,7 +24,7 @@ from playledger.llm.piece_model import SPACE_MARK, PieceModel
 from playledger.llm.suffix_array import SuffixArray
 
 # Larger batches repeat more of their segments; the lattice takes some hundred bytes per indexed byte.
-BATCH_BYTES = 6 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
 INDEX_BYTES = 256 * 1024
 # Segments advance side by side up to this offset. The few longer ones go on edge by edge.
 SHARED_OFFSETS = 64

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm import arrays
-from playledger.llm.frames import named_struct, private_name, whole_text, with_batch_results
+from playledger.llm.frames import map_batches, named_struct, private_name, whole_text, with_batch_results
 from playledger.llm.words import Words
 from playledger.operators.components import component_roots
 from playledger.operators.joins import join_skewed
@@ -106,7 +106,7 @@ def fingerprint_links(
         .where("size(members) > 1")
     )
     search = partial(_search_cells, max_distance=max_distance, depth=depth)
-    return tiles.select("last", "members").mapInArrow(search, "a long, b long")
+    return map_batches(tiles.select("last", "members"), search, "a long, b long")
 
 
 def _route(positions: tuple[int, ...]) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.llm import arrays
-from playledger.llm.frames import named_struct, private_name, text_slices, whole_text, with_batch_results
+from playledger.llm.frames import map_batches, named_struct, private_name, text_slices, whole_text, with_batch_results
 from playledger.llm.words import Words
 from playledger.operators.joins import join_skewed
 from playledger.session import materialize, materialize_scoped
@@ -62,7 +62,7 @@ def remove_repeated_passages(
     keyed = docs.withColumns({row_id: F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), checksum: F.hash(text_col)})
 
     texts = keyed.select(row_id, checksum, text).toDF(*DOCUMENT, "text")
-    walks = texts.mapInArrow(partial(_walks, window=window), WALK_COLUMNS)
+    walks = map_batches(texts, partial(_walks, window=window), WALK_COLUMNS)
     found = materialize_scoped(docs.sparkSession, lambda: _compacted_paths(materialize(walks), _kmer_words(window)))
 
     located = join_skewed(keyed, found.toDF(row_id, checksum, paths), [row_id, checksum], "left")
@@ -70,7 +70,7 @@ def remove_repeated_passages(
     cited = located.withColumn(private_name(), named_struct(fields)).drop(text_col)
     # With no column pruned, verifying and cutting read one and the same shuffle of the texts.
     cited = cited.toDF(*(private_name() for _ in cited.columns[:-1]), "cited")
-    claims = cited.mapInArrow(partial(_digests, window=window), CLAIM_COLUMNS)
+    claims = map_batches(cited, partial(_digests, window=window), CLAIM_COLUMNS)
     judged = join_skewed(located, _refuted(claims).toDF(row_id, checksum, refuted), [row_id, checksum], "left")
     inputs = [text, F.col(paths), F.col(refuted)]
     cut = with_batch_results(judged, partial(_cut, window=window), inputs, RESULT_COLUMNS)
