@@ -23,8 +23,7 @@ from playledger.llm.frames import list_slices, text_slices, whole_text, with_bat
 from playledger.llm.piece_model import SPACE_MARK, PieceModel
 from playledger.llm.suffix_array import SuffixArray
 
-# Larger batches repeat more of their segments; the lattice takes some hundred bytes per indexed byte.
-BATCH_BYTES = 4 * 1024 * 1024
+# The lattice takes some hundred bytes per indexed byte.
 INDEX_BYTES = 256 * 1024
 # Segments advance side by side up to this offset. The few longer ones go on edge by edge.
 SHARED_OFFSETS = 64
@@ -44,8 +43,7 @@ def encode(docs: DataFrame, model: PieceModel, text_col: str = "text") -> DataFr
     included. An empty table gives no rows.
     """
     columns = {"token_ids": "array<int>", "n_tokens": "long", "round_trip": "boolean"}
-    slices = partial(text_slices, limit=BATCH_BYTES)
-    return with_batch_results(docs, partial(_encode, model=model), [whole_text(text_col)], columns, slices)
+    return with_batch_results(docs, partial(_encode, model=model), [whole_text(text_col)], columns)
 
 
 def decode(rows: DataFrame, model: PieceModel, ids_col: str = "token_ids") -> DataFrame:
