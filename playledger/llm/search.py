@@ -3,11 +3,16 @@
 See Mallia, Suel and Tonellotto, "Faster Learned Sparse Retrieval with Block-Max Pruning" (SIGIR 2024).
 A vector's components are the weights of its terms. Pruning pays where vectors are sparse, or alike at
 neighbouring ids; where they are not, every block is scored and the result is the same.
+
+Each query has its own order of blocks and its own point to stop. Queries advance side by side, so that
+a block is read once for all those that have reached it.
 """
 
 from __future__ import annotations
 
+from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,11 @@ from playledger.session import materialize_measured
 
 # Ranges of so many ids stay together in a shard, so that blocks keep what neighbours have in common.
 ID_RANGE = 256
+# So many queries advance together, by at most so many blocks at a time. This bounds the scores in memory.
+SWEEP_QUERIES, RUN_BLOCKS = 1024, 256
 LONG = np.iinfo(np.int64)
+# Number types, fastest first, by a magnitude up to which their sums of integers are exact.
+EXACT_TYPES = {2.0**23: np.float32, 2.0**52: np.float64, 2.0**62: np.int64, np.inf: object}
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -42,7 +51,7 @@ def top_k_search(
     vector_col: str = "vector",
     block_rows: int = 16,
     shard_rows: int = 16_384,
-    queries_per_task: int = 512,
+    queries_per_task: int = 16_384,
 ) -> DataFrame:
     """Each query's k best candidates, or all if fewer: ``query_id``, ``rank`` from 1, the id and ``score``.
 
@@ -54,6 +63,8 @@ def top_k_search(
     is filled up with zeros. Of rows that share an id, the one with the least vector counts. Other columns
     are ignored. An empty side gives no rows.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1.")
     asked, n_groups = _usable(queries, id_col, vector_col, queries_per_task)
     indexed, n_shards = _usable(candidates, id_col, vector_col, shard_rows)
     asked = asked.withColumn("group", F.pmod(F.hash("id"), F.lit(n_groups)))
@@ -62,13 +73,13 @@ def top_k_search(
     indexed = indexed.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
 
     def search_shard(group: pa.Table, shard: pa.Table) -> pa.Table:
-        hits = [np.zeros((3, 0), np.int64)]
+        hits = np.zeros((3, 0), np.int64)
         if len(group) and len(shard):
             index = BlockIndex(shard["id"].to_numpy(), _matrix(shard["vector"]), block_rows)
-            for query_id, query in zip(group["id"].to_pylist(), _matrix(group["vector"])):
-                ids, scores, _ = index.search(query, k, query_id if skip_own_id else None)
-                hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-        return pa.table(list(np.hstack(hits)), ["query_id", "id", "score"])
+            query_ids = group["id"].to_numpy()
+            best, _ = index.search(_matrix(group["vector"]), k, query_ids if skip_own_id else None)
+            hits = query_ids[best.queries], best.ids, best.scores
+        return pa.table(list(hits), ["query_id", "id", "score"])
 
     tiles = asked.groupBy("shard", "group").cogroup(indexed.groupBy("shard", "group"))
     hits = tiles.applyInArrow(search_shard, "query_id long, id long, score long")
@@ -76,6 +87,18 @@ def top_k_search(
     return hits.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
+class Hits(NamedTuple):
+    """Pairs of a query, by its row, and a candidate, by its id."""
+
+    queries: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+
+    def take(self, places: np.ndarray) -> Hits:
+        """The pairs at some places, or under a mask."""
+        return Hits(*(column[places] for column in self))
+
+
 class BlockIndex:
     """Vectors in blocks of consecutive ids: each block's forward index, and its extremes per term."""
 
@@ -87,35 +110,74 @@ class BlockIndex:
         self._maxima, self._minima = self._forward.max(axis=1), self._forward.min(axis=1)
         self._reach = np.maximum(self._maxima.max(axis=0), -self._minima.min(axis=0).astype(np.float64))
 
-    def search(self, query: np.ndarray, k: int, skipped_id: int | None = None) -> tuple[np.ndarray, np.ndarray, int]:
-        """The best ids, their scores, and how many blocks were scored to find them.
+    def search(self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None = None) -> tuple[Hits, int]:
+        """The k best hits of each row of ``queries``, best first, and how many blocks all of them scored.
+
+        A query never finds the id that it has in ``skipped_ids``.
+        """
+        width = len(self._reach)
+        queries = np.pad(queries[:, :width], ((0, 0), (0, max(width - queries.shape[1], 0))))
+        tiers = np.searchsorted(list(EXACT_TYPES), np.abs(queries.astype(np.float64)) @ self._reach)
+        found, n_scored = [], 0
+        for tier, exact_type in enumerate(EXACT_TYPES.values()):
+            in_tier = np.flatnonzero(tiers == tier)
+            for start in range(0, len(in_tier), SWEEP_QUERIES):
+                rows = in_tier[start : start + SWEEP_QUERIES]
+                skipped = None if skipped_ids is None else skipped_ids[rows]
+                best, n_blocks = self._sweep(queries[rows].astype(exact_type), k, skipped)
+                found.append(best._replace(queries=rows[best.queries]))
+                n_scored += n_blocks
+        return _joined(*found), n_scored
+
+    def _sweep(self, queries: np.ndarray, k: int, skipped_ids: np.ndarray | None) -> tuple[Hits, int]:
+        """Take every query through its blocks by falling bound, in growing runs, until they fall below its kth score.
 
         A negative weight is bounded through the term's minimum. A block whose bound equals the kth score is
-        still scored, since it may hold a tie with a smaller id. Blocks are taken in growing runs.
+        still scored, since it may hold a tie with a smaller id.
         """
-        query = np.pad(query, (0, max(len(self._reach) - len(query), 0)))[: len(self._reach)]
-        if np.abs(query.astype(np.float64)) @ self._reach > LONG.max / 2:
-            query = query.astype(object)
-        bounds = _within_long(self._maxima @ np.maximum(query, 0) + self._minima @ np.minimum(query, 0))
-        waiting = np.argsort(bounds)[::-1]
-        ids, scores, kth, n_scored = np.zeros(0, np.int64), np.zeros(0, np.int64), LONG.min, 0
+        maxima, minima = self._maxima.astype(queries.dtype), self._minima.astype(queries.dtype)
+        bounds = _within_long(np.maximum(queries, 0) @ maxima.T + np.minimum(queries, 0) @ minima.T)
+        waiting = np.argsort(bounds)[:, ::-1]
+        kth_scores, kth_ids = np.full(len(queries), LONG.min), np.full(len(queries), LONG.max)
+        best, n_scored, run_length = _joined(), 0, 1
         while True:
-            blocks = waiting[n_scored : n_scored + min(n_scored + 1, 128)]
-            blocks = blocks[bounds[blocks] >= kth]
+            run, waiting = waiting[:, :run_length], waiting[:, run_length:]
+            wanted = np.zeros(bounds.shape, bool)
+            np.put_along_axis(wanted, run, np.take_along_axis(bounds, run, 1) >= kth_scores[:, None], 1)
+            blocks, asking = np.nonzero(wanted.T)
             if not len(blocks):
-                return ids, scores, n_scored
-            n_scored += len(blocks)
-            new_ids, new_scores = self._ids[blocks], _within_long(self._forward[blocks] @ query)
-            entering = (new_scores >= kth) & self._real[blocks] & (new_ids != skipped_id)
-            ids, scores = np.append(ids, new_ids[entering]), np.append(scores, new_scores[entering])
-            best = np.lexsort((ids, ~scores))[:k]
-            ids, scores = ids[best], scores[best]
-            if 0 < len(best) == k:
-                kth = scores[-1]
+                return best, n_scored
+            new = self._score(queries, asking, blocks, kth_scores)
+            entering = (new.scores > kth_scores[new.queries]) | (new.ids <= kth_ids[new.queries])
+            if skipped_ids is not None:
+                entering &= new.ids != skipped_ids[new.queries]
+            best, kth = _k_best(_joined(best, new.take(entering)), k)
+            kth_scores[kth.queries], kth_ids[kth.queries] = kth.scores, kth.ids
+            n_scored, run_length = n_scored + len(blocks), min(3 * run_length, RUN_BLOCKS)
+
+    def _score(self, queries: np.ndarray, asking: np.ndarray, blocks: np.ndarray, floors: np.ndarray) -> Hits:
+        """Score pairs of an ``asking`` query and a block, sorted by block. Scores below the query's floor go."""
+        scores = np.empty((len(blocks), self._ids.shape[1]), queries.dtype)
+        for start, end in pairwise(arrays.run_offsets(blocks).tolist()):
+            scores[start:end] = queries[asking[start:end]] @ self._forward[blocks[start]].astype(queries.dtype).T
+        scores = _within_long(scores)
+        pairs, rows = np.divmod(np.flatnonzero((scores >= floors[asking, None]) & self._real[blocks]), scores.shape[1])
+        return Hits(asking[pairs], self._ids[blocks[pairs], rows], scores[pairs, rows])
+
+
+def _joined(*parts: Hits) -> Hits:
+    return Hits(*np.hstack([np.zeros((3, 0), np.int64), *parts]))
+
+
+def _k_best(hits: Hits, k: int) -> tuple[Hits, Hits]:
+    """Each query's k best hits in order, and the kth of the queries that have so many."""
+    hits = hits.take(np.lexsort((hits.ids, ~hits.scores, hits.queries)))
+    places = np.arange(len(hits.queries)) - np.searchsorted(hits.queries, hits.queries)
+    return hits.take(places < k), hits.take(places == k - 1)
 
 
 def _within_long(values: np.ndarray) -> np.ndarray:
-    return np.clip(values, LONG.min, LONG.max).astype(np.int64) if values.dtype == object else values
+    return (np.clip(values, LONG.min, LONG.max) if values.dtype == object else values).astype(np.int64)
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str, part_rows: int) -> tuple[DataFrame, int]:

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from playledger.llm import queries, search
@@ -35,11 +36,31 @@ def test_hits_equal_brute_force_with_ties_and_odd_rows(spark):
 def test_most_blocks_are_skipped_where_neighbours_are_alike():
     draw = np.random.default_rng(0)
     vectors = np.repeat(draw.integers(-100, 100, (100, 32)), 32, axis=0) + draw.integers(-5, 5, (3200, 32))
-    ids, scores, n_scored = search.BlockIndex(np.arange(3200), vectors, 16).search(vectors[777], 5)
+    (_, ids, scores), n_scored = search.BlockIndex(np.arange(3200), vectors, 16).search(vectors[[777]], 5)
     assert scores.tolist() == sorted(vectors @ vectors[777])[:-6:-1] == (vectors[ids] @ vectors[777]).tolist()
     assert n_scored <= 4
 
 
+@pytest.mark.parametrize("bits", [0, 10, 11, 12, 24, 25, 26, 27, 29, 30, 31, 40])
+def test_scores_are_exact_at_every_magnitude_and_among_a_mass_of_copies(monkeypatch, bits):
+    monkeypatch.setattr(search, "SWEEP_QUERIES", 7)
+    monkeypatch.setattr(search, "RUN_BLOCKS", 5)
+    draw = np.random.default_rng(bits)
+    vectors = draw.integers(-1, 2, (200, 4)) * 2**bits + draw.integers(-3, 4, (200, 4))
+    vectors[::3], vectors[10] = vectors[0], 0
+    asked = np.arange(0, 200, 5)
+    hits, _ = search.BlockIndex(np.arange(200), vectors, 6).search(vectors[asked], 5, asked)
+    expected = plain_search(dict(enumerate(vectors.tolist())), asked.tolist(), 5)
+    found = sorted(zip(asked[hits.queries], hits.ids, hits.scores), key=lambda hit: hit[0])
+    assert found == [(query, other, score) for query, _, other, score in expected]
+
+
+def test_a_query_may_find_itself(spark):
+    rows = spark.createDataFrame([(0, [1]), (1, [-3])], COLUMNS)
+    hits = search.top_k_search(rows, rows, 1, skip_own_id=False)
+    assert sorted(map(tuple, hits.collect())) == [(0, 1, 0, 1), (1, 1, 1, 9)]
+
+
 def test_few_candidates_and_none(spark):
     rows, none = spark.createDataFrame([(0, [1]), (1, [-3])], COLUMNS), spark.createDataFrame([], COLUMNS)
     assert sorted(map(tuple, search.top_k_search(rows, rows, 5).collect())) == [(0, 1, 1, -3), (1, 1, 0, -3)]
