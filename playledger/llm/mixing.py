@@ -91,11 +91,12 @@ def _water_level(rows: DataFrame, amount: Column, *keys: str) -> DataFrame:
     """Add the ``level`` at which the sum of ``least(room, level * slope)`` over a group is ``amount``.
 
     That sum is the least of the straight lines in which the first so many rows are full, so the level
-    is the highest of their solutions.
+    is the highest of their solutions. The other rows are summed from the far end, since Spark would
+    compute a frame that shrinks anew for every row.
     """
     group = Window.partitionBy(*keys)
-    filling = group.orderBy(F.try_divide("room", "slope").asc_nulls_last())
-    others = filling.rangeBetween(Window.currentRow, Window.unboundedFollowing)
+    last_full_first = group.orderBy(F.try_divide("room", "slope").desc_nulls_first())
+    others = last_full_first.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     full = F.sum("room").over(group) - F.sum("room").over(others)
     solved = rows.withColumn("level", F.try_divide(amount - full, F.sum("slope").over(others)))
     return solved.withColumn("level", F.coalesce(F.max("level").over(group), F.lit(0.0)))

@@ -17,8 +17,8 @@ def plain_targets(sizes):
     sources = sorted(sizes, key=lambda source: (source is None, source))
     weights, targets = {source: place % 3 + 1 for place, source in enumerate(sources)}, {}
     while True:
-        left = sum(sizes.values()) - sum(targets.values())
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        left, all_weights = sum(sizes.values()) - sum(targets.values()), sum(weights.values())
+        shares = {source: left * weight / all_weights for source, weight in weights.items()}
         above = [source for source in shares if shares[source] > 3 * sizes[source]]
         if not above:
             return targets | shares
@@ -56,6 +56,13 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, monkeypatch
     assert sorted(mix(docs.repartition(5)).collect()) == sorted(mixed)
 
 
+def test_targets_of_as_many_sources_as_a_crawl_has_hosts(spark):
+    docs = spark.range(60_000).selectExpr("id AS doc_id", "string(id) AS source", "1 + id * id div 1000 AS words")
+    mixed = mix(docs, size=F.col("words")).select("source", "words", "target").toArrow().to_pydict()
+    targets = plain_targets(dict(zip(mixed["source"], mixed["words"])))
+    assert mixed["target"] == pytest.approx([targets[source] for source in mixed["source"]])
+
+
 def test_a_fixed_number_of_documents_is_drawn_with_unequal_probabilities(spark):
     docs = spark.range(12_000).selectExpr("id AS doc_id", "'s' AS source", "array(1, 2, 5, 100)[id % 4] AS worth")
     mixed = mix(docs, share=1.5, size=F.lit(1), priority=F.col("worth"))
