@@ -29,7 +29,7 @@ from playledger.llm.words import Words
 from playledger.operators.joins import join_skewed
 from playledger.session import materialize, materialize_scoped
 
-# The text's checksum tells apart rows that share an id or have none.
+# The two columns of a document's key.
 DOCUMENT = ["id", "checksum"]
 MAX_WINDOW = 2**15
 WALK_COLUMNS = "id long, checksum int, kmer long, start int, first_window short, last_window short"
@@ -59,7 +59,7 @@ def remove_repeated_passages(
         raise ValueError(f"A window has 1 to {MAX_WINDOW} words.")
     row_id, checksum, paths, refuted = (private_name() for _ in range(4))
     text = whole_text(text_col)
-    keyed = docs.withColumns({row_id: F.coalesce(F.col(id_col).cast("long"), F.lit(-1)), checksum: F.hash(text_col)})
+    keyed = docs.withColumns(dict(zip((row_id, checksum), _document_key(docs, id_col, text_col))))
 
     texts = keyed.select(row_id, checksum, text).toDF(*DOCUMENT, "text")
     walks = map_batches(texts, partial(_walks, window=window), WALK_COLUMNS)
@@ -77,6 +77,18 @@ def remove_repeated_passages(
     return cut.drop(row_id, checksum, paths, refuted)
 
 
+def _document_key(docs: DataFrame, id_col: str, text_col: str) -> tuple[Column, Column]:
+    """A long and an int that tell apart all rows that differ in id or text.
+
+    Every edge carries its document's key through the shuffles, so unique ids are used as they are, which
+    compresses well. Otherwise it is a hash of 96 bits, enough for billions of texts under one id.
+    """
+    doc_id = F.col(id_col).cast("long")
+    if docs.select(F.count("*") == F.count_distinct(doc_id)).first()[0]:
+        return doc_id, F.lit(0)
+    return F.xxhash64(doc_id, text_col), F.hash(doc_id, text_col)
+
+
 def _kmer_words(window: int) -> int:
     return window // 2 + 1
 

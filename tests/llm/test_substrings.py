@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.llm.queries import substring_dedup
 from playledger.llm.substrings import remove_repeated_passages
@@ -67,3 +68,15 @@ def test_no_rows(spark):
 def test_query_equals_its_definition(spark, data_dir):
     rows = substring_dedup(spark, data_dir).collect()
     assert sorted(map(tuple, rows)) == defined_rows(data_dir, "words_outside_repeated_windows")
+
+
+@pytest.mark.parametrize("shared_id", [None, 7])
+def test_texts_under_one_id_stay_apart_though_their_short_hashes_collide(spark, shared_id):
+    # Made-up texts that hold one passage at different places. Among so many, some hashes of 32 bits collide.
+    text = "concat(array_join(transform(sequence(0, id % 9), n -> concat(id, '_', n)), ' '), ' a b c d e f ', id)"
+    alike = spark.range(200_000).select(F.expr(text).alias("text")).groupBy(F.hash("text"))
+    pairs = alike.agg(F.collect_list("text").alias("texts")).where("size(texts) > 1").collect()
+    texts = [text for pair in pairs for text in pair.texts]
+    cut = remove_repeated_passages(documents(spark, texts, [shared_id] * len(texts)), window=4).collect()
+    expected = {text: text.replace("a b c d e f ", "") for text in texts}
+    assert expected and {row.text: row.kept_text for row in cut} == expected
