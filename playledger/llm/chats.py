@@ -3,7 +3,7 @@
 A service that logs the whole history with every request stores a conversation once per exchange. A rolling
 hash over the turns names every prefix, so one anti join finds the conversations that end where another goes
 on. Only digests take part in that, and running values are taken in blocks of turns, so that even a huge
-conversation is spread over many tasks.
+conversation, or a mass of turns under one number, is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -49,17 +49,18 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     turns = turns.select("conv_id", "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
     turns = turns.withColumns(
         {
-            "block": F.expr(f"turn div {BLOCK_TURNS}"),
+            "stretch": F.expr(f"turn div {BLOCK_TURNS}"),
             "digest": F.expr("unhex(sha2(concat(length(role), ':', role, text), 256))"),
         }
     )
     digests = materialize(turns.drop("text").distinct())
-    prefixes = materialize(_prefix_hashes(digests))
+    crowded = materialize(_crowded_stretches(digests))
+    prefixes = materialize(_prefix_hashes(_in_blocks(digests, crowded)))
     blocks = prefixes.groupBy("conv_id", "block").agg(F.expr(f"int((min(position) - 1) div {part_turns}) AS part"))
     # Grouping and joining on one and the same key, which is never null, shuffles the texts once.
     key = F.concat_ws("/", "part", "conv_id").alias("key")
     parts = (
-        join_skewed(turns, materialize(blocks.where("part > 0")), ["conv_id", "block"], "left")
+        join_skewed(_in_blocks(turns, crowded), materialize(blocks.where("part > 0")), ["conv_id", "block"], "left")
         .fillna({"part": 0})
         .groupBy(key)
         .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "digest", "text"))).alias("turns"))
@@ -75,6 +76,24 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), part
     )
 
 
+def _crowded_stretches(digests: DataFrame) -> DataFrame:
+    """The stretches of turn numbers that ties make too large for a block, and the ``slices`` of their largest tie."""
+    ties = digests.groupBy("conv_id", "stretch", "turn").agg(F.count("*").alias("n")).where("n > 1")
+    stretches = ties.groupBy("conv_id", "stretch").agg(
+        F.sum("n").alias("n_tied"), F.ceil(F.max("n") / BLOCK_TURNS).alias("slices")
+    )
+    return stretches.where(F.col("n_tied") > BLOCK_TURNS).drop("n_tied")
+
+
+def _in_blocks(turns: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add ``block``, which sorts as the turns do: the stretch, cut by number, role and digest if it is crowded."""
+    share_of_digests = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("double") / 2**32
+    within = F.struct("turn", "role", F.floor(share_of_digests * F.col("slices")).alias("slice"))
+    block = F.struct("stretch", F.when(F.isnotnull("slices"), within).alias("within"))
+    marked = join_skewed(turns, crowded, ["conv_id", "stretch"], "left")
+    return marked.withColumn("block", block).drop("stretch", "slices")
+
+
 def _running(rows: DataFrame, total: Callable, combine: Callable, **values: Column) -> DataFrame:
     """Add running totals along each conversation: those within the block, combined with all earlier blocks'."""
     rows = rows.withColumns(values)

@@ -1,5 +1,6 @@
 """Snapshot collapse and rendering. All conversations are made up for the tests."""
 
+import hashlib
 import random
 
 from playledger.llm import queries
@@ -44,6 +45,19 @@ def test_a_huge_conversation_comes_in_parts_and_swallows_its_snapshots(spark):
     assert "".join(row.text for row in parts) == chatml(turns)
 
 
+def test_a_mass_of_turns_that_tie_comes_in_parts_too(spark):
+    def place(row):
+        _, turn, role, text = row
+        return turn is not None, turn, role, hashlib.sha256(f"{len(role)}:{role}{text}".encode()).digest()
+
+    rows = [(None, (None, 0, 0, 1)[n % 4], ("user", "tool")[n % 7 == 0], f"lost {n}") for n in range(9000)]
+    rows = sorted([*rows, (None, 5, "user", "alone"), (None, 900, "user", "late")], key=place)
+    snapshot = [(1, turn, role, text) for turn, (_, _, role, text) in enumerate(rows[:3000])]
+    parts = format_chats(spark.createDataFrame(rows + snapshot, COLUMNS), part_turns=1024).orderBy("part").collect()
+    assert {row.conv_id for row in parts} == {None} and max(row.n_turns for row in parts) < 2048
+    assert "".join(row.text for row in parts) == chatml(row[2:] for row in rows)
+
+
 def test_nulls_ties_and_clashing_columns(spark):
     rows = [(None, 0, "b", None), (None, None, None, "x"), (None, 0, "a", ""), (1, 5, "", "x"), (2, 0, "a", "x")]
     turns = with_extras(spark.createDataFrame(rows, COLUMNS), "block", "digest", "position", "part", "key")
