@@ -84,7 +84,9 @@ def test_quality_on_held_out_documents(spark, large_dir):
 
 
 def test_toxicity_on_held_out_documents(spark, large_dir):
-    """Recall is taken on prose: some junk texts are labelled toxic though no toxic word is left in them."""
+    """Recall is higher on prose: some junk texts are labelled toxic though no toxic word is left in them."""
     predictions = queries.toxicity_scores(spark, large_dir)
     spared, caught = held_out_rates(spark, predictions, large_dir, "toxic", among="toxic = 0 OR quality = 1")
     assert spared > 0.99 and caught > 0.95
+    _, caught_of_all = held_out_rates(spark, predictions, large_dir, "toxic")
+    assert caught_of_all > 0.9
