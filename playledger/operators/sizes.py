@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # By default Spark cuts files no finer than the first, though parsing and writing pay off from the second.
 MIN_SPLIT_BYTES = 4 * 1024 * 1024
 MIN_BYTES_PER_TASK = 200 * 1024
+# Rows take about so many times more room in a shuffle than in Parquet.
+SHUFFLED_PER_STORED_BYTE = 4
+MIN_STORED_BYTES_PER_TASK = 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,6 +20,21 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of what rows are computed from. Unlike ``estimated_bytes``, it adds up the sides of a join.
+
+    A source whose size Spark does not know counts as empty.
+    """
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(at).stats().sizeInBytes())) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < rows.sparkSession._jconf.defaultSizeInBytes())
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """A number of tasks that grows with the rows' sources, so that each task's share does not."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(source_bytes(rows) / _task_bytes(rows)))
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= _broadcast_limit(rows)
@@ -39,3 +57,11 @@ def spread_if_small(rows: DataFrame, n_bytes: int, *keys: Column | str) -> DataF
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _task_bytes(rows: DataFrame) -> int:
+    """The stored bytes that make about one shuffle partition of the size that the session aims at."""
+    spark = rows.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return max(MIN_STORED_BYTES_PER_TASK, n_bytes // SHUFFLED_PER_STORED_BYTE)

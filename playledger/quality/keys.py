@@ -8,22 +8,32 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.operators.sizes import tasks_for
 from playledger.schemas import SONGPLAYS, STAR_TABLES, TableSpec
 
 # Each primary key is also a column of the fact table, under the same name.
 _KEYS = [spec.key[0] for spec in STAR_TABLES]
+_VALUE = ["owner", *_KEYS]
 
 
 def key_problems(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated primary keys, and foreign keys of the fact table that no dimension row has.
 
-    All key values are counted in one aggregation, as definitions and as uses: each table is read
-    once, nothing is joined, and a hot value is counted before the shuffle.
+    All key values are counted together, as definitions and as uses: each table is read once and
+    nothing is joined. Play ids and times hardly repeat, so a task that counts them holds as many
+    values as it reads. They are therefore dealt out first, to a number of tasks that grows with the
+    tables. A hot value is counted in parts, one for each task that read it, and then added up.
     """
+    n_tasks = max(tasks_for(tables[spec.name]) for spec in STAR_TABLES)
     counts = (
         reduce(DataFrame.unionByName, [_key_values(tables[spec.name], spec) for spec in STAR_TABLES])
-        .groupBy("owner", *_KEYS)
+        .withColumn("part", F.spark_partition_id())
+        .repartition(n_tasks, *_VALUE, "part")
+        .groupBy(*_VALUE, "part")
         .agg(F.expr("count_if(defines) AS n_defined"), F.expr("count_if(NOT defines) AS n_used"))
+        .repartition(n_tasks, *_VALUE)
+        .groupBy(_VALUE)
+        .agg(F.expr("sum(n_defined) AS n_defined"), F.expr("sum(n_used) AS n_used"))
     )
     owner, orphan = F.col("owner"), F.col("n_defined") == 0
     owner_name = F.lit([spec.name for spec in STAR_TABLES])[owner]

@@ -110,9 +110,14 @@ def in_parallel(function, cases):
         return {case: pool.submit(function, case) for case in cases}
 
 
-@contextmanager
 def shuffled_rows(spark):
     """A list that gets, when the block ends, how many rows each of its stages wrote to a shuffle."""
+    return stage_figures(spark, lambda stage: stage.shuffleWriteRecords())
+
+
+@contextmanager
+def stage_figures(spark, figure):
+    """A list that gets, when the block ends, a figure of each of its stages."""
     context, written = spark.sparkContext._jsc.sc(), []
 
     def stages():
@@ -124,4 +129,4 @@ def shuffled_rows(spark):
 
     last = next((stage.stageId() for stage in stages()), -1)
     yield written
-    written += [stage.shuffleWriteRecords() for stage in takewhile(lambda stage: stage.stageId() > last, stages())]
+    written += [figure(stage) for stage in takewhile(lambda stage: stage.stageId() > last, stages())]
