@@ -37,16 +37,26 @@ def hot_keys(rows: DataFrame, key: Column) -> list[Row]:
     return sketch.selectExpr("inline(top)", "total").where(f"count >= {HOT_KEY_SHARE} * total").collect()
 
 
-def join_salted(left: DataFrame, right: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
+def join_salted(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    *,
+    sketched: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left ``join_skewed`` that spreads the left side's hottest keys by itself.
 
     A frequent-items sketch of the key columns finds them, at the price of one more narrow scan.
     Their left rows are salted by ``row_id``, in proportion to their share, and their right rows are
     copied to every salt. The sketch only steers the partitioning; it cannot change the result.
+    If the left side is costly to compute, pass ``sketched``: cheaper rows with the same keys.
     """
+    sketched = left if sketched is None else sketched
     key_hash = f"xxhash64({', '.join(keys)})"
     all_salts = SALTS_PER_PARTITION * _shuffle_partitions(left)
-    hot = [] if is_small(left) else hot_keys(left, F.expr(key_hash))
+    hot = [] if is_small(sketched) else hot_keys(sketched, F.expr(key_hash))
     if not hot:
         return join_skewed(left, right, keys, how)
     salts = ", ".join(f"{item}L, {min(count, ceil(all_salts * count / total))}" for item, count, total in hot)

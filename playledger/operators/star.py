@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from playledger.functions.events import TRACK, is_play, is_signed_in, listed_track, played_track
 from playledger.functions.times import is_weekday
+from playledger.operators.codebook import Codebook
 from playledger.operators.constraints import fits, keep_fitting
 from playledger.operators.joins import join_salted, join_skewed
 from playledger.operators.ranking import first_per_group, latest_with_ties
 from playledger.operators.sizes import is_small
-from playledger.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playledger.schemas import ARTISTS, SHARED_TEXTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 COPIES = "copies"
 # How many plays are tried first when any few matches will do.
@@ -40,10 +41,11 @@ def play_events(events: DataFrame) -> DataFrame:
 def match_catalogue(plays: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Pair each of the ``play_events`` with every catalogue record of its title and artist name.
 
-    Repeated records multiply plays and unmatched plays vanish.
+    Repeated records multiply plays and unmatched plays vanish. Where the plays have to be shuffled,
+    the texts that they share travel as numbers.
     """
-    listings = catalogue.select(*listed_track(), F.expr("id AS song_row_id"), "song_id", "artist_id")
-    return _join_on_track(plays, listings, catalogue)
+    codebook = Codebook.of(plays, () if is_small(catalogue) else SHARED_TEXTS)
+    return codebook.decode(_join_on_track(codebook.encode(plays), _listings(catalogue), catalogue))
 
 
 def songplay_candidates(events: DataFrame, catalogue: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def candidates(spec: TableSpec, events: DataFrame, catalogue: DataFrame) -> Data
 
 def songplays(events: DataFrame, catalogue: DataFrame) -> DataFrame:
     """The fact table. Its ids are unique, but stable only once it is stored."""
-    plays = keep_fitting(songplay_candidates(events, catalogue), SONGPLAYS)
+    plays = keep_fitting(_join_on_track(play_events(events), _listings(catalogue), catalogue), SONGPLAYS)
     return plays.withColumn("songplay_id", F.monotonically_increasing_id()).select(*SONGPLAYS.columns)
 
 
@@ -187,6 +189,10 @@ def _join_on_track(plays: DataFrame, listings: DataFrame, catalogue: DataFrame)
     return join_salted(plays, listings, TRACK, "event_id").drop(*TRACK)
 
 
+def _listings(catalogue: DataFrame) -> DataFrame:
+    return catalogue.select(*listed_track(), F.expr("id AS song_row_id"), "song_id", "artist_id")
+
+
 def _counted_listings(catalogue: DataFrame) -> DataFrame:
     listings = keep_fitting(catalogue.select(*listed_track(), "song_id", "artist_id"), SONGPLAYS)
     return listings.groupBy(*listings.columns).agg(F.count("*").alias(COPIES))

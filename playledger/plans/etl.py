@@ -10,10 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators import star
+from playledger.operators.sizes import is_small
 from playledger.plans import progress
-from playledger.schemas import CORE_TABLES, EVENT_STAGING, SONG_STAGING, STAGING_TABLES, STAR_TABLES, TableSpec
+from playledger.schemas import (
+    CORE_TABLES,
+    EVENT_STAGING,
+    SONG_STAGING,
+    SONGPLAYS,
+    STAGING_TABLES,
+    STAR_TABLES,
+    TableSpec,
+)
 from playledger.session import run_together, started_together
-from playledger.sources import records
+from playledger.sources import partitioning, records
 from playledger.sources.files import Source
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
 from playledger.sources.table import Batch
@@ -110,8 +119,7 @@ def populate_star(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, *, strict: bool = False, rebuild: bool = False
 ) -> None:
     """Insert staged events and catalogue records into the five star tables, creating those that are missing."""
-    rows_for = partial(star.candidates, events=events, catalogue=catalogue)
-    _fill(warehouse, STAR_TABLES, rows_for, strict=strict, rebuild=rebuild)
+    _fill(warehouse, STAR_TABLES, partial(_write_star_table, warehouse, events, catalogue), strict=strict, rebuild=rebuild)
 
 
 def import_history(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> None:
@@ -135,8 +143,18 @@ def _fill_star(
     """Insert all of staging. Noting how far it was read lets incremental jobs carry on from here."""
     events, songs = warehouse.table(EVENT_STAGING), warehouse.table(SONG_STAGING)
     marks = marks | progress.all_read(events) | progress.all_read(songs)
-    rows_for = partial(star.candidates, events=events.read(), catalogue=songs.read())
-    _fill(warehouse, specs, rows_for, strict=strict, rebuild=rebuild, marks=marks)
+    write = partial(_write_star_table, warehouse, events.read(), songs.read())
+    _fill(warehouse, specs, write, strict=strict, rebuild=rebuild, marks=marks)
+
+
+def _write_star_table(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, spec: TableSpec) -> Batch:
+    """Plays that were shuffled to meet a large catalogue fill their tasks already, and are written from there."""
+    gather = spec is SONGPLAYS and (is_small(catalogue) or partitioning.spans_many_months(events, "ts"))
+    return warehouse.table(spec).write(star.candidates(spec, events, catalogue), gather=gather)
+
+
+def _write_staging_table(warehouse: Warehouse, load: Load, spec: TableSpec) -> Batch:
+    return warehouse.table(spec).write(_parse_source(warehouse, load, spec))
 
 
 def _run(warehouse: Warehouse, load: Load, tables: Sequence[TableSpec]) -> Load:
@@ -146,7 +164,7 @@ def _run(warehouse: Warehouse, load: Load, tables: Sequence[TableSpec]) -> Load:
     pending = _pending(warehouse, load, tables)
 
     staging_tables = [spec for spec in pending if spec in STAGING_TABLES]
-    _fill(warehouse, staging_tables, partial(_parse_source, warehouse, load), **options)
+    _fill(warehouse, staging_tables, partial(_write_staging_table, warehouse, load), **options)
     if star_tables := [spec for spec in pending if spec in STAR_TABLES]:
         _fill_star(warehouse, star_tables, **options)
     return load
@@ -181,17 +199,13 @@ def _parse_source(warehouse: Warehouse, load: Load, spec: TableSpec) -> DataFram
 def _fill(
     warehouse: Warehouse,
     specs: Sequence[TableSpec],
-    rows_for: Callable[[TableSpec], DataFrame],
+    write: Callable[[TableSpec], Batch],
     *,
     strict: bool,
     rebuild: bool,
     marks: Mapping[str, int] | None = None,
 ) -> None:
     """Write independent tables side by side, committing each as soon as it and those before it are done."""
-
-    def write(spec: TableSpec) -> Batch:
-        return warehouse.table(spec).write(rows_for(spec))
-
     with started_together(warehouse.spark, *(partial(write, spec) for spec in specs)) as writes:
         for spec, written in zip(specs, writes):
             warehouse.table(spec).commit(written.result(), strict=strict, replace=rebuild, marks=marks)

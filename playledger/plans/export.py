@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.joins import join_skewed
+from playledger.operators.codebook import Codebook
+from playledger.operators.joins import join_salted, join_skewed
 from playledger.operators.ranking import first_per_group
-from playledger.schemas import ARTISTS, SONGPLAYS, SONGS, TIME, USERS
-from playledger.sources import filesystem
+from playledger.schemas import ARTISTS, SHARED_TEXTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
+from playledger.sources import filesystem, partitioning
 from playledger.sources.journal import Journal
 from playledger.sources.warehouse import Warehouse
 
@@ -20,19 +21,26 @@ DETAILS = (
     (ARTISTS, ("name AS artist_name", "location AS artist_location", "latitude", "longitude")),
     (TIME, ("hour", "day", "week", "month", "year", "weekday")),
 )
+RECORDING = (*SONGS.key, *ARTISTS.key)
 
 
 def flat_plays(warehouse: Warehouse) -> DataFrame:
     """Every play once, with its ``DETAILS``; those of a missing key are null.
 
     Where a dimension has several rows for a key, the first by the columns taken counts, with nulls last.
+
+    Plays stay narrow while they are shuffled. The texts that they share travel as numbers, and the long
+    details of songs and artists are put together beforehand and meet them in the last join.
     """
     plays = warehouse.table(SONGPLAYS).read()
-    for spec, taken in DETAILS:
-        details = warehouse.table(spec).read().selectExpr(*spec.key, *taken)
-        chosen = first_per_group(details, spec.key, [F.asc_nulls_last(name) for name in details.columns[1:]])
-        plays = join_skewed(plays, chosen, spec.key, "left")
-    return plays
+    users, songs, artists, times = details = [_details(warehouse, spec, taken) for spec, taken in DETAILS]
+    recordings = join_skewed(plays.select(*RECORDING).distinct(), songs, SONGS.key, "left")
+    recordings = join_skewed(recordings, artists, ARTISTS.key, "left")
+    codebook = Codebook.of(plays, SHARED_TEXTS)
+    flat = codebook.encode(plays)
+    for rows, key in ((times, TIME.key), (users, USERS.key), (recordings, RECORDING)):
+        flat = join_salted(flat, rows, key, SONGPLAYS.identity, "left", sketched=plays)
+    return codebook.decode(flat).select(*plays.columns, *(name for rows in details for name in rows.columns[1:]))
 
 
 def export_flat_plays(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -50,9 +58,16 @@ def export_flat_plays(warehouse: Warehouse, folder: str) -> DataFrame:
 
     plays = flat_plays(warehouse)
     dated = plays.withColumn(MONTH, F.expr("year(start_time) * 100 + month(start_time)"))
-    dated.hint("rebalance", MONTH).write.partitionBy(MONTH).parquet(draft)
+    if partitioning.spans_many_months(warehouse.table(SONGPLAYS).read(), "start_time"):
+        dated = dated.hint("rebalance", MONTH)
+    dated.write.partitionBy(MONTH).parquet(draft, compression=partitioning.COMPRESSION)
     for source, target in ((folder, earlier), (draft, folder)):
         for name in filesystem.list_names(spark, source):
             if name.startswith(f"{MONTH}="):
                 filesystem.move(spark, f"{source}/{name}", f"{target}/{name}")
     return spark.read.schema(dated.schema).parquet(filesystem.escape_glob(folder)).drop(MONTH)
+
+
+def _details(warehouse: Warehouse, spec: TableSpec, taken: tuple[str, ...]) -> DataFrame:
+    details = warehouse.table(spec).read().selectExpr(*spec.key, *taken)
+    return first_per_group(details, spec.key, [F.asc_nulls_last(name) for name in details.columns[1:]])

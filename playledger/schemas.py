@@ -29,7 +29,8 @@ class TableSpec:
         extras: Bookkeeping stored with each row, such as where it came from; hidden by default.
         dated_by: The time column by whose day each file is sorted, so that Parquet can skip other days.
         clustered: Whether rows are also gathered by that day and partitioned by month. It costs a
-            shuffle per write, which rows that arrive in order of time can do without.
+            shuffle per write, which rows that arrive in order of time can do without. A large write
+            may waive the gathering; its files are then only sorted by day.
         merged: Whether a row replaces the stored row with the same key. A write may hold each key once.
     """
 
@@ -120,6 +121,8 @@ SONGPLAYS = TableSpec(
 
 # What tells one play from another, apart from its generated id.
 SAME_PLAY = ("start_time", "user_id", "session_id", "song_id")
+# The texts of a play that a great many plays share.
+SHARED_TEXTS = ("level", "location", "user_agent")
 
 USERS = TableSpec(
     "users",

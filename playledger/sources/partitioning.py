@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.constraints import REJECTION
-from playledger.operators.days import on_days, overlaps_days
+from playledger.operators.days import days_in, on_days, overlaps_days
 from playledger.schemas import TableSpec
 
 OUTCOME, MONTH, DAY = "outcome", "part_month", "part_day"
 KEPT, REJECTED = "kept", "rejected"
+COMPRESSION = "zstd"
+# A task leaves a file for each month that it holds. With more months than this, those files get too small.
+MAX_MONTHS_PER_TASK = 24
 
 
 def added_columns(spec: TableSpec) -> dict[str, str]:
@@ -22,17 +25,23 @@ def added_columns(spec: TableSpec) -> dict[str, str]:
     return {**dated, OUTCOME: "string", **({MONTH: "int"} if spec.clustered else {})}
 
 
-def distribute(rows: DataFrame, spec: TableSpec, *, gather: bool = False) -> DataFrame:
+def spans_many_months(rows: DataFrame, time: str) -> bool:
+    """Whether rows that lie in no order of time must be gathered to leave well-sized files by month."""
+    return len({(day.year, day.month) for day in days_in(rows, time)}) > MAX_MONTHS_PER_TASK
+
+
+def distribute(rows: DataFrame, spec: TableSpec, *, gather: bool | None = None) -> DataFrame:
     """Label checked rows with their folder and day.
 
-    In a clustered table, or with ``gather``, they are also shuffled into well-sized files of few
-    days each. Spark splits a day that is too large for one.
+    With ``gather``, which is the default in a clustered table, they are also shuffled into well-sized
+    files of few days each. Spark splits a day that is too large for one.
     """
+    gather = spec.clustered if gather is None else gather
     kept = f"{REJECTION} IS NULL"
     day = f"IF({kept}, CAST(`{spec.dated_by}` AS date), NULL)"
     labels = {OUTCOME: f"IF({kept}, '{KEPT}', '{REJECTED}')", MONTH: f"year({day}) * 100 + month({day})", DAY: day}
     labelled = rows.withColumns({name: F.expr(labels[name]) for name in added_columns(spec)})
-    return labelled.hint("rebalance", *_day_columns(spec)) if gather or spec.clustered else labelled
+    return labelled.hint("rebalance", *_day_columns(spec)) if gather else labelled
 
 
 def write_parquet(distributed: DataFrame, spec: TableSpec, folder: str, *, all_kept: bool) -> None:
@@ -43,7 +52,8 @@ def write_parquet(distributed: DataFrame, spec: TableSpec, folder: str, *, all_k
     else:
         folders.insert(0, OUTCOME)
     order = [*folders, *_day_columns(spec)]
-    (distributed.sortWithinPartitions(order) if order else distributed).write.partitionBy(folders).parquet(folder)
+    ordered = distributed.sortWithinPartitions(order) if order else distributed
+    ordered.write.partitionBy(folders).parquet(folder, compression=COMPRESSION)
 
 
 def only_days(spec: TableSpec, days: Collection[date]) -> Column:

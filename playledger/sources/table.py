@@ -163,7 +163,7 @@ class Table:
         compared = [name for name in self._stored_columns() if name != self.spec.identity]
         return join_skewed(self._as_stored(rows), self._scan_rejected(entries).select(compared), compared, "left_anti")
 
-    def write(self, rows: DataFrame, *, keep_ids: bool = False, gather: bool = False) -> Batch:
+    def write(self, rows: DataFrame, *, keep_ids: bool = False, gather: bool | None = None) -> Batch:
         """Write rows without publishing them; those that do not fit the table go aside in the same pass.
 
         Columns are taken by name in any case, and a missing one is null. The identity column is

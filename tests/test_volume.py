@@ -1,12 +1,16 @@
 """How much the warehouse jobs hold in one task, and how much they shuffle. All rows are made up for the tests."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import star
+from playledger.operators import codebook, star
+from playledger.plans import etl, export
 from playledger.quality.keys import key_problems
-from playledger.schemas import EVENT_STAGING, SONG_STAGING
+from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS
 from playledger.session import materialize
-from tests.support import settings
+from tests.support import bag, frame, settings, shuffled_rows, stage_figures
+
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def generated(spark, spec, n, **values):
@@ -41,3 +45,37 @@ def test_key_audit_counts_in_many_tasks_however_few_shuffle_partitions_there_are
         orphans = key_problems({**tables, "time": tables["time"].limit(0)})
         by_task = [row[1] for row in orphans.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(by_task) == 20_000 and len(by_task) == spark.sparkContext.defaultParallelism
+
+
+@pytest.mark.parametrize("texts", [[], [None], ["often"] * 3 + ["it's \\ é"] * 3 + ["rare", "", None, "long" * 200]])
+def test_texts_survive_a_codebook_whether_it_lists_them_or_not(spark, monkeypatch, texts):
+    monkeypatch.setattr(codebook, "MAX_TEXTS", 3)
+    rows = frame(spark, {"text": "string", "at": "int"}, [(text, at) for at, text in enumerate(texts)])
+    with settings(spark, NO_BROADCASTS):
+        book = codebook.Codebook.of(rows, ["text", "absent"])
+    assert book.encode(rows).where("text = 'often'").isEmpty()
+    assert bag(book.decode(book.encode(rows))) == bag(rows)
+
+
+def test_a_load_with_a_large_catalogue_shuffles_its_plays_once(spark, warehouse):
+    events = many_events(spark, 20_000, ts="TIMESTAMP_NTZ'2018-10-30 00:00:00' + make_dt_interval(n % 4)")
+    catalogue = many_songs(spark, 500)
+    with settings(spark, NO_BROADCASTS), shuffled_rows(spark) as shuffles:
+        etl.populate_star(warehouse, events, catalogue)
+    assert sum(n_rows >= 20_000 for n_rows in shuffles) == 1
+    stored = warehouse.table(SONGPLAYS).read()
+    assert bag(stored.drop("songplay_id")) == bag(star.songplays(events, catalogue).drop("songplay_id"))
+
+
+def test_an_export_shuffles_only_narrow_plays(spark, warehouse, tmp_path):
+    etl.populate_star(warehouse, many_events(spark, 20_000), many_songs(spark, 500))
+    with settings(spark, NO_BROADCASTS), stage_figures(spark, lambda stage: stage.shuffleWriteBytes()) as shuffles:
+        flat = export.export_flat_plays(warehouse, str(tmp_path / "flat"))
+    assert sum(shuffles) < 250 * 20_000
+    joined = warehouse.sql(
+        """SELECT p.*, first_name, last_name, gender, u.level, title, s.year, duration,
+               name, a.location, latitude, longitude, hour, day, week, month, t.year, weekday
+           FROM songplays p JOIN users u ON p.user_id = u.user_id JOIN songs s ON p.song_id = s.song_id
+           JOIN artists a ON p.artist_id = a.artist_id JOIN time t ON p.start_time = t.start_time"""
+    )
+    assert bag(flat) == bag(joined)
