@@ -8,12 +8,14 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from playledger.operators.sizes import is_small
-from playledger.session import materialize_measured
+from playledger.operators.sizes import broadcast_limit, is_small
+from playledger.session import materialize, materialize_measured
 
 # A key with at least this share of the rows is salted, so there are at most 200 such keys.
 HOT_KEY_SHARE = 0.005
 SALTS_PER_PARTITION = 4
+# A row of a key filter holds a word of 64 bits and its number.
+BYTES_PER_FILTER_WORD = 16
 
 
 def join_skewed(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -66,6 +68,27 @@ def join_salted(
     return join_skewed(salted, copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def possible_matches(rows: DataFrame, key: Sequence[Column | str], wanted: DataFrame) -> DataFrame:
+    """Every row whose key is a row of ``wanted``, and a few others for the join to drop. No row is shuffled.
+
+    Each wanted key sets one bit of a filter, which stays within the broadcast limit however many
+    keys there are. The key must have the same types on both sides.
+    """
+    n_words = broadcast_limit(rows) // BYTES_PER_FILTER_WORD
+    if n_words <= 0:
+        return rows
+
+    def word_and_bit(*columns: Column | str) -> tuple[Column, Column]:
+        hashed = F.xxhash64(*columns)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(hashed, 6), F.lit(n_words)), bit
+
+    word, bit = word_and_bit(*wanted.columns)
+    words = materialize(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
+    word, bit = word_and_bit(*key)
+    return rows.join(F.broadcast(words), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 128) -> DataFrame:
     """An inner join that spreads the output of a key with many rows, be they different or copies.
 

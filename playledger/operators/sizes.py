@@ -37,7 +37,7 @@ def tasks_for(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether rows are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int | None = None) -> DataFrame:
@@ -46,7 +46,7 @@ def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int | None = None)
     Beyond it the join is shuffled as usual. Spark overrates the size of derived rows, and left to
     itself would rather broadcast a far larger side that is well compressed on disk.
     """
-    return F.broadcast(rows) if n_bytes <= (limit or _broadcast_limit(rows)) else rows
+    return F.broadcast(rows) if n_bytes <= (limit or broadcast_limit(rows)) else rows
 
 
 def spread_if_small(rows: DataFrame, n_bytes: int, *keys: Column | str) -> DataFrame:
@@ -55,7 +55,8 @@ def spread_if_small(rows: DataFrame, n_bytes: int, *keys: Column | str) -> DataF
     return rows.repartition(tasks, *keys) if tasks > 2 * ceil(n_bytes / MIN_SPLIT_BYTES) else rows
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
+def broadcast_limit(rows: DataFrame) -> int:
+    """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 

@@ -13,13 +13,14 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.events import TRACK, is_play, listed_track
+from playledger.functions.events import TRACK, is_play, listed_track, played_track
 from playledger.functions.times import day_of
 from playledger.operators import star
 from playledger.operators.constraints import REJECTION, conform, fits, keep_fitting
 from playledger.operators.days import days_in, on_days
-from playledger.operators.joins import join_skewed
+from playledger.operators.joins import join_skewed, possible_matches
 from playledger.operators.ranking import first_per_group
+from playledger.operators.sizes import is_small
 from playledger.plans import progress
 from playledger.schemas import ARTISTS, EVENT_STAGING, SAME_PLAY, SONG_STAGING, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 from playledger.session import materialize, run_together
@@ -64,10 +65,13 @@ def backfill_plays(
     """Add the plays that matched nothing in ``catalogue`` but do match one of the ``new_songs``.
 
     The newly known tracks are worked out first. They are few, so the events usually meet them in a
-    plain scan, and never have to be joined to the whole catalogue again.
+    plain scan, and never have to be joined to the whole catalogue again. If they are too many for
+    that, only the events that may match one of them are shuffled.
     """
     delivered = new_songs.groupBy(*listed_track(), "song_id", "artist_id").agg(F.min("id").alias("id"))
     new_tracks = materialize(delivered.join(catalogue.select(listed_track()).distinct(), TRACK, "left_anti"))
+    if not is_small(new_tracks):
+        events = possible_matches(events, played_track(), new_tracks.select(TRACK))
     recovered = star.songplay_candidates(events, new_tracks.toDF("title", "artist_name", "song_id", "artist_id", "id"))
     facts = warehouse.table(SONGPLAYS).create()
     stored = facts.read(extras=True).join(new_tracks, "song_id", "left_semi")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.operators import star
-from playledger.operators.joins import join_skewed
 from playledger.plans import erasure, etl, export, history, incremental, loads, packing
 from playledger.quality import versions
 from playledger.schemas import (
@@ -35,6 +34,7 @@ from playledger.sources import records
 from playledger.sources.files import Source
 from playledger.sources.inputs import Inputs
 from playledger.sources.layouts import EVENT_LAYOUT, SONG_LAYOUT, Layout
+from playledger.sources.table import Batch, Table
 from playledger.sources.warehouse import Warehouse, summarize
 
 LOG_FOLDER = "log-data"
@@ -238,12 +238,12 @@ def catch_up_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = _open(spark, data_dir)
     etl.import_history(warehouse, inputs.events, inputs.catalogue)
     incremental.catch_up(warehouse)
-    before = [(spec, warehouse.table(spec).read()) for spec in incremental.CAUGHT_UP_TABLES]
+    before = [(table, table.batches()) for table in map(warehouse.table, incremental.CAUGHT_UP_TABLES)]
 
     _stage_in_two_deliveries(warehouse, records.file_records(inputs.new_songs.files(spark)), SONG_LAYOUT)
     _stage_in_two_deliveries(warehouse, records.line_records(inputs.new_logs.lines(spark)), EVENT_LAYOUT)
     incremental.catch_up(warehouse)
-    return reduce(DataFrame.union, (_changes(spec, rows, warehouse.table(spec).read()) for spec, rows in before))
+    return reduce(DataFrame.union, (_changes(table, batches) for table, batches in before))
 
 
 def publish_warehouse_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,9 +330,9 @@ def _stage_in_two_deliveries(warehouse: Warehouse, raw_records: DataFrame, layou
         loads.stage(warehouse, layout.table, records.parse(delivery, layout))
 
 
-def _changes(spec: TableSpec, before: DataFrame, after: DataFrame) -> DataFrame:
-    updated = join_skewed(before, after, before.columns, "left_anti")
-    return summarize(after, spec).select(
+def _changes(table: Table, earlier: list[Batch]) -> DataFrame:
+    before, updated = table.read_version(earlier), table.changed_since(earlier)
+    return summarize(table.read(), table.spec).select(
         "table_name",
         before.select(F.count("*")).scalar().alias("rows_before"),
         F.col("n_rows").alias("rows_after"),

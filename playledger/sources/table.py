@@ -111,6 +111,20 @@ class Table:
         """The rows that some writes added."""
         return self._declared(self._scan_kept(batches), extras)
 
+    def changed_since(self, earlier: Sequence[Batch]) -> DataFrame:
+        """The rows of an earlier version, given by its ``batches``, that no row equals now. Nulls are equal.
+
+        A batch is never written to again. Unless the table is merged, only the batches that have left it
+        can therefore hold such rows.
+        """
+        now = self.batches()
+        suspects = earlier if self.spec.merged else [batch for batch in earlier if batch not in now]
+        return join_skewed(self.read_version(suspects), self.read_version(now), list(self.spec.columns), "left_anti")
+
+    def read_version(self, batches: Sequence[Batch]) -> DataFrame:
+        """The rows as they were when these were the table's ``batches``."""
+        return self._declared(self._current(batches), extras=False)
+
     def rejected(self) -> DataFrame:
         """The rows that were kept apart, with ``problem``, ``column_name``, ``value`` and ``err_reason``.
 

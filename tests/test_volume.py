@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.operators import codebook, star
-from playledger.plans import etl, export
+from playledger.plans import etl, export, incremental
 from playledger.quality.keys import key_problems
-from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS
+from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS, USERS
 from playledger.session import materialize
 from tests.support import bag, frame, settings, shuffled_rows, stage_figures
 
@@ -79,3 +79,21 @@ def test_an_export_shuffles_only_narrow_plays(spark, warehouse, tmp_path):
            JOIN artists a ON p.artist_id = a.artist_id JOIN time t ON p.start_time = t.start_time"""
     )
     assert bag(flat) == bag(joined)
+
+
+def test_backfill_from_many_new_songs_shuffles_few_events_and_loses_none(spark, warehouse):
+    events, songs = many_events(spark, 20_000), many_songs(spark, 1500)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}), shuffled_rows(spark) as shuffles:
+        added = incremental.backfill_plays(warehouse, events, songs.where("id < 490"), songs.where("id >= 490"))
+    assert added.n_rows == 400 and max(shuffles) < 3000
+
+
+def test_changed_rows_are_found_without_shuffling_the_batches_that_stayed(spark, warehouse):
+    table = warehouse.table(USERS)
+    earlier = [table.append(spark.range(1000).toDF("user_id"))]
+    table.append(spark.range(1000, 1010).toDF("user_id"))
+    with settings(spark, NO_BROADCASTS), shuffled_rows(spark) as shuffles:
+        assert table.changed_since(earlier).collect() == []
+    assert sum(shuffles) == 0
+    table.replace(table.read().where("user_id != 3").withColumn("level", F.expr("IF(user_id = 7, 'paid', NULL)")))
+    assert bag(table.changed_since(earlier).select("user_id", "level")) == bag([(3, None), (7, None)])
