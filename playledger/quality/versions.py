@@ -7,7 +7,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.schemas import SAME_PLAY, SONGPLAYS, STAR_TABLES, TableSpec
+from playledger.operators.codebook import Codebook
+from playledger.operators.joins import hot_keys
+from playledger.operators.sizes import is_small, tasks_for
+from playledger.schemas import SAME_PLAY, SHARED_TEXTS, SONGPLAYS, STAR_TABLES, TableSpec
 from playledger.sources.warehouse import Warehouse
 
 KEY_COLUMNS = (*SAME_PLAY, "artist_id")
@@ -23,14 +26,20 @@ def star_differences(old: Warehouse, new: Warehouse) -> DataFrame:
 
 
 def _differences(spec: TableSpec, old: Warehouse, new: Warehouse) -> DataFrame:
-    """Equal rows are counted rather than joined, so a key with many copies costs no more than their scan."""
+    """Equal rows are counted rather than joined, so a key with many copies costs no more than their scan.
+
+    Rows are dealt out once, by key, with their shared texts as numbers. Only if some key is hot are they
+    counted by their values first, which spreads that key and takes a second shuffle.
+    """
     key = SAME_PLAY if spec is SONGPLAYS else spec.key
     values = [name for name in spec.columns if name != spec.identity]
     before, after = (side.table(spec).read().select(values) for side in (old, new))
+    both = before.withColumn("is_old", F.lit(True)).union(after.withColumn("is_old", F.lit(False)))
+    rows = Codebook.of(both, SHARED_TEXTS if spec is SONGPLAYS else ()).encode(both)
+    if not is_small(both) and not hot_keys(both, F.xxhash64(*key)):
+        rows = rows.repartition(tasks_for(both), *key)
     counted = (
-        before.withColumn("is_old", F.lit(True))
-        .union(after.withColumn("is_old", F.lit(False)))
-        .groupBy(values)
+        rows.groupBy(rows.drop("is_old").columns)
         .agg(F.expr("count_if(is_old) AS was"), F.expr("count_if(NOT is_old) AS now"))
         .groupBy(*key)
         .agg(F.expr("sum(was) AS n_old"), F.expr("sum(now) AS n_new"), F.expr("bool_or(was != now) AS differs"))

@@ -3,9 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from playledger import Warehouse
 from playledger.operators import codebook, star
 from playledger.plans import etl, export, incremental
 from playledger.quality.keys import key_problems
+from playledger.quality.versions import star_differences
 from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS, USERS
 from playledger.session import materialize
 from tests.support import bag, frame, settings, shuffled_rows, stage_figures
@@ -97,3 +99,14 @@ def test_changed_rows_are_found_without_shuffling_the_batches_that_stayed(spark,
     assert sum(shuffles) == 0
     table.replace(table.read().where("user_id != 3").withColumn("level", F.expr("IF(user_id = 7, 'paid', NULL)")))
     assert bag(table.changed_since(earlier).select("user_id", "level")) == bag([(3, None), (7, None)])
+
+
+def test_two_stars_are_compared_in_one_shuffle_of_their_plays(spark, warehouse):
+    moment, new = "TIMESTAMP_NTZ'2018-11-01 00:00:00'", Warehouse.scratch(spark)
+    for star_of, agent in ((warehouse, "IF(n = 9, NULL, 'usual')"), (new, "IF(n = 7, 'Usual', 'usual')")):
+        events = many_events(spark, 20_000, ts=moment, auth="NULL", useragent=agent)
+        etl.populate_star(star_of, events, many_songs(spark, 500))
+    with settings(spark, NO_BROADCASTS), shuffled_rows(spark) as shuffles:
+        found = bag(star_differences(warehouse, new).select("table_name", "song_id", "change", "n_old", "n_new"))
+    assert found == bag([("songplays", song, "changed", 1, 1) for song in ("S7", "S9")])
+    assert sum(n_rows >= 20_000 for n_rows in shuffles) == 1
