@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +57,23 @@ def spread_if_small(rows: DataFrame, n_bytes: int, *keys: Column | str) -> DataF
     return rows.repartition(tasks, *keys) if tasks > 2 * ceil(n_bytes / MIN_SPLIT_BYTES) else rows
 
 
+def in_slices(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, in tasks small enough to sort in memory, without a shuffle.
+
+    A split of well-compressed files unpacks to gigabytes. Several tasks then read it, and each keeps
+    some values of the key. Their number follows from the size of a split, not from that of the table.
+    Rows that do not come straight from files are left as they are, as a second pass might give others.
+    """
+    if not _is_plain_scan(rows._jdf.queryExecution().optimizedPlan()):
+        return rows
+    n_bytes, task_bytes = source_bytes(rows), _task_bytes(rows)
+    n_slices = ceil(n_bytes / task_bytes / max(1, rows.rdd.getNumPartitions())) if n_bytes > task_bytes else 1
+    if n_slices == 1:
+        return rows
+    number = F.pmod(F.xxhash64(key), F.lit(n_slices))
+    return reduce(DataFrame.union, (rows.where(number == at) for at in range(n_slices)))
+
+
 def broadcast_limit(rows: DataFrame) -> int:
     """The most bytes that the session broadcasts; negative if it broadcasts nothing."""
     return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -66,3 +85,10 @@ def _task_bytes(rows: DataFrame) -> int:
     advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     n_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
     return max(MIN_STORED_BYTES_PER_TASK, n_bytes // SHUFFLED_PER_STORED_BYTE)
+
+
+def _is_plain_scan(plan: JavaObject) -> bool:
+    if plan.nodeName() not in ("LogicalRelation", "Project", "Filter", "Union") or not plan.deterministic():
+        return False
+    children = plan.children()
+    return all(_is_plain_scan(children.apply(at)) for at in range(children.size()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators import star
-from playledger.operators.sizes import is_small
+from playledger.operators.sizes import in_slices, is_small
 from playledger.plans import progress
 from playledger.schemas import (
     CORE_TABLES,
@@ -130,6 +130,8 @@ def import_history(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame
 
 def import_staging(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> None:
     """Append rows that were staged elsewhere to the staging tables, keeping their ids."""
+    if "userid" in events.columns:
+        events = in_slices(events, "userid")
     run_together(
         warehouse.spark,
         lambda: warehouse.table(EVENT_STAGING).append(events, keep_ids=True),

@@ -110,3 +110,12 @@ def test_two_stars_are_compared_in_one_shuffle_of_their_plays(spark, warehouse):
         found = bag(star_differences(warehouse, new).select("table_name", "song_id", "change", "n_old", "n_new"))
     assert found == bag([("songplays", song, "changed", 1, 1) for song in ("S7", "S9")])
     assert sum(n_rows >= 20_000 for n_rows in shuffles) == 1
+
+
+def test_a_large_split_of_history_is_sorted_in_slices_without_a_shuffle(spark, warehouse):
+    events = materialize(many_events(spark, 25_000, useragent="sha2(string(n), 512)").coalesce(1))
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m"}), shuffled_rows(spark) as shuffles:
+        etl.import_staging(warehouse, events, many_songs(spark, 1))
+    stored = warehouse.table(EVENT_STAGING).read()
+    assert sum(shuffles) == 0 and bag(stored) == bag(events)
+    assert max(row[1] for row in stored.groupBy(F.input_file_name()).count().collect()) <= 12_500
