@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playledger.functions.numeric import integer_sql
 from playledger.functions.times import instant
 from playledger.operators.joins import join_skewed
+from playledger.operators.sizes import in_slices, is_small
 from playledger.schemas import EVENT_STAGING, SONGPLAYS, USERS, TableSpec
 from playledger.session import materialize, run_together
 from playledger.sources.table import Table
@@ -37,19 +38,26 @@ def erase_users(warehouse: Warehouse, users: DataFrame, more_tables: Sequence[Ta
     The same goes for those of ``more_tables`` that have a user column. Other rows keep their values and
     ids. Each table changes in one commit, and only if it holds such a row, so the job is safe to repeat.
     Event staging comes last, so that a list worked out from it is the same after a stop.
+    While the list can be broadcast, the rows that stay are rewritten without a shuffle.
 
     The replaced files that this application wrote are removed. The folders of earlier runs are returned:
     the erasure is complete only once they are expired. Streams' checkpoints, and lines too broken to name
     their user, are not searched.
     """
     erased = materialize(users.select(F.col("user_id").alias("erased_id")).dropna().distinct())
+    few = is_small(erased)
 
     def erase_from(table: Table) -> list[str]:
         def matched(rows: DataFrame, how: str) -> DataFrame:
-            return join_skewed(rows.withColumn("erased_id", owner(table.spec)), erased, ["erased_id"], how)
+            owned = rows.withColumn("erased_id", owner(table.spec))
+            return join_skewed(owned, F.broadcast(erased) if few else erased, ["erased_id"], how)
+
+        def others(rows: DataFrame) -> DataFrame:
+            user = "user_id" if "user_id" in rows.columns else "userid"
+            return matched(in_slices(rows, user) if few else rows, "left_anti")
 
         if table.exists() and not matched(table.all_versions(), "left_semi").isEmpty():
-            table.compact(keep=partial(matched, how="left_anti"))
+            table.compact(keep=others, gather=not few)
         return table.purge()
 
     derived = [spec for spec in (SONGPLAYS, USERS, *more_tables) if spec.columns.keys() & {"user_id", "userid"}]

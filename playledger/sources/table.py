@@ -157,13 +157,14 @@ class Table:
         """Swap all rows for others, which may be computed from the table itself."""
         return self.commit(self.write(rows, keep_ids=keep_ids), strict=strict, replace=True)
 
-    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> Batch:
+    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None, *, gather: bool = True) -> Batch:
         """Rewrite the table and its rejected rows as one batch of well-sized files, leaving values and ids.
 
-        Only the rows that ``keep`` returns stay, if it is given.
+        Only the rows that ``keep`` returns stay, if it is given. Without ``gather`` they are not shuffled,
+        and stay beside the rows that they were read with.
         """
         state = self._state()
-        return self._rewrite({part: state[part] for part in _SIZES}, keep)
+        return self._rewrite({part: state[part] for part in _SIZES}, keep, gather)
 
     def all_versions(self) -> DataFrame:
         """Every row in the files that the table needs, be it current, replaced by a merge or rejected."""
@@ -272,14 +273,16 @@ class Table:
                 left.append(folder)
         return left
 
-    def _rewrite(self, piles: dict[str, list[dict]], keep: Callable[[DataFrame], DataFrame] | None = None) -> Batch:
+    def _rewrite(
+        self, piles: dict[str, list[dict]], keep: Callable[[DataFrame], DataFrame] | None = None, gather: bool = True
+    ) -> Batch:
         """Swap some latest entries of the state's ``batches`` and ``rejected`` for one batch of their rows."""
         number, state = self._journal.latest()
         batches = [Batch(**entry) for entry in piles["batches"]]
         # Removals are needed for as long as an older batch stays.
         rows = self._current(batches) if piles["batches"] == state["batches"] else self._changes(batches)
         rows = rows.unionByName(self._scan_rejected(piles["rejected"]))
-        batch = self.write(keep(rows) if keep else rows, keep_ids=True, gather=True)
+        batch = self.write(keep(rows) if keep else rows, keep_ids=True, gather=gather)
         for part, size in _SIZES.items():
             state[part] = [entry for entry in state[part] if entry not in piles[part]]
             state[part] += [vars(batch)] if vars(batch)[size] else []

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from playledger import Warehouse
 from playledger.operators import codebook, star
-from playledger.plans import etl, export, incremental
+from playledger.plans import erasure, etl, export, incremental
 from playledger.quality.keys import key_problems
 from playledger.quality.versions import star_differences
 from playledger.schemas import EVENT_STAGING, SONG_STAGING, SONGPLAYS, USERS
@@ -119,3 +119,13 @@ def test_a_large_split_of_history_is_sorted_in_slices_without_a_shuffle(spark, w
     stored = warehouse.table(EVENT_STAGING).read()
     assert sum(shuffles) == 0 and bag(stored) == bag(events)
     assert max(row[1] for row in stored.groupBy(F.input_file_name()).count().collect()) <= 12_500
+
+
+def test_erasing_a_few_users_shuffles_none_of_the_rows_that_stay(spark, warehouse):
+    etl.import_history(warehouse, many_events(spark, 5000), many_songs(spark, 500))
+    tables = [warehouse.table(spec) for spec in erasure.PERSONAL_TABLES]
+    expected = [bag(table.read(extras=True).where(erasure.owner(table.spec) != 7)) for table in tables]
+    with shuffled_rows(spark) as shuffles:
+        erasure.erase_users(warehouse, frame(spark, {"user_id": "int"}, [(7,)]))
+    assert max(shuffles) < 10
+    assert [bag(table.read(extras=True)) for table in tables] == expected
