@@ -14,9 +14,9 @@ from playledger.functions.events import TRACK, is_play, is_signed_in, listed_tra
 from playledger.functions.times import is_weekday
 from playledger.operators.codebook import Codebook
 from playledger.operators.constraints import fits, keep_fitting
-from playledger.operators.joins import join_salted, join_skewed
+from playledger.operators.joins import hot_keys, join_salted, join_skewed
 from playledger.operators.ranking import first_per_group, latest_with_ties
-from playledger.operators.sizes import is_small
+from playledger.operators.sizes import is_small, tasks_for
 from playledger.schemas import ARTISTS, SHARED_TEXTS, SONGPLAYS, SONGS, TIME, USERS, TableSpec
 
 COPIES = "copies"
@@ -85,7 +85,7 @@ def artist_candidates(catalogue: DataFrame) -> DataFrame:
 
 def time_candidates(events: DataFrame) -> DataFrame:
     """The distinct times of all events with their calendar parts: the ISO week, but the calendar year."""
-    times = events.selectExpr("ts AS start_time").distinct()
+    times = _distinct_times(events)
     parts = {"hour": F.hour, "day": F.dayofmonth, "week": F.weekofyear, "month": F.month, "year": F.year}
     columns = {name: part("start_time").cast("smallint") for name, part in parts.items()}
     return times.withColumns({**columns, "weekday": is_weekday("start_time")})
@@ -189,6 +189,19 @@ def _join_on_track(plays: DataFrame, listings: DataFrame, catalogue: DataFrame)
     return join_salted(plays, listings, TRACK, "event_id").drop(*TRACK)
 
 
+def _distinct_times(events: DataFrame) -> DataFrame:
+    """Times hardly repeat, but compress so well that Spark would give one task many millions of them to hold.
+
+    They are dealt out to a number of tasks that grows with the events. Copies of a hot time are dropped first.
+    """
+    times, key = events.selectExpr("ts AS start_time"), F.xxhash64("start_time")
+    if is_small(events):
+        return times.distinct()
+    hot = key.isin([row.item for row in hot_keys(times, key)])
+    thinned = times.where(~hot).union(times.where(hot).distinct())
+    return thinned.repartition(tasks_for(events), "start_time").distinct()
+
+
 def _listings(catalogue: DataFrame) -> DataFrame:
     return catalogue.select(*listed_track(), F.expr("id AS song_row_id"), "song_id", "artist_id")
 

@@ -49,6 +49,17 @@ def test_key_audit_counts_in_many_tasks_however_few_shuffle_partitions_there_are
     assert sum(by_task) == 20_000 and len(by_task) == spark.sparkContext.defaultParallelism
 
 
+@pytest.mark.parametrize("hot", ["NULL", "TIMESTAMP_NTZ'2018-01-01 00:00:00'"])
+def test_distinct_times_are_held_by_many_tasks_and_a_hot_one_is_not_shuffled_whole(spark, hot):
+    rare = "TIMESTAMP_NTZ'2018-10-30 00:00:00' + make_dt_interval(0, 0, 0, n div 4)"
+    events = many_events(spark, 20_000, ts=f"IF(n % 2 = 0, {hot}, {rare})")
+    expected = bag(events.select("ts").distinct())
+    with settings(spark, {**NO_BROADCASTS, "spark.sql.shuffle.partitions": "1"}), shuffled_rows(spark) as shuffles:
+        found = star.time_candidates(events).select("start_time", F.spark_partition_id()).collect()
+    assert bag([row[:1] for row in found]) == expected and sum(shuffles) < 10_010
+    assert len({row[1] for row in found}) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["often"] * 3 + ["it's \\ é"] * 3 + ["rare", "", None, "long" * 200]])
 def test_texts_survive_a_codebook_whether_it_lists_them_or_not(spark, monkeypatch, texts):
     monkeypatch.setattr(codebook, "MAX_TEXTS", 3)
