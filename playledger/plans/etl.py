@@ -119,7 +119,8 @@ def populate_star(
     warehouse: Warehouse, events: DataFrame, catalogue: DataFrame, *, strict: bool = False, rebuild: bool = False
 ) -> None:
     """Insert staged events and catalogue records into the five star tables, creating those that are missing."""
-    _fill(warehouse, STAR_TABLES, partial(_write_star_table, warehouse, events, catalogue), strict=strict, rebuild=rebuild)
+    write = partial(_write_star_table, warehouse, events, catalogue)
+    _fill(warehouse, STAR_TABLES, write, strict=strict, rebuild=rebuild)
 
 
 def import_history(warehouse: Warehouse, events: DataFrame, catalogue: DataFrame) -> None:
